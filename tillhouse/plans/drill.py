@@ -1,0 +1,59 @@
+"""A restart drill, which shows on real deliveries that a build survives being cut off."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.counting import log
+from tillhouse.plans.bronze import Loaded, load_deliveries
+from tillhouse.plans.build import StageFailed, build
+from tillhouse.plans.stages import STAGES
+from tillhouse.sources.feeds import ORDERS, Feed
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.warehouse import Warehouse
+
+
+class Interrupted(RuntimeError):
+    """The drill cut the build off."""
+
+
+def build_with_two_stops(warehouse: Warehouse, landing: LandingZone) -> None:
+    """Cut a build off amid the order load and again before the fact, then let it finish.
+
+    Each start finds only what the one before left behind.
+    """
+    load = partial(load_deliveries, landing=landing)
+    *up_to_dimensions, fact = STAGES
+    with _until_interrupted():
+        build(warehouse, partial(_stop_amid_orders, landing=landing))
+    with _until_interrupted():
+        build(warehouse, load, [*up_to_dimensions, replace(fact, transform=_stop)])
+    build(warehouse, load)
+
+
+@contextmanager
+def _until_interrupted() -> Iterator[None]:
+    try:
+        yield
+    except StageFailed as failure:
+        if not isinstance(failure.__cause__, Interrupted):
+            raise
+        log.info("the drill stopped the build in %s", failure.stage)
+
+
+def _stop_amid_orders(warehouse: Warehouse, feed: Feed, landing: LandingZone) -> Loaded:
+    if feed != ORDERS:
+        return load_deliveries(warehouse, feed, landing)
+    if landing.has(feed):
+        rows = landing.rows(feed)
+        middle = rows.select("file_id").distinct().agg(F.percentile_approx("file_id", 0.5)).first()
+        load_deliveries(warehouse, feed, landing, rows.where(F.col("file_id") <= F.lit(middle[0])))
+    raise Interrupted
+
+
+def _stop(*inputs: DataFrame) -> DataFrame:
+    raise Interrupted

@@ -1,0 +1,53 @@
+"""Trial runs: the warehouse jobs on an extract, without touching any lasting table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.plans import bronze, stages
+from tillhouse.plans.stages import Stage
+from tillhouse.scratch import materialise
+from tillhouse.sources.extract import Extract
+from tillhouse.sources.feeds import Feed
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.recording import Recording
+from tillhouse.sources.tables import Partition
+from tillhouse.sources.warehouse import Warehouse
+
+
+class Trial:
+    """A temporary warehouse that reads the bronze tables of ``feeds`` in an extract."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, *feeds: Feed):
+        self.extract = Extract(spark, data_dir)
+        self.warehouse = Warehouse.temporary(spark)
+        self._feeds = feeds
+        for feed in feeds:
+            self.warehouse.mount(feed.bronze, self.extract.bronze(feed))
+
+    def build(self, target: Stage) -> DataFrame:
+        """Run a stage and all that lead to it, and return the table it stored."""
+        for stage in stages.leading_to(target):
+            stage.run(self.warehouse)
+        return self.warehouse.read(target.table)
+
+    def derive(self, stage: Stage, read_often: bool = False) -> None:
+        """Give later jobs the rows of a stage, without laying them out as a table."""
+        rows = stage.transform(*(self.warehouse.read(table) for table in stage.inputs))
+        self.warehouse.mount(stage.table, materialise(rows) if read_often else rows)
+
+    def store_bronze(self) -> None:
+        """Copy the bronze tables into the warehouse, so that loads can change them."""
+        for feed in self._feeds:
+            self.warehouse.unmount(feed.bronze)
+            bronze.import_history(self.warehouse, feed, self.extract.bronze(feed))
+
+    def landing_zone(self) -> LandingZone:
+        """The extract's deliveries as CSV files."""
+        return Recording.of(self.extract, *self._feeds).restore()
+
+    def overlay_deliveries(self, feed: Feed) -> list[Partition]:
+        """Let bronze read as if the extract's deliveries were loaded; return what they replace."""
+        delivered = materialise(Recording.of(self.extract, feed).used_rows(feed))
+        partitions = [tuple(row) for row in delivered.select(*feed.stamps).distinct().collect()]
+        kept = self.extract.bronze(feed).where(~feed.bronze.within(partitions))
+        self.warehouse.mount(feed.bronze, kept.unionByName(delivered))
+        return partitions
