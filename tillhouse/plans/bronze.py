@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.counting import Counts, log, report
+from tillhouse.functions.lists import one_of
 from tillhouse.scratch import materialise
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import CSV_OPTIONS, LandingZone, with_status
-from tillhouse.sources.tables import DELIVERY_LOG, Partition
+from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -49,9 +50,9 @@ def load_deliveries(
     rows_read = 0
     if used:
         rows = landing.rows(feed) if batch is None else batch
-        is_used = F.col("file_id").isin([delivery.file_id for delivery in used])
+        is_used = one_of("file_id", (delivery.file_id for delivery in used))
         rows_read = warehouse.replace(feed.bronze, rows.where(is_used))
-    warehouse.append(DELIVERY_LOG, new_deliveries)
+    warehouse.append(feed.delivery_log, new_deliveries)
     return Loaded(
         sorted(tuple(delivery[stamp] for stamp in feed.stamps) for delivery in used),
         report(feed.bronze, files_used=len(used), files_refused=len(refused), rows_read=rows_read),
@@ -62,12 +63,12 @@ def _new_deliveries(
     warehouse: Warehouse, feed: Feed, landing: LandingZone, batch: DataFrame | None
 ) -> DataFrame:
     """The deliveries that the log lacks, judged against each other and against the logged ones."""
-    logged = warehouse.read_for_update(DELIVERY_LOG).where(F.col("feed") == feed.name)
-    is_new = ~F.col("file_id").isin(_file_ids(logged))
+    logged = warehouse.read_for_update(feed.delivery_log)
+    is_new = ~one_of("file_id", _file_ids(logged))
     arrived = landing.deliveries(feed, is_new)
     if batch is not None:
         is_loadable = F.col("header_text").eqNullSafe(feed.header) & (F.col("data_lines") > 0)
-        arrived = arrived.where(F.col("file_id").isin(_file_ids(batch)) | ~is_loadable)
+        arrived = arrived.where(one_of("file_id", _file_ids(batch)) | ~is_loadable)
     return with_status(arrived.unionByName(logged.drop("status"))).where(is_new)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillhouse.scratch import scratch_scope
 from tillhouse.sources import tables
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.threads import side_by_side
 
 
 class StageFailed(RuntimeError):
@@ -51,6 +53,10 @@ def ingest(warehouse: Warehouse, feed: Feed, load: Loader) -> Loaded:
         return load(warehouse, feed)
 
 
+def _ingest_all(warehouse: Warehouse, load: Loader) -> dict[Feed, Loaded]:
+    return side_by_side(warehouse.spark, partial(ingest, warehouse, load=load), FEEDS)
+
+
 def run_stage(warehouse: Warehouse, stage: Stage) -> Counts:
     """Run one silver or gold stage alone."""
     with _building(warehouse, stage), scratch_scope():
@@ -62,15 +68,16 @@ def build(
 ) -> dict[str, Counts]:
     """Run bronze, silver, the dimensions and the fact, and return the counts of each stage.
 
+    The stages of one layer run side by side, and a failure stops the build before the next layer.
     Unless forced, a stage is skipped if its table is finished and its inputs have not been written
     since. So the call that starts a build also resumes it.
     """
-    counts = {f"ingest_{feed.name}": ingest(warehouse, feed, load).counts for feed in FEEDS}
-    for stage in plan:
-        if force or not warehouse.is_built(stage.table, stage.inputs):
-            counts[stage.name] = run_stage(warehouse, stage)
-        else:
-            log.info("%s is up to date", stage.table)
+    loads = _ingest_all(warehouse, load)
+    counts = {f"ingest_{feed.name}": loaded.counts for feed, loaded in loads.items()}
+    for step in stages.in_steps(plan):
+        due = [stage for stage in step if force or not stage.is_built(warehouse)]
+        results = side_by_side(warehouse.spark, partial(run_stage, warehouse), due)
+        counts |= {stage.name: stage_counts for stage, stage_counts in results.items()}
     return counts
 
 
@@ -79,10 +86,10 @@ def update(warehouse: Warehouse, load: Loader) -> None:
 
     That needs a warehouse which was up to date before. Any other is brought there by ``build``.
     """
-    if not all(warehouse.is_built(stage.table, stage.inputs) for stage in STAGES):
+    if not all(stage.is_built(warehouse) for stage in STAGES):
         build(warehouse, load)
         return
-    changed = {feed: ingest(warehouse, feed, load).partitions for feed in FEEDS}
+    changed = {feed: loaded.partitions for feed, loaded in _ingest_all(warehouse, load).items()}
     if not any(changed.values()):
         return
     with scratch_scope():

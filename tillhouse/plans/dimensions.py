@@ -81,7 +81,11 @@ DIMENSIONS = (CUSTOMER, PRODUCT)
 
 def calendar(lines: DataFrame) -> DataFrame:
     """The date dimension: one row per day on which any order line was invoiced."""
-    days = lines.select(utc_day("invoice_date").alias("date")).dropna().distinct()
+    return calendar_of(lines.select(utc_day("invoice_date").alias("date")).dropna().distinct())
+
+
+def calendar_of(days: DataFrame) -> DataFrame:
+    """The rows of the date dimension for the distinct days in the column ``date``."""
     return days.select(
         date_key("date").alias("date_key"),
         "date",

@@ -4,58 +4,62 @@ All copies of a line share its invoice day, so these days confine where a job ha
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SECONDS_PER_DAY, utc_day
-from tillhouse.plans.facts import invoice_month
+from tillhouse.functions.lists import one_of
+from tillhouse.plans.facts import UNDATED_MONTH
 
+_EPOCH = date(1970, 1, 1)
 _MOST_RANGES = 8
 
 
 @dataclass(frozen=True)
 class InvoiceDays:
-    """Days since 1970 in ascending order, and their months. The calendar bounds both."""
+    """Days in ascending order. The calendar bounds their number, however many lines there are."""
 
-    days: tuple[int, ...]
-    months: tuple[int, ...]
+    days: tuple[date, ...]
     includes_undated: bool
 
     @classmethod
     def of(cls, lines: DataFrame) -> "InvoiceDays":
-        found = lines.select(F.unix_date(utc_day("invoice_date")), invoice_month()).distinct()
-        months = dict(found.collect())
-        days = sorted(day for day in months if day is not None)
-        return cls(tuple(days), tuple(sorted(set(months.values()))), None in months)
+        found = {day for (day,) in lines.select(utc_day("invoice_date")).distinct().collect()}
+        return cls(tuple(sorted(found - {None})), None in found)
 
-    def contains(self, day: Column) -> Column:
-        """Whether a date, null for undated, is one of these. Never null."""
-        return F.when(day.isNull(), self.includes_undated).otherwise(
-            F.unix_date(day).isin(list(self.days))
-        )
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The days as the column ``date``."""
+        return spark.createDataFrame(pa.table({"date": pa.array(self.days, pa.date32())}))
+
+    def hold_line(self) -> Column:
+        """Whether a line was invoiced on one of the days. Never null."""
+        day_number = f"floor(unix_seconds(invoice_date) / {SECONDS_PER_DAY})"
+        is_listed = one_of(day_number, ((day - _EPOCH).days for day in self.days))
+        return F.when(F.isnull("invoice_date"), self.includes_undated).otherwise(is_listed)
 
     def lines_in(self, lines: DataFrame) -> DataFrame:
-        """The lines of these days, by a filter that also lets a scan skip partitions and files."""
+        """The lines of these days, by filters that also let a scan skip partitions and files."""
         if "invoice_month" in lines.columns:
-            lines = lines.where(F.col("invoice_month").isin(list(self.months)))
-        time = F.col("invoice_date")
-        ranges = [
-            (time >= _start(first)) & (time < _start(last + 1)) for first, last in self._ranges()
-        ]
-        in_range = reduce(or_, ranges, time.isNull() & F.lit(self.includes_undated))
-        return lines.where(in_range & self.contains(utc_day(time)))
-
-    def _ranges(self) -> list[tuple[int, int]]:
+            months = {day.year * 100 + day.month for day in self.days}
+            lines = lines.where(one_of("invoice_month", sorted({UNDATED_MONTH, *months})))
+        tests = [_roughly_within(first, last) for first, last in self._ranges()]
+        tests.append("invoice_date IS NULL" if self.includes_undated else "false")
+        return lines.where(" OR ".join(tests)).where(self.hold_line())
+
+    def _ranges(self) -> list[tuple[date, date]]:
         """A few ranges that cover the days, cut at the widest gaps."""
-        gaps = [(day, after) for day, after in zip(self.days, self.days[1:]) if after > day + 1]
+        steps = zip(self.days, self.days[1:])
+        gaps = [(day, after) for day, after in steps if after - day > timedelta(days=1)]
         cuts = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
         firsts = [*self.days[:1], *(after for _, after in cuts)]
         lasts = [*(day for day, _ in cuts), *self.days[-1:]]
         return list(zip(firsts, lasts))
 
 
-def _start(day: int) -> Column:
-    return F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
+def _roughly_within(first: date, last: date) -> str:
+    """Scans misread bounds from the time of the Julian calendar, so none lies before 1970."""
+    until = f"invoice_date <= TIMESTAMP '{max(last, _EPOCH)} 23:59:59.999999Z'"
+    return until if first < _EPOCH else f"invoice_date >= TIMESTAMP '{first} 00:00:00Z' AND {until}"

@@ -22,6 +22,7 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.tables import FACT_ORDERS, HOURLY, LINE
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.threads import side_by_side
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,16 +85,14 @@ def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all ten stages on the delivered files, and give the control totals of the ten tables."""
     trial = Trial(spark, data_dir, *FEEDS)
-    trial.store_bronze()
-    build.build(trial.warehouse, partial(load_deliveries, landing=trial.landing_zone()))
+    build.build(trial.warehouse, partial(load_deliveries, landing=trial.prepare_loading()))
     return build.control_totals(trial.warehouse)
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and units per country and day, from a build that was cut off and restarted twice."""
     trial = Trial(spark, data_dir, *FEEDS)
-    trial.store_bronze()
-    drill.build_with_two_stops(trial.warehouse, trial.landing_zone())
+    drill.build_with_two_stops(trial.warehouse, trial.prepare_loading())
     fact = trial.warehouse.read(FACT_ORDERS)
     return (
         facts.with_current_country(fact, trial.warehouse.read(CUSTOMER.table))
@@ -162,7 +161,7 @@ def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     _derive_fact_inputs(trial)
     stages.BUILD_FACT_ORDERS.run(trial.warehouse)
     old_lines = trial.warehouse.read(ORDERS.silver)
-    changed = {feed: trial.overlay_deliveries(feed) for feed in FEEDS}
+    changed = side_by_side(spark, trial.overlay_deliveries, FEEDS)
     _derive_fact_inputs(trial)
     old_and_new = old_lines.unionByName(trial.warehouse.read(ORDERS.silver))
     days = InvoiceDays.of(old_and_new.where(ORDERS.silver.within(changed[ORDERS])))
@@ -182,12 +181,15 @@ def scd2_user_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     trial = Trial(spark, data_dir, feed)
-    trial.store_bronze()
-    load_deliveries(trial.warehouse, feed, trial.landing_zone())
+    load_deliveries(trial.warehouse, feed, trial.prepare_loading())
     return trial.warehouse.read(feed.bronze).select(*feed.raw_columns)
 
 
 def _derive_fact_inputs(trial: Trial) -> None:
     *earlier, fact = stages.STAGES
-    for stage in earlier:
+
+    def derive(stage: stages.Stage) -> None:
         trial.derive(stage, read_often=stage.table in fact.inputs)
+
+    for step in stages.in_steps(earlier):
+        side_by_side(trial.spark, derive, step)

@@ -22,6 +22,8 @@ from tillhouse.operators.sizing import spread
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.tables import LINE
 
+_BEFORE_ALL_LOADS = -(2**63)
+
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Trim ids and countries. Every row stays, also without an id or in conflict with another."""
@@ -63,16 +65,21 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(typed: DataFrame) -> DataFrame:
-    """One row per distinct line, stamped with the earliest load that holds it."""
-    first_load = F.min(load_number())
-    return (
-        typed.groupBy(*LINE)
-        .agg(
-            load_date(first_load).alias("ingestion_date"),
-            load_hour(first_load).alias("ingestion_hour"),
-        )
-        .withColumn("is_cancellation", is_cancellation(F.col("invoice_no")))
+def first_copies(typed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per distinct line that isn't ``known``, stamped with the earliest load holding it."""
+    load, earliest = F.col("load"), F.min("load").alias("load")
+    copies = typed.select(*LINE, load_number().alias("load"))
+    if known is None:
+        lines = copies.groupBy(*LINE).agg(earliest)
+    else:
+        # Known lines take part as the earliest copies of all, which saves the shuffle of a join.
+        copies = copies.union(known.select(*LINE, F.lit(_BEFORE_ALL_LOADS)))
+        lines = copies.groupBy(*LINE).agg(earliest).where(load > _BEFORE_ALL_LOADS)
+    return lines.select(
+        *LINE,
+        load_date(load).alias("ingestion_date"),
+        load_hour(load).alias("ingestion_hour"),
+        is_cancellation(F.col("invoice_no")).alias("is_cancellation"),
     )
 
 

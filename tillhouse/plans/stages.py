@@ -1,6 +1,6 @@
 """The stages that build silver and gold in full. Each reads stored tables and writes one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,9 @@ class Stage:
     table: Table
     removes: str | None = None
 
+    def is_built(self, warehouse: Warehouse) -> bool:
+        return warehouse.is_built(self.table, self.inputs)
+
     def run(self, warehouse: Warehouse) -> Counts:
         """Create or fully replace the table, so that a rerun never adds a row."""
         main, *others = (warehouse.read(table) for table in self.inputs)
@@ -102,3 +105,13 @@ def leading_to(target: Stage) -> list[Stage]:
         if any(stage.table in later.inputs for later in needed):
             needed.insert(0, stage)
     return needed
+
+
+def in_steps(plan: Sequence[Stage]) -> list[list[Stage]]:
+    """Cut a plan into consecutive steps, each of stages that don't read each other's tables."""
+    steps: list[list[Stage]] = []
+    for stage in plan:
+        if not steps or any(other.table in stage.inputs for other in steps[-1]):
+            steps.append([])
+        steps[-1].append(stage)
+    return steps

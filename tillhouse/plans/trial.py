@@ -1,5 +1,8 @@
 """Trial runs: the warehouse jobs on an extract, without touching any lasting table."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import bronze, stages
@@ -11,12 +14,14 @@ from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.threads import side_by_side
 
 
 class Trial:
     """A temporary warehouse that reads the bronze tables of ``feeds`` in an extract."""
 
     def __init__(self, spark: SparkSession, data_dir: str, *feeds: Feed):
+        self.spark = spark
         self.extract = Extract(spark, data_dir)
         self.warehouse = Warehouse.temporary(spark)
         self._feeds = feeds
@@ -25,8 +30,8 @@ class Trial:
 
     def build(self, target: Stage) -> DataFrame:
         """Run a stage and all that lead to it, and return the table it stored."""
-        for stage in stages.leading_to(target):
-            stage.run(self.warehouse)
+        for step in stages.in_steps(stages.leading_to(target)):
+            side_by_side(self.spark, lambda stage: stage.run(self.warehouse), step)
         return self.warehouse.read(target.table)
 
     def derive(self, stage: Stage, read_often: bool = False) -> None:
@@ -34,15 +39,15 @@ class Trial:
         rows = stage.transform(*(self.warehouse.read(table) for table in stage.inputs))
         self.warehouse.mount(stage.table, materialise(rows) if read_often else rows)
 
-    def store_bronze(self) -> None:
-        """Copy the bronze tables into the warehouse, so that loads can change them."""
-        for feed in self._feeds:
-            self.warehouse.unmount(feed.bronze)
-            bronze.import_history(self.warehouse, feed, self.extract.bronze(feed))
+    def prepare_loading(self) -> LandingZone:
+        """Copy bronze into the warehouse, and return the extract's deliveries as CSV files."""
+        restore = Recording.of(self.extract, *self._feeds).restore
+        imports = [partial(self._import, feed) for feed in self._feeds]
+        return side_by_side(self.spark, call, [restore, *imports])[restore]
 
-    def landing_zone(self) -> LandingZone:
-        """The extract's deliveries as CSV files."""
-        return Recording.of(self.extract, *self._feeds).restore()
+    def _import(self, feed: Feed) -> None:
+        self.warehouse.unmount(feed.bronze)
+        bronze.import_history(self.warehouse, feed, self.extract.bronze(feed))
 
     def overlay_deliveries(self, feed: Feed) -> list[Partition]:
         """Let bronze read as if the extract's deliveries were loaded; return what they replace."""

@@ -25,6 +25,16 @@ class Feed:
         """The columns that say which snapshot or load a row belongs to."""
         return self.bronze.partition_by
 
+    @property
+    def delivery_log(self) -> Table:
+        """One row per delivery that a load has seen, with its status at that time."""
+        return Table(
+            "bronze",
+            f"{self.name}_deliveries",
+            "file_id bigint, feed string, ingestion_date date, ingestion_hour int, "
+            "delivered_at string, header_text string, data_lines bigint, status string",
+        )
+
     @property
     def raw_columns(self) -> tuple[str, ...]:
         return (*self.columns, *self.stamps)

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tillhouse.functions.lists import one_of
 
 # The values of a table's partition columns, such as (date,) or (date, hour).
 Partition = tuple
@@ -30,9 +31,9 @@ class Table:
         """A filter that selects the given partitions, so that no other is read."""
         partitions = list(partitions)
         # A metastore understands the test of the first column; Spark prunes by the exact one.
-        leading = F.col(self.partition_by[0]).isin(sorted({values[0] for values in partitions}))
+        leading = one_of(self.partition_by[0], sorted({values[0] for values in partitions}))
         names = ["/".join(map(str, values)) for values in partitions]
-        return leading & F.concat_ws("/", *self.partition_by).isin(names)
+        return leading & one_of(f"concat_ws('/', {', '.join(self.partition_by)})", names)
 
 
 DAILY = ("ingestion_date",)
@@ -63,13 +64,6 @@ BRONZE_ORDERS = Table(
     "customer_id string, file_id bigint, ingestion_date date, ingestion_hour int",
     HOURLY,
 )
-DELIVERY_LOG = Table(
-    "bronze",
-    "delivery_log",
-    "file_id bigint, ingestion_date date, ingestion_hour int, delivered_at string, "
-    "header_text string, data_lines bigint, status string, feed string",
-    ("feed",),
-)
 
 SILVER_CUSTOMERS = Table(
     "silver", "customers", "customer_id string, country string, ingestion_date date", DAILY

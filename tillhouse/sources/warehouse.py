@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import files
 from tillhouse.counting import Counted
+from tillhouse.functions.lists import sql_literal
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import set_if_unset, tune_scans
 from tillhouse.sources.tables import Partition, Table
@@ -207,13 +208,13 @@ class Warehouse:
         files.make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {identifier.rpartition('.')[0]} "
-            f"LOCATION {_quoted(f'{self.root}/{table.layer}')}"
+            f"LOCATION {sql_literal(f'{self.root}/{table.layer}')}"
         )
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {identifier} ({table.schema}) USING parquet {layout} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(location)} "
-            f"TBLPROPERTIES ('tillhouse.root' = {_quoted(self.root)})"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_literal(location)} "
+            f"TBLPROPERTIES ('tillhouse.root' = {sql_literal(self.root)})"
         )
 
     def _staged_rows(self, table: Table, status: _Status) -> DataFrame:
@@ -224,9 +225,8 @@ class Warehouse:
         rows = self._staged_rows(table, status)
         _laid_out(table, rows).write.insertInto(self.identifier(table), overwrite=True)
         for values in status.emptied:
-            partition = ", ".join(
-                f"{column} = {_quoted(value)}" for column, value in zip(table.partition_by, values)
-            )
+            pairs = zip(table.partition_by, values)
+            partition = ", ".join(f"{column} = {sql_literal(value)}" for column, value in pairs)
             self.spark.sql(
                 f"INSERT OVERWRITE {self.identifier(table)} PARTITION ({partition}) TABLE {{none}}",
                 none=rows.drop(*table.partition_by).where(F.lit(False)),
@@ -238,7 +238,3 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Rows in table order. Rebalancing merges small partitions' tasks and splits large ones."""
     rows = rows.select(*table.columns)
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,23 +1,21 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect.
 
-Each package keeps them in its ``sql`` folder, and the tests compare the Spark jobs with them. A
-file may build on others by naming them in a ``-- uses:`` line.
+Each package keeps them in its ``sql`` folder, and the tests compare the Spark jobs with them. They
+aim to be obviously right, not fast. A file may build on others by naming them in a ``-- uses:``
+line. There, ``new_<name>`` stands for ``<name>`` over bronze with all deliveries loaded.
 """
 
 import re
 from pathlib import Path
 
+from tillhouse.sources.feeds import FEEDS
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _gather(name: str, statements: dict[str, str]) -> None:
-    if name not in statements:
-        text = _FILES[name].read_text(encoding="utf-8")
-        for line in _USES.findall(text):
-            for used in line.split(", "):
-                _gather(used, statements)
-        statements[name] = text
+def spec_names() -> set[str]:
+    return set(_FILES)
 
 
 def spec_sql(name: str) -> str:
@@ -26,3 +24,20 @@ def spec_sql(name: str) -> str:
     _gather(name, statements)
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in statements.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _gather(name: str, statements: dict[str, str]) -> None:
+    if name not in statements:
+        text = _statement(name)
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                _gather(used, statements)
+        statements[name] = _USES.sub("", text)
+
+
+def _statement(name: str) -> str:
+    if not name.startswith("new_"):
+        return _FILES[name].read_text(encoding="utf-8")
+    loads = ", ".join(f"ingest_{feed.name}" for feed in FEEDS)
+    bronze = ", ".join(f"bronze_{feed.name} AS (FROM ingest_{feed.name})" for feed in FEEDS)
+    return f"-- uses: {loads}\nWITH {bronze} FROM ({spec_sql(name.removeprefix('new_'))})\n"

@@ -19,6 +19,7 @@ from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import HOURLY, LINE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import replay, streams
+from tillhouse.threads import side_by_side
 
 
 def stream_ingest_orders(
@@ -82,8 +83,11 @@ def _replayed(
     dimensions: tuple[Dimension, ...] = (),
 ) -> Warehouse:
     warehouse = Warehouse.temporary(extract.spark)
-    for dimension in dimensions:
+
+    def build(dimension: Dimension) -> None:
         snapshots = silver.clean(dimension.feed, extract.bronze(dimension.feed))
         warehouse.overwrite(dimension.table, dimension.build(snapshots))
+
+    side_by_side(extract.spark, build, dimensions)
     replay.replay_bronze(warehouse, feed, extract.bronze(feed), stream, batches)
     return warehouse

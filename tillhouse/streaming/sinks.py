@@ -6,40 +6,49 @@ invoice days.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.counting import report
-from tillhouse.operators.joins import join_on
+from tillhouse.functions.parsing import parse_invoice_time
+from tillhouse.plans import silver
 from tillhouse.plans.facts import invoice_month
 from tillhouse.plans.invoice_days import InvoiceDays
-from tillhouse.sources.tables import LINE, LINE_SCHEMA, Table
+from tillhouse.sources.tables import LINE_SCHEMA, Table
 from tillhouse.sources.warehouse import Warehouse
 
 
-def insert_new_lines(
-    warehouse: Warehouse, table: Table, lines: DataFrame, days: InvoiceDays
-) -> None:
-    """Append those of the distinct ``lines``, all invoiced on ``days``, that the table lacks."""
-    stored = days.lines_in(warehouse.read_for_update(table)).select(*LINE)
-    new = join_on(lines, stored, LINE, "left_anti", nulls_match=True)
-    report(table, lines_added=warehouse.append(table, new))
-
-
-def first_seen(warehouse: Warehouse, stream: str, lines: DataFrame, batch_id: int) -> DataFrame:
-    """The distinct ``lines`` that no earlier batch of the stream held; the same on a replay."""
-    seen = Table(
-        "state",
-        f"lines_seen_by_{stream}",
-        f"{LINE_SCHEMA}, ingestion_date date, ingestion_hour int, batch_id bigint, "
-        "invoice_month int",
-        ("invoice_month",),
-    )
-    days = InvoiceDays.of(lines)
-    stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "invoice_month": invoice_month()}
-    insert_new_lines(warehouse, seen, lines.withColumns(stamps), days)
-    return days.lines_in(warehouse.read(seen)).where(F.col("batch_id") == batch_id)
+class OrderBatch:
+    """A batch of raw order rows."""
+
+    def __init__(self, raw: DataFrame):
+        self.raw = raw
+
+    @cached_property
+    def days(self) -> InvoiceDays:
+        times = self.raw.select("invoice_date").distinct()
+        parsed = parse_invoice_time(F.col("invoice_date"))
+        return InvoiceDays.of(times.withColumn("invoice_date", parsed))
+
+    def lines_missing_from(self, stored: DataFrame) -> DataFrame:
+        """The cleaned lines to append to a table. After a partial append, the rest of them."""
+        return silver.first_copies(silver.typed_orders(self.raw), known=self.days.lines_in(stored))
+
+    def first_seen(self, warehouse: Warehouse, stream: str, batch_id: int) -> DataFrame:
+        """The cleaned lines that no earlier batch of the stream held; the same on a replay."""
+        seen = Table(
+            "state",
+            f"lines_seen_by_{stream}",
+            f"{LINE_SCHEMA}, ingestion_date date, ingestion_hour int, batch_id bigint, "
+            "invoice_month int",
+            ("invoice_month",),
+        )
+        new = self.lines_missing_from(warehouse.read_for_update(seen))
+        stamps = {"batch_id": F.lit(batch_id), "invoice_month": invoice_month()}
+        report(seen, lines_added=warehouse.append(seen, new.withColumns(stamps)))
+        return self.days.lines_in(warehouse.read(seen)).where(F.col("batch_id") == batch_id)
 
 
 def accumulate(
