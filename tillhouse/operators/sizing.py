@@ -7,8 +7,6 @@ from pyspark.sql.types import AtomicType, StringType
 from tillhouse.scratch import materialise
 
 _BYTES_PER_FIELD = 8
-_BYTES_PER_SPLIT = 1024 * 1024
-_LEAST_BYTES_PER_TASK = 128 * 1024
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -44,14 +42,3 @@ def measured_bytes(rows: DataFrame) -> int:
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for being read several times: store them, unless recomputing is cheap."""
     return rows if is_small(rows) else materialise(rows)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input that is too small to be scanned in parallel over all cores.
-
-    Meant to precede costly per-row work. Larger inputs pass unchanged.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else rows

@@ -18,7 +18,6 @@ from tillhouse.functions.text import (
     is_cancellation,
     normalise_code,
 )
-from tillhouse.operators.sizing import spread
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.tables import LINE
 
@@ -51,18 +50,14 @@ def clean_products(raw: DataFrame, terms: Sequence[str] = OPERATIONAL_TERMS) ->
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Every order row with its five values cleaned. Repeated rows and other columns stay."""
-    return (
-        spread(raw)
-        .withColumns(
-            {
-                "invoice_no": F.trim("invoice_no"),
-                "stock_code": normalise_code("stock_code"),
-                "quantity": parse_quantity(F.col("quantity")),
-                "customer_id": F.trim("customer_id"),
-            }
-        )
-        .withColumn("invoice_date", evaluated_once(parse_invoice_time(F.col("invoice_date"))))
-    )
+    return raw.withColumns(
+        {
+            "invoice_no": F.trim("invoice_no"),
+            "stock_code": normalise_code("stock_code"),
+            "quantity": parse_quantity(F.col("quantity")),
+            "customer_id": F.trim("customer_id"),
+        }
+    ).withColumn("invoice_date", evaluated_once(parse_invoice_time(F.col("invoice_date"))))
 
 
 def first_copies(typed: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.counting import Counted, Counts, report
 from tillhouse.functions.parsing import parse_invoice_time, parse_price, parse_quantity
 from tillhouse.functions.text import is_blank, is_operational
-from tillhouse.operators.sizing import spread
 from tillhouse.plans import silver
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.quality.conflicts import conflicting_rows
@@ -76,7 +75,7 @@ def failing_rows(feed: Feed, raw: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Counts:
     """Replace the feed's quarantine table with the failing rows of ``raw``."""
-    checked = Counted(spread(raw))
+    checked = Counted(raw)
     failed = warehouse.overwrite(QUARANTINES[feed], failing_rows(feed, checked.rows))
     return report(QUARANTINES[feed], rows_checked=checked.total(), rows_failed=failed)
 
