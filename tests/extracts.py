@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.feeds import FEEDS, Feed
 
 _VALIDITY = "valid_from date32, valid_to date32, is_current bool"
 SCHEMAS = {
@@ -69,6 +69,24 @@ def write_extract(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def deliver(
+    landing: Path,
+    feed: Feed,
+    file_id: int,
+    lines: list[str],
+    day: date,
+    hour: int = 0,
+    delivered_at: str = "20240310080000",
+    header: str | None = None,
+) -> None:
+    """Put one CSV file into a landing zone."""
+    stamps = f"ingestion_date={day}/ingestion_hour={hour}/delivered_at={delivered_at}"
+    folder = landing / f"feed={feed.name}/{stamps}/file_id={file_id}"
+    folder.mkdir(parents=True)
+    text = "\n".join([feed.header if header is None else header, *lines, ""])
+    (folder / "rows.csv").write_text(text, encoding="utf-8")
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Tables drawn from few values, most of them odd, so that repeats and conflicts abound."""
     rng = random.Random(seed)
@@ -119,10 +137,12 @@ def _orders(rng: random.Random, seed: int) -> list[tuple]:
 def _csv_line(rng: random.Random, values: tuple) -> str:
     fields = [value or "" for value in values]
     fields = rng.choice([fields] * 8 + [fields[:-1], [*fields, "surplus", ""]])
-    return ",".join(
-        '"' + field.replace('"', '\\"') + '"' if set(field) & set('",') or rng.random() < 0.1 else field
-        for field in fields
-    )
+    return ",".join(_csv_field(rng, field) for field in fields)
+
+
+def _csv_field(rng: random.Random, text: str) -> str:
+    is_quoted = set(text) & set('",') or rng.random() < 0.1
+    return '"' + text.replace('"', '\\"') + '"' if is_quoted else text
 
 
 def _landing(rng: random.Random, seed: int) -> dict[str, list[tuple]]:
@@ -138,14 +158,16 @@ def _landing(rng: random.Random, seed: int) -> dict[str, list[tuple]]:
             files.append((file_id, feed.name, day, hour, time, header))
             lines = ["", " \t"]
             if rng.random() < 0.8:
-                lines += [feed.header, '""', ",", *(_csv_line(rng, row) for row in rows[feed.name](rng))]
+                lines += [feed.header, '""', ","]
+                lines += [_csv_line(rng, row) for row in rows[feed.name](rng)]
             texts += [(file_id, line) for line in lines]
     lines = [(3 * number, *text) for number, text in enumerate(texts)]
     return {"landing_files": files, "landing_lines": lines}
 
 
 def _archive(rng: random.Random) -> dict[str, list[tuple]]:
-    keys, names, flags = [None, *range(-1, 60)], [None, "", *"abcdefghijklmnop"], [True, False, None]
+    keys, names = [None, *range(-1, 60)], [None, "", *"abcdefghijklmnop"]
+    flags = [True, False, None]
     days = [None, *(date(2022, 1, day) for day in range(1, 12))]
     numbers = [None, 0.0, -0.0, 1.5, 3.0, float("nan")]
     customers = _draw(rng, 60, keys, names, ["Peru", None], days, days, flags)

@@ -7,8 +7,13 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillhouse.sources.feeds import Feed
 from tillhouse.specs import spec_sql
 
 SURROGATE_KEYS = {"order_key", "customer_key", "product_key"}
@@ -19,21 +24,42 @@ def day(number: int) -> date:
     return date(2023, 12, 31) + timedelta(days=number)
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Times without a zone are taken as UTC."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
+def raw_rows(spark: SparkSession, feed: Feed, rows: Sequence[tuple]) -> DataFrame:
+    """Literal rows of a feed, with their stamps."""
+    stamps = ["ingestion_date date", "ingestion_hour int"][: len(feed.stamps)]
+    return frame(spark, ", ".join([feed.text_schema, *stamps]), rows)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose computation fails, but only once tasks run."""
+    return rows.repartition(1).where(F.assert_true(F.spark_partition_id() < 0).isNull())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(rows: DataFrame) -> list[tuple]:
     """The rows as tuples, with times in UTC and without a zone."""
-    columns = [column.to_pylist() for column in frame.toArrow().columns]
+    columns = [column.to_pylist() for column in rows.toArrow().columns]
     return [tuple(map(_without_zone, row)) for row in zip(*columns)]
 
 
@@ -81,10 +107,10 @@ def _same(found, wanted) -> bool:
     return found == wanted and type(found) is type(wanted)
 
 
-def final_plan(frame: DataFrame) -> str:
+def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the plan that adaptive execution settled on."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def data_files(folder: str) -> set[str]:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.helpers import assert_meets_spec, rows_of, run_spec, settings
-from tillhouse.catalog import all_queries
+from tests.helpers import assert_meets_spec, settings
+from tillhouse.registry import all_queries
 from tillhouse.specs import spec_names
 
 QUERIES = all_queries()
@@ -26,8 +26,29 @@ SPECS = {name: name for name in QUERIES if name in spec_names()} | {
 }
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
+def _thorough_except(*always: str) -> list:
+    return [
+        name if name in always else pytest.param(name, marks=pytest.mark.thorough) for name in SPECS
+    ]
+
+
 @pytest.mark.parametrize("name", SPECS)
-def test_query_meets_its_specification(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_meets_spec(QUERIES[name](spark, data_dir), SPECS[name], data_dir)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_meets_spec(QUERIES[name](spark, awkward_dir), SPECS[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", _thorough_except("build_warehouse", "revenue_by_country"))
+def test_on_the_sample_tables(spark, sample_dir, name):
+    assert_meets_spec(QUERIES[name](spark, sample_dir), SPECS[name], sample_dir)
+
+
+@pytest.mark.parametrize("name", _thorough_except("build_warehouse", "audit_star_schema"))
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_meets_spec(QUERIES[name](spark, empty_dir), SPECS[name], empty_dir)
+
+
+@pytest.mark.parametrize("name", _thorough_except("build_fact_orders", "revenue_restatement"))
+def test_without_broadcasts_in_another_time_zone(spark, no_broadcasts, awkward_dir, name):
+    foreign = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
+    with settings(spark, foreign):
+        assert_meets_spec(QUERIES[name](spark, awkward_dir), SPECS[name], awkward_dir)

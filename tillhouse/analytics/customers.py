@@ -23,31 +23,34 @@ def top_countries(dim_customer: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def count_by_country_as_of(dim_customer: DataFrame, dates: DataFrame) -> DataFrame:
-    """The customers of each country on every date in the one column of ``dates``.
+def count_by_country_as_of(dim_customer: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The customers of each country on the date of every snapshot behind the dimension.
 
     Versions are not paired with dates. Each adds one to its country when it starts and takes one
     away when it ends, and a running sum gives the count between such changes.
     """
-    start = F.struct(F.col("valid_from").alias("since"), F.lit(1).alias("change"))
-    end = F.struct(F.date_add("valid_to", 1).alias("since"), F.lit(-1).alias("change"))
-    timeline = Window.partitionBy("country").orderBy("since")
-    spells = (
+    all_dates = F.sort_array(F.collect_list("ingestion_date")).alias("dates")
+    dates = (
+        snapshots.select("ingestion_date")
+        .distinct()
+        .select(all_dates)
+        .select(F.posexplode("dates").alias("number", "as_of_date"), F.size("dates").alias("count"))
+    )
+    start = F.struct(F.col("valid_from").alias("as_of_date"), F.lit(1).alias("change"))
+    end = F.struct(F.date_add("valid_to", 1).alias("as_of_date"), F.lit(-1).alias("change"))
+    timeline = Window.partitionBy("country").orderBy("number")
+    next_change = F.coalesce(F.lead("number").over(timeline), "count")
+    return (
         CUSTOMER.members(dim_customer)
         .select("country", F.inline(F.array(start, end)))
-        .dropna(subset="since")
-        .groupBy("country", "since")
+        .groupBy("country", "as_of_date")
         .agg(F.sum("change").alias("change"))
-        .withColumn("customer_count", F.sum("change").over(timeline))
-        .withColumn("until", F.lead("since").over(timeline))
+        .join(dates, "as_of_date")
+        .withColumns({"customer_count": F.sum("change").over(timeline), "last": next_change - 1})
         .where(F.col("customer_count") > 0)
-    )
-    all_dates = dates.distinct().select(F.collect_list(dates.columns[0])).scalar()
-    day, until = F.col("as_of_date"), F.col("until")
-    return (
-        spells.withColumn("dates", all_dates)
-        .withColumn("as_of_date", F.explode("dates"))
-        .where((day >= F.col("since")) & (until.isNull() | (day < until)))
+        .withColumn("number", F.explode(F.sequence("number", "last")))
+        .drop("as_of_date")
+        .join(dates, "number")
         .select("as_of_date", "country", "customer_count")
     )
 

@@ -42,8 +42,7 @@ def top_product_price_drops(
 def customers_by_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each country's customer base on every snapshot date."""
     layers = open_layers(spark, data_dir)
-    snapshot_dates = layers.bronze(CUSTOMERS).select("ingestion_date")
-    return customers.count_by_country_as_of(layers.dimension(CUSTOMER), snapshot_dates)
+    return customers.count_by_country_as_of(layers.dimension(CUSTOMER), layers.bronze(CUSTOMERS))
 
 
 def customer_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:

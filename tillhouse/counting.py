@@ -1,9 +1,11 @@
-"""Row counts for job reports, taken while the job runs instead of in a second pass."""
+"""Figures for job reports, taken while the job runs instead of in a second pass."""
 
 import logging
+from functools import cached_property
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("tillhouse")
@@ -12,19 +14,27 @@ Counts = dict[str, int]
 
 
 class Counted:
-    """Wraps a DataFrame. Run an action on ``rows``, then ask for ``total()``."""
+    """Wraps a DataFrame. Run an action on ``rows``, then ask for ``total`` or other ``figures``."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        aggregates["total"] = F.count("*")
         self._source = rows
+        self._aggregates = [value.alias(name) for name, value in aggregates.items()]
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+        self.rows = rows.observe(self._observation, *self._aggregates)
 
-    def total(self) -> int:
+    @cached_property
+    def figures(self) -> dict[str, Any]:
         try:
-            return self._observation.get["rows"]
-        except (Py4JJavaError, KeyError):
-            # When a later step turns out empty, Spark prunes the observed part from the plan.
-            return self._source.count()
+            observed = self._observation.get
+        except Py4JJavaError:
+            observed = {}
+        # When a later step turns out empty, Spark prunes the observed part from the plan.
+        return observed or self._source.agg(*self._aggregates).first().asDict()
+
+    @property
+    def total(self) -> int:
+        return self.figures["total"]
 
 
 def report(subject: object, **counts: int) -> Counts:

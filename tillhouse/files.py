@@ -26,6 +26,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, location = _resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     file_system, location = _resolve(spark, path)

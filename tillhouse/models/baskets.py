@@ -11,7 +11,8 @@ from tillhouse.scratch import materialise
 def frequent_product_sets(lines: DataFrame, min_invoices: int) -> DataFrame:
     """All sets of two or more codes that at least ``min_invoices`` invoices sell together."""
     sales = lines.where(is_sale() & (F.col("invoice_no") != "") & (F.col("stock_code") != ""))
-    contents = materialise(sales.select("invoice_no", "stock_code").toDF("basket", "item").distinct())
+    sold = sales.select("invoice_no", "stock_code").toDF("basket", "item")
+    contents = materialise(sold.distinct())
     all_baskets = contents.select(F.count_distinct("basket")).scalar()
     return frequent_itemsets(contents, min_invoices).select(
         F.col("itemset").alias("stock_codes"),

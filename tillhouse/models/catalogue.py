@@ -1,4 +1,4 @@
-"""Proposals for tidying the product catalogue. They are for people to review, and change no table."""
+"""Proposals for tidying the product catalogue. They are for people to check, and change nothing."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +50,9 @@ def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFr
     If none does, the lowest price is proposed and the basis is ``undecided``.
     """
     days_away = F.greatest(
-        F.datediff("valid_from", "ingestion_date"), F.datediff("ingestion_date", "valid_to"), F.lit(0)
+        F.datediff("valid_from", "ingestion_date"),
+        F.datediff("ingestion_date", "valid_to"),
+        F.lit(0),
     )
     versions = dim_product.select(*_STATE, "valid_from", "valid_to")
     states = (

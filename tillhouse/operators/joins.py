@@ -1,17 +1,21 @@
 """Joins of a large, possibly skewed table with a table that has few rows per key."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_threshold, is_small, measured_bytes, shuffle_tasks
-from tillhouse.scratch import materialise
+from tillhouse.counting import Counted
+from tillhouse.functions.lists import one_of
+from tillhouse.operators import sizing
 
 # Spark holds its broadcast threshold against compressed files; measured sizes are uncompressed.
 _COMPRESSION_RATIO = 8
 _SAMPLE_FRACTION = 0.01
-_MOST_SALTED_KEYS = 1000
+# Hot keys are cut into slices that are this many times smaller than an average task.
+_SLICES_PER_TASK = 4
 
 
 def join_on(
@@ -52,39 +56,38 @@ def lookup(
     ``how`` is inner, left, left_semi or left_anti. The members are broadcast only after a check of
     their size against ``spark.sql.autoBroadcastJoinThreshold``: by the size of their files if that
     is enough, or else by storing and measuring them. Larger members are joined by a shuffle in
-    which the most frequent keys are salted. Those keys are found in ``traffic``, any DataFrame that
-    holds the keys about as often as ``rows`` and is cheaper to read.
+    which hot keys are salted. Those keys are found in ``traffic``, any DataFrame that holds the
+    keys about as often as ``rows`` and is cheaper to read.
     """
-    if not is_small(members):
-        members = materialise(members)
-        if measured_bytes(members) > _COMPRESSION_RATIO * broadcast_threshold(rows.sparkSession):
-            rows, members = _salted(rows, members, keys, rows if traffic is None else traffic)
-            keys = [*keys, "_salt"]
-            joined = join_on(rows, members, keys, how, nulls_match=nulls_match, where=where)
-            return joined.drop("_salt")
-    return join_on(rows, F.broadcast(members), keys, how, nulls_match=nulls_match, where=where)
+    join = partial(join_on, how=how, nulls_match=nulls_match, where=where)
+    if sizing.is_small(members):
+        return join(rows, F.broadcast(members), keys)
+    members, size = sizing.store_and_measure(members)
+    if size <= _COMPRESSION_RATIO * sizing.broadcast_threshold(rows.sparkSession):
+        return join(rows, F.broadcast(members), keys)
 
+    salts = _salts_per_key(rows if traffic is None else traffic, keys)
+    # A row's salt follows from its values, so a task that is run again sends it to the same place.
+    # Exact copies therefore stay together. Adaptive execution splits the task that they overfill.
+    scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(scattered, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
-def _salted(
-    rows: DataFrame, members: DataFrame, keys: Sequence[str], traffic: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Scatter the rows of hot keys over salts, and copy those keys' members to every salt.
 
-    The sample only decides where rows are joined, never whether. A row's salt follows from its
-    values, so a task that is run again sends each row to the same place.
+def _salts_per_key(traffic: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many salts to scatter a key: a power of two, in proportion to its share of rows.
+
+    No more keys than there are slices can fill a whole slice, so the most frequent ones include
+    all hot keys. The sample only decides where rows are joined, never whether.
     """
-    salts = 4 * shuffle_tasks(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hottest = (
-        traffic.select(key_hash.alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .take(min(salts, _MOST_SALTED_KEYS))
-    )
-    ways = F.when(key_hash.isin([key.key_hash for key in hottest]), salts).otherwise(1)
-    return (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways).cast("int")),
-        members.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).hint("merge"),
-    )
+    slices = _SLICES_PER_TASK * sizing.shuffle_tasks(traffic.sparkSession)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    sample = Counted(traffic.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_FRACTION, seed=0))
+    most_frequent = sample.rows.groupBy("key").count().orderBy(F.desc("count"), "key").take(slices)
+
+    hot_keys = defaultdict(list)
+    for key, count in most_frequent:
+        if full_slices := count * slices // sample.total:
+            hot_keys[2 ** full_slices.bit_length()].append(key)
+    choices = (F.when(one_of(key_hash, hashes), salts) for salts, hashes in hot_keys.items())
+    return F.coalesce(*choices, F.lit(1))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tillhouse.counting import Counted
 from tillhouse.scratch import materialise
 
 _BYTES_PER_FIELD = 8
@@ -30,13 +31,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of ``rows``. This runs a job."""
+def store_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``rows``, and take their uncompressed size in bytes on the way."""
     width = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
-        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType):
-            width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(width)).first()[0] or 0
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
+            width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    measured = Counted(rows, size=F.sum(width))
+    return materialise(measured.rows), measured.figures["size"] or 0
 
 
 def reusable(rows: DataFrame) -> DataFrame:

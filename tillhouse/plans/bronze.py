@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.counting import Counts, log, report
 from tillhouse.functions.lists import one_of
-from tillhouse.scratch import materialise
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import CSV_OPTIONS, LandingZone, with_status
 from tillhouse.sources.tables import Partition
@@ -37,42 +36,54 @@ def load_deliveries(
     ``batch``, and then loads no others.
     """
     warehouse.prepare(feed.bronze)
-    if not landing.has(feed):
+    new_ids = _unlogged_ids(warehouse, feed, landing)
+    if not new_ids:
         return Loaded(counts=report(feed.bronze, files_used=0, files_refused=0, rows_read=0))
 
-    new_deliveries = materialise(_new_deliveries(warehouse, feed, landing, batch))
-    verdicts = new_deliveries.where(F.col("status").isin("used", "refused")).collect()
-    used = [delivery for delivery in verdicts if delivery.status == "used"]
-    refused = [delivery for delivery in verdicts if delivery.status == "refused"]
+    verdicts = _judged(warehouse, feed, landing, new_ids, batch).toArrow()
+    used = [delivery for delivery in verdicts.to_pylist() if delivery["status"] == "used"]
+    refused = [delivery for delivery in verdicts.to_pylist() if delivery["status"] == "refused"]
     for delivery in refused:
-        log.warning("refused file %d for its header %r", delivery.file_id, delivery.header_text)
+        log.warning("refused file %d: its header is not %s", delivery["file_id"], feed.header)
 
+    partitions = sorted(tuple(delivery[stamp] for stamp in feed.stamps) for delivery in used)
     rows_read = 0
     if used:
         rows = landing.rows(feed) if batch is None else batch
-        is_used = one_of("file_id", (delivery.file_id for delivery in used))
-        rows_read = warehouse.replace(feed.bronze, rows.where(is_used))
-    warehouse.append(feed.delivery_log, new_deliveries)
+        is_used = one_of("file_id", (delivery["file_id"] for delivery in used))
+        rows_read = warehouse.replace(feed.bronze, rows.where(is_used), partitions, clustered=True)
+    warehouse.append(feed.delivery_log, warehouse.spark.createDataFrame(verdicts).hint("rebalance"))
     return Loaded(
-        sorted(tuple(delivery[stamp] for stamp in feed.stamps) for delivery in used),
+        partitions,
         report(feed.bronze, files_used=len(used), files_refused=len(refused), rows_read=rows_read),
     )
 
 
-def _new_deliveries(
-    warehouse: Warehouse, feed: Feed, landing: LandingZone, batch: DataFrame | None
-) -> DataFrame:
-    """The deliveries that the log lacks, judged against each other and against the logged ones."""
+def _unlogged_ids(warehouse: Warehouse, feed: Feed, landing: LandingZone) -> list[int]:
+    if not landing.has(feed):
+        return []
     logged = warehouse.read_for_update(feed.delivery_log)
-    is_new = ~one_of("file_id", _file_ids(logged))
-    arrived = landing.deliveries(feed, is_new)
+    return _file_ids(landing.file_ids(feed).join(logged, "file_id", "left_anti"))
+
+
+def _judged(
+    warehouse: Warehouse,
+    feed: Feed,
+    landing: LandingZone,
+    new_ids: list[int],
+    batch: DataFrame | None,
+) -> DataFrame:
+    """One row per new delivery, with its status among the other new ones and the logged ones."""
+    arrived = landing.inspect(feed, new_ids)
     if batch is not None:
-        is_loadable = F.col("header_text").eqNullSafe(feed.header) & (F.col("data_lines") > 0)
+        is_loadable = F.col("right_header") & (F.col("data_lines") > 0)
         arrived = arrived.where(one_of("file_id", _file_ids(batch)) | ~is_loadable)
-    return with_status(arrived.unionByName(logged.drop("status"))).where(is_new)
+    logged = warehouse.read(feed.delivery_log).drop("status")
+    return with_status(arrived.unionByName(logged)).where(one_of("file_id", new_ids))
 
 
 def _file_ids(rows: DataFrame) -> list[int]:
+    """One number per waiting delivery, which is less than Spark's own listing of their files."""
     return [row.file_id for row in rows.select("file_id").distinct().collect()]
 
 
@@ -83,23 +94,26 @@ def load_snapshot_file(
 
     A file with another header fails the job and leaves the table as it was.
     """
-    header_schema = ", ".join(f"{name} string" for name in feed.header.split(","))
-    reader = warehouse.spark.read.schema(header_schema).options(**CSV_OPTIONS, enforceSchema=False)
+    path = f"{folder}/{feed.name}.csv"
+    if warehouse.spark.read.text(path).first() != (feed.header,):
+        raise ValueError(f"refused {path}: its header is not {feed.header}")
     stamps = dict(zip(feed.stamps, (day, hour)))
-    rows = (
-        reader.csv(f"{folder}/{feed.name}.csv")
-        .toDF(*feed.columns)
-        .withColumns({stamp: F.lit(value) for stamp, value in stamps.items()})
-    )
+    rows = warehouse.spark.read.schema(feed.text_schema).options(**CSV_OPTIONS).csv(path)
+    rows = _without_delivery(rows.withColumns({name: F.lit(stamps[name]) for name in stamps}))
     partitions = [tuple(stamps.values())]
-    rows_read = warehouse.replace(feed.bronze, _without_delivery(rows), partitions)
+    rows_read = warehouse.replace(feed.bronze, rows, partitions, clustered=True)
     return Loaded(partitions, report(feed.bronze, rows_read=rows_read))
 
 
+def load_nothing(warehouse: Warehouse, feed: Feed) -> Loaded:
+    """Leave bronze as it is, for a build that only derives the later layers."""
+    return Loaded(counts=report(feed.bronze, rows_read=0))
+
+
 def import_history(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Counts:
-    """Start a bronze table from rows that were loaded and stamped elsewhere."""
-    rows_imported = warehouse.overwrite(feed.bronze, _without_delivery(raw))
-    return report(feed.bronze, rows_imported=rows_imported)
+    """Take over rows that were loaded and stamped elsewhere, replacing only their partitions."""
+    write = warehouse.replace if warehouse.holds(feed.bronze) else warehouse.overwrite
+    return report(feed.bronze, rows_imported=write(feed.bronze, _without_delivery(raw)))
 
 
 def _without_delivery(rows: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.threads import side_by_side
 
+# The ten tables that a build writes.
+TABLES = (*(feed.bronze for feed in FEEDS), *(stage.table for stage in STAGES))
+
 
 class StageFailed(RuntimeError):
     """A stage failed, and no later one was run. The same call will pick up from there."""
@@ -126,7 +129,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             *totals.get(table, []),
         )
-        for table in [*(feed.bronze for feed in FEEDS), *(stage.table for stage in STAGES)]
+        for table in TABLES
     )
     return stack(summaries).select(
         "layer", "table_name", "row_count", "current_rows", "net_quantity", "total_revenue"

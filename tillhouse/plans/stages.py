@@ -18,6 +18,7 @@ class Stage:
     """Derives ``table`` by handing the ``inputs`` to ``transform``.
 
     If the transform only removes rows of its first input, ``removes`` names them in the report.
+    If it works ``row_by_row``, rows stay in their partitions and are written without a shuffle.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Stage:
     inputs: tuple[Table, ...]
     table: Table
     removes: str | None = None
+    row_by_row: bool = False
 
     def is_built(self, warehouse: Warehouse) -> bool:
         return warehouse.is_built(self.table, self.inputs)
@@ -32,14 +34,16 @@ class Stage:
     def run(self, warehouse: Warehouse) -> Counts:
         """Create or fully replace the table, so that a rerun never adds a row."""
         main, *others = (warehouse.read(table) for table in self.inputs)
+
+        def write(rows: DataFrame) -> int:
+            return warehouse.overwrite(self.table, self.transform(rows, *others), self.row_by_row)
+
         if self.removes is None:
-            written = warehouse.overwrite(self.table, self.transform(main, *others))
-            return report(self.table, rows_written=written)
+            return report(self.table, rows_written=write(main))
         source = Counted(main)
-        written = warehouse.overwrite(self.table, self.transform(source.rows, *others))
-        read = source.total()
-        removed = {self.removes: read - written}
-        return report(self.table, rows_read=read, **removed, rows_written=written)
+        written = write(source.rows)
+        removed = {self.removes: source.total - written}
+        return report(self.table, rows_read=source.total, **removed, rows_written=written)
 
 
 CLEAN_CUSTOMERS = Stage(
@@ -48,6 +52,7 @@ CLEAN_CUSTOMERS = Stage(
     (tables.BRONZE_CUSTOMERS,),
     tables.SILVER_CUSTOMERS,
     removes="rows_removed",
+    row_by_row=True,
 )
 CLEAN_PRODUCTS = Stage(
     "clean_products",
@@ -55,6 +60,7 @@ CLEAN_PRODUCTS = Stage(
     (tables.BRONZE_PRODUCTS,),
     tables.SILVER_PRODUCTS,
     removes="rows_removed",
+    row_by_row=True,
 )
 CLEAN_ORDERS = Stage(
     "clean_orders",

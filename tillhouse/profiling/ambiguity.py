@@ -112,7 +112,7 @@ def exclusion_impact(
         snapshots.select("ingestion_date", key, value.alias("value"))
         .groupBy("ingestion_date", key)
         .agg((F.min("value") < F.max("value")).alias("is_ambiguous"))
-        # The other keys become one null per date, which keeps dates without ambiguity in the report.
+        # Other keys become one null per date, which keeps dates without ambiguity in the report.
         .select("ingestion_date", F.when(F.col("is_ambiguous"), normalise(key)).alias(key))
         .distinct()
     )

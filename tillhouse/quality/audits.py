@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.counting import report
 from tillhouse.functions.aggregates import total, total_if
 from tillhouse.operators.frames import stack, stack_labelled
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS, Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.threads import side_by_side
 
 _SURROGATE_KEYS = {
     DIM_CUSTOMER: "customer_key",
@@ -146,12 +148,19 @@ def duplicate_keys(star: StarSchema) -> DataFrame:
     shared = {}
     for table, key in _SURROGATE_KEYS.items():
         rows = star.read(table)
+        is_faulty = (F.col("row_count") > 1) | F.isnull(key)
+        if table == FACT_ORDERS:
+            # Nearly all keys are sound, so the large table shuffles whole rows only for the others.
+            holders = rows.groupBy(key).agg(F.count("*").alias("row_count"))
+            faulty = holders.where(is_faulty).select(key)
+            rows = lookup(rows, faulty, [key], "left_semi", nulls_match=True)
         shared[star.name(table)] = (
             rows.groupBy(*rows.columns)
             .count()
-            .groupBy(_key_value(key))
+            .groupBy(key)
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-            .where((F.col("row_count") > 1) | F.isnull("key_value"))
+            .where(is_faulty)
+            .select(_key_value(key), "row_count", "distinct_rows")
         )
     return stack_labelled("table_name", shared)
 
@@ -169,11 +178,10 @@ def audit(star: StarSchema, warehouse: Warehouse) -> DataFrame:
         report(table, rows_written=warehouse.overwrite(table, rows.hint("rebalance")))
         return warehouse.read(table)
 
-    current = stored("single_current", single_current(star))
-    ranges = stored("validity_ranges", validity_ranges(star))
-    references = stored("fact_references", fact_references(star))
-    revenue = stored("fact_revenue", fact_revenue(star))
-    keys = stored("duplicate_keys", duplicate_keys(star))
+    assertions = (single_current, validity_ranges, fact_references, fact_revenue, duplicate_keys)
+    current, ranges, references, revenue, keys = side_by_side(
+        warehouse.spark, lambda assertion: stored(assertion.__name__, assertion(star)), assertions
+    ).values()
 
     dimension = F.concat(F.lit(f"{star.prefix}dim_"), "dimension")
     fact = F.lit(star.name(FACT_ORDERS))

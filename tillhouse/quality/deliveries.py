@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.counting import report
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.feeds import by_feed
 from tillhouse.sources.landing import is_data_line, with_status
 from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 
 MISSHAPEN_LINES = Table(
     "quality",
@@ -26,34 +28,31 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ","))
 
 
-def _measured_lines(recording: Recording) -> DataFrame:
-    """The lines of listed files. Data lines of known feeds get their ``surplus_fields``."""
+def misshapen_lines(recording: Recording) -> DataFrame:
+    """The data lines with fewer or more fields than their feed has."""
     line = F.col("line_text")
-    expected = by_feed(lambda feed: len(feed.columns))
+    data = recording.lines.where(is_data_line(line))
     return (
-        lookup(recording.lines, recording.files.select("file_id", "feed"), ["file_id"])
-        .withColumn("is_data", is_data_line(line))
-        .withColumn("surplus_fields", F.when(F.col("is_data"), field_count(line) - expected))
+        lookup(data, recording.files.select("file_id", "feed"), ["file_id"])
+        .withColumn("surplus_fields", field_count(line) - by_feed(lambda feed: len(feed.columns)))
+        .where(F.col("surplus_fields") != 0)
     )
 
 
-def misshapen_lines(recording: Recording) -> DataFrame:
-    """The data lines with fewer or more fields than their feed has."""
-    return _measured_lines(recording).where(F.col("surplus_fields") != 0).drop("is_data")
-
-
-def validate(recording: Recording) -> DataFrame:
-    """Per file, what a load would do with it, and its numbers of lines of each kind."""
-    kinds = {
-        "data_lines": F.col("is_data"),
-        "blank_lines": ~F.col("is_data"),
-        "short_lines": F.col("surplus_fields") < 0,
-        "long_lines": F.col("surplus_fields") > 0,
-    }
-    counts = (
-        _measured_lines(recording)
-        .groupBy("file_id")
-        .agg(*(F.count_if(is_kind).alias(kind) for kind, is_kind in kinds.items()))
+def validate(recording: Recording, warehouse: Warehouse) -> DataFrame:
+    """Quarantine misshapen lines, and say per file what it holds and what a load would do."""
+    quarantined = warehouse.overwrite(MISSHAPEN_LINES, misshapen_lines(recording))
+    report(MISSHAPEN_LINES, rows_written=quarantined)
+
+    data_lines, surplus = F.count_if(is_data_line(F.col("line_text"))), F.col("surplus_fields")
+    sizes = recording.lines.groupBy("file_id").agg(
+        data_lines.alias("data_lines"), (F.count("*") - data_lines).alias("blank_lines")
+    )
+    misshapen = warehouse.read(MISSHAPEN_LINES)
+    faults = misshapen.groupBy("file_id").agg(
+        F.count_if(surplus < 0).alias("short_lines"), F.count_if(surplus > 0).alias("long_lines")
     )
-    counted = recording.files.join(counts, "file_id", "left").fillna(0, subset=list(kinds))
-    return with_status(counted).select("file_id", "feed", "status", *kinds)
+    counts = ["data_lines", "blank_lines", "short_lines", "long_lines"]
+    counted = recording.files.join(sizes, "file_id", "left").join(faults, "file_id", "left")
+    judged = with_status(counted.fillna(0, subset=counts))
+    return judged.select("file_id", "feed", "status", *counts)

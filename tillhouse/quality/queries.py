@@ -9,7 +9,15 @@ from tillhouse.counting import report
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.plans.layers import Layers, open_layers
-from tillhouse.quality import audits, conflicts, deliveries, exclusions, rules
+from tillhouse.quality import (
+    audits,
+    completeness,
+    conflicts,
+    deliveries,
+    exclusions,
+    outliers,
+    rules,
+)
 from tillhouse.quality.audits import StarSchema
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
@@ -19,10 +27,14 @@ from tillhouse.sources.warehouse import Warehouse
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of an extract's deliveries a load would use. Misshapen lines go to quarantine."""
-    recording = Recording.of(Extract(spark, data_dir))
-    table, misshapen = deliveries.MISSHAPEN_LINES, deliveries.misshapen_lines(recording)
-    report(table, rows_written=Warehouse.temporary(spark).overwrite(table, misshapen))
-    return deliveries.validate(recording)
+    return deliveries.validate(Recording.of(Extract(spark, data_dir)), Warehouse.temporary(spark))
+
+
+def missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots and hourly loads that each feed's weekly rhythm calls for but bronze lacks."""
+    layers = open_layers(spark, data_dir)
+    gaps = {feed.name: completeness.missing_loads(feed, layers.bronze(feed)) for feed in FEEDS}
+    return stack_labelled("feed", gaps).select("feed", *ORDERS.stamps, "usual_rows")
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +58,11 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact lines whose quantity is far beyond what is usual for the product: likely typos."""
+    return outliers.quantity_outliers(open_layers(spark, data_dir).fact_lines())
+
+
 def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competing countries of each customer snapshot that the dimension ignores."""
     states = conflicts.competing_states(CUSTOMER, open_layers(spark, data_dir).silver(CUSTOMERS))

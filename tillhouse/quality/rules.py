@@ -77,7 +77,7 @@ def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Counts:
     """Replace the feed's quarantine table with the failing rows of ``raw``."""
     checked = Counted(raw)
     failed = warehouse.overwrite(QUARANTINES[feed], failing_rows(feed, checked.rows))
-    return report(QUARANTINES[feed], rows_checked=checked.total(), rows_failed=failed)
+    return report(QUARANTINES[feed], rows_checked=checked.total, rows_failed=failed)
 
 
 def scorecard(feed: Feed, raw: DataFrame) -> DataFrame:

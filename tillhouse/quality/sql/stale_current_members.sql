@@ -9,7 +9,8 @@ WITH members AS (
     GROUP BY customer_id
     UNION ALL
     SELECT
-        'product', stock_code, max(ingestion_date), (SELECT max(ingestion_date) FROM bronze_products)
+        'product', stock_code, max(ingestion_date),
+        (SELECT max(ingestion_date) FROM bronze_products)
     FROM confirmed_products
     GROUP BY stock_code
 ), sightings (dimension, business_key, latest, reason) AS (

@@ -4,8 +4,8 @@ They are written as Parquet, so they outlive any executor, and the planner knows
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.files import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
-_open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,30 +25,30 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {_SETTING} to a folder that all executors share.")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block, so that long-lived jobs pile none up."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
+def when_scope_ends(clean_up: Callable[[], None]) -> bool:
+    """Have the open ``scratch_scope`` call ``clean_up`` at its end. False if there is none."""
+    scope = _open_scope.get()
+    if scope is not None:
+        scope.callback(clean_up)
+    return scope is not None
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts until its ``scratch_scope`` ends, or else until Spark exits."""
     folder = OwnFolder(spark, _shared_root(spark))
-    scope = _open_scope.get()
-    if scope is None:
+    if not when_scope_ends(folder.remove):
         folder.remove_at_exit()
-    else:
-        scope.append(folder)
     return folder.path
 
 
-@contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within the block, so that long-lived jobs pile none up."""
-    folders: list[OwnFolder] = []
-    token = _open_scope.set(folders)
-    try:
-        yield
-    finally:
-        _open_scope.reset(token)
-        for folder in folders:
-            folder.remove()
-
-
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return them without their lineage."""
     spark = rows.sparkSession

@@ -14,6 +14,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One build compiles several hundred code fragments, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

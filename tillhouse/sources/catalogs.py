@@ -1,0 +1,23 @@
+"""Exchange of tables with other Spark catalogs, such as one that keeps Iceberg tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.counting import log
+from tillhouse.sources.feeds import Feed
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
+
+
+def read_bronze(spark: SparkSession, namespace: str, feed: Feed) -> DataFrame:
+    """The stamped raw rows in ``<namespace>.<feed>``, whose columns may bear the CSV's names."""
+    names = dict(zip(feed.header.split(","), feed.columns, strict=True))
+    rows = spark.table(f"{namespace}.{feed.name}").withColumnsRenamed(names)
+    return rows.select(*feed.raw_columns)
+
+
+def publish(warehouse: Warehouse, table: Table, catalog: str, table_format: str) -> None:
+    """Create or fully replace ``<catalog>.<layer>.<table>`` with a copy of a finished table."""
+    writer = warehouse.read(table).write.format(table_format).mode("overwrite")
+    warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.{table.layer}")
+    writer.saveAsTable(f"{catalog}.{table}", partitionBy=list(table.partition_by))
+    log.info("published %s.%s", catalog, table)

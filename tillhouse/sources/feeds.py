@@ -32,7 +32,7 @@ class Feed:
             "bronze",
             f"{self.name}_deliveries",
             "file_id bigint, feed string, ingestion_date date, ingestion_hour int, "
-            "delivered_at string, header_text string, data_lines bigint, status string",
+            "delivered_at string, right_header boolean, data_lines bigint, status string",
         )
 
     @property

@@ -7,15 +7,19 @@ is, with ``delivered_at`` written as yyyyMMddHHmmss::
     feed=orders/ingestion_date=2024-03-06/ingestion_hour=8/delivered_at=20240306080400/file_id=17/
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import files
+from tillhouse.functions.lists import one_of
 from tillhouse.sources.feeds import Feed, by_feed
 from tillhouse.sources.tables import HOURLY
 
 DELIVERY = ("ingestion_date", "ingestion_hour", "delivered_at", "file_id")
 _DELIVERY_SCHEMA = "ingestion_date date, ingestion_hour int, delivered_at string, file_id bigint"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Nothing is trimmed. Empty and missing fields become null, and surplus fields are dropped.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
@@ -29,11 +33,10 @@ def is_data_line(line: Column) -> Column:
 def with_status(deliveries: DataFrame) -> DataFrame:
     """Say of each delivery whether it is refused, empty, superseded or used.
 
-    Of the deliveries for one snapshot or load that have the right header and any data, the latest
-    is used.
+    Of the deliveries for one snapshot or load that have the ``right_header`` and any
+    ``data_lines``, the latest is used.
     """
-    accepted = F.coalesce(by_feed(lambda feed: feed.header) == F.col("header_text"), F.lit(False))
-    has_data = F.col("data_lines") > 0
+    accepted, has_data = F.col("right_header"), F.col("data_lines") > 0
     hour = F.when(by_feed(lambda feed: feed.stamps == HOURLY), F.col("ingestion_hour"))
     rivals = Window.partitionBy("feed", "ingestion_date", hour).orderBy(
         F.desc(accepted & has_data), F.desc("delivered_at"), F.desc("file_id")
@@ -72,33 +75,39 @@ class LandingZone:
         # A delivery that is moved in keeps its modification time, however old that is.
         return reader.options(**CSV_OPTIONS, maxFileAge="36500d").csv(self.folder(feed))
 
-    def deliveries(self, feed: Feed, wanted: Column) -> DataFrame:
-        """One row per delivery, with its ``header_text`` and its number of ``data_lines``.
+    def file_ids(self, feed: Feed) -> DataFrame:
+        """The ``file_id`` of each delivery, from the listing alone: no file is opened."""
+        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_SCHEMA}, {_DELIVERY_SCHEMA}")
+        return reader.load(self.folder(feed)).select("file_id").distinct()
+
+    def inspect(self, feed: Feed, file_ids: Iterable[int]) -> DataFrame:
+        """Per given delivery, its ``data_lines`` and whether all files have the ``right_header``.
 
-        ``wanted`` is a filter on the columns of the path. The header is null if the delivery's
-        files disagree about it.
+        Large files are read in blocks. The header is the first line of the block that opens a file.
         """
-        line = F.col("value")
-        opens_file = F.col("_metadata.file_block_start") == 0
+        line, position = F.col("value"), F.col("position")
         blocks = (
             self.spark.read.schema(f"value string, {_DELIVERY_SCHEMA}")
             .text(self.folder(feed))
-            .where(wanted)
+            .where(one_of("file_id", file_ids))
             .select(
                 "*",
-                F.col("_metadata.file_name"),
-                opens_file.alias("opens_file"),
+                F.col("_metadata.file_path"),
+                (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
                 F.monotonically_increasing_id().alias("position"),
+                is_data_line(line).alias("is_data"),
             )
-            .groupBy(*DELIVERY, "file_name", "opens_file")
+            .groupBy(*DELIVERY, "file_path", "opens_file")
             .agg(
-                F.min_by(line, "position").alias("first_line"),
-                F.count_if(is_data_line(line)).alias("lines"),
+                F.min(position).alias("first_line"),
+                F.min(F.when(line == feed.header, position)).alias("first_header"),
+                F.min(F.when(F.col("is_data"), position)).alias("first_text"),
+                F.count_if("is_data").alias("lines"),
             )
         )
-        header = F.when(F.col("opens_file"), F.col("first_line"))
+        headers = F.expr("count_if(opens_file AND first_text = first_line)")
         return blocks.groupBy(*DELIVERY).agg(
-            F.when(F.min(header) == F.max(header), F.min(header)).alias("header_text"),
-            (F.sum("lines") - F.count_if(is_data_line(header))).alias("data_lines"),
+            F.expr("bool_and(NOT opens_file OR first_header <=> first_line)").alias("right_header"),
+            (F.sum("lines") - headers).alias("data_lines"),
             F.lit(feed.name).alias("feed"),
         )

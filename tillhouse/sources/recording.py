@@ -9,7 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import shuffle_tasks
 from tillhouse.scratch import materialise, scratch_folder
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.feeds import Feed
+from tillhouse.sources.feeds import Feed, by_feed
 from tillhouse.sources.landing import CSV_OPTIONS, DELIVERY, LandingZone, is_data_line, with_status
 
 
@@ -23,7 +23,9 @@ class Recording:
     @classmethod
     def of(cls, extract: Extract, *feeds: Feed) -> "Recording":
         """The deliveries recorded in an extract: those of ``feeds``, or all if none is named."""
-        recording = cls(extract.table("landing_files"), extract.table("landing_lines"))
+        is_right = F.col("header_text") == by_feed(lambda feed: feed.header)
+        files = extract.table("landing_files").withColumn("right_header", is_right.eqNullSafe(True))
+        recording = cls(files, extract.table("landing_lines"))
         names = [feed.name for feed in feeds]
         return recording.where(F.col("feed").isin(names)) if feeds else recording
 

@@ -3,22 +3,32 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
-from tillhouse.functions.lists import one_of
+from tillhouse.functions.lists import one_of, sql_literal
 
 # The values of a table's partition columns, such as (date,) or (date, hour).
 Partition = tuple
+_SEPARATOR = "/"
+
+
+def label(partition: Partition) -> str:
+    """A partition as text, such as ``2024-03-06/8``."""
+    return _SEPARATOR.join(map(str, partition))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, schema and layout. The schema lists partition columns last."""
+    """A table's name, schema and layout. The schema lists partition columns last.
+
+    Files are sorted by ``sort_by``, so that a filter on it can skip most of their pages.
+    """
 
     layer: str
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -27,13 +37,39 @@ class Table:
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(",")]
 
+    @property
+    def partition_label(self) -> str:
+        """The SQL expression that gives a row the ``label`` of its partition."""
+        return f"concat_ws({', '.join([repr(_SEPARATOR), *self.partition_by])})"
+
+    def laid_out(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """The table's columns of ``rows``, shuffled by partition unless ``clustered`` already.
+
+        Rebalancing merges the tasks of small partitions and splits those of large ones.
+        """
+        rows = rows.select(*self.columns)
+        if clustered or not self.partition_by:
+            return rows
+        return rows.hint("rebalance", *self.partition_by)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of ``rows`` in the order of the table's files."""
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.write
+
     def within(self, partitions: Iterable[Partition]) -> Column:
         """A filter that selects the given partitions, so that no other is read."""
         partitions = list(partitions)
         # A metastore understands the test of the first column; Spark prunes by the exact one.
         leading = one_of(self.partition_by[0], sorted({values[0] for values in partitions}))
-        names = ["/".join(map(str, values)) for values in partitions]
-        return leading & one_of(f"concat_ws('/', {', '.join(self.partition_by)})", names)
+        return leading & one_of(self.partition_label, map(label, partitions))
+
+    def partition_clause(self, partition_label: str) -> str:
+        """The clause by which SQL names the partition with this label."""
+        pairs = zip(self.partition_by, partition_label.split(_SEPARATOR), strict=True)
+        values = ", ".join(f"{column} = {sql_literal(value)}" for column, value in pairs)
+        return f"PARTITION ({values})"
 
 
 DAILY = ("ingestion_date",)
@@ -79,6 +115,7 @@ SILVER_ORDERS = Table(
     "orders",
     f"{LINE_SCHEMA}, is_cancellation boolean, ingestion_date date, ingestion_hour int",
     HOURLY,
+    sort_by=("invoice_date",),
 )
 
 DIM_CUSTOMER = Table(
@@ -106,6 +143,7 @@ FACT_ORDERS = Table(
     "unit_price double, revenue double, is_cancellation boolean, unknown_customer boolean, "
     "invoice_month int",
     ("invoice_month",),
+    sort_by=("invoice_date",),
 )
 FACT_POINT_IN_TIME = Table(
     "gold",

@@ -1,15 +1,18 @@
 """Stored tables: Parquet folders under one root, registered in Spark's catalog.
 
-Parquet tables have no transactions, so a small status file per table says whether its last write
-finished. Readers are refused a half-written table, and writers pick up where a lost run stopped.
+There are four ways to write a table, and each can be repeated after a failure:
+
+* ``overwrite`` replaces the whole table with rows derived from other tables.
+* ``replace`` replaces some partitions with rows derived from other tables.
+* ``rewrite`` replaces partitions, or the whole table, with rows derived from the table itself.
+* ``append`` adds rows.
+
 A table may have one writer at a time.
 """
 
 import hashlib
-import json
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from tillhouse import files
 from tillhouse.counting import Counted
 from tillhouse.functions.lists import sql_literal
-from tillhouse.scratch import scratch_folder
+from tillhouse.scratch import scratch_folder, when_scope_ends
 from tillhouse.session import set_if_unset, tune_scans
-from tillhouse.sources.tables import Partition, Table
+from tillhouse.sources.status import Status
+from tillhouse.sources.tables import Partition, Table, label
 
 
 class TableNotReady(RuntimeError):
@@ -30,17 +34,6 @@ class ForeignTable(RuntimeError):
     """A folder or catalog name that a table needs is taken by something else."""
 
 
-@dataclass
-class _Status:
-    finished: bool = True
-    version: str = field(default_factory=lambda: secrets.token_hex(8))
-    # The versions of the tables that this one was last brought up to date with.
-    built_from: list[str] | None = None
-    # While partitions are being replaced: where the new rows wait, and which partitions get none.
-    staged: str | None = None
-    emptied: list[list[str]] = field(default_factory=list)
-
-
 class Warehouse:
     """The tables under ``root``, known to the catalog as ``<name>_<layer>.<table>``."""
 
@@ -54,15 +47,22 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in a scratch folder."""
-        return cls(spark, scratch_folder(spark))
+        """An empty warehouse in a scratch folder, which leaves the catalog with that folder."""
+        warehouse = cls(spark, scratch_folder(spark))
+
+        def drop_namespaces() -> None:
+            for namespace in set(map(warehouse._namespace, warehouse._catalogued)):
+                spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+        when_scope_ends(drop_namespaces)
+        return warehouse
 
     @staticmethod
     def is_at(spark: SparkSession, folder: str) -> bool:
         return files.exists(spark, f"{folder}/_status")
 
     def identifier(self, table: Table) -> str:
-        return f"`{self.name}_{table.layer}`.{table.name}"
+        return f"{self._namespace(table)}.{table.name}"
 
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -74,6 +74,11 @@ class Warehouse:
     def unmount(self, table: Table) -> None:
         del self._mounted[table]
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table exists, and is not just what an ``overwrite`` left when cut off."""
+        status = self._status(table)
+        return status is not None and (status.finished or status.replacing is not None)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a finished table."""
         if table in self._mounted:
@@ -83,63 +88,81 @@ class Warehouse:
         return self.spark.table(self.identifier(table))
 
     def prepare(self, table: Table) -> None:
-        """Make a table ready for a change: create it, or finish a ``replace`` that was cut off."""
-        status = self._status(table)
-        if status is None:
-            self._claim(table, _Status())
-        elif status.staged:
-            self._swap_in(table, status)
-        self._catalogue(table, self._finished_status(table))
+        """Make a table ready for a change: create it, or finish a ``rewrite`` that was cut off."""
+        status = self._status(table) or self._claim(table, Status())
+        self._catalogue(table, status)
+        if status.staged:
+            self._insert_staged(table, status)
 
     def read_for_update(self, table: Table) -> DataFrame:
         """The rows of a table that the caller is about to change; none if it is new."""
         self.prepare(table)
         return self.read(table)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> int:
-        """Create or fully replace a table with rows that derive from other tables."""
-        status = self._status(table)
-        if status is None:
-            self._claim(table, _Status(finished=False))
-        elif status.finished or status.staged:
-            self._save(table, _Status(finished=False))
-        written = Counted(_laid_out(table, rows))
-        writer = written.rows.write.option("partitionOverwriteMode", "static")
+    def overwrite(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
+        """Create or fully replace a table, and return the number of rows written.
+
+        Rows that are ``clustered`` by partition already are written without a shuffle.
+        """
+        if self.holds(table):
+            self._save(table, Status(finished=False))
+        elif self._status(table) is None:
+            self._claim(table, Status(finished=False))
+        written = Counted(table.laid_out(rows, clustered))
+        writer = table.writer(written.rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.location(table), "overwrite", list(table.partition_by))
-        finished = _Status()
+        finished = Status()
         self._catalogue(table, finished)
         self._save(table, finished)
-        return written.total()
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()) -> int:
+        return written.total
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable[Partition] = (),
+        clustered: bool = False,
+    ) -> int:
         """Replace the partitions that ``rows`` fall in, and empty any other of ``partitions``.
 
-        An unpartitioned table is replaced whole. The rows are staged before the table is touched,
-        so they may derive from the table itself, and a later run can finish the change.
+        If that is cut off, the table stays closed until the same ``partitions`` are replaced again.
+        """
+        self.prepare(table)
+        labels = sorted(map(label, partitions))
+        unfinished = self._status(table).replacing
+        if unfinished is None or not set(unfinished) <= set(labels):
+            self._finished_status(table)
+            self._save_known(table, Status(finished=False, replacing=labels))
+        return self._insert(table, table.laid_out(rows, clustered), labels)
+
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()) -> int:
+        """Like ``replace``, for rows that read the table. An unpartitioned one is replaced whole.
+
+        The rows are staged before the table is touched, so that a later run can finish the change.
         """
         self.prepare(table)
+        self._finished_status(table)
         staging = files.OwnFolder(self.spark, f"{self.root}/_staged")
-        status = _Status(finished=False, staged=f"{staging.path}/rows")
+        labels = sorted(map(label, partitions))
+        status = Status(finished=False, replacing=labels, staged=f"{staging.path}/rows")
         rows.select(*table.columns).write.parquet(status.staged)
-        sizes = self._staged_rows(table, status).groupBy(*table.partition_by).count().collect()
-        emptied = set(partitions) - {size[:-1] for size in sizes}
-        status.emptied = [[str(value) for value in partition] for partition in sorted(emptied)]
         self._save_known(table, status)
-        self._swap_in(table, status)
+        written = self._insert_staged(table, status)
         staging.remove()
-        return sum(size["count"] for size in sizes)
+        return written
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows. A lost run may have added some, so callers add only what the table lacks."""
         self.prepare(table)
+        self._finished_status(table)
         # With the default attempt id, Hadoop would also commit what a killed job left behind.
         attempt = secrets.randbits(30)
         set_if_unset(rows.sparkSession, "mapreduce.job.application.attempt.id", attempt)
-        self._save(table, _Status())
-        written = Counted(_laid_out(table, rows))
-        written.rows.write.insertInto(self.identifier(table))
-        self._save_known(table, _Status())
-        return written.total()
+        self._save(table, Status())
+        written = Counted(table.laid_out(rows))
+        table.writer(written.rows).insertInto(self.identifier(table))
+        self._save_known(table, Status())
+        return written.total
 
     def versions(self, tables: Sequence[Table]) -> list[str]:
         """One token per finished table, which changes whenever the table is written."""
@@ -147,9 +170,8 @@ class Warehouse:
 
     def mark_built(self, table: Table, input_versions: list[str]) -> None:
         """Record that a table is up to date with the given ``versions`` of its inputs."""
-        status = self._finished_status(table)
-        status.built_from = input_versions
-        self._save(table, status)
+        version = self._finished_status(table).version
+        self._save(table, Status(version=version, built_from=input_versions))
 
     def is_built(self, table: Table, inputs: Sequence[Table]) -> bool:
         """Whether a table is finished, and none of its inputs was written since it was built."""
@@ -158,36 +180,40 @@ class Warehouse:
         except TableNotReady:
             return False
 
+    def _namespace(self, table: Table) -> str:
+        return f"`{self.name}_{table.layer}`"
+
     def _status_path(self, table: Table) -> str:
         return f"{self.root}/_status/{table}.json"
 
-    def _status(self, table: Table) -> _Status | None:
-        text = files.read_text(self.spark, self._status_path(table))
-        # A status is only ever saved while its table is whole, so an empty file means finished.
-        return None if text is None else _Status(**json.loads(text or "{}"))
+    def _status(self, table: Table) -> Status | None:
+        return Status.load(self.spark, self._status_path(table))
 
-    def _finished_status(self, table: Table) -> _Status:
+    def _finished_status(self, table: Table) -> Status:
         status = self._status(table)
         if status is None:
             raise TableNotReady(f"{table} has not been built in {self.root}")
         if not status.finished:
-            raise TableNotReady(f"{table} is half written; run the job that writes it again")
+            where = f" in {', '.join(status.replacing)}" if status.replacing else ""
+            raise TableNotReady(f"{table} is half written{where}; run the job that writes it again")
         return status
 
-    def _save(self, table: Table, status: _Status) -> None:
-        files.write_text(self.spark, self._status_path(table), json.dumps(asdict(status)))
+    def _save(self, table: Table, status: Status) -> None:
+        status.save(self.spark, self._status_path(table))
 
-    def _save_known(self, table: Table, status: _Status) -> None:
+    def _save_known(self, table: Table, status: Status) -> None:
         """Save the status of a write that goes through the catalog, which so stays in step."""
         self._save(table, status)
         self._catalogued[table] = status.version
 
-    def _claim(self, table: Table, status: _Status) -> None:
+    def _claim(self, table: Table, status: Status) -> Status:
+        """Take a new table's folder, unless that would mean writing over somebody else's files."""
         if files.exists(self.spark, self.location(table)):
             raise ForeignTable(f"{self.location(table)} exists, but is no table of this warehouse")
         self._save(table, status)
+        return status
 
-    def _catalogue(self, table: Table, status: _Status) -> None:
+    def _catalogue(self, table: Table, status: Status) -> None:
         """Bring the catalog's entry in step with the given state of the table's folder."""
         if self._catalogued.get(table) == status.version:
             return
@@ -195,7 +221,6 @@ class Warehouse:
             self._declare(table)
         if table.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.identifier(table))
         self._catalogued[table] = status.version
 
     def _declare(self, table: Table) -> None:
@@ -207,7 +232,7 @@ class Warehouse:
             return
         files.make_folder(self.spark, location)
         self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {identifier.rpartition('.')[0]} "
+            f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} "
             f"LOCATION {sql_literal(f'{self.root}/{table.layer}')}"
         )
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
@@ -217,24 +242,19 @@ class Warehouse:
             f"TBLPROPERTIES ('tillhouse.root' = {sql_literal(self.root)})"
         )
 
-    def _staged_rows(self, table: Table, status: _Status) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(status.staged)
+    def _insert_staged(self, table: Table, status: Status) -> int:
+        rows = self.spark.read.schema(table.schema).parquet(status.staged)
+        return self._insert(table, table.laid_out(rows), status.replacing)
 
-    def _swap_in(self, table: Table, status: _Status) -> None:
-        self._catalogue(table, status)
-        rows = self._staged_rows(table, status)
-        _laid_out(table, rows).write.insertInto(self.identifier(table), overwrite=True)
-        for values in status.emptied:
-            pairs = zip(table.partition_by, values)
-            partition = ", ".join(f"{column} = {sql_literal(value)}" for column, value in pairs)
+    def _insert(self, table: Table, rows: DataFrame, labels: Sequence[str]) -> int:
+        """Overwrite dynamically. That skips partitions without rows, so those are emptied after."""
+        identifier = self.identifier(table)
+        written = Counted(rows, labels=F.collect_set(F.expr(table.partition_label)))
+        table.writer(written.rows).insertInto(identifier, overwrite=True)
+        for emptied in sorted(set(labels) - set(written.figures["labels"])):
             self.spark.sql(
-                f"INSERT OVERWRITE {self.identifier(table)} PARTITION ({partition}) TABLE {{none}}",
-                none=rows.drop(*table.partition_by).where(F.lit(False)),
+                f"INSERT OVERWRITE {identifier} {table.partition_clause(emptied)} TABLE {{none}}",
+                none=rows.drop(*table.partition_by).limit(0),
             )
-        self._save_known(table, _Status())
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows in table order. Rebalancing merges small partitions' tasks and splits large ones."""
-    rows = rows.select(*table.columns)
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+        self._save_known(table, Status())
+        return written.total

@@ -16,7 +16,7 @@ from tillhouse.sources import tables
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import ORDERS, PRODUCTS, Feed
 from tillhouse.sources.recording import Recording
-from tillhouse.sources.tables import HOURLY, LINE
+from tillhouse.sources.tables import HOURLY, LINE, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import replay, streams
 from tillhouse.threads import side_by_side
@@ -36,52 +36,54 @@ def stream_clean_orders(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Silver orders, cleaned and freed of repeats as the loads arrive."""
-    warehouse = _replayed(Extract(spark, data_dir), ORDERS, streams.silver_orders, batches)
-    return warehouse.read(tables.SILVER_ORDERS).select(*LINE, *HOURLY, "is_cancellation")
+    extract = Extract(spark, data_dir)
+    lines = _replayed(extract, ORDERS, streams.silver_orders, tables.SILVER_ORDERS, batches)
+    return lines.select(*LINE, *HOURLY, "is_cancellation")
 
 
 def stream_dim_product(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The product dimension, kept up to date as the snapshots arrive."""
-    warehouse = _replayed(Extract(spark, data_dir), PRODUCTS, streams.dim_product, batches)
-    return warehouse.read(tables.DIM_PRODUCT)
+    extract = Extract(spark, data_dir)
+    return _replayed(extract, PRODUCTS, streams.dim_product, tables.DIM_PRODUCT, batches)
 
 
 def stream_fact_orders(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The fact table, grown line by line against dimensions that were built beforehand."""
-    extract = Extract(spark, data_dir)
-    warehouse = _replayed(extract, ORDERS, streams.fact_orders, batches, DIMENSIONS)
-    return warehouse.read(tables.FACT_ORDERS).drop(*tables.FACT_ORDERS.partition_by)
+    extract, table = Extract(spark, data_dir), tables.FACT_ORDERS
+    fact = _replayed(extract, ORDERS, streams.fact_orders, table, batches, DIMENSIONS)
+    return fact.drop(*table.partition_by)
 
 
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Revenue per invoice day and country, corrected whenever late lines arrive."""
-    extract = Extract(spark, data_dir)
-    warehouse = _replayed(extract, ORDERS, streams.daily_revenue, batches, DIMENSIONS)
-    totals = warehouse.read(streams.DAILY_REVENUE).drop("batch_id")
-    return totals.withColumn("net_revenue", money("net_revenue"))
+    extract, table = Extract(spark, data_dir), streams.DAILY_REVENUE
+    totals = _replayed(extract, ORDERS, streams.daily_revenue, table, batches, DIMENSIONS)
+    return totals.withColumn("net_revenue", money("net_revenue")).drop("batch_id")
 
 
 def stream_order_quality(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Each load's rule failures, missing customers and repeats, counted as it arrives."""
-    warehouse = _replayed(Extract(spark, data_dir), ORDERS, streams.load_monitor, batches)
-    return warehouse.read(streams.LOAD_MONITOR).drop("batch_id")
+    extract, table = Extract(spark, data_dir), streams.LOAD_MONITOR
+    return _replayed(extract, ORDERS, streams.load_monitor, table, batches).drop("batch_id")
 
 
 def _replayed(
     extract: Extract,
     feed: Feed,
-    stream: Callable[[Warehouse], streams.Stream],
+    stream: Callable[[Warehouse, DataFrame], streams.Stream],
+    table: Table,
     batches: int,
     dimensions: tuple[Dimension, ...] = (),
-) -> Warehouse:
+) -> DataFrame:
+    """What a stream leaves in its ``table``, in a warehouse that starts with ``dimensions``."""
     warehouse = Warehouse.temporary(extract.spark)
 
     def build(dimension: Dimension) -> None:
@@ -89,5 +91,6 @@ def _replayed(
         warehouse.overwrite(dimension.table, dimension.build(snapshots))
 
     side_by_side(extract.spark, build, dimensions)
+    warehouse.prepare(table)
     replay.replay_bronze(warehouse, feed, extract.bronze(feed), stream, batches)
-    return warehouse
+    return warehouse.read(table)

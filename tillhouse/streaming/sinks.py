@@ -44,6 +44,7 @@ class OrderBatch:
             f"{LINE_SCHEMA}, ingestion_date date, ingestion_hour int, batch_id bigint, "
             "invoice_month int",
             ("invoice_month",),
+            sort_by=("invoice_date",),
         )
         new = self.lines_missing_from(warehouse.read_for_update(seen))
         stamps = {"batch_id": F.lit(batch_id), "invoice_month": invoice_month()}
@@ -68,4 +69,4 @@ def accumulate(
         .groupBy(*key)
         .agg(*sums, F.max("batch_id").alias("batch_id"))
     )
-    report(table, totals=warehouse.replace(table, updated))
+    report(table, totals=warehouse.rewrite(table, updated))
