@@ -17,8 +17,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Checksum files would double the time that writing many small partitions takes.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -87,9 +87,8 @@ def test_bronze_is_imported_from_tables_that_use_the_header_names(spark, run, tm
     spark.sql("CREATE NAMESPACE elsewhere")
     for feed in FEEDS:
         names = feed.header.split(",")
-        schema = "".join(f"{name} string, " for name in names)
-        rows = frame(spark, f"{schema}ingestion_date date, ingestion_hour int", [(*names, day(1), 9)])
-        rows.write.saveAsTable(f"elsewhere.{feed.name}")
+        schema = " string, ".join([*names, "ingestion_date date, ingestion_hour int"])
+        frame(spark, schema, [(*names, day(1), 9)]).write.saveAsTable(f"elsewhere.{feed.name}")
     assert run("import", tmp_path, "--namespace", "elsewhere", "--name", "imported") == 0
     expected = [("CustomerID", "Country", None, day(1))]
     assert_same_rows(spark.table("imported_bronze.customers"), expected)

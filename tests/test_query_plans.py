@@ -57,7 +57,7 @@ def test_the_top_countries_need_no_full_sort(spark, built):
 
 
 def test_invoice_days_prune_partitions_and_reach_the_scan(built):
-    days = InvoiceDays((day(32),), includes_undated=False)
+    days = InvoiceDays((day(32),))
     plan = final_plan(days.lines_in(built.read(FACT_ORDERS)))
     assert re.search(r"PartitionFilters: \[[^]]*202402", plan)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(invoice_date", plan)

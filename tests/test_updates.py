@@ -33,9 +33,10 @@ def test_lines_follow_the_earliest_load_that_holds_them(warehouse, set_bronze):
 
     changes = updates.merge_order_loads(warehouse, [(day(1), 2)])
 
+    moved = [("backfilled", "update"), ("withdrawn", "update")]
     assert_same_rows(
         changes.select("invoice_no", "change_type"),
-        [("backfilled", "update"), ("withdrawn", "update"), ("undated", "delete"), ("new", "insert")],
+        [*moved, ("undated", "delete"), ("new", "insert")],
     )
     assert_same_rows(
         warehouse.read(ORDERS.silver).select("invoice_no", "ingestion_hour"),
@@ -90,7 +91,8 @@ def test_changed_dimensions_reprice_admit_and_resolve_old_lines(warehouse, set_b
 
     lines = [("repriced", "A", None), ("admitted", "B", None), ("resolved", "C", "7")]
     lines += [("same", "C", None), ("dropped", "D", None)]
-    set_bronze(ORDERS, [(no, code, "2", "1/1/2024 9:00", who, day(1), 9) for no, code, who in lines])
+    time = "1/1/2024 9:00"
+    set_bronze(ORDERS, [(name, code, "2", time, buyer, day(1), 9) for name, code, buyer in lines])
     set_bronze(CUSTOMERS, [])
     set_bronze(PRODUCTS, [(code, "MUG", "1", day(1)) for code in "ACD"])
     derive_inputs()
@@ -99,9 +101,8 @@ def test_changed_dimensions_reprice_admit_and_resolve_old_lines(warehouse, set_b
     corrected = [(code, "MUG", "1", day(1)) for code in "AC"]
     set_bronze(PRODUCTS, [*corrected, *((code, "MUG", "3", day(2)) for code in "AB")])
     derive_inputs()
-    no_days = InvoiceDays((), includes_undated=False)
 
-    changes = updates.upsert_fact(warehouse, no_days)
+    changes = updates.upsert_fact(warehouse, InvoiceDays())
 
     assert_same_rows(
         changes.selectExpr("invoice_no", "old.revenue AS was", "new.revenue AS now"),
@@ -115,7 +116,7 @@ def test_changed_dimensions_reprice_admit_and_resolve_old_lines(warehouse, set_b
     stage = stages.BUILD_FACT_ORDERS
     rebuilt = stage.transform(*map(warehouse.read, stage.inputs))
     assert_same_rows(warehouse.read(FACT_ORDERS), rebuilt)
-    assert updates.upsert_fact(warehouse, no_days).isEmpty()
+    assert updates.upsert_fact(warehouse, InvoiceDays()).isEmpty()
 
 
 def test_scattered_invoice_days_select_exactly_their_lines(spark):

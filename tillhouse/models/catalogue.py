@@ -44,7 +44,7 @@ def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFr
     * ``not_a_note``: by its verdicts or else the classifier, the text describes a product.
     * ``has_price``: the price is positive.
     * ``confirmed_nearby``: the dimension holds the state on that day, or closest to it.
-    * ``listed_longest``: the state is in the most snapshots.
+    * ``listed_longest``: the state competes in the most snapshots.
     * ``most_rows``: the snapshot repeats it most often.
 
     If none does, the lowest price is proposed and the basis is ``undecided``.
@@ -55,15 +55,15 @@ def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFr
         F.lit(0),
     )
     versions = dim_product.select(*_STATE, "valid_from", "valid_to")
+    rivals = competing_states(PRODUCT, products)
     states = (
-        lookup(competing_states(PRODUCT, products), versions, _STATE, "left", nulls_match=True)
+        lookup(rivals, versions, _STATE, "left", nulls_match=True)
         .groupBy(*_STATE, "ingestion_date", "row_count", "state_count")
         .agg(F.min(F.when(F.isnotnull("valid_from"), days_away)).alias("days_away"))
+        .withColumn("snapshots", F.count("*").over(Window.partitionBy(*_STATE)))
     )
-    listings = products.groupBy(*_STATE).agg(F.count_distinct("ingestion_date").alias("snapshots"))
     is_note = F.coalesce("reviewed_label", "predicted_operational").alias("is_note")
-    states = lookup(states, listings, _STATE, nulls_match=True)
-    states = lookup(states, notes.select("description", is_note), ["description"], traffic=products)
+    states = lookup(states, notes.select("description", is_note), ["description"], traffic=rivals)
 
     criteria = {
         "not_a_note": ~F.col("is_note"),

@@ -25,9 +25,26 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
 
     ``contents`` has the distinct pairs of ``basket`` and ``item``, and is read more than once.
     """
-    supports = contents.groupBy("item").agg(F.count("*").alias("support"))
-    frequent = materialise(supports.where(F.col("support") >= min_baskets))
-    occurrences = materialise(lookup(contents, frequent, ["item"]))
+    # The search runs on numbers that rise with an item's frequency. Once stored, they are stable.
+    numbers = materialise(
+        contents.groupBy("item")
+        .count()
+        .where(F.col("count") >= min_baskets)
+        .orderBy("count", "item")
+        .select("item", F.monotonically_increasing_id().alias("number"))
+    )
+    numbered = lookup(contents, numbers, ["item"]).select("basket", F.col("number").alias("item"))
+    found = _grow(_first_patterns(materialise(numbered), min_baskets), min_baskets)
+    return (
+        lookup(found.withColumn("number", F.explode("itemset")), numbers, ["number"])
+        .groupBy(F.col("itemset").alias("numbers"), "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
+        .select("itemset", "baskets")
+    )
+
+
+def _first_patterns(occurrences: DataFrame, min_baskets: int) -> DataFrame:
+    """For each item, how many baskets hold each combination of its possibly frequent partners."""
     skipped = materialise(_in_largest_baskets(occurrences, min_baskets // 2))
     scanned = lookup(occurrences, skipped, ["basket", "item"], "left_anti")
     candidates = materialise(_candidates(_meetings(scanned, occurrences), skipped, min_baskets))
@@ -38,14 +55,13 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     looked_up = lookup(candidates, skipped, ["item"]).join(
         offered.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_semi"
     )
-    patterns = (
+    return (
         met.unionByName(looked_up)
         .groupBy("basket", "item")
         .agg(F.sort_array(F.collect_list("partner")).alias("extensions"))
         .groupBy(F.array("item").alias("itemset"), "extensions")
         .agg(F.count("*").alias("baskets"))
     )
-    return _grow(patterns, min_baskets).withColumn("itemset", F.sort_array("itemset"))
 
 
 def _in_largest_baskets(occurrences: DataFrame, limit: int) -> DataFrame:
@@ -62,11 +78,8 @@ def _in_largest_baskets(occurrences: DataFrame, limit: int) -> DataFrame:
 
 def _meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
     """Each ``seeking`` occurrence with the more frequent items ``offered`` in its basket."""
-    partners = offered.withColumnsRenamed({"item": "partner", "support": "partner_support"})
-    is_more_frequent = F.expr(
-        "support < partner_support OR (support = partner_support AND item < partner)"
-    )
-    return seeking.join(partners, "basket").where(is_more_frequent).select("basket", *_PAIR)
+    partners = offered.withColumnRenamed("item", "partner")
+    return seeking.join(partners, "basket").where(F.col("item") < F.col("partner"))
 
 
 def _candidates(meetings: DataFrame, skipped: DataFrame, min_baskets: int) -> DataFrame:

@@ -11,12 +11,13 @@ from tillhouse.counting import Counts, log
 from tillhouse.operators.frames import stack
 from tillhouse.plans import stages, updates
 from tillhouse.plans.bronze import Loaded, Loader
-from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.invoice_days import InvoiceDays
 from tillhouse.plans.stages import STAGES, Stage
 from tillhouse.scratch import scratch_scope
 from tillhouse.sources import tables
-from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from tillhouse.sources.feeds import FEEDS, ORDERS, Feed
+from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.threads import side_by_side
 
@@ -93,23 +94,40 @@ def update(warehouse: Warehouse, load: Loader) -> None:
         build(warehouse, load)
         return
     changed = {feed: loaded.partitions for feed, loaded in _ingest_all(warehouse, load).items()}
-    if not any(changed.values()):
-        return
+    changed_dimensions = [dimension for dimension in DIMENSIONS if changed[dimension.feed]]
     with scratch_scope():
-        with _building(warehouse, stages.CLEAN_CUSTOMERS):
-            updates.refresh_snapshots(warehouse, CUSTOMERS, changed[CUSTOMERS])
-        with _building(warehouse, stages.CLEAN_PRODUCTS):
-            updates.refresh_snapshots(warehouse, PRODUCTS, changed[PRODUCTS])
-        with _building(warehouse, stages.CLEAN_ORDERS):
-            days = InvoiceDays.of(updates.merge_order_loads(warehouse, changed[ORDERS]))
-        with _building(warehouse, stages.BUILD_DIM_CUSTOMER):
-            updates.restate_dimension(warehouse, CUSTOMER, changed[CUSTOMERS])
-        with _building(warehouse, stages.BUILD_DIM_PRODUCT):
-            updates.restate_dimension(warehouse, PRODUCT, changed[PRODUCTS])
-        with _building(warehouse, stages.BUILD_DIM_DATE):
-            updates.refresh_calendar(warehouse, days)
-        with _building(warehouse, stages.BUILD_FACT_ORDERS):
-            updates.upsert_fact(warehouse, days)
+        for dimension in changed_dimensions:
+            _update_dimension(warehouse, dimension, changed[dimension.feed])
+        days = _update_lines(warehouse, changed[ORDERS]) if changed[ORDERS] else InvoiceDays()
+        if not stages.BUILD_FACT_ORDERS.is_built(warehouse):
+            with _building(warehouse, stages.BUILD_FACT_ORDERS):
+                updates.upsert_fact(warehouse, days, changed_dimensions)
+
+
+def _update_dimension(
+    warehouse: Warehouse, dimension: Dimension, snapshots: Sequence[Partition]
+) -> None:
+    """Snapshots that follow all others are merged in. Any other calls for restating the past."""
+    table = dimension.feed.silver
+    (earliest,) = min(snapshots)
+    with _building(warehouse, stages.writing(table)):
+        are_latest = warehouse.read(table).where(F.col("ingestion_date") >= earliest).isEmpty()
+        updates.refresh_snapshots(warehouse, dimension.feed, snapshots)
+    with _building(warehouse, stages.writing(dimension.table)):
+        if are_latest:
+            later = warehouse.read(table).where(table.within(snapshots))
+            updates.merge_snapshots(warehouse, dimension, later)
+        else:
+            updates.restate_dimension(warehouse, dimension, snapshots)
+
+
+def _update_lines(warehouse: Warehouse, loads: Sequence[Partition]) -> InvoiceDays:
+    """Bring silver orders and the calendar up to date, and return the days that changed."""
+    with _building(warehouse, stages.CLEAN_ORDERS):
+        days = InvoiceDays.of(updates.merge_order_loads(warehouse, loads))
+    with _building(warehouse, stages.BUILD_DIM_DATE):
+        updates.refresh_calendar(warehouse, days)
+    return days
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

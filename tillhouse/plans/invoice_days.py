@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.counting import Counted
 from tillhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from tillhouse.functions.lists import one_of
 from tillhouse.plans.facts import UNDATED_MONTH
+from tillhouse.scratch import materialise
 
 _EPOCH = date(1970, 1, 1)
 _MOST_RANGES = 8
@@ -22,14 +24,23 @@ _MOST_RANGES = 8
 class InvoiceDays:
     """Days in ascending order. The calendar bounds their number, however many lines there are."""
 
-    days: tuple[date, ...]
-    includes_undated: bool
+    days: tuple[date, ...] = ()
+    includes_undated: bool = False
 
     @classmethod
     def of(cls, lines: DataFrame) -> "InvoiceDays":
         found = {day for (day,) in lines.select(utc_day("invoice_date")).distinct().collect()}
         return cls(tuple(sorted(found - {None})), None in found)
 
+    @classmethod
+    def while_storing(cls, lines: DataFrame) -> tuple[DataFrame, "InvoiceDays"]:
+        """Materialise ``lines``, and note their days on the way."""
+        numbers = F.collect_set(F.unix_date(utc_day("invoice_date")))
+        noted = Counted(lines, numbers=numbers, dated=F.count("invoice_date"))
+        stored = materialise(noted.rows)
+        days = (_EPOCH + timedelta(days=number) for number in sorted(noted.figures["numbers"]))
+        return stored, cls(tuple(days), noted.figures["dated"] < noted.total)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The days as the column ``date``."""
         return spark.createDataFrame(pa.table({"date": pa.array(self.days, pa.date32())}))

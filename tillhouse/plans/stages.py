@@ -104,6 +104,11 @@ STAGES = (
 )
 
 
+def writing(table: Table) -> Stage:
+    """The stage of a build that writes ``table``."""
+    return next(stage for stage in STAGES if stage.table == table)
+
+
 def leading_to(target: Stage) -> list[Stage]:
     """``target`` and the stages that it depends on, in build order."""
     needed = [target]

@@ -21,13 +21,15 @@ def label(partition: Partition) -> str:
 class Table:
     """A table's name, schema and layout. The schema lists partition columns last.
 
-    Files are sorted by ``sort_by``, so that a filter on it can skip most of their pages.
+    A partition's rows are divided among files by ``split_by`` and ordered in them by ``sort_by``,
+    so that a filter on such values can skip most files and pages.
     """
 
     layer: str
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    split_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
@@ -50,7 +52,7 @@ class Table:
         rows = rows.select(*self.columns)
         if clustered or not self.partition_by:
             return rows
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by, *self.split_by)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in the order of the table's files."""
@@ -143,7 +145,8 @@ FACT_ORDERS = Table(
     "unit_price double, revenue double, is_cancellation boolean, unknown_customer boolean, "
     "invoice_month int",
     ("invoice_month",),
-    sort_by=("invoice_date",),
+    split_by=("date_key",),
+    sort_by=("date_key",),
 )
 FACT_POINT_IN_TIME = Table(
     "gold",

@@ -25,6 +25,13 @@ from tillhouse.session import set_if_unset, tune_scans
 from tillhouse.sources.status import Status
 from tillhouse.sources.tables import Partition, Table, label
 
+# On a local disk, Hadoop's checksum files nearly double the time that many small partitions take to
+# write. Parquet pages carry checksums of their own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class TableNotReady(RuntimeError):
     """The table was never written, or its last write did not finish."""
@@ -42,6 +49,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name or f"tillhouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._options = _WITHOUT_CHECKSUM_FILES if self.root.startswith("file:") else {}
         self._mounted: dict[Table, DataFrame] = {}
         self._catalogued: dict[Table, str] = {}
 
@@ -109,7 +117,7 @@ class Warehouse:
         elif self._status(table) is None:
             self._claim(table, Status(finished=False))
         written = Counted(table.laid_out(rows, clustered))
-        writer = table.writer(written.rows).option("partitionOverwriteMode", "static")
+        writer = table.writer(written.rows).options(**self._options, partitionOverwriteMode="static")
         writer.parquet(self.location(table), "overwrite", list(table.partition_by))
         finished = Status()
         self._catalogue(table, finished)
@@ -236,9 +244,11 @@ class Warehouse:
             f"LOCATION {sql_literal(f'{self.root}/{table.layer}')}"
         )
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        settings = {**self._options, "partitionOverwriteMode": "dynamic"}
+        options = ", ".join(f"'{key}' '{value}'" for key, value in settings.items())
         self.spark.sql(
             f"CREATE TABLE {identifier} ({table.schema}) USING parquet {layout} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_literal(location)} "
+            f"OPTIONS ({options}) LOCATION {sql_literal(location)} "
             f"TBLPROPERTIES ('tillhouse.root' = {sql_literal(self.root)})"
         )
 

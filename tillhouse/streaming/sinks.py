@@ -1,54 +1,62 @@
 """Writes that can be repeated without harm, since Spark replays a batch after a failure.
 
 A line may be sent again weeks later and may be undated, so no watermark could ever let a state
-store forget one. The lines seen are therefore kept in tables, of which a batch reads only its own
-invoice days.
+store forget one. The lines seen are therefore kept in tables. A batch reads only its own invoice
+days of those, and shuffles only the lines of its own invoices.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.counting import report
+from tillhouse.functions.dates import date_key, utc_day
+from tillhouse.functions.keys import row_hash
 from tillhouse.functions.parsing import parse_invoice_time
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import silver
 from tillhouse.plans.facts import invoice_month
 from tillhouse.plans.invoice_days import InvoiceDays
-from tillhouse.sources.tables import LINE_SCHEMA, Table
+from tillhouse.sources.tables import FACT_ORDERS, LINE_SCHEMA, Table
 from tillhouse.sources.warehouse import Warehouse
 
+_INVOICE = ("invoice_no", "invoice_date")
+_SEEN_SCHEMA = (
+    f"{LINE_SCHEMA}, ingestion_date date, ingestion_hour int, batch_id bigint, date_key int, "
+    "invoice_month int"
+)
+
 
 class OrderBatch:
-    """A batch of raw order rows."""
+    """A batch of raw order rows, and the invoice ``days`` that it touches."""
 
     def __init__(self, raw: DataFrame):
         self.raw = raw
-
-    @cached_property
-    def days(self) -> InvoiceDays:
-        times = self.raw.select("invoice_date").distinct()
-        parsed = parse_invoice_time(F.col("invoice_date"))
-        return InvoiceDays.of(times.withColumn("invoice_date", parsed))
+        cleaned = F.trim("invoice_no"), parse_invoice_time(F.col("invoice_date"))
+        invoices = raw.select(*_INVOICE).distinct().select(*cleaned).toDF(*_INVOICE)
+        self._invoices, self.days = InvoiceDays.while_storing(invoices)
 
     def lines_missing_from(self, stored: DataFrame) -> DataFrame:
         """The cleaned lines to append to a table. After a partial append, the rest of them."""
-        return silver.first_copies(silver.typed_orders(self.raw), known=self.days.lines_in(stored))
+        # A hash collision only lets a few more stored lines take part in the exact comparison.
+        invoice = row_hash(*_INVOICE).alias("invoice")
+        of_days = self.days.lines_in(stored).select("*", invoice)
+        known = lookup(of_days, self._invoices.select(invoice), ["invoice"], "left_semi")
+        return silver.first_copies(silver.typed_orders(self.raw), known)
 
     def first_seen(self, warehouse: Warehouse, stream: str, batch_id: int) -> DataFrame:
         """The cleaned lines that no earlier batch of the stream held; the same on a replay."""
-        seen = Table(
-            "state",
-            f"lines_seen_by_{stream}",
-            f"{LINE_SCHEMA}, ingestion_date date, ingestion_hour int, batch_id bigint, "
-            "invoice_month int",
-            ("invoice_month",),
-            sort_by=("invoice_date",),
+        seen = replace(FACT_ORDERS, layer="state", name=f"seen_by_{stream}", schema=_SEEN_SCHEMA)
+        new = self.lines_missing_from(warehouse.read_for_update(seen)).withColumns(
+            {
+                "batch_id": F.lit(batch_id),
+                "date_key": date_key(utc_day("invoice_date")),
+                "invoice_month": invoice_month(),
+            }
         )
-        new = self.lines_missing_from(warehouse.read_for_update(seen))
-        stamps = {"batch_id": F.lit(batch_id), "invoice_month": invoice_month()}
-        report(seen, lines_added=warehouse.append(seen, new.withColumns(stamps)))
+        report(seen, lines_added=warehouse.append(seen, new))
         return self.days.lines_in(warehouse.read(seen)).where(F.col("batch_id") == batch_id)
 
 
