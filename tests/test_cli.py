@@ -63,6 +63,13 @@ def test_gold_is_published_in_another_format_without_doubling(spark, run, shop):
     assert_same_rows(copy, Warehouse(spark, str(shop)).read(tables.FACT_ORDERS))
 
 
+def test_publishing_spares_a_table_that_somebody_else_made(spark, run, shop):
+    spark.sql("CREATE NAMESPACE silver")
+    spark.range(3).write.saveAsTable("silver.customers")
+    assert run("publish", shop, "spark_catalog", "--format", "orc", "--layers", "silver") == 1
+    assert spark.table("silver.customers").columns == ["id"]
+
+
 def test_the_audit_fails_until_a_damaged_table_is_rebuilt(spark, run, shop):
     warehouse = Warehouse(spark, str(shop))
     warehouse.append(tables.DIM_DATE, warehouse.read(tables.DIM_DATE))

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows, day, raw_rows
 from tillhouse.plans import silver, stages
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
@@ -54,6 +56,12 @@ def test_cancellations_second_lines_and_unparseable_values_stay(spark):
     assert_same_rows(silver.clean_orders(raw_rows(spark, ORDERS, raw)), expected)
 
 
+def test_another_time_format_can_be_read(spark):
+    raw = raw_rows(spark, ORDERS, [("1", "K1", "3", "01.01.2024 12:00", "7", day(1), 0)])
+    lines = silver.clean_orders(raw, lambda text: F.try_to_timestamp(text, F.lit("d.M.yyyy H:mm")))
+    assert_same_rows(lines.select("invoice_date"), [(NOON,)])
+
+
 def test_a_backfill_moves_a_line_and_leaves_no_second_copy(spark, warehouse):
     line = ("1", "K1", "3", "1/1/2024 12:00", "7")
     warehouse.mount(ORDERS.bronze, raw_rows(spark, ORDERS, [(*line, day(2), 9)]))

@@ -1,6 +1,6 @@
 """Silver: technical cleaning. Values are normalised and typed; no business decision is taken."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from tillhouse.functions.text import (
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.tables import LINE
 
+TimeParser = Callable[[Column], Column]
+
 _BEFORE_ALL_LOADS = -(2**63)
 
 
@@ -48,7 +50,7 @@ def clean_products(raw: DataFrame, terms: Sequence[str] = OPERATIONAL_TERMS) ->
     )
 
 
-def typed_orders(raw: DataFrame) -> DataFrame:
+def typed_orders(raw: DataFrame, parse_time: TimeParser = parse_invoice_time) -> DataFrame:
     """Every order row with its five values cleaned. Repeated rows and other columns stay."""
     return raw.withColumns(
         {
@@ -57,7 +59,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
             "quantity": parse_quantity(F.col("quantity")),
             "customer_id": F.trim("customer_id"),
         }
-    ).withColumn("invoice_date", evaluated_once(parse_invoice_time(F.col("invoice_date"))))
+    ).withColumn("invoice_date", evaluated_once(parse_time(F.col("invoice_date"))))
 
 
 def first_copies(typed: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -78,9 +80,9 @@ def first_copies(typed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, parse_time: TimeParser = parse_invoice_time) -> DataFrame:
     """Clean order rows, remove exact duplicates across all loads, and flag cancellations."""
-    return first_copies(typed_orders(raw))
+    return first_copies(typed_orders(raw, parse_time))
 
 
 def clean(feed: Feed, raw: DataFrame) -> DataFrame:

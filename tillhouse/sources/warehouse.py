@@ -25,6 +25,7 @@ from tillhouse.session import set_if_unset, tune_scans
 from tillhouse.sources.status import Status
 from tillhouse.sources.tables import Partition, Table, label
 
+_OWNER = sql_literal("tillhouse.root")
 # On a local disk, Hadoop's checksum files nearly double the time that many small partitions take to
 # write. Parquet pages carry checksums of their own.
 _WITHOUT_CHECKSUM_FILES = {
@@ -75,6 +76,19 @@ class Warehouse:
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    @property
+    def owner_mark(self) -> str:
+        """The SQL clause that marks a catalog entry as made by this warehouse."""
+        return f"TBLPROPERTIES ({_OWNER} = {sql_literal(self.root)})"
+
+    def has_registered(self, identifier: str) -> bool:
+        """Whether the catalog has this entry. It is an error if somebody else made it."""
+        if not self.spark.catalog.tableExists(identifier):
+            return False
+        if self.spark.sql(f"SHOW TBLPROPERTIES {identifier} ({_OWNER})").first().value != self.root:
+            raise ForeignTable(f"{identifier} exists, but is no table of {self.root}")
+        return True
+
     def mount(self, table: Table, rows: DataFrame) -> None:
         """Serve ``rows`` to readers of an input table that is kept outside this warehouse."""
         self._mounted[table] = rows
@@ -233,10 +247,7 @@ class Warehouse:
 
     def _declare(self, table: Table) -> None:
         identifier, location = self.identifier(table), self.location(table)
-        if self.spark.catalog.tableExists(identifier):
-            owner = self.spark.sql(f"SHOW TBLPROPERTIES {identifier} ('tillhouse.root')").first()
-            if owner.value != self.root:
-                raise ForeignTable(f"{identifier} exists, but is no table of {self.root}")
+        if self.has_registered(identifier):
             return
         files.make_folder(self.spark, location)
         self.spark.sql(
@@ -248,8 +259,7 @@ class Warehouse:
         options = ", ".join(f"'{key}' '{value}'" for key, value in settings.items())
         self.spark.sql(
             f"CREATE TABLE {identifier} ({table.schema}) USING parquet {layout} "
-            f"OPTIONS ({options}) LOCATION {sql_literal(location)} "
-            f"TBLPROPERTIES ('tillhouse.root' = {sql_literal(self.root)})"
+            f"OPTIONS ({options}) LOCATION {sql_literal(location)} {self.owner_mark}"
         )
 
     def _insert_staged(self, table: Table, status: Status) -> int:
