@@ -29,7 +29,7 @@ def test_salting_changes_no_row(no_broadcasts, rows, members, how, nulls_match):
     assert_same_rows(lookup(rows, members, ["key"], how, nulls_match=nulls_match), expected)
 
 
-def test_hot_and_null_keys_are_spread_over_the_tasks(spark, no_broadcasts, rows, members):
+def rows_of_fullest_task(spark, rows, members) -> int:
     many_tasks = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -37,7 +37,16 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, no_broadcasts, rows,
     with settings(spark, many_tasks):
         joined = lookup(rows, members, ["key"], "left")
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        assert tasks.agg(F.max("count")).first()[0] < 30_000 / 10
+        return tasks.agg(F.max("count")).first()[0]
+
+
+def test_hot_and_null_keys_are_spread_over_the_tasks(spark, no_broadcasts, rows, members):
+    assert rows_of_fullest_task(spark, rows, members) < 30_000 / 10
+
+
+def test_even_exact_copies_are_spread(spark, no_broadcasts, members):
+    copies = spark.range(30_000, numPartitions=100).select(F.floor(F.col("id") / 1e9).alias("key"))
+    assert rows_of_fullest_task(spark, copies, members) < 30_000 / 5
 
 
 def test_members_are_broadcast_only_if_their_measured_size_allows(spark, rows, members):

@@ -1,5 +1,6 @@
 """The models are judged on data that they were not fitted on, and must be repeatable."""
 
+import random
 from collections import defaultdict
 from datetime import date
 
@@ -104,9 +105,8 @@ def test_each_criterion_settles_the_conflicts_that_the_earlier_ones_leave(spark,
         "NOT_A_NOTE": {2: [("MUG", "5"), ("lost", "1"), ("lost", "1")]},
         "HAS_PRICE": {2: [("MUG", "5"), ("MUG", "0"), ("MUG", "n/a")]},
         "CONFIRMED_NEARBY": {1: [("MUG", "5")], 2: [("MUG", "5"), ("MUG", "1"), ("MUG", "1")]},
-        "LISTED_LONGEST": {1: [("MUG", "5"), ("MUG", "2")], 2: [("MUG", "5"), ("MUG", "1")]},
-        "MOST_ROWS": {2: [("MUG", "5"), ("MUG", "5.0"), ("MUG", "1")]},
-        "UNDECIDED": {2: [("MUG", "5"), ("MUG", "6")]},
+        "RECURRING": {1: [("MUG", "5"), ("MUG", "2")], 2: [("MUG", "5"), ("MUG", "1")]},
+        "UNDECIDED": {2: [("MUG", "5"), ("MUG", "6"), ("MUG", "6")]},
     }
     extract = write_extract(
         tmp_path,
@@ -123,14 +123,37 @@ def test_each_criterion_settles_the_conflicts_that_the_earlier_ones_leave(spark,
     proposals = queries.resolve_ambiguous_products(spark, extract)
     recovered = queries.recoverable_order_lines(spark, extract)
 
+    second_day = proposals.where(F.col("ingestion_date") == day(2))
     assert_same_rows(
-        proposals.where(F.col("ingestion_date") == day(2)).drop("ingestion_date", "state_count"),
+        second_day.select("stock_code", "description", "unit_price", "basis"),
         [(code, "MUG", 5.0, code.lower()) for code in shown],
     )
     excluded = set(shown) - {"CONFIRMED_NEARBY"}
     assert_same_rows(recovered.select("stock_code", "revenue"), [(code, 10.0) for code in excluded])
 
 
+def test_the_true_states_are_found_again_among_decoys(spark, tmp_path):
+    # A made-up catalogue, to which made-up notes and wrong prices are added on a third of the days.
+    rng, rows, truth = random.Random(5), [], {}
+    for number in range(60):
+        code, text, price = f"K{number}", f"OAK BOWL {number}", rng.randrange(5, 50)
+        for when in map(day, range(1, 31)):
+            price += rng.random() < 0.05
+            rows.append((code, text, str(price), when))
+            if rng.random() < 1 / 3:
+                decoy = rng.choice([text, f"lost in bay {rng.randrange(99)}"])
+                rows.append((code, decoy, rng.choice(["n/a", f"{rng.randrange(60)}.5"]), when))
+                truth[code, when] = (text, price)
+    reviews = [(number, f"lost in aisle {number}", True) for number in range(5)]
+    reviews += [(number, f"ASH TRAY {number}", False) for number in range(5, 10)]
+    extract = write_extract(tmp_path, bronze_products=rows, description_reviews=reviews)
+
+    proposals = rows_of(queries.resolve_ambiguous_products(spark, extract))
+
+    assert len(proposals) == len(truth)
+    assert np.mean([truth[row[:2]] == row[2:4] for row in proposals]) >= 0.97
+
+
 def test_every_conflict_gets_one_of_its_own_states(spark, awkward_dir):
     states = {row[:4] for row in run_spec("product_state_conflicts", awkward_dir).fetchall()}
     proposals = [row[:4] for row in rows_of(queries.resolve_ambiguous_products(spark, awkward_dir))]

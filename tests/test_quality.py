@@ -1,11 +1,14 @@
 """What the quality jobs store, and cases written out by hand. The corrupt values are made up."""
 
+import pytest
+
 from tests.extracts import write_extract
 from tests.helpers import assert_same_rows, day, raw_rows, rows_of, run_spec
-from tillhouse.plans import silver
-from tillhouse.quality import audits, completeness, deliveries, outliers, rules
+from tillhouse.analytics.queries import approx_order_cardinalities
+from tillhouse.plans import bronze, silver
+from tillhouse.quality import audits, completeness, deliveries, outliers, queries, rules
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.feeds import FEEDS, ORDERS
 from tillhouse.sources.recording import Recording
 
 
@@ -19,6 +22,27 @@ def test_a_second_quarantine_run_adds_no_rows(spark, warehouse):
     assert_same_rows(flags, [(True, False, True, False)] * 2)
 
 
+@pytest.mark.parametrize(
+    "job", [queries.quarantine_orders, queries.quality_scorecard, approx_order_cardinalities]
+)
+def test_a_daily_run_keeps_earlier_findings_and_replaces_its_own(spark, warehouse, tmp_path, job):
+    def order(quantity, when):
+        return ("1", "K1", quantity, "1/1/2024 9:00", "7", day(when), 9)
+
+    def load(*rows):
+        bronze.import_history(warehouse, ORDERS, raw_rows(spark, ORDERS, rows))
+
+    for feed in FEEDS:
+        warehouse.prepare(feed.bronze)
+    load(order("x", 1), order("x", 2))
+    job(spark, warehouse.root)
+    corrected = [order("1", 2), order("2", 2), order("y", 3)]
+    load(order("not read", 1), order("not read", 1), *corrected)
+
+    expected = job(spark, write_extract(tmp_path, bronze_orders=[order("x", 1), *corrected]))
+    assert_same_rows(job(spark, warehouse.root, since=day(2)), expected)
+
+
 def test_misshapen_lines_are_stored_with_their_place(spark, warehouse, awkward_dir):
     deliveries.validate(Recording.of(Extract(spark, awkward_dir)), warehouse)
     stored = warehouse.read(deliveries.MISSHAPEN_LINES).select("file_id", "line_id").distinct()

@@ -9,10 +9,10 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.plans import silver, stages
 from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.plans.invoice_days import InvoiceDays
-from tillhouse.plans.trial import Trial
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS
+from tillhouse.trials.trial import Trial
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,6 @@
 """Stored tables: what each kind of write touches, and what a failed one leaves behind."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -122,13 +123,15 @@ def test_somebody_elses_folder_is_never_written_over(warehouse, things):
     theirs = Path(warehouse.location(TABLE).removeprefix("file:"), "notes.txt")
     theirs.parent.mkdir(parents=True)
     theirs.write_text("keep me")
-    for write in (warehouse.overwrite, warehouse.replace, warehouse.rewrite, warehouse.append):
+    replace = partial(warehouse.replace, partitions=[FIRST, SECOND, THIRD])
+    for write in (warehouse.overwrite, replace, warehouse.rewrite, warehouse.append):
         with pytest.raises(ForeignTable):
             write(TABLE, things(*ROWS))
     assert theirs.read_text() == "keep me"
 
 
 def test_a_catalog_name_of_another_warehouse_is_not_taken_over(spark, tmp_path, filled, things):
+    namesake = Warehouse(spark, str(tmp_path / "other"), filled.name)
     with pytest.raises(ForeignTable):
-        Warehouse(spark, str(tmp_path / "other"), filled.name).replace(TABLE, things((9, *FIRST)))
+        namesake.replace(TABLE, things((9, *FIRST)), [FIRST])
     assert_same_rows(filled.read(TABLE), ROWS)

@@ -13,25 +13,39 @@ from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 
 
 def top_countries_by_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most current customers."""
+    """The ten countries with the most current customers.
+
+    The Unknown member doesn't count, and ties go to the smaller name.
+    """
     return customers.top_countries(open_layers(spark, data_dir).dimension(CUSTOMER))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net revenue per customer country, with unresolved customers under Unknown."""
+    """Net revenue per customer country, with unresolved customers under Unknown.
+
+    Lines count at the current price and under the customer's current country, cancellations
+    included. The totals add up to the revenue of the fact table.
+    """
     layers = open_layers(spark, data_dir)
     return revenue.by_country(layers.fact_lines(), layers.dimension(CUSTOMER))
 
 
 def price_vs_sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit price against net units sold, per product."""
+    """Unit price against net units sold, per product.
+
+    These are the points for judging whether cheap products sell more. Unsold products have no row.
+    """
     return prices.price_vs_volume(open_layers(spark, data_dir).fact_lines())
 
 
 def top_product_price_drops(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """The three largest price drops of the calendar month before the run date."""
+    """The three largest price drops of the calendar month before the run date.
+
+    A drop is the step from one version of a product to the next. A month without any gives no rows
+    and a warning.
+    """
     dim_product = open_layers(spark, data_dir).dimension(PRODUCT)
     drops = prices.top_price_drops(dim_product, run_date).toArrow()
     if drops.num_rows == 0:
@@ -40,20 +54,30 @@ def top_product_price_drops(
 
 
 def customers_by_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each country's customer base on every snapshot date."""
+    """The size of each country's customer base on every snapshot date.
+
+    A customer counts under the version covering the date, even if that snapshot lacks them.
+    """
     layers = open_layers(spark, data_dir)
     return customers.count_by_country_as_of(layers.dimension(CUSTOMER), layers.bronze(CUSTOMERS))
 
 
 def customer_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers' moves between countries, and how many were undone."""
+    """Customers' moves between countries, and how many were undone.
+
+    Many undone moves between two countries suggest a flickering source rather than real moves.
+    """
     return customers.country_moves(open_layers(spark, data_dir).dimension(CUSTOMER))
 
 
 def customer_value(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Each known customer's recency, purchase frequency and spend."""
+    """Each known customer's recency, purchase frequency and spend.
+
+    Only purchases before the run date count, so the figures for a past date don't change with later
+    trade. Cancellations are not deducted.
+    """
     layers = open_layers(spark, data_dir)
     return customers.customer_value(layers.fact_lines(), layers.dimension(CUSTOMER), run_date)
 
@@ -61,35 +85,55 @@ def customer_value(
 def cohort_retention(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """How many of each month's new buyers come back in the months that follow."""
+    """How many of each month's new buyers come back in the months that follow.
+
+    One row per month of first purchase and number of months since, for known customers.
+    """
     layers = open_layers(spark, data_dir)
     return customers.cohort_retention(layers.fact_lines(), layers.dimension(CUSTOMER), run_date)
 
 
 def revenue_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by month, with quarter, year and grand totals."""
+    """Sales by month, with quarter, year and grand totals.
+
+    Undated lines have a row of their own, so that the grand total is that of the fact table.
+    """
     return revenue.calendar_rollup(open_layers(spark, data_dir).fact_lines())
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each invoice's value, and whether the fact table values all of its lines."""
+    """Each invoice's value, and whether the fact table values all of its lines.
+
+    An invoice with excluded or unpriced lines is worth more than the fact table shows.
+    """
     layers = open_layers(spark, data_dir)
     return revenue.invoice_totals(layers.silver(ORDERS), layers.dimension(PRODUCT))
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cancellation line with the purchase that it most likely undoes."""
+    """Each cancellation line with the purchase that it most likely undoes.
+
+    That is the customer's latest purchase of the product that is not after the cancellation.
+    Without one, the columns of the sale are null.
+    """
     return revenue.match_cancellations(open_layers(spark, data_dir).silver(ORDERS))
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far current prices misstate each product's past revenue."""
+    """How far current prices misstate each product's past revenue.
+
+    It sets the fact against the point-in-time fact, on the lines that both can value.
+    """
     layers = open_layers(spark, data_dir)
     return prices.revenue_restatement(layers.fact_lines(), layers.dimension(PRODUCT))
 
 
 def price_strategy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue lost to ambiguous products, at their lowest, mean and highest price."""
+    """The revenue lost to ambiguous products, at their lowest, mean and highest price.
+
+    These products conflict in every snapshot. The range shows how much the choice of a price would
+    matter.
+    """
     layers = open_layers(spark, data_dir)
     return prices.revenue_by_price_strategy(
         layers.silver(ORDERS), layers.silver(PRODUCTS), layers.dimension(PRODUCT)
@@ -97,29 +141,46 @@ def price_strategy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly price and units sold go together across products."""
+    """How strongly price and units sold go together across products.
+
+    Spearman's coefficient stands beside Pearson's, as a few huge volumes can dominate the latter.
+    """
     return prices.price_volume_correlation(open_layers(spark, data_dir).fact_lines())
 
 
-def approx_order_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct invoices, products and customers, from stored daily sketches."""
+def approx_order_cardinalities(
+    spark: SparkSession, data_dir: str, since: date | None = None
+) -> DataFrame:
+    """Estimated distinct invoices, products and customers, from stored daily sketches.
+
+    Distinct counts of days don't add up, but their sketches merge. So the months and the total need
+    no second pass over the orders. Given ``since``, earlier sketches are kept as they are.
+    """
     layers = open_layers(spark, data_dir)
-    summaries = sketches.daily_summaries(layers.bronze(ORDERS))
-    layers.warehouse.overwrite(sketches.DAILY_SUMMARIES, summaries)
+    sketches.store_summaries(layers.warehouse, layers.bronze(ORDERS, since), since)
     return sketches.cardinalities(layers.warehouse.read(sketches.DAILY_SUMMARIES))
 
 
 def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different buyers of each product."""
+    """The estimated number of different buyers of each product.
+
+    It tells broad appeal from a few bulk buyers, with an error of about one percent.
+    """
     return sketches.buyers_per_product(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of line revenue in each country."""
+    """Approximate percentiles of line revenue in each country.
+
+    A few huge lines distort a mean. Each percentile is a value that really occurs in the country.
+    """
     layers = open_layers(spark, data_dir)
     return sketches.revenue_quantiles(layers.fact_lines(), layers.dimension(CUSTOMER))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that hold at least a hundredth of the order rows."""
+    """The customers and products that hold at least a hundredth of the order rows.
+
+    These are the keys that skew joins and averages. They are found without counting every key.
+    """
     return sketches.frequent_keys(open_layers(spark, data_dir).bronze(ORDERS))

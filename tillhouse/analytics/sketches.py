@@ -1,12 +1,16 @@
 """Estimates from summaries of bounded size, for questions too costly to answer exactly."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.counting import Counts, report
 from tillhouse.functions.parsing import parse_quantity
 from tillhouse.functions.text import is_cancellation, normalise_code
 from tillhouse.plans import facts
 from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 
 DAILY_SUMMARIES = Table(
     "gold",
@@ -43,6 +47,15 @@ def daily_summaries(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def store_summaries(warehouse: Warehouse, raw_orders: DataFrame, since: date | None) -> Counts:
+    """Store the ``daily_summaries`` of the rows, and keep those of the dates before ``since``."""
+    table, summaries = DAILY_SUMMARIES, daily_summaries(raw_orders)
+    if since is None:
+        return report(table, rows_written=warehouse.overwrite(table, summaries))
+    kept = warehouse.read_for_update(table).where(F.col("ingestion_date") < since)
+    return report(table, rows_written=warehouse.rewrite(table, kept.unionByName(summaries)))
+
+
 def cardinalities(summaries: DataFrame) -> DataFrame:
     """Distinct keys per day, per month and in total, from ``daily_summaries`` alone."""
     level = (

@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 from tillhouse import commands
 from tillhouse.counting import log
 from tillhouse.plans.build import StageFailed
-from tillhouse.registry import all_queries
+from tillhouse.registry import all_queries, summary
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import ForeignTable, TableNotReady
 
-_OPTION_TYPES = {date: date.fromisoformat, int: int}
+_OPTION_TYPES = {date: date.fromisoformat, date | None: date.fromisoformat, int: int}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -92,7 +92,7 @@ def _add_queries(parser: ArgumentParser, now: datetime) -> None:
     """One subcommand per query, with an option for each of its further parameters."""
     choices = parser.add_subparsers(required=True, metavar="query")
     for name, query in all_queries().items():
-        options = choices.add_parser(name, help=query.__doc__, description=query.__doc__)
+        options = choices.add_parser(name, help=summary(query), description=query.__doc__)
         options.add_argument("folder", help="a built warehouse or an extract")
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         options.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")

@@ -36,7 +36,7 @@ def alias_groups(dim_product: DataFrame) -> DataFrame:
 
 
 def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFrame) -> DataFrame:
-    """Propose one description and price for each conflicting product snapshot.
+    """Propose one description and price for each conflicting snapshot, beside the runner-up.
 
     The competing states are compared by these criteria in turn, and ``basis`` names the first that
     sets the proposal apart from the runner-up:
@@ -44,33 +44,16 @@ def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFr
     * ``not_a_note``: by its verdicts or else the classifier, the text describes a product.
     * ``has_price``: the price is positive.
     * ``confirmed_nearby``: the dimension holds the state on that day, or closest to it.
-    * ``listed_longest``: the state competes in the most snapshots.
-    * ``most_rows``: the snapshot repeats it most often.
+    * ``recurring``: the state is more than a slip of one day.
 
-    If none does, the lowest price is proposed and the basis is ``undecided``.
+    If none does, the lowest price is proposed and the basis is ``undecided``. Repeated rows are no
+    evidence: they come and go at random, and would make the proposals flicker from day to day.
     """
-    days_away = F.greatest(
-        F.datediff("valid_from", "ingestion_date"),
-        F.datediff("ingestion_date", "valid_to"),
-        F.lit(0),
-    )
-    versions = dim_product.select(*_STATE, "valid_from", "valid_to")
-    rivals = competing_states(PRODUCT, products)
-    states = (
-        lookup(rivals, versions, _STATE, "left", nulls_match=True)
-        .groupBy(*_STATE, "ingestion_date", "row_count", "state_count")
-        .agg(F.min(F.when(F.isnotnull("valid_from"), days_away)).alias("days_away"))
-        .withColumn("snapshots", F.count("*").over(Window.partitionBy(*_STATE)))
-    )
-    is_note = F.coalesce("reviewed_label", "predicted_operational").alias("is_note")
-    states = lookup(states, notes.select("description", is_note), ["description"], traffic=rivals)
-
     criteria = {
         "not_a_note": ~F.col("is_note"),
         "has_price": F.coalesce(F.col("unit_price") > 0, F.lit(False)),
         "confirmed_nearby": -F.col("days_away"),
-        "listed_longest": F.col("snapshots"),
-        "most_rows": F.col("row_count"),
+        "recurring": F.col("snapshots") > 1,
     }
     best_first = Window.partitionBy(*_CONFLICT).orderBy(
         *map(F.desc_nulls_last, criteria), F.asc_nulls_last("unit_price"), "description"
@@ -78,16 +61,40 @@ def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFr
     deciding = (
         F.when(~F.col(name).eqNullSafe(F.lead(name).over(best_first)), name) for name in criteria
     )
+    verdict = {
+        "basis": F.coalesce(*deciding, F.lit("undecided")),
+        "runner_up_description": F.lead("description").over(best_first),
+        "runner_up_price": F.lead("unit_price").over(best_first),
+    }
     return (
-        states.withColumns(criteria)
+        _with_evidence(competing_states(PRODUCT, products), dim_product, notes)
+        .withColumns(criteria)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= 2)
-        .withColumn("basis", F.coalesce(*deciding, F.lit("undecided")))
+        .withColumns(verdict)
         .where(F.col("place") == 1)
-        .select(*_CONFLICT, "description", "unit_price", "state_count", "basis")
+        .select(*_CONFLICT, "description", "unit_price", "state_count", *verdict)
     )
 
 
+def _with_evidence(states: DataFrame, dim_product: DataFrame, notes: DataFrame) -> DataFrame:
+    """Add each state's ``days_away`` from a version of it, its ``snapshots``, and ``is_note``."""
+    days_away = F.greatest(
+        F.datediff("valid_from", "ingestion_date"),
+        F.datediff("ingestion_date", "valid_to"),
+        F.lit(0),
+    )
+    versions = dim_product.select(*_STATE, "valid_from", "valid_to")
+    dated = (
+        lookup(states, versions, _STATE, "left", nulls_match=True)
+        .groupBy(*_STATE, "ingestion_date", "state_count")
+        .agg(F.min(F.when(F.isnotnull("valid_from"), days_away)).alias("days_away"))
+        .withColumn("snapshots", F.count("*").over(Window.partitionBy(*_STATE)))
+    )
+    is_note = F.coalesce("reviewed_label", "predicted_operational").alias("is_note")
+    return lookup(dated, notes.select("description", is_note), ["description"], traffic=states)
+
+
 def recoverable_lines(lines: DataFrame, dim_product: DataFrame, proposals: DataFrame) -> DataFrame:
     """The excluded lines that accepting each code's latest proposal would bring into the fact."""
     latest = F.max(F.struct("ingestion_date", "description", "unit_price", "basis")).alias("latest")

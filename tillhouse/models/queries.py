@@ -17,39 +17,59 @@ from tillhouse.sources.feeds import ORDERS, PRODUCTS
 
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of codes linked by shared descriptions: candidates for miscoded products."""
+    """Groups of codes linked by shared descriptions: candidates for miscoded products.
+
+    A link may run through any number of other codes. Each group bears its smallest code.
+    """
     return catalogue.alias_groups(open_layers(spark, data_dir).dimension(PRODUCT))
 
 
 def frequent_product_sets(
     spark: SparkSession, data_dir: str, min_invoices: int = defaults.MIN_INVOICES
 ) -> DataFrame:
-    """All sets of products that are often bought on the same invoice."""
+    """All sets of products that are often bought on the same invoice.
+
+    Counts are exact, and neither baskets nor sets have an upper size.
+    """
     return baskets.frequent_product_sets(open_layers(spark, data_dir).silver(ORDERS), min_invoices)
 
 
 def classify_operational_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each description is a stock-room note, as learnt from the manual verdicts."""
+    """How likely each description is a stock-room note, as learnt from the manual verdicts.
+
+    It finds the notes that the fixed list of terms misses. No text is scored with its own verdicts,
+    so the labelled rows show how well it does.
+    """
     reviews = Extract(spark, data_dir).table("description_reviews")
     return notes.classify(reviews, open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def resolve_ambiguous_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed description and price for each conflicting product snapshot, with its basis."""
+    """A proposed description and price for each conflicting product snapshot, with its basis.
+
+    The proposals change no table. Those whose basis is ``undecided`` most need a person's look.
+    """
     layers = open_layers(spark, data_dir)
     scored = classify_operational_descriptions(spark, data_dir)
     return catalogue.resolve_conflicts(layers.silver(PRODUCTS), layers.dimension(PRODUCT), scored)
 
 
 def recoverable_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The excluded order lines that those proposals would recover, at the proposed price."""
+    """The excluded order lines that those proposals would recover, at the proposed price.
+
+    It shows which proposals are worth checking first.
+    """
     layers = open_layers(spark, data_dir)
     proposals = resolve_ambiguous_products(spark, data_dir)
     return catalogue.recoverable_lines(layers.silver(ORDERS), layers.dimension(PRODUCT), proposals)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the quantity ordered of each product responds to the price valid on the day."""
+    """How the quantity ordered of each product responds to the price valid on the day.
+
+    The elasticity is the slope of ln(quantity) on ln(price). Products that sold at one price only
+    have no row.
+    """
     layers = open_layers(spark, data_dir)
     return demand.price_elasticity(layers.silver(ORDERS), layers.dimension(PRODUCT))
 
@@ -57,12 +77,19 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_product_demand(
     spark: SparkSession, data_dir: str, cut_off: date = defaults.FORECAST_CUT_OFF
 ) -> DataFrame:
-    """Each product's forecast units for the two weeks from the cut-off, and what it really sold."""
+    """Each product's forecast units for the two weeks from the cut-off, and what it really sold.
+
+    The model sees only lines from before the cut-off. The two weeks before it stand beside the
+    forecast as the baseline to beat.
+    """
     return demand.forecast(open_layers(spark, data_dir).silver(ORDERS), cut_off)
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Customers in five clusters of similar recency, frequency and spend."""
+    """Customers in five clusters of similar recency, frequency and spend.
+
+    The clusters are the same on every run, but their numbers mean nothing.
+    """
     return segments.segment_customers(customer_value(spark, data_dir, run_date))

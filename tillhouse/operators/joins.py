@@ -67,9 +67,10 @@ def lookup(
         return join(rows, F.broadcast(members), keys)
 
     salts = _salts_per_key(rows if traffic is None else traffic, keys)
-    # A row's salt follows from its values, so a task that is run again sends it to the same place.
-    # Exact copies therefore stay together. Adaptive execution splits the task that they overfill.
-    scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
+    # The input partition parts exact copies. Unlike a random number, neither it nor the values
+    # change when a lost task is run again, so every row is sent to the same place as before.
+    origin = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    scattered = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(scattered, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 

@@ -112,8 +112,10 @@ def load_nothing(warehouse: Warehouse, feed: Feed) -> Loaded:
 
 def import_history(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Counts:
     """Take over rows that were loaded and stamped elsewhere, replacing only their partitions."""
-    write = warehouse.replace if warehouse.holds(feed.bronze) else warehouse.overwrite
-    return report(feed.bronze, rows_imported=write(feed.bronze, _without_delivery(raw)))
+    table, rows = feed.bronze, _without_delivery(raw)
+    if warehouse.holds(table):
+        return report(table, rows_imported=warehouse.replace(table, rows, table.partitions_of(raw)))
+    return report(table, rows_imported=warehouse.overwrite(table, rows))
 
 
 def _without_delivery(rows: DataFrame) -> DataFrame:

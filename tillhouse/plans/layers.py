@@ -1,8 +1,10 @@
 """One view of the three layers for all reports, whether the layers are stored or not."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import broadcast_threshold, estimated_bytes
 from tillhouse.plans import facts, silver
@@ -23,8 +25,8 @@ class StoredLayers:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def bronze(self, feed: Feed) -> DataFrame:
-        return self.warehouse.read(feed.bronze).select(*feed.raw_columns)
+    def bronze(self, feed: Feed, since: date | None = None) -> DataFrame:
+        return _ingested_since(self.warehouse.read(feed.bronze), since).select(*feed.raw_columns)
 
     def silver(self, feed: Feed) -> DataFrame:
         return self.warehouse.read(feed.silver)
@@ -47,8 +49,8 @@ class DerivedLayers:
         """A temporary place for the tables that a job writes."""
         return Warehouse.temporary(self._extract.spark)
 
-    def bronze(self, feed: Feed) -> DataFrame:
-        return self._extract.bronze(feed)
+    def bronze(self, feed: Feed, since: date | None = None) -> DataFrame:
+        return _ingested_since(self._extract.bronze(feed), since)
 
     def silver(self, feed: Feed) -> DataFrame:
         return self._order_lines if feed == ORDERS else silver.clean(feed, self.bronze(feed))
@@ -77,3 +79,7 @@ def open_layers(spark: SparkSession, folder: str) -> Layers:
     if Warehouse.is_at(spark, folder):
         return StoredLayers(Warehouse(spark, folder))
     return DerivedLayers(Extract(spark, folder))
+
+
+def _ingested_since(raw: DataFrame, since: date | None) -> DataFrame:
+    return raw if since is None else raw.where(F.col("ingestion_date") >= since)

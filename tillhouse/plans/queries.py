@@ -13,84 +13,132 @@ from pyspark.sql import functions as F
 
 from tillhouse import defaults
 from tillhouse.operators.history import History
-from tillhouse.plans import build, drill, facts, silver, stages, updates
+from tillhouse.plans import build, facts, silver, stages, updates
 from tillhouse.plans.bronze import load_deliveries
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
 from tillhouse.plans.invoice_days import InvoiceDays
-from tillhouse.plans.trial import Trial
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.tables import FACT_ORDERS, HOURLY, LINE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.threads import side_by_side
+from tillhouse.trials import drill
+from tillhouse.trials.trial import Trial
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze customers after the delivered CSV files replaced their snapshots."""
+    """Bronze customers after the delivered CSV files replaced their snapshots.
+
+    Values stay text, exactly as delivered, so that any cleaning rule can be changed later. Of the
+    files for one date, the latest with the right header and any rows is used.
+    """
     return _ingested(spark, data_dir, CUSTOMERS)
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze products after the delivered CSV files replaced their snapshots."""
+    """Bronze products after the delivered CSV files replaced their snapshots.
+
+    As for customers, nothing is trimmed, cast or removed, and other dates stay as they were.
+    """
     return _ingested(spark, data_dir, PRODUCTS)
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze orders after the delivered CSV files replaced their hours."""
+    """Bronze orders after the delivered CSV files replaced their hours.
+
+    A file stands for one date and hour, so a corrected file replaces just that load.
+    """
     return _ingested(spark, data_dir, ORDERS)
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver customers: every source row, trimmed."""
+    """Silver customers: every source row, trimmed.
+
+    Repeats, null ids and conflicting countries all stay. Judging them is left to the dimension.
+    """
     return Trial(spark, data_dir, CUSTOMERS).build(stages.CLEAN_CUSTOMERS)
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver products: normalised codes and typed prices, without blank rows and notes."""
+    """Silver products: normalised codes and typed prices, without blank rows and notes.
+
+    Stock-room notes such as 'damaged' stand beside a product's real row, and would otherwise make
+    it look ambiguous. A price that doesn't parse becomes null.
+    """
     return Trial(spark, data_dir, PRODUCTS).build(stages.CLEAN_PRODUCTS)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders: each distinct line once, typed, under the first load that held it."""
+    """Silver orders: each distinct line once, typed, under the first load that held it.
+
+    Lines are sent again up to weeks later and in other spellings, so copies are compared after
+    cleaning and across all loads. Cancellations are flagged and kept.
+    """
     lines = Trial(spark, data_dir, ORDERS).build(stages.CLEAN_ORDERS)
     return lines.select(*LINE, *HOURLY, "is_cancellation")
 
 
 def build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of each customer's country, and the Unknown member."""
+    """The history of each customer's country, and the Unknown member.
+
+    One row per version. A day on which a customer has several countries is ignored. The Unknown
+    member takes the lines that have no usable customer, so that no revenue is lost.
+    """
     return Trial(spark, data_dir, CUSTOMERS).build(stages.BUILD_DIM_CUSTOMER)
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of each product's description and price."""
+    """The history of each product's description and price.
+
+    One row per version. A day on which a product has several states is ignored, so a product that
+    always has several gets no version at all.
+    """
     return Trial(spark, data_dir, PRODUCTS).build(stages.BUILD_DIM_PRODUCT)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar of the days on which anything was invoiced."""
+    """The calendar of the days on which anything was invoiced.
+
+    Days without lines get no row. Names are English in any locale.
+    """
     return Trial(spark, data_dir, ORDERS).build(stages.BUILD_DIM_DATE)
 
 
 def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with their dimension keys, current prices and revenue."""
+    """Order lines with their dimension keys, current prices and revenue.
+
+    A line whose product has no version is left out, as its price would be a guess. Lines with an
+    unknown customer or no date stay.
+    """
     fact = Trial(spark, data_dir, *FEEDS).build(stages.BUILD_FACT_ORDERS)
     return fact.drop(*FACT_ORDERS.partition_by)
 
 
 def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with the price and country that were valid on their invoice day."""
+    """Order lines with the price and country that were valid on their invoice day.
+
+    Unlike the main fact, it doesn't change when a price does. Undated lines, and lines from before
+    their product's first version, are left out.
+    """
     return Trial(spark, data_dir, *FEEDS).build(stages.BUILD_FACT_POINT_IN_TIME)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all ten stages on the delivered files, and give the control totals of the ten tables."""
+    """Run all ten stages on the delivered files, and give the control totals of the ten tables.
+
+    Each stage reads the tables that earlier ones stored, and the first failure stops the run.
+    """
     trial = Trial(spark, data_dir, *FEEDS)
     build.build(trial.warehouse, partial(load_deliveries, landing=trial.prepare_loading()))
     return build.control_totals(trial.warehouse)
 
 
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and units per country and day, from a build that was cut off and restarted twice."""
+    """Lines and units per country and day, from a build that was cut off and restarted twice.
+
+    The stops fall amid the order load and between the dimensions and the fact. Any line that a
+    restart lost or doubled would show in these figures.
+    """
     trial = Trial(spark, data_dir, *FEEDS)
     drill.build_with_two_stops(trial.warehouse, trial.prepare_loading())
     fact = trial.warehouse.read(FACT_ORDERS)
@@ -102,7 +150,10 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver products after cleaning only the snapshots that deliveries changed."""
+    """Silver products after cleaning only the snapshots that deliveries changed.
+
+    ``refreshed`` marks the rows of those dates. No other partition is read or written.
+    """
     trial = Trial(spark, data_dir, PRODUCTS)
     trial.build(stages.CLEAN_PRODUCTS)
     snapshots = trial.overlay_deliveries(PRODUCTS)
@@ -112,7 +163,11 @@ def refresh_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver orders after merging new, late and corrected loads."""
+    """Silver orders after merging new, late and corrected loads.
+
+    A line moves when an earlier load turns out to hold it, or when a correction withdraws it. The
+    table ends up as cleaning all of bronze again would leave it.
+    """
     trial = Trial(spark, data_dir, ORDERS)
     trial.build(stages.CLEAN_ORDERS)
     updates.merge_order_loads(trial.warehouse, trial.overlay_deliveries(ORDERS))
@@ -122,7 +177,11 @@ def merge_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_dim_customer(
     spark: SparkSession, data_dir: str, cut_off: date = defaults.MERGE_CUT_OFF
 ) -> DataFrame:
-    """The customer dimension built up to a cut-off, with the later snapshots merged into it."""
+    """The customer dimension built up to a cut-off, with the later snapshots merged into it.
+
+    This is the daily upkeep, which reads no earlier snapshot again. ``merge_result`` says whether
+    the merge inserted a version, closed it or left it alone.
+    """
     snapshots = silver.clean_customers(Extract(spark, data_dir).bronze(CUSTOMERS))
     is_later = F.col("ingestion_date") >= cut_off
     warehouse = Warehouse.temporary(spark)
@@ -137,7 +196,11 @@ def merge_dim_customer(
 
 
 def restate_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product versions that missed, corrected and new snapshots insert, update or delete."""
+    """The product versions that missed, corrected and new snapshots insert, update or delete.
+
+    A snapshot in the middle of history can split or join versions, which merging at the end cannot.
+    A deleted version shows its old values, any other its new ones.
+    """
     trial = Trial(spark, data_dir, PRODUCTS)
     trial.derive(stages.CLEAN_PRODUCTS)
     stages.BUILD_DIM_PRODUCT.run(trial.warehouse)
@@ -156,7 +219,11 @@ def restate_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact lines that delivered orders and changed dimensions insert, update or delete."""
+    """The fact lines that delivered orders and changed dimensions insert, update or delete.
+
+    Old lines change too: a new price reprices them, and a product that stops being ambiguous brings
+    them in. Each row has the line's revenue before and after.
+    """
     trial = Trial(spark, data_dir, *FEEDS)
     _derive_fact_inputs(trial)
     stages.BUILD_FACT_ORDERS.run(trial.warehouse)
@@ -174,7 +241,10 @@ def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_user_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 rules on another feed: the history of each user's daily event type."""
+    """The type 2 rules on another feed: the history of each user's daily event type.
+
+    It shows that the history needs nothing but the names of a key, the tracked columns and a date.
+    """
     events = Extract(spark, data_dir).table("events").withColumn("day", F.to_date("ts"))
     return History(key=("user_id",), tracked=("event_type",), effective="day").versions(events)
 

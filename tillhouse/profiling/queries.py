@@ -15,14 +15,20 @@ _CANDIDATE_KEYS = {CUSTOMERS: "customer_id", PRODUCTS: "stock_code", ORDERS: "in
 
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's size, its exact duplicate rows, and the missing values of each column."""
+    """Each feed's size, its exact duplicate rows, and the missing values of each column.
+
+    It is the first look at a feed. Text of nothing but spaces counts as missing.
+    """
     layers = open_layers(spark, data_dir)
     profiles = {feed.name: columns.overview(layers.bronze(feed), feed.columns) for feed in FEEDS}
     return stack_labelled("feed", profiles)
 
 
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feed's candidate key identifies a row, day by day."""
+    """Whether each feed's candidate key identifies a row, day by day.
+
+    Where it doesn't, joining on that key multiplies rows.
+    """
     layers = open_layers(spark, data_dir)
     tests = {
         feed.name: columns.key_uniqueness(layers.bronze(feed), key, within=DAILY)
@@ -32,7 +38,10 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of raw prices and quantities, and how many are non-positive or unusable."""
+    """The range of raw prices and quantities, and how many are non-positive or unusable.
+
+    Missing values are counted apart from text that doesn't parse.
+    """
     layers = open_layers(spark, data_dir)
     profiles = {
         "unit_price": columns.numeric_quality(layers.bronze(PRODUCTS), "unit_price", parse_price),
@@ -42,7 +51,10 @@ def numeric_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes that a snapshot lists more than once, with their numbers of descriptions and prices."""
+    """Codes that a snapshot lists more than once, with their numbers of descriptions and prices.
+
+    Plain repeats are harmless. Several descriptions or prices may keep the product out of gold.
+    """
     return columns.repeated_keys(
         open_layers(spark, data_dir).bronze(PRODUCTS),
         ["ingestion_date", "stock_code"],
@@ -52,7 +64,10 @@ def repeated_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that a snapshot lists more than once, with their number of countries."""
+    """Ids that a snapshot lists more than once, with their number of countries.
+
+    Plain repeats are harmless. Several countries make the dimension ignore that day.
+    """
     return columns.repeated_keys(
         open_layers(spark, data_dir).bronze(CUSTOMERS),
         ["ingestion_date", "customer_id"],
@@ -61,20 +76,29 @@ def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent raw country values of each customer snapshot."""
+    """The ten most frequent raw country values of each customer snapshot.
+
+    It shows how lopsided the customer base is, and whether a new spelling is spreading.
+    """
     raw = open_layers(spark, data_dir).bronze(CUSTOMERS)
     return columns.most_frequent(raw, "country", within=DAILY)
 
 
 def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw customer ids of orders that are in no snapshot, and whether trimming would find them."""
+    """Raw customer ids of orders that are in no snapshot, and whether trimming would find them.
+
+    Rows without an id appear as one null id, apart from the ids that are really unknown.
+    """
     layers = open_layers(spark, data_dir)
     found = columns.orphans(layers.bronze(ORDERS), layers.bronze(CUSTOMERS), "customer_id", F.trim)
     return found.drop("normalised").withColumnRenamed("repairable", "matches_when_trimmed")
 
 
 def orphan_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw stock codes of orders that are in no snapshot, and whether normalising would help."""
+    """Raw stock codes of orders that are in no snapshot, and whether normalising would help.
+
+    It is the evidence for matching codes trimmed and in upper case.
+    """
     layers = open_layers(spark, data_dir)
     return columns.orphans(
         layers.bronze(ORDERS), layers.bronze(PRODUCTS), "stock_code", normalise_code
@@ -87,77 +111,125 @@ def orphan_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact numbers of different invoices, stock codes and customers in the order feed."""
+    """The exact numbers of different invoices, stock codes and customers in the order feed.
+
+    Values are compared as raw text, so every spelling counts.
+    """
     return orders.cardinalities(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def cancellation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far cancellations explain negative quantities, and who the other ones belong to."""
+    """How far cancellations explain negative quantities, and who the other ones belong to.
+
+    A quantity of zero or less outside a cancellation is an adjustment. Without a customer, it is
+    most likely a stock correction.
+    """
     return orders.cancellation_profile(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def stock_adjustments_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, the non-positive quantities outside cancellations: likely stock corrections."""
+    """Per product, the non-positive quantities outside cancellations: likely stock corrections.
+
+    They count in revenue like any other line, so these products' figures are the most affected.
+    """
     return orders.adjustments_by_code(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def invoice_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether invoice and stock code identify a line, before and after removing exact copies."""
+    """Whether invoice and stock code identify a line, before and after removing exact copies.
+
+    Pairs that still repeat are the reason why a line is identified by all five of its values.
+    """
     return orders.grain_check(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines that were received more than once, within one load or across loads."""
+    """The order lines that were received more than once, within one load or across loads.
+
+    Their surplus copies are exactly the rows that silver removes.
+    """
     return orders.duplicate_lines(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def invoice_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range, validity and lateness of the invoice times in each day's loads."""
+    """The range, validity and lateness of the invoice times in each day's loads.
+
+    The lag says how far back a day's loads can change the figures.
+    """
     return orders.invoice_date_coverage(open_layers(spark, data_dir).bronze(ORDERS))
 
 
 def description_case_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether letter case could tell products from stock-room notes, per snapshot."""
+    """Whether letter case could tell products from stock-room notes, per snapshot.
+
+    Products are mostly in upper case and notes mostly not. Codes without any upper-case description
+    are what such a rule would lose.
+    """
     return descriptions.case_profile(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def non_uppercase_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The descriptions that aren't in upper case: candidates for the operational terms."""
+    """The descriptions that aren't in upper case: candidates for the operational terms.
+
+    A text that many codes share is rarely a product.
+    """
     return descriptions.non_upper_case(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def codes_without_uppercase_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the products that would be lost by keeping only upper-case descriptions."""
+    """The rows of the products that would be lost by keeping only upper-case descriptions.
+
+    Reading them shows whether they are real products or only notes.
+    """
     return descriptions.rows_without_upper_case(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def operational_term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product rows that each operational term removes, by spelling."""
+    """The product rows that each operational term removes, by spelling.
+
+    A term matches the whole description only, so 'damaged box' is not among them.
+    """
     return descriptions.term_matches(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def price_ambiguity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many codes have one, two or more prices, and how each stage of cleaning reduces that."""
+    """How many codes have one, two or more prices, and how each stage of cleaning reduces that.
+
+    The stages are all rows, those with a description, and those whose description is no known note.
+    """
     return ambiguity.price_histogram(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far apart the prices of one code lie within a snapshot."""
+    """How far apart the prices of one code lie within a snapshot.
+
+    Near prices could be settled by any rule. Distant ones need a decision.
+    """
     return ambiguity.price_spread(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def two_price_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full rows of the codes that have exactly two prices in a snapshot."""
+    """The full rows of the codes that have exactly two prices in a snapshot.
+
+    They come once for all rows and once for the described ones, which shows whether the second
+    price comes with a blank row.
+    """
     return ambiguity.rows_with_prices(open_layers(spark, data_dir).bronze(PRODUCTS), 2)
 
 
 def price_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest, highest and mean price, as ways to settle products that stay ambiguous."""
+    """The lowest, highest and mean price, as ways to settle products that stay ambiguous.
+
+    One row per code and snapshot that has several prices even without its notes.
+    """
     return ambiguity.price_strategies(open_layers(spark, data_dir).bronze(PRODUCTS))
 
 
 def ambiguity_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows that excluding a snapshot's ambiguous products or customers would hit."""
+    """The order rows that excluding a snapshot's ambiguous products or customers would hit.
+
+    It is the price of leaving ambiguous keys out instead of guessing.
+    """
     layers = open_layers(spark, data_dir)
     raw_orders = layers.bronze(ORDERS)
     impacts = {

@@ -1,8 +1,11 @@
 """The data quality jobs. ``data_dir`` is a built warehouse or an extract.
 
-Jobs that store their findings do so in that warehouse, or for an extract in a temporary one.
+Jobs that store their findings do so in that warehouse, or for an extract in a temporary one. Given
+``since``, they read bronze from that date on and keep their earlier findings.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.counting import report
@@ -26,56 +29,85 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of an extract's deliveries a load would use. Misshapen lines go to quarantine."""
+    """Which of an extract's deliveries a load would use. Misshapen lines go to quarantine.
+
+    One row per file, with its status and its numbers of data, blank, short and long lines. A load
+    accepts short and long lines silently, so this is where they get noticed.
+    """
     return deliveries.validate(Recording.of(Extract(spark, data_dir)), Warehouse.temporary(spark))
 
 
 def missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots and hourly loads that each feed's weekly rhythm calls for but bronze lacks."""
+    """The snapshots and hourly loads that each feed's weekly rhythm calls for but bronze lacks.
+
+    No rule on rows can see a load that never came. ``usual_rows`` says how much is likely missing.
+    """
     layers = open_layers(spark, data_dir)
     gaps = {feed.name: completeness.missing_loads(feed, layers.bronze(feed)) for feed in FEEDS}
     return stack_labelled("feed", gaps).select("feed", *ORDERS.stamps, "usual_rows")
 
 
-def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order rows that break a rule, set aside with their reasons."""
-    return _quarantined(open_layers(spark, data_dir), ORDERS)
+def quarantine_orders(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The raw order rows that break a rule, set aside with their reasons.
+
+    The rules ask for an invoice number, a stock code, a whole quantity and a real time. The rows
+    stay as they came, so that they can be sent back to their source.
+    """
+    return _quarantined(open_layers(spark, data_dir), ORDERS, since)
+
 
+def quarantine_products(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The raw product rows that break a rule, set aside with their reasons.
 
-def quarantine_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw product rows that break a rule, set aside with their reasons."""
-    return _quarantined(open_layers(spark, data_dir), PRODUCTS)
+    The rules ask for a stock code, a numeric price, and a description that is neither blank nor a
+    stock-room note.
+    """
+    return _quarantined(open_layers(spark, data_dir), PRODUCTS, since)
 
 
-def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure rate of every feed rule on every day, so that a decaying source is noticed."""
+def quality_scorecard(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The failure rate of every feed rule on every day, so that a decaying source is noticed.
+
+    A rule has its row also when nothing fails it, and one row of a feed may fail several.
+    """
     layers = open_layers(spark, data_dir)
-    scores = {feed.name: rules.scorecard(feed, layers.bronze(feed)) for feed in FEEDS}
-    written = layers.warehouse.replace(rules.SCORECARD, stack_labelled("feed", scores))
-    report(rules.SCORECARD, rows_written=written)
+    rules.keep_score(layers.warehouse, {feed: layers.bronze(feed, since) for feed in FEEDS})
     return layers.warehouse.read(rules.SCORECARD).select(
         "feed", "ingestion_date", "rule_name", "checked_rows", "failed_rows", "failed_share"
     )
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact lines whose quantity is far beyond what is usual for the product: likely typos."""
+    """The fact lines whose quantity is far beyond what is usual for the product: likely typos.
+
+    They break no rule, yet a single one can outweigh a country's revenue.
+    """
     return outliers.quantity_outliers(open_layers(spark, data_dir).fact_lines())
 
 
 def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The competing countries of each customer snapshot that the dimension ignores."""
+    """The competing countries of each customer snapshot that the dimension ignores.
+
+    One row per customer, date and country, for whoever can correct the source.
+    """
     states = conflicts.competing_states(CUSTOMER, open_layers(spark, data_dir).silver(CUSTOMERS))
     return states.withColumnRenamed("state_count", "country_count")
 
 
 def product_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The competing descriptions and prices of each product snapshot that the dimension ignores."""
+    """The competing descriptions and prices of each product snapshot that the dimension ignores.
+
+    One row per product, date and state. Blank descriptions and known notes cause no conflict.
+    """
     return conflicts.competing_states(PRODUCT, open_layers(spark, data_dir).silver(PRODUCTS))
 
 
 def stale_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products that are current although the latest snapshot doesn't confirm them."""
+    """Customers and products that are current although the latest snapshot doesn't confirm them.
+
+    Absence closes no version, so vanished keys stay current for good. Each row says since when, and
+    whether the key is absent or conflicting.
+    """
     layers = open_layers(spark, data_dir)
     stale = {
         dimension.name: conflicts.stale_members(
@@ -87,7 +119,11 @@ def stale_current_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines that the fact table drops for want of a reliable product, with the cause."""
+    """The order lines that the fact table drops for want of a reliable product, with the cause.
+
+    The code may be missing, in no snapshot, never properly described, or always conflicting. Every
+    silver line is either here or in the fact.
+    """
     layers = open_layers(spark, data_dir)
     lines = exclusions.excluded_lines(
         layers.silver(ORDERS), layers.bronze(PRODUCTS), layers.dimension(PRODUCT)
@@ -98,7 +134,10 @@ def excluded_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_customer_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why lines are booked on the Unknown customer, and how much revenue each cause holds."""
+    """Why lines are booked on the Unknown customer, and how much revenue each cause holds.
+
+    An id may be missing, in no snapshot, or always conflicting. Only the last two can be repaired.
+    """
     layers = open_layers(spark, data_dir)
     return exclusions.unknown_customer_causes(
         layers.fact_lines(), layers.silver(CUSTOMERS), layers.dimension(CUSTOMER)
@@ -106,7 +145,11 @@ def unknown_customer_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every row of each feed and day went between bronze and gold."""
+    """Where every row of each feed and day went between bronze and gold.
+
+    A row is removed in cleaning, excluded from gold, absorbed by a version that it repeats, or it
+    becomes a gold row. The four add up to bronze.
+    """
     layers = open_layers(spark, data_dir)
     balances = {
         dimension.feed.name: exclusions.reconcile_snapshots(
@@ -124,36 +167,55 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_single_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business keys of the stored dimensions that don't have exactly one current version."""
+    """Business keys of the stored dimensions that don't have exactly one current version.
+
+    With none, a join on current versions loses the key's lines. With several, it doubles them.
+    """
     return audits.single_current(StarSchema.at(spark, data_dir))
 
 
 def audit_validity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business keys of the stored dimensions whose validity ranges are malformed or overlap."""
+    """Business keys of the stored dimensions whose validity ranges are malformed or overlap.
+
+    Overlaps double the lines of a join by date. Gaps are no fault.
+    """
     return audits.validity_ranges(StarSchema.at(spark, data_dir))
 
 
 def audit_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys of the stored fact table that are missing or don't resolve."""
+    """Keys of the stored fact table that are missing or don't resolve.
+
+    Their lines vanish from any report that joins the dimension. Only a date key may be null.
+    """
     return audits.fact_references(StarSchema.at(spark, data_dir))
 
 
 def audit_fact_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored fact rows whose revenue isn't quantity times unit price."""
+    """Stored fact rows whose revenue isn't quantity times unit price.
+
+    The comparison is exact, since the loader is meant to compute the very same product.
+    """
     return audits.fact_revenue(StarSchema.at(spark, data_dir))
 
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surrogate keys of the stored star schema that are null or not unique."""
+    """Surrogate keys of the stored star schema that are null or not unique.
+
+    ``distinct_rows`` tells a row that was written twice (1) from different rows that share a key.
+    """
     return audits.duplicate_keys(StarSchema.at(spark, data_dir))
 
 
 def audit_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for each of the twelve assertions on the stored star schema."""
+    """A verdict for each of the twelve assertions on the stored star schema.
+
+    A failed rule doesn't stop the others. The verdicts and all violations are stored in the layer
+    ``audit``.
+    """
     return audits.audit(StarSchema.at(spark, data_dir), open_layers(spark, data_dir).warehouse)
 
 
-def _quarantined(layers: Layers, feed: Feed) -> DataFrame:
-    rules.quarantine(layers.warehouse, feed, layers.bronze(feed))
+def _quarantined(layers: Layers, feed: Feed, since: date | None) -> DataFrame:
+    rules.quarantine(layers.warehouse, feed, layers.bronze(feed, since))
     stored = layers.warehouse.read(rules.QUARANTINES[feed])
     return stored.select(*feed.raw_columns, *rules.broken_rules(feed))

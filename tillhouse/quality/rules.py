@@ -3,6 +3,7 @@
 Zero and negative numbers, cancellations and unknown customers are business events, not faults.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse.counting import Counted, Counts, report
 from tillhouse.functions.parsing import parse_invoice_time, parse_price, parse_quantity
 from tillhouse.functions.text import is_blank, is_operational
+from tillhouse.operators.frames import stack_labelled
 from tillhouse.plans import silver
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.quality.conflicts import conflicting_rows
+from tillhouse.scratch import materialise
 from tillhouse.sources.feeds import ORDERS, PRODUCTS, Feed
 from tillhouse.sources.tables import DAILY, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -74,10 +77,18 @@ def failing_rows(feed: Feed, raw: DataFrame) -> DataFrame:
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Counts:
-    """Replace the feed's quarantine table with the failing rows of ``raw``."""
-    checked = Counted(raw)
-    failed = warehouse.overwrite(QUARANTINES[feed], failing_rows(feed, checked.rows))
-    return report(QUARANTINES[feed], rows_checked=checked.total, rows_failed=failed)
+    """Store the failing rows of ``raw`` in the feed's quarantine, replacing the dates checked."""
+    table, checked = QUARANTINES[feed], Counted(raw)
+    failed = warehouse.replace(table, failing_rows(feed, checked.rows), table.partitions_of(raw))
+    return report(table, rows_checked=checked.total, rows_failed=failed)
+
+
+def keep_score(warehouse: Warehouse, raw_by_feed: Mapping[Feed, DataFrame]) -> Counts:
+    """Store the ``scorecard`` of all feeds, replacing the dates checked."""
+    cards = {feed.name: scorecard(feed, raw) for feed, raw in raw_by_feed.items()}
+    scores = materialise(stack_labelled("feed", cards))
+    written = warehouse.replace(SCORECARD, scores, SCORECARD.partitions_of(scores))
+    return report(SCORECARD, rows_written=written)
 
 
 def scorecard(feed: Feed, raw: DataFrame) -> DataFrame:

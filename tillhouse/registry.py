@@ -21,3 +21,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.getmodule(function) is module and not name.startswith("_")
     }
+
+
+def summary(query: Callable[..., DataFrame]) -> str:
+    """What a query returns, in one line."""
+    return query.__doc__.partition("\n")[0]

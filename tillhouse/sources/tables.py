@@ -60,6 +60,10 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` fall in. The calendar bounds their number."""
+        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+
     def within(self, partitions: Iterable[Partition]) -> Column:
         """A filter that selects the given partitions, so that no other is read."""
         partitions = list(partitions)

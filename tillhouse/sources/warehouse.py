@@ -131,7 +131,8 @@ class Warehouse:
         elif self._status(table) is None:
             self._claim(table, Status(finished=False))
         written = Counted(table.laid_out(rows, clustered))
-        writer = table.writer(written.rows).options(**self._options, partitionOverwriteMode="static")
+        options = {**self._options, "partitionOverwriteMode": "static"}
+        writer = table.writer(written.rows).options(**options)
         writer.parquet(self.location(table), "overwrite", list(table.partition_by))
         finished = Status()
         self._catalogue(table, finished)
@@ -142,12 +143,12 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        partitions: Iterable[Partition] = (),
+        partitions: Iterable[Partition],
         clustered: bool = False,
     ) -> int:
-        """Replace the partitions that ``rows`` fall in, and empty any other of ``partitions``.
+        """Replace ``partitions`` with the ``rows`` that fall in them. Any without rows is emptied.
 
-        If that is cut off, the table stays closed until the same ``partitions`` are replaced again.
+        If that is cut off, the table stays closed until the same partitions are replaced again.
         """
         self.prepare(table)
         labels = sorted(map(label, partitions))

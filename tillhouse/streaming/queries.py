@@ -18,14 +18,19 @@ from tillhouse.sources.feeds import ORDERS, PRODUCTS, Feed
 from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import HOURLY, LINE, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import replay, streams
+from tillhouse.streaming import streams
 from tillhouse.threads import side_by_side
+from tillhouse.trials import replay
 
 
 def stream_ingest_orders(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Bronze orders, loaded from CSV files as they land, with the file of each row."""
+    """Bronze orders, loaded from CSV files as they land, with the file of each row.
+
+    The latest delivery of a load wins even if it lands first, so the order of arrival doesn't
+    matter.
+    """
     warehouse = Warehouse.temporary(spark)
     warehouse.prepare(tables.BRONZE_ORDERS)
     replay.replay_deliveries(warehouse, Recording.of(Extract(spark, data_dir), ORDERS), batches)
@@ -35,7 +40,10 @@ def stream_ingest_orders(
 def stream_clean_orders(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Silver orders, cleaned and freed of repeats as the loads arrive."""
+    """Silver orders, cleaned and freed of repeats as the loads arrive.
+
+    A repeat is removed however much later it comes, and no line is lost for being late or undated.
+    """
     extract = Extract(spark, data_dir)
     lines = _replayed(extract, ORDERS, streams.silver_orders, tables.SILVER_ORDERS, batches)
     return lines.select(*LINE, *HOURLY, "is_cancellation")
@@ -44,7 +52,10 @@ def stream_clean_orders(
 def stream_dim_product(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """The product dimension, kept up to date as the snapshots arrive."""
+    """The product dimension, kept up to date as the snapshots arrive.
+
+    Each change within a batch makes a version, so the result is that of a full build.
+    """
     extract = Extract(spark, data_dir)
     return _replayed(extract, PRODUCTS, streams.dim_product, tables.DIM_PRODUCT, batches)
 
@@ -52,7 +63,10 @@ def stream_dim_product(
 def stream_fact_orders(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """The fact table, grown line by line against dimensions that were built beforehand."""
+    """The fact table, grown line by line against dimensions that were built beforehand.
+
+    New invoice days enter the calendar before the lines that refer to them.
+    """
     extract, table = Extract(spark, data_dir), tables.FACT_ORDERS
     fact = _replayed(extract, ORDERS, streams.fact_orders, table, batches, DIMENSIONS)
     return fact.drop(*table.partition_by)
@@ -61,7 +75,10 @@ def stream_fact_orders(
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Revenue per invoice day and country, corrected whenever late lines arrive."""
+    """Revenue per invoice day and country, corrected whenever late lines arrive.
+
+    Each distinct line counts once, on its invoice day. Undated lines are left out.
+    """
     extract, table = Extract(spark, data_dir), streams.DAILY_REVENUE
     totals = _replayed(extract, ORDERS, streams.daily_revenue, table, batches, DIMENSIONS)
     return totals.withColumn("net_revenue", money("net_revenue")).drop("batch_id")
@@ -70,7 +87,10 @@ def stream_daily_revenue(
 def stream_order_quality(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Each load's rule failures, missing customers and repeats, counted as it arrives."""
+    """Each load's rule failures, missing customers and repeats, counted as it arrives.
+
+    A sudden rise in any of them points at a fault upstream, within the hour.
+    """
     extract, table = Extract(spark, data_dir), streams.LOAD_MONITOR
     return _replayed(extract, ORDERS, streams.load_monitor, table, batches).drop("batch_id")
 

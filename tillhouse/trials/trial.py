@@ -52,7 +52,7 @@ class Trial:
     def overlay_deliveries(self, feed: Feed) -> list[Partition]:
         """Let bronze read as if the extract's deliveries were loaded; return what they replace."""
         delivered = materialise(Recording.of(self.extract, feed).used_rows(feed))
-        partitions = [tuple(row) for row in delivered.select(*feed.stamps).distinct().collect()]
+        partitions = feed.bronze.partitions_of(delivered)
         kept = self.extract.bronze(feed).where(~feed.bronze.within(partitions))
         self.warehouse.mount(feed.bronze, kept.unionByName(delivered))
         return partitions
