@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.helpers import assert_same_rows, data_files, day, failing, frame
+from tillhouse.sources.catalog import ForeignTable
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import ForeignTable, TableNotReady, Warehouse
+from tillhouse.sources.warehouse import TableNotReady, Warehouse
 
 TABLE = Table("silver", "things", "value int, day date, hour int", ("day", "hour"))
 FIRST, SECOND, THIRD = (day(1), 8), (day(1), 9), (day(2), 8)

@@ -14,7 +14,8 @@ from tillhouse.plans.build import StageFailed
 from tillhouse.registry import all_queries, summary
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import build_session
-from tillhouse.sources.warehouse import ForeignTable, TableNotReady
+from tillhouse.sources.catalog import ForeignTable
+from tillhouse.sources.warehouse import TableNotReady
 
 _OPTION_TYPES = {date: date.fromisoformat, date | None: date.fromisoformat, int: int}
 

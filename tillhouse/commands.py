@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.plans import bronze, build, stages
 from tillhouse.quality import audits
-from tillhouse.sources import catalogs
+from tillhouse.sources import exchange
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.landing import LandingZone
@@ -75,7 +75,7 @@ def import_bronze(spark: SparkSession, args: Namespace) -> None:
         if args.extract:
             raw = Extract(spark, args.extract).bronze(feed)
         else:
-            raw = catalogs.read_bronze(spark, args.namespace, feed)
+            raw = exchange.read_bronze(spark, args.namespace, feed)
         bronze.import_history(warehouse, feed, raw)
 
 
@@ -84,7 +84,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     for table in build.TABLES:
         if table.layer in args.layers:
-            catalogs.publish(warehouse, table, args.catalog, args.format)
+            exchange.publish(warehouse, table, args.catalog, args.format)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:

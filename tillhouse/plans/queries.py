@@ -225,11 +225,11 @@ def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     them in. Each row has the line's revenue before and after.
     """
     trial = Trial(spark, data_dir, *FEEDS)
-    _derive_fact_inputs(trial)
+    trial.supply(stages.BUILD_FACT_ORDERS)
     stages.BUILD_FACT_ORDERS.run(trial.warehouse)
     old_lines = trial.warehouse.read(ORDERS.silver)
     changed = side_by_side(spark, trial.overlay_deliveries, FEEDS)
-    _derive_fact_inputs(trial)
+    trial.supply(stages.BUILD_FACT_ORDERS)
     old_and_new = old_lines.unionByName(trial.warehouse.read(ORDERS.silver))
     days = InvoiceDays.of(old_and_new.where(ORDERS.silver.within(changed[ORDERS])))
     return updates.upsert_fact(trial.warehouse, days).select(
@@ -253,13 +253,3 @@ def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     trial = Trial(spark, data_dir, feed)
     load_deliveries(trial.warehouse, feed, trial.prepare_loading())
     return trial.warehouse.read(feed.bronze).select(*feed.raw_columns)
-
-
-def _derive_fact_inputs(trial: Trial) -> None:
-    *earlier, fact = stages.STAGES
-
-    def derive(stage: stages.Stage) -> None:
-        trial.derive(stage, read_often=stage.table in fact.inputs)
-
-    for step in stages.in_steps(earlier):
-        side_by_side(trial.spark, derive, step)

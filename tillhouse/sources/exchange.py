@@ -18,9 +18,9 @@ def read_bronze(spark: SparkSession, namespace: str, feed: Feed) -> DataFrame:
 def publish(warehouse: Warehouse, table: Table, catalog: str, table_format: str) -> None:
     """Copy a finished table to ``<catalog>.<layer>.<table>``. Only an earlier copy is replaced."""
     spark, target = warehouse.spark, f"{catalog}.{table}"
-    mode = "overwrite" if warehouse.has_registered(target) else "error"
+    mode = "overwrite" if warehouse.entries.has(target) else "error"
     writer = warehouse.read(table).write.format(table_format).mode(mode)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.{table.layer}")
     writer.saveAsTable(target, partitionBy=list(table.partition_by))
-    spark.sql(f"ALTER TABLE {target} SET {warehouse.owner_mark}")
+    spark.sql(f"ALTER TABLE {target} SET {warehouse.entries.owner_mark}")
     log.info("published %s", target)

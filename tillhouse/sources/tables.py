@@ -35,6 +35,11 @@ class Table:
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def path(self) -> str:
+        """The table's folder within a warehouse."""
+        return f"{self.layer}/{self.name}"
+
     @property
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(",")]

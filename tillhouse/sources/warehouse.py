@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from tillhouse import files
 from tillhouse.counting import Counted
-from tillhouse.functions.lists import sql_literal
 from tillhouse.scratch import scratch_folder, when_scope_ends
 from tillhouse.session import set_if_unset, tune_scans
+from tillhouse.sources.catalog import CatalogEntries, ForeignTable
 from tillhouse.sources.status import Status
 from tillhouse.sources.tables import Partition, Table, label
 
-_OWNER = sql_literal("tillhouse.root")
 # On a local disk, Hadoop's checksum files nearly double the time that many small partitions take to
 # write. Parquet pages carry checksums of their own.
 _WITHOUT_CHECKSUM_FILES = {
@@ -38,10 +37,6 @@ class TableNotReady(RuntimeError):
     """The table was never written, or its last write did not finish."""
 
 
-class ForeignTable(RuntimeError):
-    """A folder or catalog name that a table needs is taken by something else."""
-
-
 class Warehouse:
     """The tables under ``root``, known to the catalog as ``<name>_<layer>.<table>``."""
 
@@ -52,7 +47,8 @@ class Warehouse:
         self.name = name or f"tillhouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._options = _WITHOUT_CHECKSUM_FILES if self.root.startswith("file:") else {}
         self._mounted: dict[Table, DataFrame] = {}
-        self._catalogued: dict[Table, str] = {}
+        inserts = {**self._options, "partitionOverwriteMode": "dynamic"}
+        self.entries = CatalogEntries(spark, self.root, self.name, inserts)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -60,7 +56,7 @@ class Warehouse:
         warehouse = cls(spark, scratch_folder(spark))
 
         def drop_namespaces() -> None:
-            for namespace in set(map(warehouse._namespace, warehouse._catalogued)):
+            for namespace in warehouse.entries.namespaces():
                 spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
         when_scope_ends(drop_namespaces)
@@ -71,23 +67,10 @@ class Warehouse:
         return files.exists(spark, f"{folder}/_status")
 
     def identifier(self, table: Table) -> str:
-        return f"{self._namespace(table)}.{table.name}"
+        return self.entries.identifier(table)
 
     def location(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
-
-    @property
-    def owner_mark(self) -> str:
-        """The SQL clause that marks a catalog entry as made by this warehouse."""
-        return f"TBLPROPERTIES ({_OWNER} = {sql_literal(self.root)})"
-
-    def has_registered(self, identifier: str) -> bool:
-        """Whether the catalog has this entry. It is an error if somebody else made it."""
-        if not self.spark.catalog.tableExists(identifier):
-            return False
-        if self.spark.sql(f"SHOW TBLPROPERTIES {identifier} ({_OWNER})").first().value != self.root:
-            raise ForeignTable(f"{identifier} exists, but is no table of {self.root}")
-        return True
+        return f"{self.root}/{table.path}"
 
     def mount(self, table: Table, rows: DataFrame) -> None:
         """Serve ``rows`` to readers of an input table that is kept outside this warehouse."""
@@ -105,14 +88,14 @@ class Warehouse:
         """The rows of a finished table."""
         if table in self._mounted:
             return self._mounted[table]
-        self._catalogue(table, self._finished_status(table))
+        self.entries.follow(table, self._require_finished(table).version)
         self.spark.catalog.refreshTable(self.identifier(table))
         return self.spark.table(self.identifier(table))
 
     def prepare(self, table: Table) -> None:
         """Make a table ready for a change: create it, or finish a ``rewrite`` that was cut off."""
         status = self._status(table) or self._claim(table, Status())
-        self._catalogue(table, status)
+        self.entries.follow(table, status.version)
         if status.staged:
             self._insert_staged(table, status)
 
@@ -135,7 +118,7 @@ class Warehouse:
         writer = table.writer(written.rows).options(**options)
         writer.parquet(self.location(table), "overwrite", list(table.partition_by))
         finished = Status()
-        self._catalogue(table, finished)
+        self.entries.follow(table, finished.version)
         self._save(table, finished)
         return written.total
 
@@ -154,7 +137,7 @@ class Warehouse:
         labels = sorted(map(label, partitions))
         unfinished = self._status(table).replacing
         if unfinished is None or not set(unfinished) <= set(labels):
-            self._finished_status(table)
+            self._require_finished(table)
             self._save_known(table, Status(finished=False, replacing=labels))
         return self._insert(table, table.laid_out(rows, clustered), labels)
 
@@ -164,7 +147,7 @@ class Warehouse:
         The rows are staged before the table is touched, so that a later run can finish the change.
         """
         self.prepare(table)
-        self._finished_status(table)
+        self._require_finished(table)
         staging = files.OwnFolder(self.spark, f"{self.root}/_staged")
         labels = sorted(map(label, partitions))
         status = Status(finished=False, replacing=labels, staged=f"{staging.path}/rows")
@@ -177,7 +160,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows. A lost run may have added some, so callers add only what the table lacks."""
         self.prepare(table)
-        self._finished_status(table)
+        self._require_finished(table)
         # With the default attempt id, Hadoop would also commit what a killed job left behind.
         attempt = secrets.randbits(30)
         set_if_unset(rows.sparkSession, "mapreduce.job.application.attempt.id", attempt)
@@ -189,30 +172,27 @@ class Warehouse:
 
     def versions(self, tables: Sequence[Table]) -> list[str]:
         """One token per finished table, which changes whenever the table is written."""
-        return [self._finished_status(table).version for table in tables]
+        return [self._require_finished(table).version for table in tables]
 
     def mark_built(self, table: Table, input_versions: list[str]) -> None:
         """Record that a table is up to date with the given ``versions`` of its inputs."""
-        version = self._finished_status(table).version
+        version = self._require_finished(table).version
         self._save(table, Status(version=version, built_from=input_versions))
 
     def is_built(self, table: Table, inputs: Sequence[Table]) -> bool:
         """Whether a table is finished, and none of its inputs was written since it was built."""
         try:
-            return self._finished_status(table).built_from == self.versions(inputs)
+            return self._require_finished(table).built_from == self.versions(inputs)
         except TableNotReady:
             return False
 
-    def _namespace(self, table: Table) -> str:
-        return f"`{self.name}_{table.layer}`"
-
     def _status_path(self, table: Table) -> str:
         return f"{self.root}/_status/{table}.json"
 
     def _status(self, table: Table) -> Status | None:
         return Status.load(self.spark, self._status_path(table))
 
-    def _finished_status(self, table: Table) -> Status:
+    def _require_finished(self, table: Table) -> Status:
         status = self._status(table)
         if status is None:
             raise TableNotReady(f"{table} has not been built in {self.root}")
@@ -227,7 +207,7 @@ class Warehouse:
     def _save_known(self, table: Table, status: Status) -> None:
         """Save the status of a write that goes through the catalog, which so stays in step."""
         self._save(table, status)
-        self._catalogued[table] = status.version
+        self.entries.note(table, status.version)
 
     def _claim(self, table: Table, status: Status) -> Status:
         """Take a new table's folder, unless that would mean writing over somebody else's files."""
@@ -236,33 +216,6 @@ class Warehouse:
         self._save(table, status)
         return status
 
-    def _catalogue(self, table: Table, status: Status) -> None:
-        """Bring the catalog's entry in step with the given state of the table's folder."""
-        if self._catalogued.get(table) == status.version:
-            return
-        if table not in self._catalogued:
-            self._declare(table)
-        if table.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.identifier(table)} SYNC PARTITIONS")
-        self._catalogued[table] = status.version
-
-    def _declare(self, table: Table) -> None:
-        identifier, location = self.identifier(table), self.location(table)
-        if self.has_registered(identifier):
-            return
-        files.make_folder(self.spark, location)
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} "
-            f"LOCATION {sql_literal(f'{self.root}/{table.layer}')}"
-        )
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        settings = {**self._options, "partitionOverwriteMode": "dynamic"}
-        options = ", ".join(f"'{key}' '{value}'" for key, value in settings.items())
-        self.spark.sql(
-            f"CREATE TABLE {identifier} ({table.schema}) USING parquet {layout} "
-            f"OPTIONS ({options}) LOCATION {sql_literal(location)} {self.owner_mark}"
-        )
-
     def _insert_staged(self, table: Table, status: Status) -> int:
         rows = self.spark.read.schema(table.schema).parquet(status.staged)
         return self._insert(table, table.laid_out(rows), status.replacing)

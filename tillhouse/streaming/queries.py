@@ -5,6 +5,7 @@ and resumes from its saved progress for the next. The result is the table that i
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import HOURLY, LINE, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import streams
-from tillhouse.threads import side_by_side
+from tillhouse.threads import all_at_once
 from tillhouse.trials import replay
 
 
@@ -110,7 +111,9 @@ def _replayed(
         snapshots = silver.clean(dimension.feed, extract.bronze(dimension.feed))
         warehouse.overwrite(dimension.table, dimension.build(snapshots))
 
-    side_by_side(extract.spark, build, dimensions)
+    cut_waves = partial(replay.BronzeReplay, feed, extract.bronze(feed), batches)
+    builds = (partial(build, dimension) for dimension in dimensions)
+    waves, *_ = all_at_once(extract.spark, cut_waves, *builds)
     warehouse.prepare(table)
-    replay.replay_bronze(warehouse, feed, extract.bronze(feed), stream, batches)
+    waves.play(partial(stream, warehouse))
     return warehouse.read(table)

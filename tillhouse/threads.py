@@ -1,8 +1,9 @@
 """Running independent Spark jobs side by side, so that a small one doesn't leave cores idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,13 +13,18 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def all_at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of all jobs. If any fails, the others finish before that is raised."""
+    with ThreadPoolExecutor() as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [future.result() for future in futures]
+
+
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> dict[Item, Result]:
-    """Run ``job`` for all items at once. If any fails, the others finish before that is raised."""
-    with ThreadPoolExecutor() as pool:
-        futures = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
-        }
-    return {item: future.result() for item, future in futures.items()}
+    """Run the same ``job`` for all items at once."""
+    results = all_at_once(spark, *(partial(job, item) for item in items))
+    return dict(zip(items, results, strict=True))

@@ -1,7 +1,6 @@
 """Trial runs: the warehouse jobs on an extract, without touching any lasting table."""
 
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +11,9 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.recording import Recording
-from tillhouse.sources.tables import Partition
+from tillhouse.sources.tables import Partition, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.threads import side_by_side
+from tillhouse.threads import all_at_once, side_by_side
 
 
 class Trial:
@@ -30,20 +29,40 @@ class Trial:
 
     def build(self, target: Stage) -> DataFrame:
         """Run a stage and all that lead to it, and return the table it stored."""
-        for step in stages.in_steps(stages.leading_to(target)):
-            side_by_side(self.spark, lambda stage: stage.run(self.warehouse), step)
+        *upstream, _ = stages.leading_to(target)
+
+        def follow(feed: Feed) -> None:
+            table = feed.bronze
+            for stage in upstream:
+                if table in stage.inputs:
+                    stage.run(self.warehouse)
+                    table = stage.table
+
+        side_by_side(self.spark, follow, self._feeds)
+        target.run(self.warehouse)
         return self.warehouse.read(target.table)
 
-    def derive(self, stage: Stage, read_often: bool = False) -> None:
-        """Give later jobs the rows of a stage, without laying them out as a table."""
-        rows = stage.transform(*(self.warehouse.read(table) for table in stage.inputs))
-        self.warehouse.mount(stage.table, materialise(rows) if read_often else rows)
+    def derive(self, stage: Stage) -> None:
+        """Give later jobs the rows of a stage as a view, without storing them."""
+        self.warehouse.mount(stage.table, stage.transform(*map(self.warehouse.read, stage.inputs)))
+
+    def supply(self, target: Stage) -> None:
+        """Compute the inputs of a stage from bronze, without laying them out as tables."""
+        *upstream, _ = stages.leading_to(target)
+        for stage in upstream:
+            self.derive(stage)
+
+        def store(table: Table) -> None:
+            self.warehouse.mount(table, materialise(self.warehouse.read(table)))
+
+        side_by_side(self.spark, store, target.inputs)
 
     def prepare_loading(self) -> LandingZone:
         """Copy bronze into the warehouse, and return the extract's deliveries as CSV files."""
         restore = Recording.of(self.extract, *self._feeds).restore
         imports = [partial(self._import, feed) for feed in self._feeds]
-        return side_by_side(self.spark, call, [restore, *imports])[restore]
+        landing, *_ = all_at_once(self.spark, restore, *imports)
+        return landing
 
     def _import(self, feed: Feed) -> None:
         self.warehouse.unmount(feed.bronze)
