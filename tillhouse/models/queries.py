@@ -11,7 +11,7 @@ from tillhouse import defaults
 from tillhouse.analytics.queries import customer_value
 from tillhouse.models import baskets, catalogue, demand, notes, segments
 from tillhouse.plans.dimensions import PRODUCT
-from tillhouse.plans.layers import open_layers
+from tillhouse.plans.layers import Layers, open_layers
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import ORDERS, PRODUCTS
 
@@ -40,8 +40,7 @@ def classify_operational_descriptions(spark: SparkSession, data_dir: str) -> Dat
     It finds the notes that the fixed list of terms misses. No text is scored with its own verdicts,
     so the labelled rows show how well it does.
     """
-    reviews = Extract(spark, data_dir).table("description_reviews")
-    return notes.classify(reviews, open_layers(spark, data_dir).bronze(PRODUCTS))
+    return _scored(open_layers(spark, data_dir), Extract(spark, data_dir))
 
 
 def resolve_ambiguous_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +48,7 @@ def resolve_ambiguous_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The proposals change no table. Those whose basis is ``undecided`` most need a person's look.
     """
-    layers = open_layers(spark, data_dir)
-    scored = classify_operational_descriptions(spark, data_dir)
-    return catalogue.resolve_conflicts(layers.silver(PRODUCTS), layers.dimension(PRODUCT), scored)
+    return _proposals(open_layers(spark, data_dir), Extract(spark, data_dir))
 
 
 def recoverable_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +57,7 @@ def recoverable_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows which proposals are worth checking first.
     """
     layers = open_layers(spark, data_dir)
-    proposals = resolve_ambiguous_products(spark, data_dir)
+    proposals = _proposals(layers, Extract(spark, data_dir))
     return catalogue.recoverable_lines(layers.silver(ORDERS), layers.dimension(PRODUCT), proposals)
 
 
@@ -93,3 +90,12 @@ def customer_segments(
     The clusters are the same on every run, but their numbers mean nothing.
     """
     return segments.segment_customers(customer_value(spark, data_dir, run_date))
+
+
+def _scored(layers: Layers, extract: Extract) -> DataFrame:
+    return notes.classify(extract.table("description_reviews"), layers.bronze(PRODUCTS))
+
+
+def _proposals(layers: Layers, extract: Extract) -> DataFrame:
+    scored = _scored(layers, extract)
+    return catalogue.resolve_conflicts(layers.silver(PRODUCTS), layers.dimension(PRODUCT), scored)

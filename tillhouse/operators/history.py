@@ -9,6 +9,15 @@ The rules:
 
 Snapshots mostly repeat each other, so the first aggregate folds the days on which a key showed a
 state into bit masks, one per block of 64 days. Only that step sees all rows, and it needs no sort.
+For a customer who moves from Peru to Chile, with the first day on the left::
+
+                                   Peru       Chile
+    days seen                      1111000    0001101
+    conflicts: shared days         0001000    0001000
+    confirmed: seen, no conflict   1110000    0000101
+    possible starts: heads of runs 1000000    0000101
+
+Only the possible starts become rows again. The last of these repeats the state and is dropped.
 """
 
 from dataclasses import dataclass

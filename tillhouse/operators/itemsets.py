@@ -45,10 +45,12 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
 
 def _first_patterns(occurrences: DataFrame, min_baskets: int) -> DataFrame:
     """For each item, how many baskets hold each combination of its possibly frequent partners."""
+    # The first pass counts meetings outside the skipped baskets, which leaves few candidates.
     skipped = materialise(_in_largest_baskets(occurrences, min_baskets // 2))
     scanned = lookup(occurrences, skipped, ["basket", "item"], "left_anti")
     candidates = materialise(_candidates(_meetings(scanned, occurrences), skipped, min_baskets))
 
+    # The second finds all baskets of those candidates, the skipped ones by direct look-up.
     partners = candidates.select(F.col("partner").alias("item")).distinct()
     offered = lookup(occurrences, partners, ["item"], "left_semi")
     met = lookup(_meetings(scanned, offered), candidates, _PAIR, "left_semi")

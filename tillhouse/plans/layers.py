@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import broadcast_threshold, estimated_bytes
+from tillhouse.operators.sizing import broadcast_threshold, estimated_bytes, reusable
 from tillhouse.plans import facts, silver
 from tillhouse.plans.dimensions import PRODUCT, Dimension
 from tillhouse.scratch import materialise
@@ -43,6 +43,7 @@ class DerivedLayers:
 
     def __init__(self, extract: Extract):
         self._extract = extract
+        self._dimensions: dict[Dimension, DataFrame] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -56,7 +57,9 @@ class DerivedLayers:
         return self._order_lines if feed == ORDERS else silver.clean(feed, self.bronze(feed))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return dimension.build(self.silver(dimension.feed))
+        if dimension not in self._dimensions:
+            self._dimensions[dimension] = reusable(dimension.build(self.silver(dimension.feed)))
+        return self._dimensions[dimension]
 
     def fact_lines(self) -> DataFrame:
         """The lines of the fact table with product and revenue, but without its other keys."""

@@ -45,15 +45,15 @@ class Recording:
         )
 
     def restore(
-        self, into: LandingZone | None = None, lines_per_file: int = 500_000
+        self, into: LandingZone | None = None, min_lines_per_file: int = 50_000
     ) -> LandingZone:
         """Write the deliveries as CSV files, by default into a new landing zone.
 
-        A large delivery becomes several files, so that no task has to write all of it.
+        A delivery with more than one task's share of the lines becomes several files.
         """
         spark = self.files.sparkSession
         landing = into or LandingZone(spark, scratch_folder(spark))
-        deliveries = materialise(self._deliveries(lines_per_file))
+        deliveries = materialise(self._deliveries(min_lines_per_file))
         headers = deliveries.select(
             "*",
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
@@ -74,8 +74,10 @@ class Recording:
         )
         return landing
 
-    def _deliveries(self, lines_per_file: int) -> DataFrame:
+    def _deliveries(self, min_lines_per_file: int) -> DataFrame:
         sizes = self.lines.groupBy("file_id").count()
+        share = sizes.select(F.sum("count") / shuffle_tasks(sizes.sparkSession)).scalar()
+        lines_per_file = F.greatest(share, F.lit(min_lines_per_file))
         # Readers skip line breaks and byte order marks, which would make a wrong header look right.
         header = F.regexp_replace(F.ifnull("header_text", F.lit("")), r"[\r\n\x{FEFF}]", "?")
         return self.files.join(sizes, "file_id", "left").withColumns(
