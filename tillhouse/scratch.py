@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import OwnFolder
+from tillhouse.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -20,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {_SETTING} to a folder that all executors share.")
 

@@ -38,8 +38,18 @@ def set_if_unset(spark: SparkSession, key: str, value: object) -> None:
         spark.conf.set(key, str(value))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune_scans(spark: SparkSession) -> None:
-    """Fit file scans to tables that compress very well and have many partitions."""
-    set_if_unset(spark, "spark.sql.files.openCostInBytes", 512 * 1024)
+    """Fit file scans to tables that compress very well and have many partitions of uneven size.
+
+    Spark packs files into tasks by their size plus a cost of opening them. Where that cost is set
+    too high, all files weigh the same, and the largest ones end up together in the first task.
+    """
+    open_cost_kb = 16 if is_local(spark) else 512
+    set_if_unset(spark, "spark.sql.files.openCostInBytes", open_cost_kb * 1024)
     listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
     set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)

@@ -1,5 +1,6 @@
 """Trial runs: the warehouse jobs on an extract, without touching any lasting table."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.recording import Recording
-from tillhouse.sources.tables import Partition, Table
+from tillhouse.sources.tables import Partition
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.threads import all_at_once, side_by_side
 
@@ -29,33 +30,31 @@ class Trial:
 
     def build(self, target: Stage) -> DataFrame:
         """Run a stage and all that lead to it, and return the table it stored."""
+        self._upstream_of(target, lambda stage: stage.run(self.warehouse))
+        target.run(self.warehouse)
+        return self.warehouse.read(target.table)
+
+    def supply(self, target: Stage) -> None:
+        """Compute the inputs of a stage from bronze, without laying them out as tables."""
+        self._upstream_of(target, lambda stage: self.derive(stage, stage.table in target.inputs))
+
+    def derive(self, stage: Stage, read_often: bool = False) -> None:
+        """Give later jobs the rows of a stage: as a view, or as scratch files if ``read_often``."""
+        rows = stage.transform(*map(self.warehouse.read, stage.inputs))
+        self.warehouse.mount(stage.table, materialise(rows) if read_often else rows)
+
+    def _upstream_of(self, target: Stage, action: Callable[[Stage], object]) -> None:
+        """Apply ``action`` to the stages that lead to ``target``, with the feeds side by side."""
         *upstream, _ = stages.leading_to(target)
 
         def follow(feed: Feed) -> None:
             table = feed.bronze
             for stage in upstream:
                 if table in stage.inputs:
-                    stage.run(self.warehouse)
+                    action(stage)
                     table = stage.table
 
         side_by_side(self.spark, follow, self._feeds)
-        target.run(self.warehouse)
-        return self.warehouse.read(target.table)
-
-    def derive(self, stage: Stage) -> None:
-        """Give later jobs the rows of a stage as a view, without storing them."""
-        self.warehouse.mount(stage.table, stage.transform(*map(self.warehouse.read, stage.inputs)))
-
-    def supply(self, target: Stage) -> None:
-        """Compute the inputs of a stage from bronze, without laying them out as tables."""
-        *upstream, _ = stages.leading_to(target)
-        for stage in upstream:
-            self.derive(stage)
-
-        def store(table: Table) -> None:
-            self.warehouse.mount(table, materialise(self.warehouse.read(table)))
-
-        side_by_side(self.spark, store, target.inputs)
 
     def prepare_loading(self) -> LandingZone:
         """Copy bronze into the warehouse, and return the extract's deliveries as CSV files."""
