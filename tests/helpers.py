@@ -70,7 +70,8 @@ def _without_zone(value):
 
 
 def run_spec(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    connection = duckdb.connect()
+    # Some specifications pair rows naively. On large input they must fail, not fill the disk.
+    connection = duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""})
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(spec_sql(name))

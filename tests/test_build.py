@@ -8,6 +8,7 @@ import pytest
 from tests.extracts import deliver
 from tests.helpers import assert_meets_spec, assert_same_rows, data_files, day, failing
 from tillhouse.plans import bronze, build, stages
+from tillhouse.quality import audits
 from tillhouse.sources import tables
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
@@ -92,3 +93,5 @@ def test_an_update_on_awkward_rows_equals_a_rebuild(spark, warehouse, awkward_di
         assert stage.is_built(warehouse)
         rebuilt = stage.transform(*map(warehouse.read, stage.inputs))
         assert_same_rows(warehouse.read(stage.table), rebuilt)
+    verdicts = audits.audit(audits.StarSchema(warehouse.read), warehouse)
+    assert [verdict.passed for verdict in verdicts.collect()] == [True] * 12
