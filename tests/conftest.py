@@ -17,8 +17,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Jobs this small end before the JVM's optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
