@@ -29,19 +29,20 @@ def test_salting_changes_no_row(no_broadcasts, rows, members, how, nulls_match):
     assert_same_rows(lookup(rows, members, ["key"], how, nulls_match=nulls_match), expected)
 
 
-def rows_of_fullest_task(spark, rows, members) -> int:
+def rows_of_fullest_task(spark, rows, members, spread_by=()) -> int:
     many_tasks = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, many_tasks):
-        joined = lookup(rows, members, ["key"], "left")
+        joined = lookup(rows, members, ["key"], "left", spread_by=spread_by)
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         return tasks.agg(F.max("count")).first()[0]
 
 
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark, no_broadcasts, rows, members):
-    assert rows_of_fullest_task(spark, rows, members) < 30_000 / 10
+    assert rows_of_fullest_task(spark, rows, members, spread_by=["id"]) < 30_000 / 10
+    assert rows_of_fullest_task(spark, rows.repartition(100, "id"), members) < 30_000 / 10
 
 
 def test_even_exact_copies_are_spread(spark, no_broadcasts, members):

@@ -48,6 +48,7 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     for node, component in sorted(rows_of(labelled)):
         groups[component].append(node)
     assert sorted(groups.values()) == [[*range(300)], [*range(300, 400)], [400], [401]]
+    assert sorted(groups) == [0, 300, 400, 401]
 
 
 def test_correlations_with_many_ties(spark):

@@ -1,34 +1,51 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node joins the neighbour with the least hash, which shrinks the graph by a constant factor.
-So even one long chain takes a logarithmic number of passes, each cheaper than the last.
+every node joins its first neighbour in some order. The first passes take the nodes' own order,
+which settles stars and other shallow groups at once. Later passes take a random order, which
+shrinks any graph by a constant factor. So even one long chain takes a logarithmic number of passes,
+each cheaper than the last.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sizing import is_small
 from tillhouse.scratch import materialise
 
+_ORDERED_PASSES = 4
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
-    """Add ``component`` to ``nodes``: one of the nodes that chains of edges connect it with.
+    """Add ``component`` to ``nodes``: the least node that chains of edges connect it with."""
+    return with_component(nodes, least_connected(edges), node)
+
+
+def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
+    """Add ``component`` from a result of ``least_connected``. A node without edges is its own."""
+    labelled = lookup(rows, components.withColumnRenamed("node", node), [node], "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
+
+
+def least_connected(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge to another, with the least node of its ``component``.
 
     ``edges`` has two columns, and its direction doesn't matter.
     """
-    labelled = nodes.withColumn("component", F.col(node))
     edges = materialise(_simplified(edges.toDF("a", "b")))
-    seed = 0
+    passes = []
     while not edges.isEmpty():
-        leaders = materialise(_leaders(edges, seed))
-        labelled = _follow(labelled, "component", leaders)
-        if not is_small(leaders):
-            labelled = materialise(labelled)
+        leaders = materialise(_leaders(edges, len(passes)))
+        passes.append(leaders)
         edges = materialise(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
-        seed += 1
-    return labelled
+    if not passes:
+        return edges.toDF("node", "component")
+
+    # Going back from the last pass joins each table once, and with a smaller one.
+    labels = passes[-1]
+    for leaders in reversed(passes[:-1]):
+        labels = materialise(_follow(leaders, "component", labels))
+    return labels if len(passes) <= _ORDERED_PASSES else _named_by_least(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -37,20 +54,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node with an edge, the one with the least hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, number: int) -> DataFrame:
+    """For each node with an edge, the first among itself and its neighbours in a pass's order."""
 
     def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        return F.struct(F.xxhash64(F.lit(number), end).alias("hash"), F.col(end).alias("node"))
 
-    return (
-        edges.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.min(F.least(priority("a"), priority("b")))["node"].alias("leader"))
-    )
+    if number < _ORDERED_PASSES:
+        leader = F.min("a")
+    else:
+        leader = F.min(F.least(priority("a"), priority("b")))["node"]
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(leader.alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(pairs: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column with their leaders."""
-    led = lookup(rows, leaders.withColumnRenamed("node", column), [column], "left")
+    led = lookup(pairs, leaders.toDF(column, "leader"), [column], "left", spread_by=pairs.columns)
     return led.withColumn(column, F.coalesce("leader", column)).drop("leader")
+
+
+def _named_by_least(labels: DataFrame) -> DataFrame:
+    return materialise(_follow(labels, "component", labels.groupBy("component").agg(F.min("node"))))

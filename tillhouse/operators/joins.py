@@ -11,9 +11,10 @@ from tillhouse.counting import Counted
 from tillhouse.functions.lists import one_of
 from tillhouse.operators import sizing
 
+SAMPLE_FRACTION = 0.01
+
 # Spark holds its broadcast threshold against compressed files; measured sizes are uncompressed.
 _COMPRESSION_RATIO = 8
-_SAMPLE_FRACTION = 0.01
 # Hot keys are cut into slices that are this many times smaller than an average task.
 _SLICES_PER_TASK = 4
 
@@ -50,6 +51,7 @@ def lookup(
     nulls_match: bool = False,
     where: Column | None = None,
     traffic: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``members`` without sending all rows of a hot key to one task.
 
@@ -58,6 +60,10 @@ def lookup(
     is enough, or else by storing and measuring them. Larger members are joined by a shuffle in
     which hot keys are salted. Those keys are found in ``traffic``, any DataFrame that holds the
     keys about as often as ``rows`` and is cheaper to read.
+
+    The salt is a row's input partition. That reads no further column and parts even exact copies,
+    but Spark pushes no later filter past it. Where filters follow, name narrow columns that vary
+    within a key in ``spread_by``. Neither kind of salt changes when a lost task is run again.
     """
     join = partial(join_on, how=how, nulls_match=nulls_match, where=where)
     if sizing.is_small(members):
@@ -66,29 +72,29 @@ def lookup(
     if size <= _COMPRESSION_RATIO * sizing.broadcast_threshold(rows.sparkSession):
         return join(rows, F.broadcast(members), keys)
 
-    salts = _salts_per_key(rows if traffic is None else traffic, keys)
-    # The input partition parts exact copies. Unlike a random number, neither it nor the values
-    # change when a lost task is run again, so every row is sent to the same place as before.
-    origin = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    traffic = (rows if traffic is None else traffic).select(*keys)
+    salts = salts_per_key(traffic.sample(SAMPLE_FRACTION, seed=0), keys)
+    origin = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
     scattered = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(scattered, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def _salts_per_key(traffic: DataFrame, keys: Sequence[str]) -> Column:
+def salts_per_key(sample: DataFrame, keys: Sequence[str], least_slice: int = 1) -> Column:
     """Over how many salts to scatter a key: a power of two, in proportion to its share of rows.
 
     No more keys than there are slices can fill a whole slice, so the most frequent ones include
-    all hot keys. The sample only decides where rows are joined, never whether.
+    all hot keys. A slice holds at least ``least_slice`` rows of the sample. The sample only
+    decides where rows are processed, never whether.
     """
-    slices = _SLICES_PER_TASK * sizing.shuffle_tasks(traffic.sparkSession)
+    slices = _SLICES_PER_TASK * sizing.shuffle_tasks(sample.sparkSession)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sample = Counted(traffic.selectExpr(f"{key_hash} AS key").sample(_SAMPLE_FRACTION, seed=0))
-    most_frequent = sample.rows.groupBy("key").count().orderBy(F.desc("count"), "key").take(slices)
+    hashed = Counted(sample.selectExpr(f"{key_hash} AS key"))
+    most_frequent = hashed.rows.groupBy("key").count().orderBy(F.desc("count"), "key").take(slices)
 
     hot_keys = defaultdict(list)
     for key, count in most_frequent:
-        if full_slices := count * slices // sample.total:
+        if full_slices := min(count * slices // hashed.total, count // least_slice):
             hot_keys[2 ** full_slices.bit_length()].append(key)
     choices = (F.when(one_of(key_hash, hashes), salts) for salts, hashes in hot_keys.items())
     return F.coalesce(*choices, F.lit(1))

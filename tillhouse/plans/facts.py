@@ -12,6 +12,9 @@ from tillhouse.sources.tables import FACT_ORDERS, LINE
 
 UNDATED_MONTH = 0
 
+# Two narrow columns that all but identify a line among those of one product.
+_WITHIN_PRODUCT = ["invoice_no", "quantity"]
+
 
 def revenue() -> Column:
     return F.col("quantity") * F.col("unit_price")
@@ -25,7 +28,8 @@ def invoice_month() -> Column:
 def at_current_prices(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add product_key, unit_price and revenue. Lines without a product go: no price is guessed."""
     products = PRODUCT.current(dim_product, "product_key", "unit_price")
-    return lookup(lines, products, ["stock_code"]).withColumn("revenue", revenue())
+    priced = lookup(lines, products, ["stock_code"], spread_by=_WITHIN_PRODUCT)
+    return priced.withColumn("revenue", revenue())
 
 
 def with_current_country(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:

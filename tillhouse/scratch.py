@@ -50,9 +50,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and return them without their lineage."""
+def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, and return them without their lineage.
+
+    They are kept in a new scratch folder, unless an unused ``folder`` is given.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

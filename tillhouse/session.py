@@ -3,6 +3,9 @@
 No result depends on these settings, so every job also runs on a session that the caller made.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SESSION_SETTINGS = {
@@ -38,6 +41,22 @@ def set_if_unset(spark: SparkSession, key: str, value: object) -> None:
         spark.conf.set(key, str(value))
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings within a block, and then leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine, without a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import tune_scans
 from tillhouse.sources.feeds import Feed
 
 
@@ -10,7 +9,6 @@ class Extract:
     """Read-only access to the tables of an extract."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        tune_scans(spark)
         self.spark = spark
         self.folder = folder
 
