@@ -1,19 +1,22 @@
 """Finding toxic documents, and the sentences that make them so, from labels on whole documents.
 
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, "A framework for
-multiple-instance learning", NIPS 1997). A logistic model scores each sentence by its words, and a
+multiple-instance learning", NIPS 1997). A logistic model scores each sentence by its *cues*, and a
 document is clean only if every sentence is. Training sees only the documents' labels, and learns to
-blame the words that best explain them.
+blame the cues that best explain them. A cue is a lower-case word, or a stem such as ``idio*``, which
+carries over to forms that training never saw.
 
-No weight is negative, and a sentence without a weighted word scores zero. So harmless text can
-neither hide an insult nor add up to one, however long it is.
+No weight is negative and a sentence without a cue scores zero, so harmless text never adds up to
+an insult. A long text is likelier to hold an ambiguous cue by chance, so its sentences start from
+lower odds.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,21 +30,22 @@ THRESHOLD = 0.3
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?。！？\s][^.!?。！？\n]*[.!?。！？]*")
+_SHORTEST_STEM, _LONGEST_ENDING = 3, 4
 
-# The log-odds against which a sentence's words have to make their case.
-_BIAS = -4.0
+_SENTENCE_CHARS = 64
 _LEAST_LEAK, _MOST_LEAK = 1e-4, 0.1
-# The G statistic that a word needs in order to be considered at all.
-_LEAST_EVIDENCE = 8.0
-_PENALTY = 0.05
-_STEPS, _STEP_SIZE = 400, 0.1
+# To be considered, a cue must be this many times as frequent in toxic documents as in clean ones,
+# with at least this G statistic.
+_LEAST_LIFT, _LEAST_EVIDENCE = 4, 12.0
+_L1_PENALTY, _L2_PENALTY = 0.3, 0.05
+_STEPS, _STEP_SIZE = 300, 0.1
 
 Example = tuple[str, bool]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of lower-case words, and a ``leak`` for toxicity that no word explains."""
+    """The ``weights`` of cues, and a ``leak`` for the toxicity that no cue explains."""
 
     weights: dict[str, float]
     leak: float
@@ -50,7 +54,7 @@ class ToxicityModel:
         """One row per row of ``docs``, whatever its id: ``doc_id``, ``score`` and ``offending``.
 
         The score lies between 0 and 1. Null and empty texts get the least. ``offending`` lists the
-        sentences that reach ``threshold``, or else the worst one of a document that does, by their
+        sentences that reach ``threshold``, or else the worst of a document that does, by their
         ``start`` and ``end`` in characters and their own ``score``. Other columns are not read.
         """
         sentence = "struct<start: long, end: long, score: double>"
@@ -67,54 +71,76 @@ class ToxicityModel:
 
     def judge(self, text: str | None, threshold: float = THRESHOLD) -> tuple[float, list[tuple]]:
         """The score of one text, and its offending sentences."""
-        text = text or ""
         hazard, sentences = self.leak, []
-        if not self.weights.keys().isdisjoint(_words(text)):
-            for sentence in _SENTENCE.finditer(text):
-                if cues := self.weights.keys() & _words(sentence[0]):
-                    own = float(_hazard(math.fsum(self.weights[word] for word in cues)))
-                    sentences.append((*sentence.span(), -math.expm1(-own)))
-                    hazard += own
+        for span, cues in self._lexicon.sentences(text or ""):
+            own = float(_hazard(_prior(text), math.fsum(self.weights[cue] for cue in cues)))
+            sentences.append((*span, -math.expm1(-own)))
+            hazard += own
         score = -math.expm1(-hazard)
         worst = max((own for *_, own in sentences), default=0)
         bar = min(worst, threshold) if score >= threshold else threshold
         return score, [sentence for sentence in sentences if sentence[2] >= bar]
 
+    @cached_property
+    def _lexicon(self) -> "_Lexicon":
+        return _Lexicon(self.weights)
+
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 10_000,
     max_bytes: int = 32 << 20,
-    max_words: int = 20_000,
+    max_cues: int = 20_000,
 ) -> ToxicityModel:
     """Fit a model to the documents for which ``labels`` has a ``doc_id`` and ``toxic`` (0 or 1).
 
     The fit takes place in one process, on a repeatable sample of whole texts: at most
-    ``max_documents`` of them and ``max_bytes`` in all. The model has at most ``max_words`` words.
+    ``max_documents`` of them and ``max_bytes`` in all. The model has at most ``max_cues`` cues.
 
     Ids are taken as ``corpus.one_per_id`` takes them. Null labels are ignored, and of conflicting
     ones the toxic counts. Without toxic examples, the model finds nothing toxic.
     """
-    examples = _sample(docs, labels, max_documents, max_bytes)
-    vocabulary = _suspects(examples, max_words)
-    if not vocabulary:
-        return ToxicityModel({}, _LEAST_LEAK)
-    weights, leak = _fit(_Bags(examples, vocabulary))
-    return ToxicityModel({word: w for word, w in zip(vocabulary, weights.tolist()) if w > 0}, leak)
+    return _fit(_sample(docs, labels, max_documents, max_bytes), max_cues)
 
 
 def _words(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
-def _hazard(evidence: np.ndarray | float) -> np.ndarray:
+def _cues(word: str) -> list[str]:
+    endings = range(1, min(len(word) - _SHORTEST_STEM, _LONGEST_ENDING) + 1)
+    return [word, *(f"{word[:-ending]}*" for ending in endings)]
+
+
+def _prior(text: str) -> float:
+    """The log-odds against which the cues of one of a text's sentences have to make their case."""
+    return -math.log1p(len(text) / _SENTENCE_CHARS)
+
+
+def _hazard(prior: np.ndarray | float, evidence: np.ndarray | float) -> np.ndarray:
     """Minus the log of the chance that a sentence is clean. Under a noisy-or these add up."""
-    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
+    return np.logaddexp(0, prior + evidence) - np.logaddexp(0, prior)
+
+
+class _Lexicon:
+    """Finds given cues in texts."""
 
+    def __init__(self, cues: Iterable[str]):
+        self._known = set(cues)
+        self._heads = {cue[:_SHORTEST_STEM] for cue in self._known}
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> list[Example]:
-    texts = identified_texts(docs).where(F.octet_length("text") <= max_bytes)
+    def sentences(self, text: str) -> Iterator[tuple[tuple[int, int], set[str]]]:
+        """The span and the cues of each sentence that has any."""
+        likely = (word for word in _words(text) if word[:_SHORTEST_STEM] in self._heads)
+        cues_of = {word: cues for word in likely if (cues := self._known.intersection(_cues(word)))}
+        for sentence in _SENTENCE.finditer(text) if cues_of else []:
+            if words := cues_of.keys() & _words(sentence[0]):
+                yield sentence.span(), set().union(*map(cues_of.get, words))
+
+
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, room: int) -> list[Example]:
+    texts = identified_texts(docs).where(F.octet_length("text") <= room)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = (
         texts.select("doc_id", F.octet_length("text"))
@@ -124,78 +150,92 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     )
     chosen = {}
     for doc_id, size, toxic in drawn:
-        if size <= max_bytes:
+        if size <= room:
             chosen[doc_id] = toxic
-            max_bytes -= size
+            room -= size
     rows = sorted(texts.where(one_of("doc_id", chosen)).collect())
     return [(text, chosen[doc_id]) for doc_id, text in rows]
 
 
-def _suspects(examples: Sequence[Example], max_words: int) -> list[str]:
-    """The words that are significantly more frequent in the sentences of toxic documents.
+def _suspects(examples: Sequence[Example], max_cues: int) -> list[tuple[float, str, float]]:
+    """Cues worth weighing, each between its G statistic and the log-odds that it is in toxic text.
 
-    A sentence counts once, however many copies of it there are.
+    A sentence counts once, however many copies of it there are. Of a word's stems only the most
+    telling is considered, and only if it tells more than the word.
     """
-    counts = {True: Counter(), False: Counter()}
-    for label, counter in counts.items():
-        texts = (text for text, toxic in examples if toxic == label)
-        for sentence in {sentence for text in texts for sentence in _SENTENCE.findall(text)}:
-            counter.update(_words(sentence))
-    toxic_share = (counts[True].total() + 1) / (counts[True].total() + counts[False].total() + 2)
-
-    def evidence(word: str) -> float:
-        toxic, clean = counts[True][word], counts[False][word]
-        share = toxic / (toxic + clean)
-        if share <= toxic_share:
+    words, counts = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
+    sentences = {(one, toxic) for text, toxic in examples for one in _SENTENCE.findall(text)}
+    for sentence, toxic in sentences:
+        words[toxic].update(_words(sentence))
+    for toxic, cues in counts.items():
+        for word, count in words[toxic].items():
+            for cue in _cues(word):
+                cues[cue] += count
+    toxic_total, clean_total = counts[True].total() + 1, counts[False].total() + 1
+
+    def evidence(cue: str) -> float:
+        toxic, clean = counts[True][cue], counts[False][cue]
+        if toxic / toxic_total <= _LEAST_LIFT * clean / clean_total:
             return 0.0
-        against = clean * math.log((1 - share) / (1 - toxic_share)) if clean else 0.0
-        return 2 * (toxic * math.log(share / toxic_share) + against)
+        rate = (toxic + clean) / (toxic_total + clean_total)
+        sides = (toxic, toxic_total), (clean, clean_total)
+        return 2 * sum(count * math.log(count / total / rate) for count, total in sides if count)
 
-    ranked = sorted((-evidence(word), word) for word in counts[True])[:max_words]
-    return [word for strength, word in ranked if -strength >= _LEAST_EVIDENCE]
+    def log_odds(cue: str) -> float:
+        return math.log((counts[True][cue] + 1) / (counts[False][cue] + 1))
 
+    chosen = {*words[True], *(max(_cues(word), key=evidence) for word in words[True])}
+    ranked = sorted(((evidence(cue), cue, log_odds(cue)) for cue in chosen), reverse=True)
+    return [suspect for suspect in ranked[:max_cues] if suspect[0] >= _LEAST_EVIDENCE]
 
-class _Bags:
-    """Documents as bags of sentences, and sentences as sets of numbered words."""
 
-    def __init__(self, examples: Sequence[Example], vocabulary: Sequence[str]):
-        self.words = len(vocabulary)
+class _Bags:
+    """Documents as bags of sentences, and sentences as sets of numbered cues."""
+
+    def __init__(self, examples: Sequence[Example], cues: Sequence[str]):
+        numbers, lexicon = {cue: number for number, cue in enumerate(cues)}, _Lexicon(cues)
+        sentences = [
+            (document, sorted(map(numbers.get, found)))
+            for document, (text, _) in enumerate(examples)
+            for _, found in lexicon.sentences(text)
+        ]
         self._is_toxic = np.array([toxic for _, toxic in examples])
-        documents, sentences = zip(*self._instances(examples, vocabulary))
-        self._document_of = np.array(documents)
-        self._sentence_of = np.repeat(np.arange(len(sentences)), list(map(len, sentences)))
-        self._word = np.array([number for sentence in sentences for number in sentence])
-
-    @staticmethod
-    def _instances(
-        examples: Sequence[Example], vocabulary: Sequence[str]
-    ) -> Iterator[tuple[int, list[int]]]:
-        numbers = {word: number for number, word in enumerate(vocabulary)}
-        for document, (text, _) in enumerate(examples):
-            for sentence in _SENTENCE.findall(text):
-                if cues := numbers.keys() & _words(sentence):
-                    yield document, sorted(numbers[word] for word in cues)
+        self._document = np.array([document for document, _ in sentences])
+        self._prior = np.array([_prior(text) for text, _ in examples])[self._document]
+        self._sentence = np.repeat(range(len(sentences)), [len(own) for _, own in sentences])
+        self._cue = np.array([number for _, own in sentences for number in own])
 
     def gradient(self, weights: np.ndarray, leak: float) -> tuple[np.ndarray, float]:
-        """The slope of the labels' negative log-likelihood, and the leak that fits them better."""
-        evidence = np.bincount(self._sentence_of, weights[self._word])
-        hazard = leak + np.bincount(self._document_of, _hazard(evidence), len(self._is_toxic))
+        """The slope of the labels' negative log-likelihood, and a leak that fits them better."""
         is_toxic = self._is_toxic
+        evidence = np.bincount(self._sentence, weights[self._cue])
+        hazard = leak + np.bincount(self._document, _hazard(self._prior, evidence), len(is_toxic))
         by_hazard = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_evidence = by_hazard[self._document_of] / (1 + np.exp(-_BIAS - evidence))
-        by_weight = np.bincount(self._word, by_evidence[self._sentence_of], self.words)
+        by_evidence = by_hazard[self._document] / (1 + np.exp(-self._prior - evidence))
+        by_weight = np.bincount(self._cue, by_evidence[self._sentence], len(weights))
         return by_weight, leak * float((1 - by_hazard[is_toxic]).sum()) / len(is_toxic)
 
 
-def _fit(bags: _Bags) -> tuple[np.ndarray, float]:
-    """Projected gradient descent with an L1 penalty, scaled per word by its recent slopes."""
-    weights, leak = np.zeros(bags.words), _MOST_LEAK
-    momentum, energy = np.zeros(bags.words), np.zeros(bags.words)
-    for _ in range(_STEPS):
+def _fit(examples: Sequence[Example], max_cues: int) -> ToxicityModel:
+    """Projected gradient descent, scaled per cue by its recent slopes.
+
+    An L1 penalty removes the cues with little evidence that others explain away. An L2 penalty
+    draws weights towards their cues' log-odds, so that a sure cue counts even if it never was alone.
+    """
+    suspects = _suspects(examples, max_cues)
+    if not suspects:
+        return ToxicityModel({}, _LEAST_LEAK)
+    evidence, cues, log_odds = zip(*suspects)
+    bags = _Bags(examples, cues)
+    penalties = _L1_PENALTY * (_LEAST_EVIDENCE / np.array(evidence)) ** 3
+    expected = np.maximum(log_odds, 0)
+    weights, momentum, energy = np.zeros((3, len(cues)))
+    leak = _MOST_LEAK
+    for step_size in np.linspace(_STEP_SIZE, 0, _STEPS):
         slope, leak = bags.gradient(weights, leak)
-        slope += _PENALTY
+        slope += penalties + _L2_PENALTY * (weights - expected)
         momentum += 0.2 * (slope - momentum)
         energy += 0.1 * (slope**2 - energy)
-        weights = np.maximum(weights - _STEP_SIZE * momentum / np.sqrt(energy + 1e-12), 0)
+        weights = np.maximum(weights - step_size * momentum / np.sqrt(energy + 0.01), 0)
         leak = min(max(leak, _LEAST_LEAK), _MOST_LEAK)
-    return weights, leak
+    return ToxicityModel({cue: w for cue, w in zip(cues, weights.tolist()) if w > 0}, leak)
