@@ -14,11 +14,10 @@ from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.plans.silver import is_sale
 from tillhouse.scratch import materialise
 
-_HALF_LIVES = (7, 14, 28, 56)
-_SCALES = [step / 20 for step in range(10, 37)]
+_WEEKS = (4, 8, 16)
+_QUANTILES = (0.5, 0.75, 0.875)
+_LEANS = [step / 8 for step in range(-8, 17)]
 _OFFSETS = [0.0, 2.0, 4.0, 8.0]
-_ORDINARY_SHARE = 0.999
-_WEIGHT_STEPS = 1024
 
 
 def price_elasticity(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -39,90 +38,82 @@ def price_elasticity(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Smoothing:
-    """The forecast is ``scale`` times the smoothed level of sales, less ``offset`` units.
+class Model:
+    """The forecast is a product's level of sales, plus ``lean`` times its spread, less ``offset``.
 
-    The scale carries the trend that products share. The offset moves slow sellers from their mean
+    The level is the winsorised mean of the product's last ``weeks``: its best weeks count like its
+    own week at ``quantile``. The spread is how far that week lies above the level. So a mistyped
+    quantity has no pull, and steady sales of any size are forecast as they are. The lean carries
+    the trend and skew that unsteady products share. The offset moves slow sellers from their mean
     towards their median, which is what keeps the absolute error least.
     """
 
-    half_life: int = 14
-    scale: float = 1.0
+    weeks: int = 8
+    quantile: float = 0.75
+    lean: float = 0.0
     offset: float = 0.0
 
 
 def forecast(lines: DataFrame, cut_off: date, horizon: int = 14) -> DataFrame:
     """Forecast each product's units for ``horizon`` days from ``cut_off``, next to the outcome.
 
-    The model is exponential smoothing. Its parameters are those that would have done best for the
-    days just before the cut-off, so nothing from the cut-off on has any influence.
+    The model's parameters are those that would have done best for the days just before the
+    cut-off, so nothing from the cut-off on has any influence.
     """
     day = F.datediff(utc_day("invoice_date"), F.lit(cut_off)).alias("day")
     dated = lines.where(is_sale()).select("stock_code", day, "quantity").dropna()
-    sales = materialise(dated.where(F.col("day") < horizon))
-    ordinary = _largest_ordinary_quantity(sales.where(F.col("day") < 0))
-    sales = sales.withColumn("damped", F.least("quantity", F.lit(ordinary)))
+    daily = dated.groupBy("stock_code", "day").agg(F.sum("quantity").alias("quantity"))
+    sales = materialise(daily.where(F.col("day") < horizon))
 
     model = _best_fit(_levels(sales.withColumn("day", F.col("day") + horizon), horizon))
-    log.info("demand model: %s, with lines damped to %d units", model, ordinary)
-    level = F.col("levels")[model.half_life]
-    return _levels(sales, horizon).select(
-        "stock_code",
-        "baseline_units",
-        "actual_units",
-        _predict(level, F.lit(model.scale), F.lit(model.offset)).alias("forecast_units"),
-    )
-
-
-def _predict(level: Column, scale: Column, offset: Column) -> Column:
-    return F.greatest(scale * level - offset, F.lit(0.0))
+    log.info("demand model: %s", model)
+    is_chosen = (F.col("weeks") == model.weeks) & (F.col("quantile") == model.quantile)
+    predicted = _predict(F.lit(model.lean), F.lit(model.offset)).alias("forecast_units")
+    levels = _levels(sales, horizon).where(is_chosen)
+    return levels.select("stock_code", "baseline_units", "actual_units", predicted)
 
 
-def _largest_ordinary_quantity(sales: DataFrame) -> int:
-    """The power of two that nearly all lines stay within. Anything larger is likely a typo."""
-    histogram = sorted(sales.groupBy(F.ceil(F.log2("quantity"))).count().collect())
-    remaining = _ORDINARY_SHARE * sum(lines for _, lines in histogram)
-    for exponent, lines in histogram:
-        remaining -= lines
-        if remaining <= 0:
-            return 2**exponent
-    return 1
+def _predict(lean: Column, offset: Column) -> Column:
+    return F.greatest(F.col("level") + lean * F.col("spread") - offset, F.lit(0.0))
 
 
 def _levels(sales: DataFrame, horizon: int) -> DataFrame:
-    """Per product sold before day 0: its units around that day, and its level by half-life."""
+    """Per product sold before day 0: its units around that day, and each model's ``level``."""
     day = F.col("day")
-    days_on_sale = F.greatest(-F.min(day), F.lit(horizon))
-    levels = []
-    for half_life in _HALF_LIVES:
-        decay = 0.5 ** (1 / half_life)
-        # Whole-numbered weights add up to the same sum in any order.
-        weight = F.when(day < 0, F.rint(_WEIGHT_STEPS * F.pow(decay, -1 - day)))
-        all_weights = _WEIGHT_STEPS * (1 - F.pow(decay, days_on_sale)) / (1 - decay)
-        levels += [F.lit(half_life), horizon * F.sum(weight * F.col("damped")) / all_weights]
+    weeks_ago = F.floor((-1 - day) / 7)
+    weekly = (total_if(weeks_ago == ago, "quantity") for ago in range(_WEEKS[-1]))
+    counted = F.least("weeks", F.greatest(F.floor(-F.col("first_day") / 7), F.lit(1))).cast("int")
+    ceiling = F.col("recent")[F.floor(F.col("quantile") * (counted - 1)).cast("int")]
+    units = F.aggregate("recent", F.lit(0.0), lambda so_far, week: so_far + F.least(week, ceiling))
     return (
         sales.groupBy("stock_code")
         .agg(
             F.min(day).alias("first_day"),
             total_if(day.between(-horizon, -1), "quantity").alias("baseline_units"),
             total_if(day.between(0, horizon - 1), "quantity").alias("actual_units"),
-            F.create_map(*levels).alias("levels"),
+            F.array(*weekly).alias("weekly"),
         )
         .where(F.col("first_day") < 0)
+        .withColumn("weeks", F.explode(F.lit(list(_WEEKS))))
+        .withColumn("recent", F.sort_array(F.slice("weekly", 1, counted)))
+        .withColumn("quantile", F.explode(F.lit(list(_QUANTILES))))
+        .withColumn("level", units / counted * horizon / 7)
+        .withColumn("spread", ceiling * horizon / 7 - F.col("level"))
     )
 
 
-def _best_fit(levels: DataFrame) -> Smoothing:
+def _best_fit(levels: DataFrame) -> Model:
     """Try a fixed grid of parameters in one pass. Without any history, keep the defaults."""
-    predicted = _predict(F.col("level"), F.col("scale"), F.col("offset"))
-    error_in_hundredths = F.rint(100 * F.abs(predicted - F.col("actual_units")))
+    error = F.abs(_predict(F.col("lean"), F.col("offset")) - F.col("actual_units"))
+    parameters = ["weeks", "quantile", "lean", "offset"]
     best = (
-        levels.select("actual_units", F.explode("levels").alias("half_life", "level"))
-        .withColumn("scale", F.explode(F.lit(_SCALES)))
+        levels.withColumn("lean", F.explode(F.lit(_LEANS)))
         .withColumn("offset", F.explode(F.lit(_OFFSETS)))
-        .groupBy("half_life", "scale", "offset")
-        .agg(F.sum(error_in_hundredths).alias("error"))
-        .orderBy("error", F.abs(F.col("scale") - 1), "scale", "offset", "half_life")
+        .groupBy(*parameters)
+        # Whole numbers add up to the same sum in any order.
+        .agg(F.sum(F.rint(100 * error)).alias("error"))
+        .orderBy("error", F.abs("lean"), *parameters)
+        .select(*parameters)
         .first()
     )
-    return Smoothing(best.half_life, best.scale, best.offset) if best else Smoothing()
+    return Model(*best) if best else Model()
