@@ -8,7 +8,7 @@ from tillhouse.analytics.queries import approx_order_cardinalities
 from tillhouse.plans import bronze, silver
 from tillhouse.quality import audits, completeness, deliveries, outliers, queries, rules
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.feeds import FEEDS, ORDERS
+from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS
 from tillhouse.sources.recording import Recording
 
 
@@ -84,11 +84,19 @@ def test_only_loads_that_usually_come_are_missed(spark):
     loads = {(day(number), hour) for number in trading_days for hour in (9, 10)}
     loads = loads - {(day(9), 10)} | {(day(3), 2)}
     raw = raw_rows(spark, ORDERS, [(None,) * 5 + load for load in loads] * 4)
-    assert rows_of(completeness.missing_loads(ORDERS, raw)) == [(day(9), 10, 4.0)]
+    assert rows_of(completeness.missing_loads(ORDERS, raw, day(23))) == [(day(9), 10, 4.0)]
+
+
+def test_long_outages_are_listed_whether_or_not_they_have_ended(spark):
+    delivered = [*range(1, 15), *range(71, 74)]
+    raw = raw_rows(spark, CUSTOMERS, [("7", "Peru", day(number)) for number in delivered])
+    expected = [(day(number), 1.0) for number in range(1, 200) if number not in delivered]
+    assert_same_rows(completeness.missing_loads(CUSTOMERS, raw, day(200)), expected)
 
 
 def test_outliers_are_judged_by_what_is_usual_for_the_product(spark):
     quantities = {"MUG": [1, 2, 2, 2, 200, 201, -(2**31), 0, 0], "NAIL": [500, 600, 9000]}
+    quantities["JUG"] = [5] * 20 + [500, 501]
     raw = [
         (str(number), code, str(quantity), None, None, day(1), 9)
         for code in quantities
@@ -96,4 +104,4 @@ def test_outliers_are_judged_by_what_is_usual_for_the_product(spark):
     ]
     fact = silver.clean_orders(raw_rows(spark, ORDERS, raw)).selectExpr("*", "1.0 AS revenue")
     found = outliers.quantity_outliers(fact).select("stock_code", "quantity", "usual_units")
-    assert_same_rows(found, [("MUG", 201, 2), ("MUG", -(2**31), 2)])
+    assert_same_rows(found, [("MUG", 201, 2), ("MUG", -(2**31), 2), ("JUG", 501, 5)])

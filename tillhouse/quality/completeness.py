@@ -1,26 +1,40 @@
 """Snapshots and loads that never came. No rule on rows can see these, as they have none."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import materialise
 from tillhouse.sources.feeds import Feed
 
 
-def missing_loads(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The gaps in a feed's weekly rhythm, each with the ``usual_rows`` that it would have brought.
+def missing_loads(feed: Feed, raw: DataFrame, run_date: date) -> DataFrame:
+    """The gaps in a feed's weekly rhythm before ``run_date``, each with its ``usual_rows``.
 
-    The rhythm is learnt from the feed: a weekday, or for an hourly feed an hour of a weekday, is
-    due if it brought rows in more than half of the weeks between the first load and the last.
+    The rhythm is learnt from the feed's active time: from its first load to its last, without the
+    weeks in which nothing came. A weekday, or for an hourly feed an hour of a weekday, is due if it
+    brought rows on more than half of its active days. So an outage is listed however long it lasts.
     """
     day, *hour = feed.stamps
-    loads = raw.groupBy(*feed.stamps).count()
+    loads = materialise(raw.where(F.col(day) < run_date).groupBy(*feed.stamps).count())
     first, last = (loads.select(end(day)).scalar() for end in (F.min, F.max))
+    active = (
+        loads.select(F.trunc(day, "week").alias("monday"))
+        .distinct()
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .where(F.date_add("monday", "weekday").between(first, last))
+        .groupBy("weekday")
+        .agg(F.count("*").alias("active_days"))
+    )
     first_due = F.date_add(first, F.pmod(F.col("weekday") - F.weekday(first), 7))
+    due = F.sequence(first_due, F.lit(run_date - timedelta(days=1)), F.expr("INTERVAL 7 DAYS"))
     return (
         loads.groupBy(F.weekday(day).alias("weekday"), *hour)
-        .agg(F.count("*").alias("weeks_delivered"), F.median("count").alias("usual_rows"))
-        .withColumn("due", F.sequence(first_due, last, F.expr("INTERVAL 7 DAYS")))
-        .where(2 * F.col("weeks_delivered") > F.size("due"))
+        .agg(F.count("*").alias("days_delivered"), F.median("count").alias("usual_rows"))
+        .join(active, "weekday")
+        .where(2 * F.col("days_delivered") > F.col("active_days"))
+        .withColumn("due", due)
         .select(F.explode("due").alias(day), *hour, "usual_rows")
         .join(loads, list(feed.stamps), "left_anti")
     )

@@ -10,21 +10,21 @@ from tillhouse.sources.tables import LINE
 def quantity_outliers(fact: DataFrame, factor: int = 100) -> DataFrame:
     """The fact lines whose units, taken or given back, exceed ``factor`` times the product's usual.
 
-    ``usual_units`` is the least power of two that half of the product's lines stay within. Unlike a
-    mean it ignores the outliers themselves, and it needs only 32 counters per product.
+    ``usual_units`` is the exact median of the product's lines, the lower of the two middle ones if
+    they are even. Unlike a mean it ignores the outliers themselves. It is found from the counts of
+    the distinct quantities, so a product's lines never meet in one task.
     """
     units = F.abs(F.col("quantity").cast("long"))
     lines = fact.where(F.col("quantity") != 0).select(*LINE, "revenue")
-    size_class = F.when(units > 1, F.length(F.bin(units - 1))).otherwise(0)
     product = Window.partitionBy("stock_code")
-    lines_within = F.sum("count").over(product.orderBy("size_class"))
+    lines_within = F.sum("count").over(product.orderBy("units"))
     usual = (
-        lines.groupBy("stock_code", size_class.alias("size_class"))
+        lines.groupBy("stock_code", units.alias("units"))
         .count()
         .withColumn("holds_half", 2 * lines_within >= F.sum("count").over(product))
         .where("holds_half")
         .groupBy("stock_code")
-        .agg(F.pow(2, F.min("size_class")).cast("long").alias("usual_units"))
+        .agg(F.min("units").alias("usual_units"))
     )
     suspects = lookup(lines.where(units > factor), usual, ["stock_code"])
     return suspects.where(units > factor * F.col("usual_units"))

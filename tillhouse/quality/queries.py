@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import defaults
 from tillhouse.counting import report
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
@@ -37,13 +38,18 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.validate(Recording.of(Extract(spark, data_dir)), Warehouse.temporary(spark))
 
 
-def missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots and hourly loads that each feed's weekly rhythm calls for but bronze lacks.
+def missing_loads(
+    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """The snapshots and hourly loads before the run date that a feed's rhythm calls for in vain.
 
-    No rule on rows can see a load that never came. ``usual_rows`` says how much is likely missing.
+    No rule on rows can see a load that never came, or a feed that has stopped. ``usual_rows`` says
+    how much is likely missing.
     """
     layers = open_layers(spark, data_dir)
-    gaps = {feed.name: completeness.missing_loads(feed, layers.bronze(feed)) for feed in FEEDS}
+    gaps = {
+        feed.name: completeness.missing_loads(feed, layers.bronze(feed), run_date) for feed in FEEDS
+    }
     return stack_labelled("feed", gaps).select("feed", *ORDERS.stamps, "usual_rows")
 
 
