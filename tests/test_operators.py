@@ -7,12 +7,13 @@ from itertools import combinations, pairwise
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, rows_of
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.changes import diff, patch
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.itemsets import frequent_itemsets, meetings
 from tillhouse.operators.ranks import correlations
 
 
@@ -109,3 +110,20 @@ def test_a_basket_that_holds_every_item_counts_without_being_paired_up(spark):
     counts = Counter(s for basket in small for size in (2, 3) for s in combinations(basket, size))
     expected = [(list(itemset), count + 1) for itemset, count in counts.items()]
     assert_same_rows(frequent_itemsets(contents_of(spark, [*small, items]), 4), expected)
+
+
+@pytest.mark.parametrize("large_baskets", [14, 24])
+def test_many_very_large_baskets_count_exactly(spark, large_baskets):
+    items = [f"i{number:04}" for number in range(3000)]
+    lacking = 25 - large_baskets
+    baskets = [items] * large_baskets + [[item] for item in items] * lacking
+    baskets += [items[:2]] * lacking + [items[2:4]] * (lacking - 1)
+    assert_same_rows(frequent_itemsets(contents_of(spark, baskets), 25), [(items[:2], 25)])
+
+
+def test_no_task_gets_most_of_one_baskets_pairs(spark):
+    basket = spark.range(2000).selectExpr("1 AS basket", "id AS item")
+    tasks = meetings(basket, basket).select(F.spark_partition_id().alias("task"))
+    pairs = [count for _, count in rows_of(tasks.groupBy("task").count())]
+    assert sum(pairs) == 2000 * 1999 // 2
+    assert max(pairs) < sum(pairs) / 3

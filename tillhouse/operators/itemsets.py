@@ -7,16 +7,19 @@ A set is found from its rarest item, which only has to meet the more frequent it
 Even so, large baskets would make that quadratic. So each item skips its k largest baskets when it
 looks for partners. A partner with support s still shows up at least s - k times in the rest, and
 only those few are then looked up in the skipped baskets. Nothing is lost, and counts are exact.
+What is left of a large basket is cut into tiles, so that no task gets all of its pairs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import shuffle_tasks
 from tillhouse.scratch import materialise
 
-_SMALL_BASKET = 16
+_SMALL_BASKET, _LARGE_BASKET = 16, 256
+_TILE_SIDE = 256
 _PAIR = ["item", "partner"]
 
 
@@ -46,14 +49,22 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
 def _first_patterns(occurrences: DataFrame, min_baskets: int) -> DataFrame:
     """For each item, how many baskets hold each combination of its possibly frequent partners."""
     # The first pass counts meetings outside the skipped baskets, which leaves few candidates.
-    skipped = materialise(_in_largest_baskets(occurrences, min_baskets // 2))
+    skipped = materialise(_in_largest_baskets(occurrences, min_baskets))
+    allowances = skipped.groupBy("item").agg(F.count("*").alias("allowance"))
     scanned = lookup(occurrences, skipped, ["basket", "item"], "left_anti")
-    candidates = materialise(_candidates(_meetings(scanned, occurrences), skipped, min_baskets))
+    scanned = lookup(scanned, allowances, ["item"], "left", traffic=occurrences)
+    scanned = materialise(scanned.fillna(0, subset="allowance"))
+    counts = meetings(scanned, occurrences).groupBy(*_PAIR, "allowance").count()
+    may_be_frequent = F.col("count") + F.col("allowance") >= min_baskets
+    candidates = materialise(counts.where(may_be_frequent).select(*_PAIR))
 
     # The second finds all baskets of those candidates, the skipped ones by direct look-up.
-    partners = candidates.select(F.col("partner").alias("item")).distinct()
-    offered = lookup(occurrences, partners, ["item"], "left_semi")
-    met = lookup(_meetings(scanned, offered), candidates, _PAIR, "left_semi")
+    def of_candidates(rows: DataFrame, side: str) -> DataFrame:
+        items = candidates.select(F.col(side).alias("item")).distinct()
+        return materialise(lookup(rows.select("basket", "item"), items, ["item"], "left_semi"))
+
+    seeking, offered = of_candidates(scanned, "item"), of_candidates(occurrences, "partner")
+    met = lookup(meetings(seeking, offered), candidates, _PAIR, "left_semi")
     looked_up = lookup(candidates, skipped, ["item"]).join(
         offered.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_semi"
     )
@@ -66,33 +77,51 @@ def _first_patterns(occurrences: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _in_largest_baskets(occurrences: DataFrame, limit: int) -> DataFrame:
-    """Each item's occurrences in its largest baskets. Small baskets aren't worth skipping."""
+def _in_largest_baskets(occurrences: DataFrame, min_baskets: int) -> DataFrame:
+    """Each item's occurrences in the baskets that it skips.
+
+    The more it skips, the more chance partners stay candidates. So small baskets are never skipped,
+    and only very large ones are worth skipping more than half of ``min_baskets``.
+    """
     sizes = occurrences.groupBy("basket").count().where(F.col("count") > _SMALL_BASKET)
     largest_first = Window.partitionBy("item").orderBy(F.desc("count"), "basket")
     return (
         lookup(occurrences, sizes, ["basket"])
         .withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") <= limit)
+        .where(F.col("place") < min_baskets)
+        .where((F.col("place") <= min_baskets // 2) | (F.col("count") > _LARGE_BASKET))
         .select("basket", "item")
     )
 
 
-def _meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each ``seeking`` occurrence with the more frequent items ``offered`` in its basket."""
-    partners = offered.withColumnRenamed("item", "partner")
-    return seeking.join(partners, "basket").where(F.col("item") < F.col("partner"))
+def meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each ``seeking`` occurrence with the more frequent items ``offered`` in its basket.
 
+    Both sides of a large basket are cut into strips, and each pair of strips is a tile of its own.
+    """
 
-def _candidates(meetings: DataFrame, skipped: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs that are frequent if the partner is also in all baskets that the item skipped."""
-    allowances = skipped.groupBy("item").agg(F.count("*").alias("skipped"))
-    counts = meetings.groupBy(*_PAIR).count().where(F.col("count") >= min_baskets / 2)
-    return (
-        lookup(counts, allowances, ["item"], "left", traffic=skipped)
-        .where(F.col("count") + F.ifnull("skipped", F.lit(0)) >= min_baskets)
-        .select(*_PAIR)
-    )
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("item"), F.ifnull(count, F.lit(1)))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ifnull(count, F.lit(1)) - 1))
+
+    shapes = strips(seeking, "rows").join(strips(offered, "columns"), "basket", "full")
+    shapes = materialise(shapes.where(F.greatest("rows", "columns") > 1))
+    tile = ["basket", "row", "column"]
+
+    def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        shaped = lookup(side, shapes, ["basket"], "left", spread_by=["item"])
+        placed = shaped.withColumn("row", row).withColumn("column", column).drop("rows", "columns")
+        # Few bytes make many pairs, so Spark must not merge these tasks by their size.
+        return placed.repartition(shuffle_tasks(side.sparkSession), *tile)
+
+    partners = tiled(offered, every("rows"), own("columns")).withColumnRenamed("item", "partner")
+    met = tiled(seeking, own("rows"), every("columns")).join(partners, tile)
+    return met.where(F.col("item") < F.col("partner")).drop("row", "column")
 
 
 def _grow(patterns: DataFrame, min_baskets: int) -> DataFrame:
