@@ -125,8 +125,9 @@ def test_revenue_by_country_comes_greatest_first(fact, dim_customer):
     assert rows_of(revenue.by_country(fact, dim_customer)) == [("Unknown", 37.5), ("Chile", 5.0)]
 
 
-def test_sales_volume_is_net_of_cancellations(fact):
-    assert_same_rows(prices.price_vs_volume(fact).drop("product_key"), [("MUG", 2.5, 17)])
+def test_sales_volume_is_net_of_cancellations(lines, dim_product):
+    volumes = prices.price_vs_volume(lines, dim_product)
+    assert_same_rows(volumes.drop("product_key"), [("MUG", 2.5, 17)])
 
 
 def test_top_countries_break_ties_by_name_and_skip_the_unknown_member(spark):

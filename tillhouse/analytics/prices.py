@@ -13,20 +13,21 @@ from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.scratch import materialise
 
 
-def price_vs_volume(fact: DataFrame) -> DataFrame:
+def price_vs_volume(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each sold product's mean unit price and its net units.
 
-    All lines of a product version carry the same price, so the mean is that price, exactly.
+    All lines of a product carry its current price, so the mean is that price, exactly. The lines
+    are summed before they meet it, which leaves the join no hot key.
     """
+    sold = lines.groupBy("stock_code").agg(F.sum("quantity").alias("sales_volume"))
+    priced = sold.join(PRODUCT.current(dim_product, "product_key", "unit_price"), "stock_code")
     price = F.col("unit_price").alias("avg_unit_price")
-    return fact.groupBy("product_key", "stock_code", price).agg(
-        F.sum("quantity").alias("sales_volume")
-    )
+    return priced.select("product_key", "stock_code", price, "sales_volume")
 
 
-def price_volume_correlation(fact: DataFrame) -> DataFrame:
+def price_volume_correlation(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The Pearson and Spearman correlation of price and net units, each product being one point."""
-    found = correlations(price_vs_volume(fact), "avg_unit_price", "sales_volume")
+    found = correlations(price_vs_volume(lines, dim_product), "avg_unit_price", "sales_volume")
     return found.withColumnRenamed("points", "product_count")
 
 

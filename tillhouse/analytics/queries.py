@@ -35,7 +35,8 @@ def price_vs_sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the points for judging whether cheap products sell more. Unsold products have no row.
     """
-    return prices.price_vs_volume(open_layers(spark, data_dir).fact_lines())
+    layers = open_layers(spark, data_dir)
+    return prices.price_vs_volume(layers.unpriced_lines(), layers.dimension(PRODUCT))
 
 
 def top_product_price_drops(
@@ -145,7 +146,8 @@ def price_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spearman's coefficient stands beside Pearson's, as a few huge volumes can dominate the latter.
     """
-    return prices.price_volume_correlation(open_layers(spark, data_dir).fact_lines())
+    layers = open_layers(spark, data_dir)
+    return prices.price_volume_correlation(layers.unpriced_lines(), layers.dimension(PRODUCT))
 
 
 def approx_order_cardinalities(

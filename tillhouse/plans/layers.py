@@ -37,6 +37,9 @@ class StoredLayers:
     def fact_lines(self) -> DataFrame:
         return self.warehouse.read(FACT_ORDERS)
 
+    def unpriced_lines(self) -> DataFrame:
+        return self.fact_lines()
+
 
 class DerivedLayers:
     """The same tables, derived from the bronze tables of an extract as far as a job needs them."""
@@ -65,6 +68,10 @@ class DerivedLayers:
         """The lines of the fact table with product and revenue, but without its other keys."""
         return facts.at_current_prices(self.silver(ORDERS), self.dimension(PRODUCT))
 
+    def unpriced_lines(self) -> DataFrame:
+        """At least the lines of the fact table, for jobs that sum them before pricing."""
+        return silver.clean_orders(self.bronze(ORDERS))
+
     @cached_property
     def _order_lines(self) -> DataFrame:
         """Stored once if joins are likely to be salted, since those read the lines twice."""
