@@ -1,5 +1,6 @@
 """Stored tables: what each kind of write touches, and what a failed one leaves behind."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -76,10 +77,46 @@ def test_files_are_sorted_for_skipping(spark, warehouse):
         assert ids == sorted(ids)
 
 
-def test_a_failed_overwrite_closes_the_table_until_it_is_overwritten(filled, things):
+@pytest.mark.parametrize("table", [TABLE, replace(TABLE, partition_by=())], ids=["parted", "whole"])
+def test_a_failed_overwrite_leaves_the_old_rows_readable(warehouse, things, table):
+    warehouse.overwrite(table, things(*ROWS))
+    before = data_files(warehouse.root)
     with pytest.raises(SparkRuntimeException):
-        filled.overwrite(TABLE, failing(things(*ROWS)))
+        warehouse.overwrite(table, failing(things((9, *FIRST))))
+    assert_same_rows(restarted(warehouse).read(table), ROWS)
+    assert data_files(warehouse.root) == before
+
+
+@pytest.mark.parametrize("keeps_checksum", [True, False])
+@pytest.mark.parametrize("text", ["", '{"finished": tr'])
+def test_a_torn_status_is_refused_until_a_writer_mends_it(filled, text, keeps_checksum):
+    folder = Path(filled.root.removeprefix("file:"), "_status")
+    (folder / f"{TABLE}.json").write_text(text)
+    if not keeps_checksum:
+        (folder / f".{TABLE}.json.crc").unlink()
     warehouse = restarted(filled)
+    assert not warehouse.is_built(TABLE, [])
+    with pytest.raises(TableNotReady, match="half written"):
+        warehouse.read(TABLE)
+    assert_same_rows(warehouse.read_for_update(TABLE), ROWS)
+
+
+def test_a_failed_append_closes_the_table_and_leaves_the_session_as_it_was(spark, filled, things):
+    before = spark.conf.getAll
+    with pytest.raises(SparkRuntimeException):
+        filled.append(TABLE, failing(things((9, *FIRST))))
+    assert spark.conf.getAll == before
+    warehouse = restarted(filled)
+    with pytest.raises(TableNotReady, match="half written"):
+        warehouse.read(TABLE)
+    warehouse.append(TABLE, things((9, *FIRST)).subtract(warehouse.read_for_update(TABLE)))
+    assert_same_rows(warehouse.read(TABLE), [*ROWS, (9, *FIRST)])
+
+
+def test_a_failed_first_write_closes_the_table_until_it_is_overwritten(warehouse, things):
+    with pytest.raises(SparkRuntimeException):
+        warehouse.overwrite(TABLE, failing(things(*ROWS)))
+    warehouse = restarted(warehouse)
     with pytest.raises(TableNotReady, match="half written"):
         warehouse.read(TABLE)
     with pytest.raises(TableNotReady):
@@ -124,8 +161,8 @@ def test_somebody_elses_folder_is_never_written_over(warehouse, things):
     theirs = Path(warehouse.location(TABLE).removeprefix("file:"), "notes.txt")
     theirs.parent.mkdir(parents=True)
     theirs.write_text("keep me")
-    replace = partial(warehouse.replace, partitions=[FIRST, SECOND, THIRD])
-    for write in (warehouse.overwrite, replace, warehouse.rewrite, warehouse.append):
+    replace_all = partial(warehouse.replace, partitions=[FIRST, SECOND, THIRD])
+    for write in (warehouse.overwrite, replace_all, warehouse.rewrite, warehouse.append):
         with pytest.raises(ForeignTable):
             write(TABLE, things(*ROWS))
     assert theirs.read_text() == "keep me"

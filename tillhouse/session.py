@@ -31,11 +31,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=_SESSION_SETTINGS | (settings or {})).getOrCreate()
-    tune_scans(spark)
+    _tune_scans(spark)
     return spark
 
 
-def set_if_unset(spark: SparkSession, key: str, value: object) -> None:
+def _set_if_unset(spark: SparkSession, key: str, value: object) -> None:
     """Give a runtime setting a value, unless the session's owner has chosen one."""
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, str(value))
@@ -62,13 +62,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def tune_scans(spark: SparkSession) -> None:
+def _tune_scans(spark: SparkSession) -> None:
     """Fit file scans to tables that compress very well and have many partitions of uneven size.
 
     Spark packs files into tasks by their size plus a cost of opening them. Where that cost is set
     too high, all files weigh the same, and the largest ones end up together in the first task.
     """
     open_cost_kb = 16 if is_local(spark) else 512
-    set_if_unset(spark, "spark.sql.files.openCostInBytes", open_cost_kb * 1024)
+    _set_if_unset(spark, "spark.sql.files.openCostInBytes", open_cost_kb * 1024)
     listing_tasks = max(spark.sparkContext.defaultParallelism, 16)
-    set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    _set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)

@@ -4,13 +4,16 @@ The folders are the truth, and the entries follow them. So a warehouse works the
 metastore and with a catalog that starts empty in every session.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import files
+from tillhouse.counting import Counted
 from tillhouse.functions.lists import sql_literal
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Partition, Table
 
 _OWNER = sql_literal("tillhouse.root")
 
@@ -19,6 +22,38 @@ class ForeignTable(RuntimeError):
     """A folder or catalog name that a table needs is taken by something else."""
 
 
+def listed_partitions(spark: SparkSession, identifier: str, table: Table) -> list[Partition]:
+    """The partitions that the catalog lists for a table, also emptied ones. No file is opened."""
+    if not table.partition_by:
+        return []
+    types = dict(field.split() for field in table.schema.split(","))
+
+    def value(folder: str) -> date | int | str:
+        column, _, text = folder.partition("=")
+        return {"date": date.fromisoformat, "string": str}.get(types[column], int)(text)
+
+    listed = spark.sql(f"SHOW PARTITIONS {identifier}").collect()
+    return [tuple(map(value, path.split("/"))) for (path,) in listed]
+
+
+def overwrite_partitions(
+    identifier: str, table: Table, rows: DataFrame, labels: Iterable[str], has_commits: bool = False
+) -> int:
+    """Overwrite dynamically. That skips partitions without rows, so those are emptied after."""
+    written = Counted(rows, labels=F.collect_set(F.expr(table.partition_label)))
+    if has_commits:
+        table.in_file_order(written.rows).writeTo(identifier).overwritePartitions()
+    else:
+        table.writer(written.rows).insertInto(identifier, overwrite=True)
+    spark = rows.sparkSession
+    for emptied in sorted(set(labels) - set(written.figures["labels"])):
+        spark.sql(
+            f"INSERT OVERWRITE {identifier} {table.partition_clause(emptied)} TABLE {{none}}",
+            none=spark.createDataFrame([], table.schema).drop(*table.partition_by).limit(0),
+        )
+    return written.total
+
+
 class CatalogEntries:
     """Registers the tables under ``root`` as ``<name>_<layer>.<table>``, with write ``options``."""
 
@@ -74,9 +109,9 @@ class CatalogEntries:
             f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} "
             f"LOCATION {sql_literal(f'{self._root}/{table.layer}')}"
         )
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         options = ", ".join(f"'{key}' '{value}'" for key, value in self._options.items())
         self._spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({table.schema}) USING parquet {layout} "
-            f"OPTIONS ({options}) LOCATION {sql_literal(location)} {self.owner_mark}"
+            f"CREATE TABLE {self.identifier(table)} ({table.schema}) USING parquet "
+            f"{table.layout_clause} OPTIONS ({options}) LOCATION {sql_literal(location)} "
+            f"{self.owner_mark}"
         )

@@ -68,12 +68,19 @@ class LandingZone:
         reader = self.spark.read.schema(f"{feed.text_schema}, {_DELIVERY_SCHEMA}")
         return reader.options(**CSV_OPTIONS).csv(self.folder(feed))
 
-    def watch(self, feed: Feed) -> DataFrame:
-        """The CSV rows of all deliveries, as a stream."""
+    def lines(self) -> DataFrame:
+        """Each line of any feed as ``value``, and whether its block ``opens_file``."""
+        reader = self.spark.read.schema(f"value string, feed string, {_DELIVERY_SCHEMA}")
+        opens_file = (F.col("_metadata.file_block_start") == 0).alias("opens_file")
+        return reader.text(self.root).select("*", "_metadata.file_path", opens_file)
+
+    def watch(self, feed: Feed, max_files: int = 10_000) -> DataFrame:
+        """The CSV rows of all deliveries, as a stream of at most ``max_files`` files per batch."""
         files.make_folder(self.spark, self.folder(feed))
         reader = self.spark.readStream.schema(f"{feed.text_schema}, {_DELIVERY_SCHEMA}")
         # A delivery that is moved in keeps its modification time, however old that is.
-        return reader.options(**CSV_OPTIONS, maxFileAge="36500d").csv(self.folder(feed))
+        reader = reader.options(**CSV_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=max_files)
+        return reader.csv(self.folder(feed))
 
     def file_ids(self, feed: Feed) -> DataFrame:
         """The ``file_id`` of each delivery, from the listing alone: no file is opened."""

@@ -78,8 +78,9 @@ class Recording:
         sizes = self.lines.groupBy("file_id").count()
         share = sizes.select(F.sum("count") / shuffle_tasks(sizes.sparkSession)).scalar()
         lines_per_file = F.greatest(share, F.lit(min_lines_per_file))
-        # Readers skip line breaks and byte order marks, which would make a wrong header look right.
-        header = F.regexp_replace(F.ifnull("header_text", F.lit("")), r"[\r\n\x{FEFF}]", "?")
+        # Readers skip line breaks and one byte order mark, which would hide a wrong header.
+        header = F.regexp_replace(F.ifnull("header_text", F.lit("")), r"[\r\n]", " ")
+        header = F.regexp_replace(header, r"^\x{FEFF}", "$0$0")
         return self.files.join(sizes, "file_id", "left").withColumns(
             {
                 "delivered_at": F.translate(F.col("delivered_at").cast("string"), "-: ", ""),

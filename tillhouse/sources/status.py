@@ -1,17 +1,22 @@
 """The small file that says whether a table's last write finished.
 
 Parquet tables have no transactions. With this file, readers can be refused a half-written table,
-and writers can pick up where a lost run stopped.
+and writers can pick up where a lost run stopped. Not every file system can rename one file over
+another in one step, so a status is saved twice instead: first as a spare, and then in its place.
+Whichever of the two a failure tears, the other is whole.
 """
 
 import json
 import secrets
 from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillhouse import files
 
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 @dataclass(frozen=True)
 class Status:
@@ -21,16 +26,41 @@ class Status:
     version: str = field(default_factory=lambda: secrets.token_hex(8))
     # The versions of the tables that this one was last brought up to date with.
     built_from: list[str] | None = None
-    # While only some partitions are being replaced: their labels.
+    # While only some partitions are being changed: their labels.
     replacing: list[str] | None = None
     # Where the new rows wait, if they could not be derived again.
     staged: str | None = None
+    # Whether the unfinished write only adds rows, so that all earlier ones are still there.
+    appending: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Status | None":
-        text = files.read_text(spark, path)
-        # A status is only ever saved while its table is whole, so an empty file means finished.
-        return None if text is None else cls(**json.loads(text or "{}"))
+        """The status at ``path``, if there is any. A torn one counts as unfinished."""
+        try:
+            text = files.read_text(spark, path)
+            return None if text is None else cls(**json.loads(text))
+        except ValueError:
+            return _TORN
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+                return _TORN
+            raise
+
+    @classmethod
+    def mend(cls, spark: SparkSession, path: str) -> "Status | None":
+        """Like ``load``, for the table's writer, who may restore a torn status from its spare."""
+        status = cls.load(spark, path)
+        if status is _TORN:
+            status = cls.load(spark, f"{path}.spare") or _TORN
+            status._write(spark, path)
+        return status
 
     def save(self, spark: SparkSession, path: str) -> None:
+        self._write(spark, f"{path}.spare")
+        self._write(spark, path)
+
+    def _write(self, spark: SparkSession, path: str) -> None:
         files.write_text(spark, path, json.dumps(asdict(self)))
+
+
+_TORN = Status(finished=False)

@@ -49,6 +49,11 @@ class Table:
         """The SQL expression that gives a row the ``label`` of its partition."""
         return f"concat_ws({', '.join([repr(_SEPARATOR), *self.partition_by])})"
 
+    @property
+    def layout_clause(self) -> str:
+        """The clause by which SQL creates the table's partitioning, if it has any."""
+        return f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+
     def laid_out(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """The table's columns of ``rows``, shuffled by partition unless ``clustered`` already.
 
@@ -59,11 +64,14 @@ class Table:
             return rows
         return rows.hint("rebalance", *self.partition_by, *self.split_by)
 
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        if not self.sort_by:
+            return rows
+        return rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in the order of the table's files."""
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write
+        return self.in_file_order(rows).write
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. The calendar bounds their number."""
@@ -128,6 +136,9 @@ SILVER_ORDERS = Table(
     HOURLY,
     sort_by=("invoice_date",),
 )
+LOAD_INDEX = Table(
+    "state", "order_load_index", "locator bigint, ingestion_date date, ingestion_hour int"
+)
 
 DIM_CUSTOMER = Table(
     "gold",
@@ -163,3 +174,8 @@ FACT_POINT_IN_TIME = Table(
     f"{LINE_SCHEMA}, product_valid_from date, unit_price double, revenue double, "
     "customer_valid_from date, country string",
 )
+REVENUE_BY_DAY = Table(
+    "gold",
+    "revenue_by_day",
+    "invoice_day date, country string, line_count bigint, net_revenue double",
+)

@@ -12,16 +12,21 @@ A table may have one writer at a time.
 
 import hashlib
 import secrets
+import threading
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import files
 from tillhouse.counting import Counted
 from tillhouse.scratch import scratch_folder, when_scope_ends
-from tillhouse.session import set_if_unset, tune_scans
-from tillhouse.sources.catalog import CatalogEntries, ForeignTable
+from tillhouse.session import temporary_settings
+from tillhouse.sources.catalog import (
+    CatalogEntries,
+    ForeignTable,
+    listed_partitions,
+    overwrite_partitions,
+)
 from tillhouse.sources.status import Status
 from tillhouse.sources.tables import Partition, Table, label
 
@@ -31,6 +36,8 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Appends change a session setting while they run, so they must not overlap.
+_ONE_APPEND_AT_A_TIME = threading.Lock()
 
 
 class TableNotReady(RuntimeError):
@@ -41,7 +48,6 @@ class Warehouse:
     """The tables under ``root``, known to the catalog as ``<name>_<layer>.<table>``."""
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
-        tune_scans(spark)
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name or f"tillhouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
@@ -80,39 +86,64 @@ class Warehouse:
         del self._mounted[table]
 
     def holds(self, table: Table) -> bool:
-        """Whether the table exists, and is not just what an ``overwrite`` left when cut off."""
+        """Whether the table exists, and is not just what its first write left when cut off."""
         status = self._status(table)
         return status is not None and (status.finished or status.replacing is not None)
 
+    def partitions(self, table: Table) -> list[Partition]:
+        """The partitions of a table that the warehouse holds, also those that were emptied."""
+        if table in self._mounted:
+            return table.partitions_of(self._mounted[table])
+        self.entries.follow(table, self._status(table).version)
+        return listed_partitions(self.spark, self.identifier(table), table)
+
     def read(self, table: Table) -> DataFrame:
         """The rows of a finished table."""
         if table in self._mounted:
             return self._mounted[table]
-        self.entries.follow(table, self._require_finished(table).version)
-        self.spark.catalog.refreshTable(self.identifier(table))
-        return self.spark.table(self.identifier(table))
+        return self._rows(table, self._require_finished(table))
+
+    def recover(self, table: Table) -> None:
+        """Mend a torn status and finish a ``rewrite`` that was cut off, as the table's writer."""
+        status = Status.mend(self.spark, self._status_path(table))
+        if status and status.staged:
+            self.entries.follow(table, status.version)
+            self._insert_staged(table, status)
 
     def prepare(self, table: Table) -> None:
-        """Make a table ready for a change: create it, or finish a ``rewrite`` that was cut off."""
+        """Make a table ready for a change: create it, or ``recover`` it."""
+        self.recover(table)
         status = self._status(table) or self._claim(table, Status())
         self.entries.follow(table, status.version)
-        if status.staged:
-            self._insert_staged(table, status)
 
     def read_for_update(self, table: Table) -> DataFrame:
-        """The rows of a table that the caller is about to change; none if it is new."""
+        """The rows of a table that the caller is about to change; none if it is new.
+
+        They include those that a lost ``append`` has added, so that the caller can add the rest.
+        """
+        self.prepare(table)
+        status = self._status(table)
+        return self._rows(table, status) if status.appending else self.read(table)
+
+    def read_outside(self, table: Table, partitions: Sequence[Partition]) -> DataFrame:
+        """The rows that replacing ``partitions`` leaves alone, even if a first try was cut off."""
         self.prepare(table)
-        return self.read(table)
+        status = self._require_whole_outside(table, map(label, partitions))
+        return self._rows(table, status).where(~table.within(partitions))
 
     def overwrite(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
         """Create or fully replace a table, and return the number of rows written.
 
-        Rows that are ``clustered`` by partition already are written without a shuffle.
+        A finished table stays readable until all of its new rows are computed. Rows that are
+        ``clustered`` by partition already go into a new table without a shuffle.
         """
-        if self.holds(table):
-            self._save(table, Status(finished=False))
-        elif self._status(table) is None:
+        status = Status.mend(self.spark, self._status_path(table))
+        if status is None:
             self._claim(table, Status(finished=False))
+        elif status.finished:
+            return self.rewrite(table, rows, self.partitions(table))
+        else:
+            self._save(table, Status(finished=False))
         written = Counted(table.laid_out(rows, clustered))
         options = {**self._options, "partitionOverwriteMode": "static"}
         writer = table.writer(written.rows).options(**options)
@@ -135,10 +166,8 @@ class Warehouse:
         """
         self.prepare(table)
         labels = sorted(map(label, partitions))
-        unfinished = self._status(table).replacing
-        if unfinished is None or not set(unfinished) <= set(labels):
-            self._require_finished(table)
-            self._save_known(table, Status(finished=False, replacing=labels))
+        self._require_whole_outside(table, labels)
+        self._save_known(table, Status(finished=False, replacing=labels))
         return self._insert(table, table.laid_out(rows, clustered), labels)
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()) -> int:
@@ -146,27 +175,34 @@ class Warehouse:
 
         The rows are staged before the table is touched, so that a later run can finish the change.
         """
-        self.prepare(table)
-        self._require_finished(table)
+        self.read_for_update(table)
         staging = files.OwnFolder(self.spark, f"{self.root}/_staged")
         labels = sorted(map(label, partitions))
         status = Status(finished=False, replacing=labels, staged=f"{staging.path}/rows")
-        rows.select(*table.columns).write.parquet(status.staged)
+        try:
+            rows.select(*table.columns).write.parquet(status.staged)
+        except Exception:
+            staging.remove()
+            raise
         self._save_known(table, status)
         written = self._insert_staged(table, status)
         staging.remove()
         return written
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows. A lost run may have added some, so callers add only what the table lacks."""
-        self.prepare(table)
-        self._require_finished(table)
-        # With the default attempt id, Hadoop would also commit what a killed job left behind.
-        attempt = secrets.randbits(30)
-        set_if_unset(rows.sparkSession, "mapreduce.job.application.attempt.id", attempt)
-        self._save(table, Status())
+    def append(self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()) -> int:
+        """Add rows, to the given ``partitions`` if those are known.
+
+        If that is cut off, the table stays closed to readers until its next write. It may have
+        gained some of the rows, so callers add only what ``read_for_update`` lacks.
+        """
+        self.read_for_update(table)
+        labels = sorted(map(label, partitions))
+        self._save_known(table, Status(finished=False, replacing=labels, appending=True))
         written = Counted(table.laid_out(rows))
-        table.writer(written.rows).insertInto(self.identifier(table))
+        # With the default attempt id, Hadoop would also commit what a killed job left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}
+        with _ONE_APPEND_AT_A_TIME, temporary_settings(rows.sparkSession, own_attempt):
+            table.writer(written.rows).insertInto(self.identifier(table))
         self._save_known(table, Status())
         return written.total
 
@@ -201,6 +237,17 @@ class Warehouse:
             raise TableNotReady(f"{table} is half written{where}; run the job that writes it again")
         return status
 
+    def _require_whole_outside(self, table: Table, labels: Iterable[str]) -> Status:
+        status = self._status(table)
+        if status.replacing is None or not set(status.replacing) <= set(labels):
+            return self._require_finished(table)
+        return status
+
+    def _rows(self, table: Table, status: Status) -> DataFrame:
+        self.entries.follow(table, status.version)
+        self.spark.catalog.refreshTable(self.identifier(table))
+        return self.spark.table(self.identifier(table))
+
     def _save(self, table: Table, status: Status) -> None:
         status.save(self.spark, self._status_path(table))
 
@@ -221,14 +268,6 @@ class Warehouse:
         return self._insert(table, table.laid_out(rows), status.replacing)
 
     def _insert(self, table: Table, rows: DataFrame, labels: Sequence[str]) -> int:
-        """Overwrite dynamically. That skips partitions without rows, so those are emptied after."""
-        identifier = self.identifier(table)
-        written = Counted(rows, labels=F.collect_set(F.expr(table.partition_label)))
-        table.writer(written.rows).insertInto(identifier, overwrite=True)
-        for emptied in sorted(set(labels) - set(written.figures["labels"])):
-            self.spark.sql(
-                f"INSERT OVERWRITE {identifier} {table.partition_clause(emptied)} TABLE {{none}}",
-                none=rows.drop(*table.partition_by).limit(0),
-            )
+        written = overwrite_partitions(self.identifier(table), table, rows, labels)
         self._save_known(table, Status())
-        return written.total
+        return written
