@@ -20,6 +20,8 @@ SCHEMAS = {
     "delivered_at timestamp[us], header_text string",
     "landing_lines": "line_id int64, file_id int64, line_text string",
     "description_reviews": "review_id int64, description string, is_operational bool",
+    "product_rulings": "ruling_id int64, stock_code string, ingestion_date date32, "
+    "description string, unit_price string",
     "archive_dim_customer": f"customer_key int64, customer_id string, country string, {_VALIDITY}",
     "archive_dim_product": "product_key int64, stock_code string, description string, "
     f"unit_price double, {_VALIDITY}",
@@ -109,7 +111,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ["view", "view", "view", "view ", None],
         ),
     }
-    return tables | _landing(rng, seed) | _archive(rng)
+    tables |= _landing(rng, seed) | _archive(rng)
+    choices = CODES, [None, *DAYS], DESCRIPTIONS, PRICES
+    rulings = [(number, *map(rng.choice, choices)) for number in rng.sample(range(999), 600)]
+    return tables | {"product_rulings": rulings}
 
 
 def _draw(rng: random.Random, count: int, *domains: list) -> list[tuple]:

@@ -2,14 +2,17 @@
 
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.extracts import deliver
-from tests.helpers import assert_meets_spec, assert_same_rows, data_files, day, failing
-from tillhouse.plans import bronze, build, stages
+from tests.helpers import assert_meets_spec, assert_same_rows, data_files, day, failing, run_spec
+from tillhouse.plans import bronze, build, queries, stages
 from tillhouse.quality import audits
 from tillhouse.sources import tables
+from tillhouse.sources.catalog_warehouse import LAYERS, CatalogWarehouse
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.landing import LandingZone
@@ -79,6 +82,60 @@ def test_an_update_rewrites_only_the_partitions_that_change(warehouse, landing,
     }
 
 
+def test_a_new_hour_opens_no_unrelated_partition(warehouse, landing, load):
+    deliver(landing, ORDERS, 6, ["4,MUG,1,undated,7"], day(1), 12)
+    build.build(warehouse, load)
+    root = Path(warehouse.root.removeprefix("file:"))
+    unrelated = [
+        *root.glob("bronze/orders/*/*/*.parquet"),
+        *(path for path in root.glob("silver/orders/*/*/*.parquet") if "hour=11" not in str(path)),
+        *root.glob("gold/fact_orders/invoice_month=2023*/*.parquet"),
+    ]
+    contents = {path: path.read_bytes() for path in unrelated}
+    assert len(contents) == 9
+    # Damage made up for the test: opening any of these files fails the job.
+    for path in contents:
+        path.write_bytes(b"not Parquet")
+    lines = ["3,MUG,1,1/1/2024 9:00,7", "5,VASE,2,1/1/2024 12:00,7", "6,MUG,3,undated,7"]
+    deliver(landing, ORDERS, 7, lines, day(1), 13)
+
+    build.update(warehouse, load)
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    expected = [("1", 2.0), ("2", 5.0), ("3", 2.0), ("4", 2.0), ("5", 10.0), ("6", 6.0)]
+    assert_same_rows(revenues(warehouse), expected)
+
+
+def test_a_catalog_build_keeps_the_format_and_survives_a_failure(spark, tmp_path, landing, load):
+    namespaces = {layer: f"shop_{layer}" for layer in LAYERS}
+    warehouse = CatalogWarehouse(spark, None, namespaces, "orc", str(tmp_path / "lake"))
+    build.build(warehouse, load)
+    assert all(file.endswith(".orc") for file in spark.table("shop_gold.fact_orders").inputFiles())
+
+    for table in (tables.DIM_PRODUCT, tables.FACT_ORDERS):
+        rows = warehouse.read(table).collect()
+        with pytest.raises(SparkRuntimeException):
+            warehouse.overwrite(table, failing(warehouse.read(table)))
+        assert_same_rows(warehouse.read(table), rows)
+
+    deliver(landing, ORDERS, 6, ["1,mug,1,11/5/2023 9:00,7"], day(1), 11)
+    build.build(warehouse, load)
+    assert_same_rows(revenues(warehouse), [("1", 2.0), ("2", 5.0)])
+
+
+def test_the_catalog_describes_the_tables_of_an_ordinary_build(spark, awkward_dir):
+    columns = queries.build_into_catalog(spark, awkward_dir).collect()
+    assert len(columns) == 63
+    totals = {row[:3] for row in run_spec("control_totals", awkward_dir).fetchall()}
+    assert {(row.layer, row.table_name, row.row_count) for row in columns} == totals
+    layout = {row[2:5] for row in columns if row.partition_position}
+    assert layout == {("ingestion_date", "date", 1), ("ingestion_hour", "int", 2)}
+    (time,) = (row for row in columns if row[:3] == ("silver", "orders", "invoice_date"))
+    undated = run_spec("new_clean_orders", awkward_dir).filter("invoice_date IS NULL").fetchall()
+    assert (time.data_type, time.null_rows) == ("timestamp", len(undated))
+
+
 def test_an_update_on_awkward_rows_equals_a_rebuild(spark, warehouse, awkward_dir):
     extract = Extract(spark, awkward_dir)
     for feed in FEEDS:

@@ -5,8 +5,8 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import assert_same_rows, data_files, day, frame, raw_rows
-from tillhouse.plans import stages, updates
-from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
+from tillhouse.plans import rulings, stages, updates
+from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.plans.invoice_days import InvoiceDays
 from tillhouse.scratch import materialise
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
@@ -47,6 +47,64 @@ def test_lines_follow_the_earliest_load_that_holds_them(warehouse, set_bronze):
     assert data_files(warehouse.root) == before
 
 
+def test_a_line_that_a_correction_postpones_falls_to_the_load_in_between(warehouse, set_bronze):
+    set_bronze(ORDERS, order_rows(postponed=[2, 3], other=[2]))
+    stages.CLEAN_ORDERS.run(warehouse)
+    set_bronze(ORDERS, order_rows(postponed=[3, 5], other=[2]))
+    updates.merge_order_loads(warehouse, [(day(1), 2), (day(1), 5)])
+    stored = warehouse.read(ORDERS.silver).select("invoice_no", "ingestion_hour")
+    assert_same_rows(stored, [("postponed", 3), ("other", 2)])
+
+
+def test_cleaning_leaves_the_partitions_that_it_does_not_process(warehouse, set_bronze):
+    def load(number: int, *invoices: str) -> list[tuple]:
+        return [(invoice, "MUG", "1", None, "7", day(number), 9) for invoice in invoices]
+
+    def stored():
+        return warehouse.read(ORDERS.silver).select("invoice_no", "ingestion_date")
+
+    set_bronze(ORDERS, [*load(1, "expired"), *load(2, "kept"), *load(3, "gone"), *load(5, "late")])
+    stages.CLEAN_ORDERS.run(warehouse)
+    set_bronze(ORDERS, [*load(2, "unread"), *load(4, "expired", "new"), *load(5, "late")])
+
+    counts = stages.CLEAN_ORDERS.run(warehouse, day(3), day(4))
+    assert counts == {"rows_read": 2, "duplicates_removed": 1, "rows_written": 1}
+    others = [("expired", day(1)), ("new", day(4)), ("late", day(5))]
+    assert_same_rows(stored(), [("kept", day(2)), *others])
+    stages.CLEAN_ORDERS.run(warehouse)
+    assert_same_rows(stored(), [("unread", day(2)), *others])
+
+
+def test_the_latest_usable_ruling_settles_a_conflict_and_nothing_else(spark, warehouse, set_bronze):
+    set_bronze(CUSTOMERS, [])
+    prices = [("A", "1", 1), ("A", "2", 1), ("B", "5", 1), ("B", "6", 2), ("B", "7", 2)]
+    prices.append(("C", "1", 1))
+    set_bronze(PRODUCTS, [(code, "MUG", price, day(number)) for code, price, number in prices])
+    set_bronze(ORDERS, [("1", code, "2", None, None, day(1), 9) for code in "ABC"])
+    for stage in stages.STAGES:
+        stage.run(warehouse)
+    ruled = frame(
+        spark,
+        "ruling_id long, stock_code string, ingestion_date date, "
+        "description string, unit_price string",
+        [
+            (1, "A", day(1), "MUG", "1"),
+            (2, " a", day(1), "JUG", "3"),
+            (3, "A", day(1), "MUG", "n/a"),
+            (4, "A", day(1), "damaged", "2"),
+            (5, "B", day(2), "MUG", "7"),
+            (6, "C", day(1), "MUG", "9"),
+        ],
+    )
+
+    effects = rulings.apply_rulings(warehouse, ruled)
+
+    assert_same_rows(effects, [("A", 1, 0, 1, 0, 1, 0.0, 6.0), ("B", 1, 1, 2, 1, 1, 10.0, 14.0)])
+    before = data_files(warehouse.root)
+    rulings.apply_rulings(warehouse, ruled)
+    assert data_files(warehouse.root) == before
+
+
 def test_a_snapshot_of_nothing_but_notes_empties_its_date(warehouse, set_bronze):
     set_bronze(PRODUCTS, [("K1", "MUG", "1", day(1)), ("K1", "MUG", "1", day(2))])
     stages.CLEAN_PRODUCTS.run(warehouse)
@@ -97,12 +155,14 @@ def test_changed_dimensions_reprice_admit_and_resolve_old_lines(warehouse, set_b
     set_bronze(PRODUCTS, [(code, "MUG", "1", day(1)) for code in "ACD"])
     derive_inputs()
     stages.BUILD_FACT_ORDERS.run(warehouse)
+    earlier = {dimension: updates.Members(warehouse, dimension) for dimension in DIMENSIONS}
     set_bronze(CUSTOMERS, [("7", "Peru", day(2))])
     corrected = [(code, "MUG", "1", day(1)) for code in "AC"]
     set_bronze(PRODUCTS, [*corrected, *((code, "MUG", "3", day(2)) for code in "AB")])
     derive_inputs()
 
-    changes = updates.upsert_fact(warehouse, InvoiceDays())
+    members = {dimension: then.changes() for dimension, then in earlier.items()}
+    changes = updates.upsert_fact(warehouse, None, members)
 
     assert_same_rows(
         changes.selectExpr("invoice_no", "old.revenue AS was", "new.revenue AS now"),
@@ -116,7 +176,7 @@ def test_changed_dimensions_reprice_admit_and_resolve_old_lines(warehouse, set_b
     stage = stages.BUILD_FACT_ORDERS
     rebuilt = stage.transform(*map(warehouse.read, stage.inputs))
     assert_same_rows(warehouse.read(FACT_ORDERS), rebuilt)
-    assert updates.upsert_fact(warehouse, InvoiceDays()).isEmpty()
+    assert updates.upsert_fact(warehouse, None, members).isEmpty()
 
 
 def test_scattered_invoice_days_select_exactly_their_lines(spark):

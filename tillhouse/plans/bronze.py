@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.counting import Counts, log, report
 from tillhouse.functions.lists import one_of
+from tillhouse.sources.catalog_warehouse import Store
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import CSV_OPTIONS, LandingZone, with_status
 from tillhouse.sources.tables import Partition
-from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,17 +23,17 @@ class Loaded:
     counts: Counts = field(default_factory=dict)
 
 
-Loader = Callable[[Warehouse, Feed], Loaded]
+Loader = Callable[[Store, Feed], Loaded]
 
 
 def load_deliveries(
-    warehouse: Warehouse, feed: Feed, landing: LandingZone, batch: DataFrame | None = None
+    warehouse: Store, feed: Feed, landing: LandingZone, batch: DataFrame | None = None
 ) -> Loaded:
     """Load the deliveries that are new to the warehouse, replacing only their partitions.
 
     Every delivery gets a row in the delivery log, also a refused one. The log is written last, so
     that a load which is cut off is done again. A stream passes the CSV rows it has read as
-    ``batch``, and then loads no others.
+    ``batch``. Then only their deliveries are loaded, but whole, even if the batch ends amid one.
     """
     warehouse.prepare(feed.bronze)
     new_ids = _unlogged_ids(warehouse, feed, landing)
@@ -49,7 +49,7 @@ def load_deliveries(
     partitions = sorted(tuple(delivery[stamp] for stamp in feed.stamps) for delivery in used)
     rows_read = 0
     if used:
-        rows = landing.rows(feed) if batch is None else batch
+        rows = landing.rows(feed)
         is_used = one_of("file_id", (delivery["file_id"] for delivery in used))
         rows_read = warehouse.replace(feed.bronze, rows.where(is_used), partitions, clustered=True)
     warehouse.append(feed.delivery_log, warehouse.spark.createDataFrame(verdicts).hint("rebalance"))
@@ -59,7 +59,7 @@ def load_deliveries(
     )
 
 
-def _unlogged_ids(warehouse: Warehouse, feed: Feed, landing: LandingZone) -> list[int]:
+def _unlogged_ids(warehouse: Store, feed: Feed, landing: LandingZone) -> list[int]:
     if not landing.has(feed):
         return []
     logged = warehouse.read_for_update(feed.delivery_log)
@@ -67,7 +67,7 @@ def _unlogged_ids(warehouse: Warehouse, feed: Feed, landing: LandingZone) -> lis
 
 
 def _judged(
-    warehouse: Warehouse,
+    warehouse: Store,
     feed: Feed,
     landing: LandingZone,
     new_ids: list[int],
@@ -78,7 +78,7 @@ def _judged(
     if batch is not None:
         is_loadable = F.col("right_header") & (F.col("data_lines") > 0)
         arrived = arrived.where(one_of("file_id", _file_ids(batch)) | ~is_loadable)
-    logged = warehouse.read(feed.delivery_log).drop("status")
+    logged = warehouse.read_for_update(feed.delivery_log).drop("status")
     return with_status(arrived.unionByName(logged)).where(one_of("file_id", new_ids))
 
 
@@ -88,7 +88,7 @@ def _file_ids(rows: DataFrame) -> list[int]:
 
 
 def load_snapshot_file(
-    warehouse: Warehouse, feed: Feed, folder: str, day: date, hour: int = 0
+    warehouse: Store, feed: Feed, folder: str, day: date, hour: int = 0
 ) -> Loaded:
     """Load ``<folder>/<feed>.csv`` as the snapshot of ``day``, or the load of that ``hour``.
 
@@ -105,14 +105,15 @@ def load_snapshot_file(
     return Loaded(partitions, report(feed.bronze, rows_read=rows_read))
 
 
-def load_nothing(warehouse: Warehouse, feed: Feed) -> Loaded:
+def load_nothing(warehouse: Store, feed: Feed) -> Loaded:
     """Leave bronze as it is, for a build that only derives the later layers."""
     return Loaded(counts=report(feed.bronze, rows_read=0))
 
 
-def import_history(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> Counts:
+def import_history(warehouse: Store, feed: Feed, raw: DataFrame) -> Counts:
     """Take over rows that were loaded and stamped elsewhere, replacing only their partitions."""
     table, rows = feed.bronze, _without_delivery(raw)
+    warehouse.recover(table)
     if warehouse.holds(table):
         return report(table, rows_imported=warehouse.replace(table, rows, table.partitions_of(raw)))
     return report(table, rows_imported=warehouse.overwrite(table, rows))

@@ -16,14 +16,17 @@ from tillhouse.plans.invoice_days import InvoiceDays
 from tillhouse.plans.stages import STAGES, Stage
 from tillhouse.scratch import scratch_scope
 from tillhouse.sources import tables
+from tillhouse.sources.catalog_warehouse import Store
 from tillhouse.sources.feeds import FEEDS, ORDERS, Feed
-from tillhouse.sources.tables import Partition
+from tillhouse.sources.tables import Partition, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.threads import side_by_side
+from tillhouse.threads import all_at_once, side_by_side
 
 # The ten tables that a build writes.
 TABLES = (*(feed.bronze for feed in FEEDS), *(stage.table for stage in STAGES))
 
+_BOOKKEEPING = ("file_id", "invoice_month")
+
 
 class StageFailed(RuntimeError):
     """A stage failed, and no later one was run. The same call will pick up from there."""
@@ -43,7 +46,7 @@ def _running(name: str) -> Iterator[None]:
 
 
 @contextmanager
-def _building(warehouse: Warehouse, stage: Stage) -> Iterator[None]:
+def _building(warehouse: Store, stage: Stage) -> Iterator[None]:
     """Record the stage's table as up to date, once the block has brought it there."""
     with _running(stage.name):
         input_versions = warehouse.versions(stage.inputs)
@@ -51,24 +54,25 @@ def _building(warehouse: Warehouse, stage: Stage) -> Iterator[None]:
         warehouse.mark_built(stage.table, input_versions)
 
 
-def ingest(warehouse: Warehouse, feed: Feed, load: Loader) -> Loaded:
+def ingest(warehouse: Store, feed: Feed, load: Loader) -> Loaded:
     """Run one bronze stage alone."""
     with _running(f"ingest_{feed.name}"), scratch_scope():
+        warehouse.recover(feed.bronze)
         return load(warehouse, feed)
 
 
-def _ingest_all(warehouse: Warehouse, load: Loader) -> dict[Feed, Loaded]:
+def _ingest_all(warehouse: Store, load: Loader) -> dict[Feed, Loaded]:
     return side_by_side(warehouse.spark, partial(ingest, warehouse, load=load), FEEDS)
 
 
-def run_stage(warehouse: Warehouse, stage: Stage) -> Counts:
+def run_stage(warehouse: Store, stage: Stage) -> Counts:
     """Run one silver or gold stage alone."""
     with _building(warehouse, stage), scratch_scope():
         return stage.run(warehouse)
 
 
 def build(
-    warehouse: Warehouse, load: Loader, plan: Sequence[Stage] = STAGES, force: bool = False
+    warehouse: Store, load: Loader, plan: Sequence[Stage] = STAGES, force: bool = False
 ) -> dict[str, Counts]:
     """Run bronze, silver, the dimensions and the fact, and return the counts of each stage.
 
@@ -78,6 +82,21 @@ def build(
     """
     loads = _ingest_all(warehouse, load)
     counts = {f"ingest_{feed.name}": loaded.counts for feed, loaded in loads.items()}
+    return counts | _run_due(warehouse, _with_companions(warehouse, plan), force)
+
+
+def _with_companions(warehouse: Store, plan: Sequence[Stage]) -> list[Stage]:
+    """A plan with the index that updates need, and the revenue table if the warehouse keeps one."""
+    if not isinstance(warehouse, Warehouse):
+        return list(plan)
+    warehouse.recover(tables.REVENUE_BY_DAY)
+    revenue = [stages.BUILD_REVENUE_BY_DAY] if warehouse.holds(tables.REVENUE_BY_DAY) else []
+    companions = {tables.SILVER_ORDERS: [stages.INDEX_LOADS], tables.FACT_ORDERS: revenue}
+    return [each for stage in plan for each in (stage, *companions.get(stage.table, []))]
+
+
+def _run_due(warehouse: Store, plan: Sequence[Stage], force: bool = False) -> dict[str, Counts]:
+    counts = {}
     for step in stages.in_steps(plan):
         due = [stage for stage in step if force or not stage.is_built(warehouse)]
         results = side_by_side(warehouse.spark, partial(run_stage, warehouse), due)
@@ -93,44 +112,60 @@ def update(warehouse: Warehouse, load: Loader) -> None:
     if not all(stage.is_built(warehouse) for stage in STAGES):
         build(warehouse, load)
         return
+    _run_due(warehouse, _with_companions(warehouse, STAGES))
     changed = {feed: loaded.partitions for feed, loaded in _ingest_all(warehouse, load).items()}
-    changed_dimensions = [dimension for dimension in DIMENSIONS if changed[dimension.feed]]
+    if not any(changed.values()):
+        return
+    dimensions = [dimension for dimension in DIMENSIONS if changed[dimension.feed]]
     with scratch_scope():
-        for dimension in changed_dimensions:
-            _update_dimension(warehouse, dimension, changed[dimension.feed])
-        days = _update_lines(warehouse, changed[ORDERS]) if changed[ORDERS] else InvoiceDays()
-        if not stages.BUILD_FACT_ORDERS.is_built(warehouse):
-            with _building(warehouse, stages.BUILD_FACT_ORDERS):
-                updates.upsert_fact(warehouse, days, changed_dimensions)
+        lines, *members = all_at_once(
+            warehouse.spark,
+            partial(_update_lines, warehouse, changed[ORDERS]),
+            *(partial(_update_dimension, warehouse, one, changed[one.feed]) for one in dimensions),
+        )
+        with _building(warehouse, stages.BUILD_FACT_ORDERS):
+            changes = updates.upsert_fact(warehouse, lines, dict(zip(dimensions, members)))
+        if warehouse.holds(tables.REVENUE_BY_DAY) and not dimensions:
+            with _building(warehouse, stages.BUILD_REVENUE_BY_DAY):
+                updates.refresh_revenue(warehouse, InvoiceDays.of(changes))
+    # A new price or country can change the revenue of any day, so that is summed in full.
+    _run_due(warehouse, _with_companions(warehouse, STAGES))
 
 
 def _update_dimension(
     warehouse: Warehouse, dimension: Dimension, snapshots: Sequence[Partition]
-) -> None:
-    """Snapshots that follow all others are merged in. Any other calls for restating the past."""
+) -> DataFrame:
+    """Bring a feed's silver table and dimension up to date, and return the changed members.
+
+    Snapshots that follow all others are merged in. Any other calls for restating the past.
+    """
     table = dimension.feed.silver
     (earliest,) = min(snapshots)
     with _building(warehouse, stages.writing(table)):
         are_latest = warehouse.read(table).where(F.col("ingestion_date") >= earliest).isEmpty()
         updates.refresh_snapshots(warehouse, dimension.feed, snapshots)
     with _building(warehouse, stages.writing(dimension.table)):
+        members = updates.Members(warehouse, dimension)
         if are_latest:
             later = warehouse.read(table).where(table.within(snapshots))
             updates.merge_snapshots(warehouse, dimension, later)
         else:
             updates.restate_dimension(warehouse, dimension, snapshots)
+        return members.changes()
 
 
-def _update_lines(warehouse: Warehouse, loads: Sequence[Partition]) -> InvoiceDays:
-    """Bring silver orders and the calendar up to date, and return the days that changed."""
+def _update_lines(warehouse: Warehouse, loads: Sequence[Partition]) -> DataFrame | None:
+    """Bring silver orders and the calendar up to date, and return the changed lines, if any."""
+    if not loads:
+        return None
     with _building(warehouse, stages.CLEAN_ORDERS):
-        days = InvoiceDays.of(updates.merge_order_loads(warehouse, loads))
+        lines = updates.merge_order_loads(warehouse, loads)
     with _building(warehouse, stages.BUILD_DIM_DATE):
-        updates.refresh_calendar(warehouse, days)
-    return days
+        updates.refresh_calendar(warehouse, lines)
+    return lines
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Store) -> DataFrame:
     """One row for each of the ten stored tables, with its size and the totals that apply to it."""
     current_rows = F.count_if("is_current").alias("current_rows")
     net_quantity = F.sum("quantity").alias("net_quantity")
@@ -152,3 +187,31 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return stack(summaries).select(
         "layer", "table_name", "row_count", "current_rows", "net_quantity", "total_revenue"
     )
+
+
+def describe(warehouse: Store) -> DataFrame:
+    """One row per column of the ten tables, as a reader who knows only their names finds it.
+
+    The columns that only record a row's delivery or lay out the fact are left out.
+    """
+    return stack(_described(warehouse, table) for table in TABLES)
+
+
+def _described(warehouse: Store, table: Table) -> DataFrame:
+    spark, name = warehouse.spark, warehouse.identifier(table)
+    columns = [each for each in spark.catalog.listColumns(name) if each.name not in _BOOKKEEPING]
+    partitioning = [column.name for column in columns if column.isPartition]
+    places = {name: place for place, name in enumerate(partitioning, 1)}
+    rows = (
+        F.struct(
+            F.lit(table.layer).alias("layer"),
+            F.lit(table.name).alias("table_name"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType).alias("data_type"),
+            F.lit(places.get(column.name)).cast("int").alias("partition_position"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column.name)).alias("null_rows"),
+        )
+        for column in columns
+    )
+    return spark.table(name).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

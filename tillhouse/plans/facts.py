@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import total
 from tillhouse.functions.dates import month_key, utc_day
 from tillhouse.functions.keys import UNKNOWN_KEY, row_hash
 from tillhouse.operators.history import covers
@@ -40,6 +41,16 @@ def with_current_country(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return located.withColumn("country", country).drop("is_current")
 
 
+def revenue_by_day(priced: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """The number and net revenue of the dated lines, per invoice day and current country."""
+    dated = priced.where(F.isnotnull("invoice_date"))
+    return (
+        with_current_country(dated, dim_customer)
+        .groupBy(utc_day("invoice_date").alias("invoice_day"), "country")
+        .agg(F.count("*").alias("line_count"), total("revenue").alias("net_revenue"))
+    )
+
+
 def fact_orders(
     lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame
 ) -> DataFrame:

@@ -5,20 +5,27 @@ and returns what the job stored. To run the same jobs on a lasting warehouse, us
 or ``tillhouse.plans.build``.
 """
 
-from datetime import date
+import secrets
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import defaults
+from tillhouse.operators.changes import diff
+from tillhouse.operators.frames import stack_labelled
 from tillhouse.operators.history import History
-from tillhouse.plans import build, facts, silver, stages, updates
-from tillhouse.plans.bronze import load_deliveries
-from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
+from tillhouse.plans import build, facts, rulings, silver, stages, updates
+from tillhouse.plans.bronze import import_history, load_deliveries, load_nothing
+from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.plans.invoice_days import InvoiceDays
+from tillhouse.scratch import materialise, scratch_folder, when_scope_ends
+from tillhouse.sources.catalog_warehouse import LAYERS, CatalogWarehouse
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import FACT_ORDERS, HOURLY, LINE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.threads import side_by_side
@@ -133,6 +140,86 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.control_totals(trial.warehouse)
 
 
+def update_warehouse(
+    spark: SparkSession, data_dir: str, cut_off: datetime = defaults.DELIVERY_CUT_OFF
+) -> DataFrame:
+    """The control totals after two everyday updates: for the files before a cut-off, and the rest.
+
+    Each carries only the effects of new, late and corrected files through the ten stored tables,
+    and leaves them as a full build over all files so far would.
+    """
+    trial = Trial(spark, data_dir, *FEEDS)
+    trial.build_history()
+    recording = Recording.of(trial.extract, *FEEDS)
+    landing = LandingZone(spark, scratch_folder(spark))
+    is_early = F.col("delivered_at") < F.lit(str(cut_off)).cast("timestamp_ntz")
+    for arrives in (is_early, ~is_early):
+        recording.where(arrives).restore(landing)
+        build.update(trial.warehouse, partial(load_deliveries, landing=landing))
+    return build.control_totals(trial.warehouse)
+
+
+def build_into_catalog(
+    spark: SparkSession, data_dir: str, catalog: str | None = None, table_format: str | None = None
+) -> DataFrame:
+    """The columns of the ten tables, as other users find them after two builds in a catalog.
+
+    Each stage reads and writes catalog tables by name: first without the delivered files, then with
+    them. Every column comes with its type, its place in the partitioning and its count of nulls.
+    """
+    prefix = f"tillhouse_{secrets.token_hex(6)}"
+    namespaces = {layer: f"{prefix}_{layer}" for layer in LAYERS}
+    warehouse = CatalogWarehouse(spark, catalog, namespaces, table_format, scratch_folder(spark))
+    for namespace in warehouse.namespaces.values():
+        when_scope_ends(partial(spark.sql, f"DROP NAMESPACE IF EXISTS {namespace} CASCADE"))
+
+    extract = Extract(spark, data_dir)
+    side_by_side(spark, lambda feed: import_history(warehouse, feed, extract.bronze(feed)), FEEDS)
+    build.build(warehouse, load_nothing)
+    landing = Recording.of(extract, *FEEDS).restore()
+    build.build(warehouse, partial(load_deliveries, landing=landing))
+    return build.describe(warehouse)
+
+
+def clean_date_range(
+    spark: SparkSession,
+    data_dir: str,
+    first: date | None = defaults.CLEAN_FROM,
+    last: date | None = None,
+) -> DataFrame:
+    """The silver partitions and their sizes, after cleaning only a range of ingestion dates.
+
+    Silver starts some days behind, and the oldest part of bronze has expired. The history outside
+    the range stays, and still keeps the lines that it holds from being stored again.
+    """
+    extract, warehouse = Extract(spark, data_dir), Warehouse.temporary(spark)
+    day = F.col("ingestion_date")
+
+    def clean(feed: Feed) -> DataFrame:
+        raw, stage = extract.bronze(feed), stages.writing(feed.silver)
+        history = silver.clean(feed, raw.where(day < defaults.CLEANED_UNTIL))
+        warehouse.overwrite(feed.silver, history)
+        import_history(warehouse, feed, raw.where(day >= defaults.BRONZE_KEPT_FROM))
+        stage.run(warehouse, first, last)
+        partitions = warehouse.read(feed.silver).groupBy(*feed.stamps)
+        return partitions.agg(F.count("*").alias("row_count"))
+
+    sizes = {feed.name: rows for feed, rows in side_by_side(spark, clean, FEEDS).items()}
+    processed = day.between(first or day, last or day).alias("processed")
+    return stack_labelled("feed", sizes).select("feed", *HOURLY, "row_count", processed)
+
+
+def apply_product_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the owners' rulings on conflicting snapshots do to each product's versions and revenue.
+
+    A ruling makes its state the only one of its snapshot, so versions may be added or split, and
+    lines recovered or repriced. Conflicts without a ruling stay excluded.
+    """
+    trial = Trial(spark, data_dir, *FEEDS)
+    trial.build(stages.BUILD_FACT_ORDERS)
+    return rulings.apply_rulings(trial.warehouse, trial.extract.table("product_rulings"))
+
+
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and units per country and day, from a build that was cut off and restarted twice.
 
@@ -228,11 +315,14 @@ def upsert_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     trial.supply(stages.BUILD_FACT_ORDERS)
     stages.BUILD_FACT_ORDERS.run(trial.warehouse)
     old_lines = trial.warehouse.read(ORDERS.silver)
+    members = {dimension: updates.Members(trial.warehouse, dimension) for dimension in DIMENSIONS}
     changed = side_by_side(spark, trial.overlay_deliveries, FEEDS)
     trial.supply(stages.BUILD_FACT_ORDERS)
-    old_and_new = old_lines.unionByName(trial.warehouse.read(ORDERS.silver))
-    days = InvoiceDays.of(old_and_new.where(ORDERS.silver.within(changed[ORDERS])))
-    return updates.upsert_fact(trial.warehouse, days).select(
+    new_lines = trial.warehouse.read(ORDERS.silver)
+    days = InvoiceDays.of(old_lines.union(new_lines).where(ORDERS.silver.within(changed[ORDERS])))
+    lines = materialise(diff(days.lines_in(old_lines), days.lines_in(new_lines), LINE))
+    changed_members = {dimension: before.changes() for dimension, before in members.items()}
+    return updates.upsert_fact(trial.warehouse, lines, changed_members).select(
         *LINE,
         "change_type",
         F.col("old.revenue").alias("old_revenue"),

@@ -40,13 +40,16 @@ def describes_product(terms: Sequence[str] = OPERATIONAL_TERMS) -> Column:
     return F.isnotnull("description") & ~as_term("description").isin("", *terms)
 
 
-def clean_products(raw: DataFrame, terms: Sequence[str] = OPERATIONAL_TERMS) -> DataFrame:
+def clean_products(
+    raw: DataFrame, terms: Sequence[str] = OPERATIONAL_TERMS, carried: Sequence[str] = ()
+) -> DataFrame:
     """Normalise codes, type prices, and drop the rows that describe no product."""
     return raw.where(describes_product(terms)).select(
         normalise_code("stock_code").alias("stock_code"),
         F.trim("description").alias("description"),
         parse_price(F.col("unit_price")).alias("unit_price"),
         "ingestion_date",
+        *carried,
     )
 
 

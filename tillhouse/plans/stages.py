@@ -1,16 +1,18 @@
-"""The stages that build silver and gold in full. Each reads stored tables and writes one."""
+"""The stages that build silver and gold. Each reads stored tables and writes one."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillhouse.counting import Counted, Counts, report
-from tillhouse.plans import dimensions, facts, silver
+from tillhouse.plans import dimensions, facts, load_index, silver
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
+from tillhouse.plans.order_batch import OrderBatch
 from tillhouse.sources import tables
+from tillhouse.sources.catalog_warehouse import Store
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -28,16 +30,19 @@ class Stage:
     removes: str | None = None
     row_by_row: bool = False
 
-    def is_built(self, warehouse: Warehouse) -> bool:
+    def is_built(self, warehouse: Store) -> bool:
         return warehouse.is_built(self.table, self.inputs)
 
-    def run(self, warehouse: Warehouse) -> Counts:
+    def run(self, warehouse: Store) -> Counts:
         """Create or fully replace the table, so that a rerun never adds a row."""
         main, *others = (warehouse.read(table) for table in self.inputs)
 
         def write(rows: DataFrame) -> int:
             return warehouse.overwrite(self.table, self.transform(rows, *others), self.row_by_row)
 
+        return self._reported(write, main)
+
+    def _reported(self, write: Callable[[DataFrame], int], main: DataFrame) -> Counts:
         if self.removes is None:
             return report(self.table, rows_written=write(main))
         source = Counted(main)
@@ -46,7 +51,38 @@ class Stage:
         return report(self.table, rows_read=source.total, **removed, rows_written=written)
 
 
-CLEAN_CUSTOMERS = Stage(
+class Cleaning(Stage):
+    """A silver stage. It replaces only the partitions it processes, so bronze may expire."""
+
+    def run(self, warehouse: Store, first: date | None = None, last: date | None = None) -> Counts:
+        """Clean the bronze partitions from ``first`` to ``last``, by default all that there are.
+
+        Within a given range, silver partitions that bronze lacks are emptied, unless they are older
+        than all of bronze. An order line that any other silver partition holds is not stored again.
+        """
+        (bronze,), table = self.inputs, self.table
+        warehouse.recover(table)
+        if not (first or last or warehouse.holds(table)):
+            return super().run(warehouse)
+
+        raw = warehouse.read(bronze)
+        warehouse.prepare(table)
+        due, stored = set(warehouse.partitions(bronze)), set(warehouse.partitions(table))
+        if first or last:
+            start = max(first or date.min, min((day for day, *_ in due), default=date.max))
+            due = {load for load in due | stored if start <= load[0] <= (last or date.max)}
+
+        def write(rows: DataFrame) -> int:
+            if self.row_by_row or stored <= due:
+                cleaned = self.transform(rows)
+            else:
+                cleaned = OrderBatch(rows).lines_missing_from(warehouse.read_outside(table, [*due]))
+            return warehouse.replace(table, cleaned, due, self.row_by_row)
+
+        return self._reported(write, raw.where(bronze.within(due)))
+
+
+CLEAN_CUSTOMERS = Cleaning(
     "clean_customers",
     silver.clean_customers,
     (tables.BRONZE_CUSTOMERS,),
@@ -54,7 +90,7 @@ CLEAN_CUSTOMERS = Stage(
     removes="rows_removed",
     row_by_row=True,
 )
-CLEAN_PRODUCTS = Stage(
+CLEAN_PRODUCTS = Cleaning(
     "clean_products",
     silver.clean_products,
     (tables.BRONZE_PRODUCTS,),
@@ -62,13 +98,14 @@ CLEAN_PRODUCTS = Stage(
     removes="rows_removed",
     row_by_row=True,
 )
-CLEAN_ORDERS = Stage(
+CLEAN_ORDERS = Cleaning(
     "clean_orders",
     silver.clean_orders,
     (tables.BRONZE_ORDERS,),
     tables.SILVER_ORDERS,
     removes="duplicates_removed",
 )
+INDEX_LOADS = Stage("index_loads", load_index.entries, (tables.SILVER_ORDERS,), tables.LOAD_INDEX)
 BUILD_DIM_CUSTOMER = Stage(
     "build_dim_customer", CUSTOMER.build, (tables.SILVER_CUSTOMERS,), tables.DIM_CUSTOMER
 )
@@ -91,6 +128,12 @@ BUILD_FACT_POINT_IN_TIME = Stage(
     tables.FACT_POINT_IN_TIME,
     removes="lines_left_out",
 )
+BUILD_REVENUE_BY_DAY = Stage(
+    "revenue_by_day",
+    facts.revenue_by_day,
+    (tables.FACT_ORDERS, tables.DIM_CUSTOMER),
+    tables.REVENUE_BY_DAY,
+)
 
 # What every build runs after the three bronze loads, in this order.
 STAGES = (

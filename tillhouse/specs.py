@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, and the tests compare the Spark jobs with them. They
 aim to be obviously right, not fast. A file may build on others by naming them in a ``-- uses:``
-line. There, ``new_<name>`` stands for ``<name>`` over bronze with all deliveries loaded.
+line. There, ``new_<name>`` stands for ``<name>`` over bronze with all deliveries loaded, and
+``ruled_<name>`` for it over the product rulings, whose ids travel within ``ingestion_date``.
 """
 
 import re
@@ -36,6 +37,11 @@ def _gather(name: str, statements: dict[str, str]) -> None:
 
 
 def _statement(name: str) -> str:
+    if name.startswith("ruled_"):
+        stamp = "struct_pack(day := ingestion_date, ruling_id) AS ingestion_date"
+        rulings = f"SELECT stock_code, description, unit_price, {stamp} FROM product_rulings"
+        statement = spec_sql(name.removeprefix("ruled_"))
+        return f"WITH bronze_products AS ({rulings}) FROM ({statement})\n"
     if not name.startswith("new_"):
         return _FILES[name].read_text(encoding="utf-8")
     loads = ", ".join(f"ingest_{feed.name}" for feed in FEEDS)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import bronze, stages
+from tillhouse.plans import bronze, build, stages
 from tillhouse.plans.stages import Stage
 from tillhouse.scratch import materialise
 from tillhouse.sources.extract import Extract
@@ -63,6 +63,11 @@ class Trial:
         landing, *_ = all_at_once(self.spark, restore, *imports)
         return landing
 
+    def build_history(self) -> None:
+        """Store all ten tables, as they are before any of the extract's deliveries is loaded."""
+        side_by_side(self.spark, self._import, self._feeds)
+        build.build(self.warehouse, bronze.load_nothing)
+
     def _import(self, feed: Feed) -> None:
         self.warehouse.unmount(feed.bronze)
         bronze.import_history(self.warehouse, feed, self.extract.bronze(feed))
