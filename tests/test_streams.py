@@ -9,7 +9,7 @@ from tests.extracts import deliver
 from tests.helpers import assert_same_rows, day, frame, raw_rows
 from tillhouse.plans import bronze
 from tillhouse.sources import tables
-from tillhouse.sources.feeds import ORDERS, PRODUCTS
+from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.landing import LandingZone
 from tillhouse.streaming import streams
 
@@ -117,3 +117,44 @@ def test_the_latest_file_wins_even_if_it_lands_first(spark, warehouse, tmp_path)
         [("corrected", 1, 9), ("sent", 4, 10), ("again", 4, 10)],
     )
     assert warehouse.read(ORDERS.delivery_log).count() == 5
+
+
+@pytest.mark.parametrize(
+    "make_stream", [*EXPECTED, streams.dim_product], ids=lambda stream: stream.__name__
+)
+def test_a_stream_that_only_adds_refuses_a_correction(spark, warehouse, make_stream):
+    feed = PRODUCTS if make_stream is streams.dim_product else ORDERS
+    for table in (tables.DIM_CUSTOMER, tables.DIM_PRODUCT):
+        warehouse.prepare(table)
+
+    def arrive(number: str) -> None:
+        line = ("1", "MUG", number, "1/1/2024 9:00", "7", day(1), 9)
+        row = line if feed == ORDERS else ("MUG", "MUG", number, day(1))
+        bronze.import_history(warehouse, feed, raw_rows(spark, feed, [row]))
+        make_stream(warehouse, streams.follow_bronze(warehouse, feed)).catch_up()
+
+    arrive("500")
+    with pytest.raises(StreamingQueryException, match="changed after the stream"):
+        arrive("5")
+
+
+def test_the_whole_warehouse_takes_back_what_corrections_withdraw(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    stream = streams.whole_warehouse(warehouse, LandingZone(spark, str(landing)))
+
+    def assert_revenue(*expected: tuple) -> None:
+        stream.catch_up()
+        assert_same_rows(warehouse.read(tables.REVENUE_BY_DAY), expected)
+
+    deliver(landing, CUSTOMERS, 1, ["7,Peru"], day(1))
+    deliver(landing, PRODUCTS, 2, ["MUG,MUG,50"], day(1))
+    deliver(landing, ORDERS, 3, ["1,MUG,500,1/1/2024 9:00,7", "2,MUG,1,1/2/2024 9:00,"], day(2), 9)
+    assert_revenue((day(1), "Peru", 1, 25_000.0), (day(2), "Unknown", 1, 50.0))
+
+    deliver(landing, ORDERS, 4, ["1,MUG,5,1/1/2024 9:00,7"], day(2), 9)
+    run_until_lost(stream)
+    assert_revenue((day(1), "Peru", 1, 250.0))
+
+    deliver(landing, CUSTOMERS, 5, ["7,Chile"], day(1))
+    deliver(landing, PRODUCTS, 6, ["MUG,MUG,5"], day(1))
+    assert_revenue((day(1), "Chile", 1, 25.0))

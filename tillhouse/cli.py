@@ -15,14 +15,24 @@ from tillhouse.registry import all_queries, summary
 from tillhouse.scratch import scratch_scope
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import ForeignTable
+from tillhouse.sources.catalog_warehouse import LAYERS
 from tillhouse.sources.warehouse import TableNotReady
 
-_OPTION_TYPES = {date: date.fromisoformat, date | None: date.fromisoformat, int: int}
+_OPTION_TYPES = {
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    int: int,
+    str | None: str,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, on the given session or a new one."""
-    args = _parser(datetime.now(UTC)).parse_args(argv)
+    parser = _parser(datetime.now(UTC))
+    args = parser.parse_args(argv)
+    if "stage" in args and (args.first or args.last) and args.stage not in commands.CLEANINGS:
+        parser.error("only the silver stages take a range of dates")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -44,7 +54,7 @@ def _parser(now: datetime) -> ArgumentParser:
     def add(name: str, command: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         options = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        if command is not commands.run_query:
+        if command not in (commands.run_query, commands.build_catalog):
             options.add_argument("warehouse", help="the folder of the warehouse")
             options.add_argument("--name", help="the prefix of its namespaces in Spark's catalog")
         return options
@@ -54,17 +64,31 @@ def _parser(now: datetime) -> ArgumentParser:
     _add_sources(build, now)
     _add_sources(add("update", commands.update), now)
 
+    catalog = add("build-catalog", commands.build_catalog)
+    catalog.add_argument("catalog", help="the Spark catalog to build in")
+    catalog.add_argument("--format", help="the format of new tables (the session's default)")
+    catalog.add_argument(
+        "--namespaces", nargs=3, default=LAYERS, metavar=LAYERS, help="the layers' namespaces"
+    )
+    _add_sources(catalog, now)
+
     stage = add("stage", commands.run_stage)
     stage.add_argument("stage", choices=[*commands.LOADS, *commands.STAGES])
+    for end in ("first", "last"):
+        stage.add_argument(
+            f"--{end}", type=date.fromisoformat, help=f"the {end} date for a silver stage to clean"
+        )
     _add_sources(stage, now)
 
     stream = add("stream", commands.run_stream)
     followed = stream.add_mutually_exclusive_group(required=True)
     followed.add_argument("--landing", help="load order deliveries from this landing zone")
+    followed.add_argument("--update-from", help="keep all tables up to date from this landing zone")
     followed.add_argument("--into", choices=commands.STREAMS, help="follow bronze into this table")
     stream.add_argument("--interval", help="keep running, with a batch every so often: '5 minutes'")
 
     add("audit", commands.audit)
+    add("settle", commands.settle).add_argument("rulings", help="a Parquet table of rulings")
 
     history = add("import", commands.import_bronze).add_mutually_exclusive_group(required=True)
     history.add_argument("--extract", help="a folder with bronze_<feed>.parquet")
@@ -73,7 +97,7 @@ def _parser(now: datetime) -> ArgumentParser:
     publish = add("publish", commands.publish)
     publish.add_argument("catalog", help="the Spark catalog to copy into")
     publish.add_argument("--format", default="iceberg", help="the format of the copies")
-    publish.add_argument("--layers", nargs="+", choices=commands.LAYERS, default=["gold"])
+    publish.add_argument("--layers", nargs="+", choices=LAYERS, default=["gold"])
 
     _add_queries(add("query", commands.run_query), now)
     return parser

@@ -4,19 +4,24 @@ from argparse import Namespace
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.plans import bronze, build, stages
+from tillhouse.plans import bronze, build, rulings, stages
 from tillhouse.quality import audits
 from tillhouse.sources import exchange
+from tillhouse.sources.catalog_warehouse import LAYERS, CatalogWarehouse
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import streams
 
-LAYERS = ("bronze", "silver", "gold")
 LOADS = {f"ingest_{feed.name}": feed for feed in FEEDS}
-STAGES = {stage.name: stage for stage in (*stages.STAGES, stages.BUILD_FACT_POINT_IN_TIME)}
+STAGES = {
+    stage.name: stage
+    for stage in (*stages.STAGES, stages.BUILD_FACT_POINT_IN_TIME, stages.BUILD_REVENUE_BY_DAY)
+}
+CLEANINGS = {name: stage for name, stage in STAGES.items() if isinstance(stage, stages.Cleaning)}
 STREAMS = {
     "silver_orders": (ORDERS, streams.silver_orders),
     "dim_product": (PRODUCTS, streams.dim_product),
@@ -35,6 +40,13 @@ def build_all(spark: SparkSession, args: Namespace) -> None:
     build.build(_warehouse(spark, args), _loader(spark, args), force=args.force)
 
 
+def build_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Load new files and build silver and gold, all directly in the tables of a catalog."""
+    namespaces = dict(zip(LAYERS, args.namespaces))
+    warehouse = CatalogWarehouse(spark, args.catalog, namespaces, args.format)
+    build.build(warehouse, _loader(spark, args))
+
+
 def update(spark: SparkSession, args: Namespace) -> None:
     """Load new files, and change only the rows of silver and gold that they affect."""
     build.update(_warehouse(spark, args), _loader(spark, args))
@@ -44,6 +56,8 @@ def run_stage(spark: SparkSession, args: Namespace) -> None:
     """Run one stage alone."""
     if args.stage in LOADS:
         build.ingest(_warehouse(spark, args), LOADS[args.stage], _loader(spark, args))
+    elif args.first or args.last:
+        CLEANINGS[args.stage].run(_warehouse(spark, args), args.first, args.last)
     else:
         build.run_stage(_warehouse(spark, args), STAGES[args.stage])
 
@@ -53,6 +67,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     if args.landing:
         stream = streams.bronze_orders(warehouse, LandingZone(spark, args.landing))
+    elif args.update_from:
+        stream = streams.whole_warehouse(warehouse, LandingZone(spark, args.update_from))
     else:
         feed, make_stream = STREAMS[args.into]
         stream = make_stream(warehouse, streams.follow_bronze(warehouse, feed))
@@ -68,6 +84,12 @@ def audit(spark: SparkSession, args: Namespace) -> None:
         raise AuditFailed(f"{failed} of the rules failed; see {warehouse.root}/audit")
 
 
+def settle(spark: SparkSession, args: Namespace) -> None:
+    """Settle conflicting product snapshots by manual rulings, and show the largest effects."""
+    effects = rulings.apply_rulings(_warehouse(spark, args), spark.read.parquet(args.rulings))
+    effects.orderBy(F.desc(F.abs(F.col("new_revenue") - F.col("old_revenue")))).show(truncate=False)
+
+
 def import_bronze(spark: SparkSession, args: Namespace) -> None:
     """Add the snapshots and loads that were collected elsewhere to bronze."""
     warehouse = _warehouse(spark, args)

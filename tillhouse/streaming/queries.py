@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import REPLAY_BATCHES
 from tillhouse.functions.aggregates import money
-from tillhouse.plans import silver
+from tillhouse.plans import build, silver, stages
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.sources import tables
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.feeds import ORDERS, PRODUCTS, Feed
+from tillhouse.sources.feeds import FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import HOURLY, LINE, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import streams
 from tillhouse.threads import all_at_once
 from tillhouse.trials import replay
+from tillhouse.trials.trial import Trial
 
 
 def stream_ingest_orders(
@@ -34,7 +35,8 @@ def stream_ingest_orders(
     """
     warehouse = Warehouse.temporary(spark)
     warehouse.prepare(tables.BRONZE_ORDERS)
-    replay.replay_deliveries(warehouse, Recording.of(Extract(spark, data_dir), ORDERS), batches)
+    recording = Recording.of(Extract(spark, data_dir), ORDERS)
+    replay.replay_deliveries(warehouse, recording, batches, streams.bronze_orders)
     return warehouse.read(tables.BRONZE_ORDERS).select(*ORDERS.raw_columns, "file_id")
 
 
@@ -96,6 +98,23 @@ def stream_order_quality(
     return _replayed(extract, ORDERS, streams.load_monitor, table, batches).drop("batch_id")
 
 
+def stream_warehouse(
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Revenue per invoice day and country, kept live with all ten tables as files of any feed land.
+
+    A corrected load takes its lines back, a new price reprices past days, and a customer's move
+    shifts their lines to the new country. So the tables always equal those of a full build.
+    """
+    trial = Trial(spark, data_dir, *FEEDS)
+    trial.build_history()
+    build.run_stage(trial.warehouse, stages.BUILD_REVENUE_BY_DAY)
+    recording = Recording.of(trial.extract, *FEEDS)
+    replay.replay_deliveries(trial.warehouse, recording, batches, streams.whole_warehouse)
+    totals = trial.warehouse.read(tables.REVENUE_BY_DAY)
+    return totals.withColumn("net_revenue", money("net_revenue"))
+
+
 def _replayed(
     extract: Extract,
     feed: Feed,

@@ -13,51 +13,64 @@ from pyspark.sql import functions as F
 
 from tillhouse.counting import report
 from tillhouse.functions.dates import date_key, utc_day
-from tillhouse.functions.keys import row_hash
-from tillhouse.functions.parsing import parse_invoice_time
-from tillhouse.operators.joins import lookup
-from tillhouse.plans import silver
 from tillhouse.plans.facts import invoice_month
-from tillhouse.plans.invoice_days import InvoiceDays
-from tillhouse.sources.tables import FACT_ORDERS, LINE_SCHEMA, Table
+from tillhouse.plans.order_batch import OrderBatch
+from tillhouse.scratch import materialise
+from tillhouse.sources.feeds import Feed
+from tillhouse.sources.tables import DAILY, FACT_ORDERS, LINE_SCHEMA, Table
 from tillhouse.sources.warehouse import Warehouse
 
-_INVOICE = ("invoice_no", "invoice_date")
 _SEEN_SCHEMA = (
     f"{LINE_SCHEMA}, ingestion_date date, ingestion_hour int, batch_id bigint, date_key int, "
     "invoice_month int"
 )
 
 
-class OrderBatch:
-    """A batch of raw order rows, and the invoice ``days`` that it touches."""
+class PastChanged(RuntimeError):
+    """A stream that only adds to its table was sent a correction of what it has consumed."""
 
-    def __init__(self, raw: DataFrame):
-        self.raw = raw
-        cleaned = F.trim("invoice_no"), parse_invoice_time(F.col("invoice_date"))
-        invoices = raw.select(*_INVOICE).distinct().select(*cleaned).toDF(*_INVOICE)
-        self._invoices, self.days = InvoiceDays.while_storing(invoices)
 
-    def lines_missing_from(self, stored: DataFrame) -> DataFrame:
-        """The cleaned lines to append to a table. After a partial append, the rest of them."""
-        # A hash collision only lets a few more stored lines take part in the exact comparison.
-        invoice = row_hash(*_INVOICE).alias("invoice")
-        of_days = self.days.lines_in(stored).select("*", invoice)
-        known = lookup(of_days, self._invoices.select(invoice), ["invoice"], "left_semi")
-        return silver.first_copies(silver.typed_orders(self.raw), known)
+def refuse_corrections(
+    warehouse: Warehouse, stream: str, feed: Feed, batch: DataFrame, batch_id: int
+) -> None:
+    """Note the batch's loads, and fail if it replaces one, or fills in an earlier snapshot.
 
-    def first_seen(self, warehouse: Warehouse, stream: str, batch_id: int) -> DataFrame:
-        """The cleaned lines that no earlier batch of the stream held; the same on a replay."""
-        seen = replace(FACT_ORDERS, layer="state", name=f"seen_by_{stream}", schema=_SEEN_SCHEMA)
-        new = self.lines_missing_from(warehouse.read_for_update(seen)).withColumns(
-            {
-                "batch_id": F.lit(batch_id),
-                "date_key": date_key(utc_day("invoice_date")),
-                "invoice_month": invoice_month(),
-            }
+    A load may span batches, so its versions are told apart by the ``write_id`` of their files. A
+    snapshot comes whole, so it may come in just one batch.
+    """
+    is_daily = feed.stamps == DAILY
+    if not is_daily and "write_id" not in batch.columns:
+        return
+    consumed = Table("state", f"loads_of_{stream}", "load string, origin string")
+    origin = F.lit(str(batch_id)) if is_daily else F.col("write_id")
+    known = warehouse.read_for_update(consumed)
+    loads = batch.select(F.expr(feed.bronze.partition_label), origin).distinct()
+    new = materialise(loads.toDF(*known.columns).subtract(known))
+    if is_daily:
+        clashes = new.where(F.col("load") <= known.select(F.max("load")).scalar())
+    else:
+        clashes = new.join(known, "load", "left_semi")
+    if clash := clashes.first():
+        raise PastChanged(
+            f"{feed.name} of {clash.load} changed after the stream {stream} had passed it; "
+            "use update or the whole-warehouse stream, which restate the past"
         )
-        report(seen, lines_added=warehouse.append(seen, new))
-        return self.days.lines_in(warehouse.read(seen)).where(F.col("batch_id") == batch_id)
+    warehouse.rewrite(consumed, known.union(new).hint("rebalance"))
+
+
+def first_seen(warehouse: Warehouse, stream: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The cleaned lines that no earlier batch of the stream held; the same on a replay."""
+    orders = OrderBatch(batch)
+    seen = replace(FACT_ORDERS, layer="state", name=f"seen_by_{stream}", schema=_SEEN_SCHEMA)
+    new = orders.lines_missing_from(warehouse.read_for_update(seen)).withColumns(
+        {
+            "batch_id": F.lit(batch_id),
+            "date_key": date_key(utc_day("invoice_date")),
+            "invoice_month": invoice_month(),
+        }
+    )
+    report(seen, lines_added=warehouse.append(seen, new))
+    return orders.days.lines_in(warehouse.read(seen)).where(F.col("batch_id") == batch_id)
 
 
 def accumulate(
