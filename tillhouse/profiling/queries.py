@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import exists
 from tillhouse.functions.parsing import parse_price, parse_quantity
 from tillhouse.functions.text import normalise_code
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.plans.layers import open_layers
-from tillhouse.profiling import ambiguity, columns, descriptions, orders
+from tillhouse.profiling import ambiguity, columns, descriptions, files, orders
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.recording import Recording
 from tillhouse.sources.tables import DAILY
 
 _CANDIDATE_KEYS = {CUSTOMERS: "customer_id", PRODUCTS: "stock_code", ORDERS: "invoice_no"}
@@ -24,6 +28,17 @@ def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled("feed", profiles)
 
 
+def profile_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered CSV file's size, duplicate rows, and missing and unusable values per column.
+
+    It goes by the file's own header and loads nothing, so it also shows why a file is refused. The
+    folder may be a landing zone itself, or an extract with recorded deliveries.
+    """
+    if exists(spark, f"{data_dir}/landing_files.parquet"):
+        return files.profile_files(Recording.of(Extract(spark, data_dir)).restore())
+    return files.profile_files(LandingZone(spark, data_dir))
+
+
 def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's candidate key identifies a row, day by day.
 

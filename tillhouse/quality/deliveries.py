@@ -1,9 +1,10 @@
 """A check of recorded deliveries against their feeds' schemas, to run before loading them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.counting import report
+from tillhouse.functions.parsing import field_count
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.feeds import by_feed
 from tillhouse.sources.landing import is_data_line, with_status
@@ -18,15 +19,6 @@ MISSHAPEN_LINES = Table(
     ("feed",),
 )
 
-# A field in double quotes, within which a backslash escapes the next character.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
-
-
-def field_count(line: Column) -> Column:
-    """The number of CSV fields in a line. Empty ones count, and quoted commas separate nothing."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(unquoted, ","))
-
 
 def misshapen_lines(recording: Recording) -> DataFrame:
     """The data lines with fewer or more fields than their feed has."""
