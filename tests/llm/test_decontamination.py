@@ -44,7 +44,9 @@ def test_contamination(spark, window, slop, block_bytes):
     expected = []
     for doc_id, text in texts.items():
         words = terms(text)
-        found = [(i, span) for i, item in items for span in occurrences(words, terms(item), window, slop)]
+        found = [
+            (i, span) for i, item in items for span in occurrences(words, terms(item), window, slop)
+        ]
         hit = {position for _, span in found for position in span}
         expected.append((doc_id, len(words), len(hit), sorted({i for i, _ in found} - {None})))
     index = postings.build_index(corpora.awkward_documents(spark, texts))

@@ -50,7 +50,8 @@ def test_against_all_pairs(spark, distance, similarity, block_size):
     bases = [prose(rng, words) for words in (1, 8, 30, 60, 60, 60, 100)]
     pool = [edited(rng, rng.choice(bases), rng.choice([0, 1, 1])) for _ in range(150)]
     pool += [edited(rng, bases[-1], rng.randrange(4)) for _ in range(60)]
-    pool += [" ".join(reversed(base.split())) for base in bases] + ["", "---", bases[1].upper() + "!"]
+    pool += [" ".join(reversed(base.split())) for base in bases]
+    pool += ["", "---", bases[1].upper() + "!"]
     made = ["\n".join(rng.choices(pool, k=rng.randrange(1, 9))) for _ in range(70)]
     long_line = prose(rng, 20_000)
     texts = corpora.numbered([*made, long_line, edited(rng, long_line, 1), *corpora.ODD_TEXTS])

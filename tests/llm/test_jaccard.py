@@ -71,7 +71,8 @@ def test_every_link_between_different_sets_is_found_in_small_tiles(spark, no_bro
 
 def test_one_document_of_a_group_stays_with_its_columns(spark):
     text = prose(random.Random(2), 100)
-    docs = corpora.awkward_documents(spark, {3: text, 1: f"{text} more", 2: "other", 4: None, 5: ""})
+    texts = {3: text, 1: f"{text} more", 2: "other", 4: None, 5: ""}
+    docs = corpora.awkward_documents(spark, texts)
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row[0] for row in rows_of(kept)) == [1, 2, 4, 5]

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, rows_of, settings
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import corpora
 from tillhouse.llm import mixing
+from tillhouse.session import temporary_settings
 
 DOCS = "doc_id long, text string, source string"
 WEIGHTS = "source string, weight double"
@@ -34,7 +35,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, no_broadc
     sources = ["hot"] * 6 + ["rare", None, None, "unweighted"]
     rows = [(i, "word\t" * rng.randrange(40), rng.choice(sources)) for i in range(900)]
     docs = frame(spark, DOCS, [*rows, (900, None, "hot"), (901, " ", "blank")])
-    weights = frame(spark, WEIGHTS, [("hot", 1), ("rare", 5), (None, 0.5), (None, 0.2), ("blank", 1)])
+    wanted = [("hot", 1), ("rare", 5), (None, 0.5), (None, 0.2), ("blank", 1)]
+    weights = frame(spark, WEIGHTS, wanted)
     plan = mixing.plan_mix(docs, weights, volume=1.0, max_epochs=2.5)
 
     found = plan.collect()
@@ -46,7 +48,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, no_broadc
         assert {row.copies for row in own} == copies
         assert abs(sum(row.taken for row in own) - targets[source]) <= 20
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "37"}):
         assert_same_rows(mixing.plan_mix(docs.repartition(5), weights, 1.0, 2.5), plan)
     assert sorted(mixing.plan_mix(docs, weights, 1.0, 2.5, seed=1).collect()) != sorted(found)
 

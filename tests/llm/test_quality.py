@@ -21,7 +21,7 @@ def counts(text: str) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     runs = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(runs)
-    repeated = {start + step for start, run in enumerate(runs) if times[run] > 1 for step in range(8)}
+    repeated = {at + step for at, run in enumerate(runs) if times[run] > 1 for step in range(8)}
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -47,7 +47,8 @@ def test_a_hidden_list_is_recovered_despite_wrong_labels(spark):
 
     tested = {frozenset(condition.feature for condition in rule) for rule in rules.rules[:2]}
     assert tested == {frozenset("xy"), frozenset("z")}
-    assert points.where("id >= 4000").where(truth != rules.rejecting_rule().isNotNull()).count() < 40
+    is_wrong = truth != rules.rejecting_rule().isNotNull()
+    assert points.where("id >= 4000").where(is_wrong).count() < 40
 
 
 def test_junk_goes_and_prose_stays(spark):

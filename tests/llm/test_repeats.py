@@ -67,7 +67,8 @@ def test_repeats_of_all_kinds(spark, length, batch_segments):
     passage, long_text = prose(rng, 70), prose(rng, 20_000)
     made = [f"{prose(rng, rng.randrange(50))} {passage} {prose(rng, 9)}" for _ in range(40)]
     made += [edited(rng, made[0], rng.randrange(3)) for _ in range(40)]
-    made += [long_text, long_text[32_700:33_000], long_text[5000 : 5000 + length], long_text[:length][1:]]
+    made += [long_text, long_text[32_700:33_000]]
+    made += [long_text[5000 : 5000 + length], long_text[:length][1:]]
     made += ["x" * length, "y" * (length + 1), "la é " * 900, prose(rng, 400, vocabulary=2)]
     made += [f"{prose(rng, 9)} {'zo' * (length // 2 + extra)}!" for extra in (-1, 0, 1)]
     texts = corpora.numbered([*made, *corpora.ODD_TEXTS])

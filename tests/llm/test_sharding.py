@@ -23,7 +23,8 @@ def test_equal_texts_stay_together_in_shards_of_equal_counts(spark):
     docs = corpora.documents(spark, texts)
     places = rows_of(sharding.place(docs, sharding.equal_text_links(docs), 5, "rows"))
 
-    assert {row[:2] for row in places} == {(i, len((t or "").encode()) + 1) for i, t in texts.items()}
+    sizes = {(doc_id, len((text or "").encode()) + 1) for doc_id, text in texts.items()}
+    assert {row[:2] for row in places} == sizes
     assert sorted(Counter(shard for _, _, shard, _ in places).values()) == [67, 68, 68, 68, 68]
     assert_gapless([row[2:] for row in places])
     shards_of = defaultdict(set)

@@ -71,7 +71,7 @@ def test_the_dictionary_comes_from_the_first_frame(pack):
     encoder = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(RECORD), write_content_size=False
     )
-    frames = encoder.compress(RECORD) + skippable_frame(SKIPPABLE + 1, b"?") + encoder.compress(RECORD)
+    frames = skippable_frame(SKIPPABLE + 1, b"?").join([encoder.compress(RECORD)] * 2)
     assert outcomes(skippable_frame(DICTIONARY, pack(RECORD)) + frames) == [b"hello", b"hello"]
     assert b"hello" not in outcomes(frames)
 

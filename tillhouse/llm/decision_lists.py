@@ -37,13 +37,14 @@ Rule = tuple[Condition, ...]
 
 @dataclass(frozen=True)
 class DecisionList:
-    """Rules that each reject the rows meeting all their conditions. The first that applies counts."""
+    """Rules that reject the rows meeting all their conditions. The first that applies counts."""
 
     rules: tuple[Rule, ...]
 
     def sql(self) -> str:
-        """A CASE expression for the number of the rule that rejects a row, and null if none does."""
-        cases = [f"  WHEN {_all_of(rule)} THEN {number}" for number, rule in enumerate(self.rules, 1)]
+        """A CASE expression for the number of the rule that rejects a row; null if none does."""
+        numbered = enumerate(self.rules, 1)
+        cases = [f"  WHEN {_all_of(rule)} THEN {number}" for number, rule in numbered]
         return "\n".join(["CASE", *cases, "END"]) if cases else "CAST(NULL AS INT)"
 
     def rejecting_rule(self) -> Column:
@@ -125,8 +126,8 @@ def _splits(histograms: list[Row]) -> Iterator[tuple[float, float, Condition, in
         for lower, upper in pairwise(bins):
             bad_below, good_below = bad_below + lower.bad, good_below + lower.good
             threshold = _round_between(lower.most, upper.least)
-            sides = {"<=": (bad_below, good_below), ">": (all_bad - bad_below, all_good - good_below)}
-            for operator, (bad, good) in sides.items():
+            above = all_bad - bad_below, all_good - good_below
+            for operator, bad, good in ("<=", bad_below, good_below), (">", *above):
                 if bad:
                     gain = bad * math.log(bad * (all_bad + all_good) / (all_bad * (bad + good)))
                     yield gain, upper.bin - lower.bin, Condition(feature, operator, threshold), good
@@ -140,7 +141,7 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _prune(examples: DataFrame, rule: Rule) -> tuple[Rule, int, int]:
-    """The best beginning of a rule on the pruning examples, and the bad and good it covers in all."""
+    """A rule's best beginning on the pruning examples, and all bad and good ones it covers."""
     met = reduce(
         lambda later, condition: F.when(F.expr(str(condition)), later + 1).otherwise(0),
         reversed(rule),

@@ -13,10 +13,10 @@ def contamination(
 ) -> DataFrame:
     """What each indexed document shares with a benchmark, whose rows have ``item_id`` and ``text``.
 
-    A word is *hit* if it lies within an occurrence of ``window`` consecutive words of an item, or of
-    a whole shorter item; ``postings.search`` has the details. Returns ``doc_id``, ``n_words``,
-    ``n_hit`` and the sorted ``items`` that occur. An item without an id hits words but isn't listed.
-    An empty benchmark hits nothing, and an empty index gives an empty result.
+    A word is *hit* if it lies within an occurrence of ``window`` consecutive words of an item, or
+    of a whole shorter item; ``postings.search`` has the details. Returns ``doc_id``, ``n_words``,
+    ``n_hit`` and the sorted ``items`` that occur. An item without an id hits words but isn't
+    listed. An empty benchmark hits nothing, and an empty index gives an empty result.
     """
     hits = (
         postings.search(index, benchmark, window, slop)
@@ -36,7 +36,7 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
 ) -> DataFrame:
-    """The documents without a hit, with all their columns. Ids count as in ``corpus.one_per_id``."""
+    """The documents without a hit, with all their columns. Ids are as in ``corpus.one_per_id``."""
     docs = one_per_id(docs)
     quoting = _quoting(docs, benchmark, window, slop)
     return docs.join(quoting, "doc_id", "left_anti").select(docs["*"])

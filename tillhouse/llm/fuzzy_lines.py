@@ -44,6 +44,7 @@ def deduplicate_lines(
     firsts = _first_lines(texts, max_distance, min_similarity, block_size)
 
     lines = F.col("lines")
+    n_lines = F.zeroifnull(F.array_size(lines)).cast("long")
     wordless = F.transform(lines, lambda line, number: F.when(~line.rlike(_TOKEN), number))
     kept = F.sort_array(F.concat(F.array_compact(wordless), F.ifnull("firsts", F.array())))
     return (
@@ -52,8 +53,8 @@ def deduplicate_lines(
         .withColumn("kept", kept)
         .select(
             "doc_id",
-            F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),
-            F.zeroifnull(F.array_size(lines) - F.array_size("kept")).cast("long").alias("n_removed"),
+            n_lines.alias("n_lines"),
+            F.zeroifnull(n_lines - F.array_size("kept")).alias("n_removed"),
             F.array_join(F.transform("kept", lambda number: lines[number]), "\n").alias("text"),
         )
     )
@@ -135,11 +136,10 @@ def _single_partners(members: DataFrame, max_distance: int) -> DataFrame:
     blocks = groups.overlapping_blocks(members).groupBy("bucket", "block").agg(forms.alias("forms"))
 
     def pair(form: Column) -> Column:
-        close = F.filter(
-            "forms",
-            lambda other: simhash.distance(form["fingerprint"], other["fingerprint"]) <= max_distance,
-        )
-        return F.struct(close[0]["node"].alias("a"), form["node"].alias("b"))
+        def is_close(other: Column) -> Column:
+            return simhash.distance(form["fingerprint"], other["fingerprint"]) <= max_distance
+
+        return F.struct(F.filter("forms", is_close)[0]["node"].alias("a"), form["node"].alias("b"))
 
     return blocks.select(F.inline(F.transform("forms", pair))).where("a < b").distinct()
 

@@ -86,8 +86,8 @@ def overlapping_blocks(members: DataFrame) -> DataFrame:
     blocks then chain a large family of similar nodes together at linear cost.
     """
     blocks = F.col("blocks")
-    cuts = [cut * blocks + F.pmod(F.xxhash64(F.lit(cut), "bucket", "node"), blocks) for cut in (0, 1)]
-    chosen = F.when(blocks > 1, F.array(*cuts)).otherwise(F.array(cuts[0]))
+    first, second = (F.pmod(F.xxhash64(F.lit(cut), "bucket", "node"), blocks) for cut in (0, 1))
+    chosen = F.when(blocks > 1, F.array(first, blocks + second)).otherwise(F.array(first))
     return members.withColumn("block", F.explode(chosen))
 
 

@@ -217,5 +217,6 @@ def _all_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     ids = tile["node"].to_numpy()
     found = [(ids[:0], ids[:0], np.empty(0))]
     for row, others, jaccard in _verified(tile, similarity, ids):
-        found.append((np.minimum(ids[row], ids[others]), np.maximum(ids[row], ids[others]), jaccard))
+        ends = ids[row], ids[others]
+        found.append((np.minimum(*ends), np.maximum(*ends), jaccard))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["a", "b", "jaccard"])

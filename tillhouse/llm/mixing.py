@@ -56,7 +56,8 @@ def water_fill(sources: DataFrame, volume: float, max_epochs: float) -> DataFram
     """Add ``target`` to rows of ``source_size`` and ``weight``.
 
     Each source gets its weight times a common level, but no more than its cap. Capping sources
-    frees words and so raises the level, which may cap further ones. Each such step is one aggregate.
+    frees words and so raises the level, which may cap further ones. Each such step is one
+    aggregate.
     """
     if volume < 0 or max_epochs < 0:
         raise ValueError("neither the volume nor the epochs can be negative")
@@ -78,5 +79,5 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document with all its columns, as often as the plan takes it."""
     packed = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     chosen = plan.where(F.col("copies") > 0).select("doc_id", "copies")
-    repeated = packed.join(chosen, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    return packed.join(chosen, "doc_id").select("row", each_copy).select("row.*")

@@ -1,8 +1,8 @@
 """Removing repeated lines or paragraphs by their digests, and keeping the first occurrence.
 
 A *unit* is a line or a paragraph that holds more than white space. Units are equal if they are
-after Unicode normalisation, case folding and collapsing white space. Only their digests are grouped,
-so a unit that a third of all documents share costs no more than any other.
+after Unicode normalisation, case folding and collapsing white space. Only their digests are
+grouped, so a unit that a third of all documents share costs no more than any other.
 
 Only ``doc_id``, ``text`` and what the rank names are read, and ids are taken as
 ``corpus.one_per_id`` takes them. An empty table gives an empty result.
@@ -36,12 +36,13 @@ def repeated_units(docs: DataFrame, unit: Unit = "line", rank: Column | None = N
 
     ``rank`` is a number per document, such as a priority of its source; null ranks last. Returns
     ``doc_id``, the unit's ``number`` in the text, its ``start`` and ``end`` in characters, with the
-    separator that follows it, its ``words``, and the ``first_doc_id`` and ``first_start`` it repeats.
+    separator that follows it, its ``words``, and the ``first_doc_id`` and ``first_start`` it
+    repeats.
     """
     rank = (F.lit(0) if rank is None else rank).cast("double")
     rank = F.ifnull(rank, F.lit(float("inf"))).alias("rank")
-    ranked = one_per_id(docs.select(F.col("doc_id").cast("long"), rank, F.col("text").cast("string")))
-    units = store(map_rows(ranked, partial(_units, _SEPARATORS[unit]), _UNIT))
+    ranked = docs.select(F.col("doc_id").cast("long"), rank, F.col("text").cast("string"))
+    units = store(map_rows(one_per_id(ranked), partial(_units, _SEPARATORS[unit]), _UNIT))
 
     place = F.struct("rank", "doc_id", "start")
     firsts = (
@@ -79,7 +80,8 @@ def remove_repeated_units(
 def _units(separator: re.Pattern, doc_id: int, rank: float, text: str | None) -> Iterator[tuple]:
     number = start = 0
     for gap in separator.finditer(text or ""):
-        if words := unicodedata.normalize("NFKC", gap.string[start : gap.start()]).casefold().split():
+        content = gap.string[start : gap.start()]
+        if words := unicodedata.normalize("NFKC", content).casefold().split():
             digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
             yield doc_id, rank, number, start, gap.end(), len(words), digest
             number += 1

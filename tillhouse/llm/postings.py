@@ -62,10 +62,10 @@ def search(
     no window is given. An item without words has none. A phrase occurs at a word if its terms
     follow in order from there, with at most ``slop`` other words between them in all.
 
-    Overlapping occurrences of an item's phrases make one row: ``item_id``, ``doc_id``, the ``start``
-    and exclusive ``end`` in words, and the number of ``matches``. Rows with the same item_id, null
-    included, are one item. Items go to the tasks in blocks of about ``block_bytes``, and each block
-    takes one scan of the index.
+    Overlapping occurrences of an item's phrases make one row: ``item_id``, ``doc_id``, the
+    ``start`` and exclusive ``end`` in words, and the number of ``matches``. Rows with the same
+    item_id, null included, are one item. Items go to the tasks in blocks of about ``block_bytes``,
+    and each block takes one scan of the index.
     """
     if slop < 0 or (window is not None and window < 1):
         raise ValueError("the window must be positive, and the slop not negative")
@@ -164,7 +164,8 @@ class _Segment:
         ends = starts
         for terms in phrases.T:
             ends = self.next_position(terms[rows], ends) + 1
-        limits = np.minimum(starts + phrases.shape[1] + slop, self.bounds[self.document_at(starts) + 1])
+        document_ends = self.bounds[self.document_at(starts) + 1]
+        limits = np.minimum(starts + phrases.shape[1] + slop, document_ends)
         occurs = (self.next_position(phrases[rows, 0], starts) == starts) & (ends <= limits)
         return rows[occurs], starts[occurs], ends[occurs]
 
@@ -223,13 +224,14 @@ class _Query:
         for phrases in self._phrases:
             possible = np.flatnonzero((frequencies > 0)[phrases.terms].all(axis=1))
             work = np.cumsum(frequencies[phrases.terms[possible]].min(axis=1)) * (self._slop + 1)
-            for portion in np.split(possible, np.flatnonzero(np.diff(work // _CANDIDATES_AT_ONCE)) + 1):
+            cuts = np.flatnonzero(np.diff(work // _CANDIDATES_AT_ONCE)) + 1
+            for portion in np.split(possible, cuts):
                 terms = phrases.terms[portion]
-                rows, starts, ends = segment.intersect(numbers[terms], frequencies[terms], self._slop)
+                rows, *spans = segment.intersect(numbers[terms], frequencies[terms], self._slop)
                 firsts = phrases.bounds[portion[rows]]
                 owners = phrases.bounds[portion[rows] + 1] - firsts
                 items = phrases.owners[ranges(firsts, owners)]
-                yield np.stack([items, starts.repeat(owners), ends.repeat(owners), np.ones_like(items)])
+                yield np.stack([items, *np.repeat(spans, owners, axis=1), np.ones_like(items)])
 
 
 def _merged(spans: np.ndarray, size: int) -> np.ndarray:

@@ -24,8 +24,8 @@ def fails_base_rules() -> Column:
 def learn_rules(statistics: DataFrame, labels: DataFrame) -> DecisionList:
     """Rules for the bad documents that the fixed rules let through, from all labelled ones.
 
-    ``statistics`` is a result of ``text_statistics.measure`` that carries ``doc_id``. ``labels`` has
-    ``doc_id`` and ``quality``, which is 0 for a bad document. Null labels are ignored, and of
+    ``statistics`` is a result of ``text_statistics.measure`` that carries ``doc_id``. ``labels``
+    has ``doc_id`` and ``quality``, which is 0 for a bad document. Null labels are ignored, and of
     conflicting ones the worse counts.
     """
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))

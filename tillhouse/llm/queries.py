@@ -63,9 +63,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, and locate the sentences that offend."""
     scores = toxicity_model(spark, folder).score(_documents(spark, folder))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
-    return scores.select(
-        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "offending"
-    )
+    held_out = _is_held_out().alias("held_out")
+    return scores.select("doc_id", held_out, "score", predicted.alias("predicted"), "offending")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

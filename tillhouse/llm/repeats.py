@@ -45,8 +45,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, batch_segments: int = 204
 
     All occurrences go, also overlapping ones and those within one text. Strings are judged on the
     input and never cross documents. Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans``
-    with their ``start`` and ``end`` in the UTF-8 bytes, and the ``kept`` bytes. A span may end within
-    a character, so decode them leniently.
+    with their ``start`` and ``end`` in the UTF-8 bytes, and the ``kept`` bytes. A span may end
+    within a character, so decode them leniently.
 
     Only ``doc_id`` and ``text`` are read, and ids are taken as ``corpus.one_per_id`` takes them. A
     null text is empty. An empty table gives an empty result.
@@ -182,6 +182,7 @@ def _findings(batch: pa.Table, length: int) -> pa.Table:
     run_firsts = np.flatnonzero(is_repeated[1:] & ~continues)
     run_sizes = np.flatnonzero(is_repeated[:-1] & ~continues) - run_firsts + length - 1
     run_kinds = np.searchsorted(bounds, run_firsts, side="right") - 1
+    run_offsets = run_firsts - bounds[run_kinds]
 
     # A segment that has an exact twin is repeated from end to end.
     _, row_of, copies = np.unique(kind, return_index=True, return_counts=True)
@@ -192,11 +193,12 @@ def _findings(batch: pa.Table, length: int) -> pa.Table:
     def table(rows: np.ndarray, offset: np.ndarray | int, size: np.ndarray, contents=None):
         start = batch["start"].to_numpy()[rows] + offset
         contents = pa.nulls(len(rows), pa.binary()) if contents is None else contents
-        return pa.table([batch["doc_id"].take(rows), start, start + size, contents], schema=_FINDINGS)
+        columns = batch["doc_id"].take(rows), start, start + size, contents
+        return pa.table(list(columns), schema=_FINDINGS)
 
     return pa.concat_tables(
         [
-            table(row_of[run_kinds[alone]], (run_firsts - bounds[run_kinds])[alone], run_sizes[alone]),
+            table(row_of[run_kinds[alone]], run_offsets[alone], run_sizes[alone]),
             table(twins, 0, sizes[kind[twins]]),
             table(witnesses, 0, sizes[kind[witnesses]], batch["data"].take(witnesses)),
         ]

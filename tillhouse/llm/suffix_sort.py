@@ -128,7 +128,7 @@ def _merge(
 
 
 def _compare_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
-    """The first byte in which the string at ``b`` differs from that at ``a``, minus the latter's."""
+    """Positive where the string at ``b`` is greater than that at ``a``, and 0 where equal."""
     windows = sliding_window_view(data, depth)
     common = np.zeros(len(a), np.int64)
     step = max(1, _VERIFIED_BYTES_AT_ONCE // depth)

@@ -1,6 +1,7 @@
 """Helpers for the code that runs inside tasks, on Arrow batches and NumPy arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ def map_partitions(
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with the values of each row. It yields any number of result rows."""
-    return map_partitions(rows, lambda part: (new for row in part for new in function(*row)), schema)
+    return map_partitions(rows, lambda part: chain.from_iterable(starmap(function, part)), schema)
 
 
 def _as_batches(rows: Iterable[tuple], fields: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -31,11 +31,12 @@ def measure(docs: DataFrame, *carried: Column | str) -> DataFrame:
     * ``n_dup_lines``: lines with a word that equal an earlier line.
     * ``n_repeat_words``: words in a run of ``REPEAT_WINDOW`` that the text holds more than once.
 
-    Only ``text`` is measured, and null counts as empty. A share of nothing is 0. Nothing is shuffled.
+    Only ``text`` is measured, and null counts as empty. A share of nothing is 0. Nothing is
+    shuffled.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    split = docs.select(F.struct(*carried).alias("carried"), F.ifnull(text, F.lit("")).alias("text"))
-    split = split.withColumns(
+    own = docs.select(F.struct(*carried).alias("carried"), F.ifnull(text, F.lit("")).alias("text"))
+    split = own.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),

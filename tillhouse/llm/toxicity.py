@@ -3,8 +3,8 @@
 This is multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, "A framework for
 multiple-instance learning", NIPS 1997). A logistic model scores each sentence by its *cues*, and a
 document is clean only if every sentence is. Training sees only the documents' labels, and learns to
-blame the cues that best explain them. A cue is a lower-case word, or a stem such as ``idio*``, which
-carries over to forms that training never saw.
+blame the cues that best explain them. A cue is a lower-case word, or a stem such as ``idio*``,
+which carries over to forms that training never saw.
 
 No weight is negative and a sentence without a cue scores zero, so harmless text never adds up to
 an insult. A long text is likelier to hold an ambiguous cue by chance, so its sentences start from
@@ -220,7 +220,8 @@ def _fit(examples: Sequence[Example], max_cues: int) -> ToxicityModel:
     """Projected gradient descent, scaled per cue by its recent slopes.
 
     An L1 penalty removes the cues with little evidence that others explain away. An L2 penalty
-    draws weights towards their cues' log-odds, so that a sure cue counts even if it never was alone.
+    draws weights towards their cues' log-odds, so that a sure cue counts even if it never was
+    alone.
     """
     suspects = _suspects(examples, max_cues)
     if not suspects:

@@ -79,10 +79,11 @@ def write_archives(
 ) -> None:
     """Write one record per page into archives of about ``archive_bytes``, in a new ``folder``.
 
-    Only ``page_id``, ``url`` and ``html`` are read, and ids are taken as ``corpus.one_per_id`` takes
-    them. The payload is the html in UTF-8, and empty for null. Of pages with equal payloads, the one
-    with the least id is a response, and the others are revisits of it. A page without a url has its
-    record id as the target. Each archive has its own dictionary, trained on its first records.
+    Only ``page_id``, ``url`` and ``html`` are read, and ids are taken as ``corpus.one_per_id``
+    takes them. The payload is the html in UTF-8, and empty for null. Of pages with equal payloads,
+    the one with the least id is a response, and the others are revisits of it. A page without a url
+    has its record id as the target. Each archive has its own dictionary, trained on its first
+    records.
 
     Spark commits the files, so lost and repeated tasks leave no trace. They get their suffix only
     after the commit, so a reader never sees half an archive.
@@ -97,7 +98,7 @@ def write_archives(
         return _archives((_record(date, *row) for row in rows), archive_bytes)
 
     marked = pages.join(later_copies(digests, "page_id"), "page_id", "left")
-    archives = map_partitions(marked, pack, "archive binary").select(F.col("archive").cast("string"))
+    archives = map_partitions(marked, pack, "archive binary").selectExpr("string(archive)")
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
     for written in spark.read.text(folder).inputFiles():
         name = written.rpartition("/")[2]
