@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.extracts import awkward_tables, write_extract
-from tests.helpers import settings
-from tillhouse.session import build_session
+from tillhouse.session import build_session, temporary_settings
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -31,6 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -52,5 +53,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Makes small tables take the paths that large ones would."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

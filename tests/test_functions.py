@@ -6,13 +6,14 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of, settings
+from tests.helpers import frame, rows_of
 from tillhouse.functions import dates
 from tillhouse.functions.keys import row_hash, version_key
 from tillhouse.functions.lists import one_of
 from tillhouse.functions.parsing import parse_invoice_time, parse_price, parse_quantity
 from tillhouse.functions.text import is_blank, is_cancellation, is_operational, normalise_code
 from tillhouse.quality.deliveries import field_count
+from tillhouse.session import temporary_settings
 
 CASES = {
     parse_quantity: {
@@ -47,14 +48,14 @@ CASES = {
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
 def test_text_function(spark, function):
     texts = frame(spark, "text string", [(text,) for text in CASES[function]])
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert dict(rows_of(texts.select("text", function(F.col("text"))))) == CASES[function]
 
 
 def test_days_are_taken_in_utc(spark):
     times = [datetime(1969, 12, 31, 23, 59), datetime(2024, 3, 1, 0, 0)]
     rows = frame(spark, "time timestamp", [(time,) for time in times])
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         keys = rows_of(rows.select(dates.date_key(dates.utc_day("time"))))
     assert keys == [(19691231,), (20240301,)]
 

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, final_plan, settings
+from tests.helpers import assert_same_rows, final_plan
 from tillhouse.operators.joins import lookup
+from tillhouse.session import temporary_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -34,7 +35,7 @@ def rows_of_fullest_task(spark, rows, members, spread_by=()) -> int:
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, many_tasks):
+    with temporary_settings(spark, many_tasks):
         joined = lookup(rows, members, ["key"], "left", spread_by=spread_by)
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         return tasks.agg(F.max("count")).first()[0]
@@ -52,7 +53,7 @@ def test_even_exact_copies_are_spread(spark, no_broadcasts, members):
 
 def test_members_are_broadcast_only_if_their_measured_size_allows(spark, rows, members):
     few = members.where(F.col("key") < 20)
-    with settings(spark, {THRESHOLD: "1000"}):
+    with temporary_settings(spark, {THRESHOLD: "1000"}):
         assert "BroadcastHashJoin" in final_plan(lookup(rows, few, ["key"]))
         assert "Broadcast" not in final_plan(lookup(rows, members, ["key"]))
 

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.extracts import write_extract
-from tests.helpers import assert_same_rows, day, frame, rows_of, run_spec, settings
+from tests.helpers import assert_same_rows, day, frame, rows_of, run_spec
 from tillhouse.models import demand, notes, queries, segments
-from tillhouse.plans import silver
+from tillhouse.plans import rulings, silver
+from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.scratch import materialise
+from tillhouse.session import temporary_settings
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.feeds import ORDERS
+from tillhouse.sources.feeds import ORDERS, PRODUCTS
 
 REVIEWS = "description string, is_operational boolean"
 VALUES = "customer_id string, recency_days int, invoice_count bigint, spend double"
@@ -62,6 +64,22 @@ def test_the_forecast_beats_repeating_the_last_two_weeks(sample_lines):
     assert abs(forecast - actual).sum() < abs(baseline - actual).sum()
 
 
+@pytest.mark.parametrize("daily_units", [200, 5000])
+def test_steady_bulk_sales_count_in_full_and_typos_do_not(spark, sample_lines, daily_units):
+    # A made-up product that sells in bulk every day, and made-up slips in the last weeks.
+    bulk = spark.range(-90, 14).select(
+        F.lit("BULK").alias("stock_code"),
+        F.when(F.col("id") == -3, 999_999).otherwise(daily_units).alias("quantity"),
+        F.date_add(F.lit(CUT_OFF), F.col("id").cast("int")).cast("timestamp").alias("invoice_date"),
+        F.lit(False).alias("is_cancellation"),
+    )
+    lines = sample_lines.select(*bulk.columns).union(bulk)
+    forecasts = {code: units for code, *units in rows_of(demand.forecast(lines, CUT_OFF))}
+    assert forecasts.pop("BULK")[2] == pytest.approx(14 * daily_units, rel=0.2)
+    baseline, actual, forecast = np.array(list(forecasts.values())).T
+    assert abs(forecast - actual).sum() < abs(baseline - actual).sum()
+
+
 def test_lines_from_the_cut_off_on_change_no_forecast(sample_lines):
     earlier = sample_lines.where(F.col("invoice_date") < CUT_OFF)
     blind = demand.forecast(earlier, CUT_OFF).select("stock_code", "forecast_units")
@@ -88,7 +106,7 @@ def test_segments_are_tighter_than_spend_bands_and_repeatable(spark, sample_dir)
     assert set(found) == set(range(5))
     assert (distances(found).argmin(axis=1) == found).mean() >= 0.95
     assert distances(found)[everyone, found].sum() < distances(bands)[everyone, bands].sum()
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert sorted(rows_of(queries.customer_segments(spark, sample_dir))) == rows
 
 
@@ -154,6 +172,21 @@ def test_the_true_states_are_found_again_among_decoys(spark, tmp_path):
     assert np.mean([truth[row[:2]] == row[2:4] for row in proposals]) >= 0.97
 
 
+def test_proposals_match_the_owners_rulings_more_often_than_the_lowest_price(spark, sample_dir):
+    extract = Extract(spark, sample_dir)
+    products = silver.clean_products(extract.bronze(PRODUCTS))
+    truth = set(rows_of(rulings.settled_states(extract.table("product_rulings"), products)))
+    cheapest = products.groupBy("stock_code", "ingestion_date").agg(
+        F.min_by("description", "unit_price"), F.min("unit_price")
+    )
+    proposed = {row[:4] for row in rows_of(queries.resolve_ambiguous_products(spark, sample_dir))}
+    assert len(truth & proposed) > max(len(truth & set(rows_of(cheapest))), 0.9 * len(truth))
+
+    settled_before = {code for (code,) in rows_of(PRODUCT.build(products).select("stock_code"))}
+    always_conflicting = {state for state in truth if state[0] not in settled_before}
+    assert len(always_conflicting & proposed) > 0.9 * len(always_conflicting)
+
+
 def test_every_conflict_gets_one_of_its_own_states(spark, awkward_dir):
     states = {row[:4] for row in run_spec("product_state_conflicts", awkward_dir).fetchall()}
     proposals = [row[:4] for row in rows_of(queries.resolve_ambiguous_products(spark, awkward_dir))]

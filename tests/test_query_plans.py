@@ -6,9 +6,11 @@ import pytest
 
 from tests.helpers import day, final_plan, raw_rows
 from tillhouse.analytics import queries as analytics
-from tillhouse.plans import silver, stages
-from tillhouse.plans.dimensions import PRODUCT
+from tillhouse.plans import facts, silver, stages
+from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
 from tillhouse.plans.invoice_days import InvoiceDays
+from tillhouse.quality import queries as quality
+from tillhouse.session import temporary_settings
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS
@@ -51,6 +53,36 @@ def test_revenue_by_country_reads_two_fact_columns_and_only_current_customers(sp
     assert "EqualTo(is_current,true)" in plan
 
 
+def scans_of_lines(spark, rows) -> list[tuple[str, set[str]]]:
+    """The pushed filters and the columns of each scan that the salted joins of a plan rest on."""
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(rows)
+    assert "_salt" in plan
+    scans = re.findall(r"PushedFilters: \[([^]]*)\], ReadSchema: struct<([^>]*)>", plan)
+    return [(filters, set(re.findall(r"(\w+):", schema))) for filters, schema in scans]
+
+
+def test_salted_joins_read_only_the_columns_that_a_report_needs(
+    spark, no_broadcasts, awkward_dir, built
+):
+    scans = scans_of_lines(spark, analytics.revenue_by_country(spark, awkward_dir))
+    read = [columns for _, columns in scans if "quantity" in columns]
+    assert read == [{"invoice_no", "stock_code", "quantity", "customer_id"}]
+
+    located = facts.with_current_country(built.read(FACT_ORDERS), built.read(CUSTOMER.table))
+    scans = scans_of_lines(spark, located.groupBy("country", "date_key").sum("quantity"))
+    assert {"quantity", "customer_id", "date_key"} in [columns for _, columns in scans]
+
+    scans = scans_of_lines(spark, quality.layer_reconciliation(spark, awkward_dir))
+    assert not any("quantity" in columns for _, columns in scans)
+
+
+def test_filters_pass_a_salted_join(spark, no_broadcasts, awkward_dir):
+    scans = scans_of_lines(spark, analytics.customer_value(spark, awkward_dir))
+    (filters,) = (filters for filters, columns in scans if "quantity" in columns)
+    assert "GreaterThan(quantity,0)" in filters and "is_cancellation" in filters
+
+
 def test_the_top_countries_need_no_full_sort(spark, built):
     plan = final_plan(analytics.top_countries_by_customers(spark, built.root))
     assert "TakeOrderedAndProject" in plan

@@ -1,10 +1,11 @@
 """Intermediate results go to the shared folder, and only what a scope made is removed."""
 
+from tillhouse.session import temporary_settings
 from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import data_files, settings
+from tests.helpers import data_files
 from tillhouse.scratch import materialise, scratch_folder, scratch_scope
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -15,8 +16,8 @@ from tillhouse.threads import side_by_side
 def shared(spark, tmp_path):
     """The folder that ``spark.checkpoint.dir`` names during the test."""
     with (
-        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
-        settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+        temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
     ):
         yield tmp_path
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.helpers import assert_meets_spec, settings
+from tests.helpers import assert_meets_spec
 from tillhouse.registry import all_queries
+from tillhouse.session import temporary_settings
 from tillhouse.specs import spec_names
 
 QUERIES = all_queries()
@@ -15,6 +16,9 @@ SPECS = {name: name for name in QUERIES if name in spec_names()} | {
     "build_dim_date": "dim_date",
     "build_fact_orders": "fact_orders",
     "build_warehouse": "control_totals",
+    "update_warehouse": "control_totals",
+    "clean_date_range": "silver_partitions",
+    "apply_product_rulings": "ruling_effects",
     "resume_warehouse_build": "lines_by_country_and_day",
     "merge_silver_orders": "new_clean_orders",
     "stream_ingest_orders": "delivered_orders",
@@ -23,6 +27,7 @@ SPECS = {name: name for name in QUERIES if name in spec_names()} | {
     "stream_fact_orders": "fact_orders",
     "stream_daily_revenue": "daily_revenue",
     "stream_order_quality": "load_quality",
+    "stream_warehouse": "new_daily_revenue",
 }
 
 
@@ -50,5 +55,5 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", _thorough_except("build_fact_orders", "revenue_restatement"))
 def test_without_broadcasts_in_another_time_zone(spark, no_broadcasts, awkward_dir, name):
     foreign = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
-    with settings(spark, foreign):
+    with temporary_settings(spark, foreign):
         assert_meets_spec(QUERIES[name](spark, awkward_dir), SPECS[name], awkward_dir)
