@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import postings
 from tillhouse.llm.corpus import one_per_id
-from tillhouse.llm.steps import store, stored_result
+from tillhouse.llm.steps import beside_texts, store, stored_result
 
 
 def contamination(
@@ -38,7 +38,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents without a hit, with all their columns. Ids are as in ``corpus.one_per_id``."""
     docs = one_per_id(docs)
-    quoting = _quoting(docs, benchmark, window, slop)
+    quoting = beside_texts(_quoting(docs, benchmark, window, slop))
     return docs.join(quoting, "doc_id", "left_anti").select(docs["*"])
 
 

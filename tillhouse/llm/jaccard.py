@@ -24,7 +24,7 @@ from tillhouse.llm import groups
 from tillhouse.llm.corpus import identified_texts, later_copies, one_per_id, utf8
 from tillhouse.llm.rtree import RTree, count_vectors, reaches
 from tillhouse.llm.shingles import Signatures, Similarity
-from tillhouse.llm.steps import store, stored_result
+from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.llm.tasks import map_rows
 from tillhouse.operators.components import least_connected, with_component
 from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
@@ -77,7 +77,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The document with the least id of each component, with all its columns."""
     docs = one_per_id(docs)
     surplus = components(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(store(surplus.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+    surplus = beside_texts(surplus.select("doc_id"))
+    return docs.join(surplus, "doc_id", "left_anti").select(docs["*"])
 
 
 class _Join:
@@ -135,7 +136,7 @@ class _Join:
 
 
 def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = store(members.select(F.col("node").alias("doc_id")).distinct())
+    wanted = beside_texts(members.select(F.col("node").alias("doc_id")).distinct())
     return store(texts.join(wanted, "doc_id", "left_semi"))
 
 

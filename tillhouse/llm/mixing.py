@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, one_per_id
 from tillhouse.llm.groups import running_totals
-from tillhouse.llm.steps import store, stored_result
+from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.operators.joins import join_on, lookup
 
 
@@ -78,6 +78,6 @@ def water_fill(sources: DataFrame, volume: float, max_epochs: float) -> DataFram
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document with all its columns, as often as the plan takes it."""
     packed = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    chosen = plan.where(F.col("copies") > 0).select("doc_id", "copies")
+    chosen = beside_texts(plan.where(F.col("copies") > 0).select("doc_id", "copies"))
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
     return packed.join(chosen, "doc_id").select("row", each_copy).select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import identified_texts, one_per_id
-from tillhouse.llm.steps import store, stored_result
+from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.llm.tasks import map_rows
 from tillhouse.operators.joins import lookup
 
@@ -69,7 +69,7 @@ def remove_repeated_units(
     ``spans`` with their ``start`` and ``end`` in the original. A null text stays null.
     """
     own = F.collect_list(F.array("number", "start", "end", "words")).alias("units")
-    repeats = store(repeated_units(docs, unit, rank).groupBy("doc_id").agg(own))
+    repeats = beside_texts(repeated_units(docs, unit, rank).groupBy("doc_id").agg(own))
     return map_rows(
         identified_texts(docs).join(repeats, "doc_id", "left"),
         partial(_cut_out, min_words),

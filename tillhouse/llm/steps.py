@@ -4,12 +4,15 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators import sizing
 from tillhouse.scratch import materialise, scratch_folder, scratch_scope
 from tillhouse.session import temporary_settings
 
 # Otherwise shuffle files stay until a garbage collection happens to find them unused.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MOST_BROADCAST_BYTES = 32 << 20
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -18,6 +21,18 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialise(rows, folder)
 
 
+def beside_texts(rows: DataFrame) -> DataFrame:
+    """Store rows that are about to be joined to the texts, which are far larger.
+
+    They are broadcast if their measured size allows and the session doesn't forbid broadcasts.
+    Otherwise the join shuffles the texts.
+    """
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows, size = sizing.store_and_measure(rows)
+    fits = size <= _MOST_BROADCAST_BYTES and sizing.broadcast_threshold(rows.sparkSession) >= 0
+    return F.broadcast(rows) if fits else rows.hint("merge")
+
+
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function store its result and remove the tables that it stored on the way."""
 
