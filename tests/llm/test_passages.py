@@ -1,4 +1,4 @@
-"""Removing repeated lines and paragraphs."""
+"""Removing repeated paragraphs, lines and sentences."""
 
 import random
 import re
@@ -54,5 +54,13 @@ def test_short_repeats_go_only_as_part_of_a_long_passage(spark):
     assert_same_rows(remove_repeated_units(docs, min_words=4), expected)
 
 
+def test_sentences_find_a_passage_in_the_middle_of_a_line(spark):
+    passage = "It rains. Pi is 3.14 today! Is it?"
+    docs = corpora.documents(spark, {1: f"So {passage} Yes", 2: f"He said {passage} No"})
+    assert repeated_units(docs, "line").isEmpty()
+    left = remove_repeated_units(docs, "sentence", min_words=6).select("doc_id", "text")
+    assert_same_rows(left, [(1, f"So {passage} Yes"), (2, "He said It rains. No")])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_units(corpora.documents(spark, {})).isEmpty()

@@ -1,8 +1,9 @@
-"""Removing repeated lines or paragraphs by their digests, and keeping the first occurrence.
+"""Removing repeated paragraphs, lines or sentences by their digests, and keeping the first.
 
-A *unit* is a line or a paragraph that holds more than white space. Units are equal if they are
-after Unicode normalisation, case folding and collapsing white space. Only their digests are
-grouped, so a unit that a third of all documents share costs no more than any other.
+A *unit* is one of these that holds more than white space. Sentences end at line feeds too, so they
+find all that lines do, and also the passages that were pasted into the middle of a line. Units are
+equal if they are after Unicode normalisation, case folding and collapsing white space. Only their
+digests are grouped, so a unit that a third of all documents share costs no more than any other.
 
 Only ``doc_id``, ``text`` and what the rank names are read, and ids are taken as
 ``corpus.one_per_id`` takes them. An empty table gives an empty result.
@@ -12,22 +13,27 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b
-from itertools import groupby
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tillhouse.llm.corpus import identified_texts, one_per_id
+from tillhouse.llm.groups import in_company
 from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.llm.tasks import map_rows
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
 
-Unit = Literal["line", "paragraph"]
+Unit = Literal["paragraph", "line", "sentence"]
 
-_SEPARATORS = {"line": re.compile(r"\n|\Z"), "paragraph": re.compile(r"\n\s*\n|\Z")}
-_UNIT = "doc_id long, rank double, number int, start long, end long, words int, digest binary"
+# What a unit ends with.
+_ENDINGS = {
+    "paragraph": re.compile(r"\n\s*\n"),
+    "line": re.compile(r"\n"),
+    "sentence": re.compile(r"[\n.!?。！？](?:(?<![.!?])|\s)"),
+}
+_UNITS = "array<struct<start: int, end: int, words: int, digest: binary>>"
 
 
 @stored_result
@@ -39,20 +45,24 @@ def repeated_units(docs: DataFrame, unit: Unit = "line", rank: Column | None = N
     separator that follows it, its ``words``, and the ``first_doc_id`` and ``first_start`` it
     repeats.
     """
-    rank = (F.lit(0) if rank is None else rank).cast("double")
-    rank = F.ifnull(rank, F.lit(float("inf"))).alias("rank")
-    ranked = docs.select(F.col("doc_id").cast("long"), rank, F.col("text").cast("string"))
-    units = store(map_rows(one_per_id(ranked), partial(_units, _SEPARATORS[unit]), _UNIT))
+    rank = F.ifnull((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
+    columns = F.col("doc_id").cast("long"), rank.alias("rank"), F.col("text").cast("string")
+    ranked = one_per_id(docs.select(*columns))
+
+    def units(rows: DataFrame) -> DataFrame:
+        split = partial(_units, _ENDINGS[unit])
+        lists = map_rows(rows, split, f"doc_id long, rank double, units {_UNITS}")
+        numbered = lists.select("doc_id", "rank", F.posexplode("units").alias("number", "unit"))
+        return numbered.select("doc_id", "rank", "number", "unit.*")
+
+    sample = units(ranked.sample(SAMPLE_FRACTION, seed=0))
+    shared = in_company(units(ranked), "digest", sample, ["doc_id", "start"])
+    shared = store(shared.drop("salt", "crowd"))
 
     place = F.struct("rank", "doc_id", "start")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .drop("occurrences")
-    )
+    firsts = shared.groupBy("digest").agg(F.min(place).alias("first"))
     is_later = place != F.col("first")
-    later = lookup(units, firsts, ["digest"], where=is_later, spread_by=["doc_id", "start"])
+    later = lookup(shared, firsts, ["digest"], where=is_later, spread_by=["doc_id", "start"])
     origin = {f"first_{name}": F.col("first")[name] for name in ("doc_id", "start")}
     return later.withColumns(origin).drop("rank", "digest", "first")
 
@@ -68,35 +78,36 @@ def remove_repeated_units(
     Returns ``doc_id``, the ``text`` that is left, ``n_removed`` characters, and the removed
     ``spans`` with their ``start`` and ``end`` in the original. A null text stays null.
     """
-    own = F.collect_list(F.array("number", "start", "end", "words")).alias("units")
-    repeats = beside_texts(repeated_units(docs, unit, rank).groupBy("doc_id").agg(own))
+    passage = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    spans = (
+        repeated_units(docs, unit, rank)
+        .withColumn("passage", passage)
+        .groupBy("doc_id", "passage")
+        .agg(F.array(F.min("start"), F.max("end")).alias("span"), F.sum("words").alias("words"))
+        .where(F.col("words") >= min_words)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
     return map_rows(
-        identified_texts(docs).join(repeats, "doc_id", "left"),
-        partial(_cut_out, min_words),
+        identified_texts(docs).join(beside_texts(spans), "doc_id", "left"),
+        _cut_out,
         "doc_id long, text string, n_removed long, spans array<struct<start: long, end: long>>",
     )
 
 
-def _units(separator: re.Pattern, doc_id: int, rank: float, text: str | None) -> Iterator[tuple]:
-    number = start = 0
-    for gap in separator.finditer(text or ""):
-        content = gap.string[start : gap.start()]
-        if words := unicodedata.normalize("NFKC", content).casefold().split():
-            digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
-            yield doc_id, rank, number, start, gap.end(), len(words), digest
-            number += 1
-        start = gap.end()
-
-
-def _cut_out(
-    min_words: int, doc_id: int, text: str | None, units: list[list[int]] | None
-) -> Iterator[tuple]:
-    spans, kept, position = [], [], 0
-    for _, run in groupby(enumerate(sorted(units or [])), key=lambda pair: pair[1][0] - pair[0]):
-        _, starts, ends, words = zip(*(unit for _, unit in run))
-        if sum(words) >= min_words:
-            spans.append((starts[0], ends[-1]))
-            kept.append(text[position : starts[0]])
-            position = ends[-1]
-    left = "".join([*kept, text[position:]]) if spans else text
-    yield doc_id, left, sum(end - start for start, end in spans), spans
+def _units(ending: re.Pattern, doc_id: int, rank: float, text: str | None) -> Iterator[tuple]:
+    text, units, start = text or "", [], 0
+    for end in [*(match.end() for match in ending.finditer(text)), len(text)]:
+        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
+            units.append((start, end, len(words), xxh3_128_digest(" ".join(words).encode())))
+        start = end
+    yield doc_id, rank, units
+
+
+def _cut_out(doc_id: int, text: str | None, spans: list[list[int]] | None) -> Iterator[tuple]:
+    if not spans:
+        yield doc_id, text, 0, []
+        return
+    starts, ends = zip(*spans)
+    left = "".join(text[end:start] for end, start in zip([0, *ends], [*starts, None]))
+    yield doc_id, left, len(text) - len(left), list(zip(starts, ends))

@@ -111,8 +111,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without its runs of repeated lines of 20 words or more, and where those stood."""
-    return passages.remove_repeated_units(_documents(spark, folder), "line", min_words=20)
+    """Each text without its repeated passages of 30 words or more, and where those stood."""
+    return passages.remove_repeated_units(_documents(spark, folder), "sentence", min_words=30)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
