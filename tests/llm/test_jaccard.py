@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import corpora
@@ -69,6 +70,23 @@ def test_every_link_between_different_sets_is_found_in_small_tiles(spark, no_bro
     assert_same_rows(members, [(i, len(sets[i]), original[i]) for i in sets])
 
 
+@pytest.mark.parametrize(("own_words", "groups_found"), [(2, 1), (7, 6000)], ids=["near", "missed"])
+def test_a_large_family_is_not_compared_in_pairs(spark, monkeypatch, own_words, groups_found):
+    tail = " ".join(f"own{number}-%1$d" for number in range(own_words))
+    text = F.format_string(f"{prose(random.Random(4), 100)} {tail}", "doc_id")
+    docs = spark.range(6000).toDF("doc_id").withColumn("text", text)
+    rows_in_tiles, connect = [], jaccard._Join.connect
+
+    def counting(join, tiles):
+        rows_in_tiles.append(tiles.count())
+        return connect(join, tiles)
+
+    monkeypatch.setattr(jaccard._Join, "connect", counting)
+    found = jaccard.components(docs, Similarity(3, 0.9))
+    assert found.select("component_id").distinct().count() == groups_found
+    assert sum(rows_in_tiles) == 2 * 6000
+
+
 def test_one_document_of_a_group_stays_with_its_columns(spark):
     text = prose(random.Random(2), 100)
     texts = {3: text, 1: f"{text} more", 2: "other", 4: None, 5: ""}

@@ -91,23 +91,23 @@ def overlapping_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(chosen))
 
 
-def open_tiles(members: DataFrame, capacity: int) -> DataFrame:
-    """Lay buckets out in tiles, so that two nodes that differ in ``component`` meet in exactly one.
+def open_tiles(members: DataFrame, capacity: int, party: str = "component") -> DataFrame:
+    """Lay buckets out in tiles, so that two nodes that differ in ``party`` meet in exactly one.
 
     A tile compares the blocks ``low`` and ``high`` of a bucket, and ``block`` says to which of them
-    a row belongs. The blocks of a bucket's largest component never meet each other.
+    a row belongs. The blocks of a bucket's largest party, which may be null, never meet each other.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    parts = members.groupBy("bucket", party).agg(F.sum("weight").alias("weight"))
     layouts = (
         parts.groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("core"),
+            F.max(F.struct("weight", party))[party].alias("core"),
             F.ceil(F.max("weight") / capacity).alias("core_blocks"),
             F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("other_blocks"),
         )
         .where(F.col("other_blocks") > 0)
     )
-    in_core, others = F.col("component") == F.col("core"), F.col("other_blocks")
+    in_core, others = F.col(party).eqNullSafe(F.col("core")), F.col("other_blocks")
     draw = F.xxhash64("bucket", "node")
     block = F.when(in_core, others + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, others))
     partners = F.when(in_core, others).otherwise(others + F.col("core_blocks"))

@@ -52,8 +52,13 @@ def components(
 
     divided = join.members.where(F.col("blocks") > 1)
     if not divided.isEmpty():
-        tiles = groups.open_tiles(store(with_component(divided, found, "node")), block_bytes)
-        bridges = store(join.connect(tiles))
+        # Two sets that would each fail even against their own size are not similar to each other.
+        ratio = similarity.threshold
+        best_union = 2 * F.col("n_shingles") - F.col("n_common")
+        may_link = F.col("n_common") * ratio.denominator >= best_union * ratio.numerator
+        divided = with_component(divided, found, "node")
+        divided = store(divided.withColumn("party", F.when(may_link, F.col("component"))))
+        bridges = store(join.connect(groups.open_tiles(divided, block_bytes, "party")))
         if not bridges.isEmpty():
             found = least_connected(found.union(bridges))
     labelled = with_component(join.membership(), found, "original")
@@ -129,7 +134,8 @@ class _Join:
             _buckets(texts, sign)
             .join(self._copies, "doc_id", "left_anti")
             .join(self._profiles, "doc_id")
-            .select("bucket", F.col("doc_id").alias("node"), weight.alias("weight"))
+            .withColumns({"node": F.col("doc_id"), "weight": weight})
+            .select("bucket", "node", "weight", "n_shingles", "n_common")
             .distinct()
         )
         return groups.with_block_count(store(members), self._block_bytes)
@@ -146,6 +152,7 @@ def _buckets(texts: DataFrame, sign: Callable[[int, bytes], Signatures]) -> Data
     If similar documents share ``n`` signatures, they still share one after each has given up its
     ``n - 1`` most common. Near copies share many more. To compare them once, the holders of a
     signature are named by the first among them, and names that have a holder in common are merged.
+    ``n_common`` is at least the number of a document's signatures that any other has.
     """
 
     def signed(rows: DataFrame) -> DataFrame:
@@ -171,11 +178,15 @@ def _buckets(texts: DataFrame, sign: Callable[[int, bytes], Signatures]) -> Data
         .withColumn("place", F.row_number().over(by_crowd))
         .where(F.col("place") >= F.col("shared"))
         .groupBy("doc_id")
-        .agg(F.collect_set("name").alias("names"), F.min("name").alias("least_name"))
-        .select("doc_id", "least_name", F.explode("names").alias("name"))
+        .agg(
+            F.max("place").cast("long").alias("n_common"),
+            F.min("name").alias("least_name"),
+            F.collect_set("name").alias("names"),
+        )
+        .select("doc_id", "n_common", "least_name", F.explode("names").alias("name"))
     )
     merged = named.groupBy("name").agg(F.min("least_name").alias("bucket"))
-    return lookup(named, merged, ["name"], spread_by=["doc_id"]).select("bucket", "doc_id")
+    return lookup(named, merged, ["name"], spread_by=["doc_id"]).drop("name", "least_name")
 
 
 def _verified(
