@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.helpers import assert_meets_spec, assert_same_rows, day, frame
+from tests.helpers import assert_meets_spec, assert_same_rows, data_files, day, frame
 from tillhouse import cli
 from tillhouse.sources import tables
 from tillhouse.sources.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS
@@ -78,6 +78,27 @@ def test_the_audit_fails_until_a_damaged_table_is_rebuilt(spark, run, shop):
     assert run("audit", shop) == 0
 
 
+def test_only_silver_stages_take_a_range_of_dates(spark, run, shop):
+    before = data_files(str(shop))
+    assert run("stage", shop, "clean_products", "--first", day(2)) == 0
+    replaced = {file.rpartition("/")[0] for file in before - data_files(str(shop))}
+    assert replaced == {f"silver/products/ingestion_date={day(2)}"}
+    with pytest.raises(SystemExit):
+        run("stage", shop, "build_dim_date", "--first", day(2))
+
+
+def test_rulings_are_applied_from_a_table(run, shop, empty_dir, capsys):
+    assert run("settle", shop, f"{empty_dir}/product_rulings.parquet") == 0
+    assert "settled_snapshots" in capsys.readouterr().out
+
+
+def test_a_build_goes_straight_into_a_catalog(spark, run, tmp_path):
+    write_files(tmp_path, "5", "1,MUG,3,1/1/2024 9:00,7")
+    namespaces = "--namespaces", "raw", "clean", "mart"
+    assert run("build-catalog", "spark_catalog", *namespaces, "--files", tmp_path) == 0
+    assert_same_rows(spark.table("mart.fact_orders").select("revenue"), [(15.0,)])
+
+
 def test_a_stage_without_its_input_fails(run, tmp_path, caplog):
     assert run("stage", tmp_path, "build_dim_date") == 1
     assert "silver.orders has not been built" in caplog.text

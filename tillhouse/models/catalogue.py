@@ -46,8 +46,9 @@ def resolve_conflicts(products: DataFrame, dim_product: DataFrame, notes: DataFr
     * ``confirmed_nearby``: the dimension holds the state on that day, or closest to it.
     * ``recurring``: the state is more than a slip of one day.
 
-    If none does, the lowest price is proposed and the basis is ``undecided``. Repeated rows are no
-    evidence: they come and go at random, and would make the proposals flicker from day to day.
+    If none does, the lowest price is proposed and the basis is ``undecided``. For products that
+    always conflict, owners choose it in nine rulings of ten, and no count of days or rows does
+    better. Repeated rows come and go at random, and would make the proposals flicker.
     """
     criteria = {
         "not_a_note": ~F.col("is_note"),
