@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import groups, simhash
 from tillhouse.llm.corpus import digest, identified_texts
-from tillhouse.llm.steps import store, stored_result
+from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.operators.components import least_connected, with_component
 from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
 
@@ -48,7 +48,7 @@ def deduplicate_lines(
     wordless = F.transform(lines, lambda line, number: F.when(~line.rlike(_TOKEN), number))
     kept = F.sort_array(F.concat(F.array_compact(wordless), F.ifnull("firsts", F.array())))
     return (
-        texts.join(firsts, "doc_id", "left")
+        texts.join(beside_texts(firsts), "doc_id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("kept", kept)
         .select(
@@ -71,7 +71,8 @@ def _first_lines(
     masks = simhash.pigeonhole_masks(max_distance, forms.count())
     close = _close_fingerprints(forms, masks, max_distance)
     suspects = store(lookup(forms, close, ["fingerprint"], "left_semi", spread_by=["node"]))
-    spelt = store(lines.join(suspects, "node", "left_semi").select("node", _words().alias("words")))
+    wanted = lines.join(beside_texts(suspects.select("node")), "node", "left_semi")
+    spelt = store(wanted.select("node", _words().alias("words")))
 
     members = _in_buckets(suspects, masks).withColumn("weight", F.lit(1))
     members = groups.with_block_count(members, block_size)
