@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import groups, simhash
-from tillhouse.llm.corpus import digest, identified_texts
+from tillhouse.llm.corpus import identified_texts
 from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.operators.components import least_connected, with_component
 from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
@@ -96,11 +96,13 @@ def _words() -> Column:
 
 def _forms(lines: DataFrame) -> DataFrame:
     """Each distinct form as the ``node`` of its first line, with its ``fingerprint``."""
-    worded = lines.where(F.col("line").rlike(_TOKEN)).select("node", _words().alias("words"))
+    # Every word looks its line up in a hash table, which is fastest with numbers as keys.
+    digest = {half: F.xxhash64(F.lit(half), "words") for half in ("high", "low")}
+    worded = lines.select("node.*", _words().alias("words")).withColumns(digest)
     return store(
         simhash.with_fingerprint(worded, "words")
-        .groupBy("fingerprint", digest(F.array_join("words", " ")))
-        .agg(F.min("node").alias("node"))
+        .groupBy("fingerprint", *digest)
+        .agg(F.min(F.struct("doc_id", "number")).alias("node"))
         .select("node", "fingerprint")
     )
 

@@ -11,39 +11,42 @@ from pyspark.sql import functions as F
 
 BITS = 63
 
-# Widths of the counters that are packed into one long, so that an addition counts several bits.
-_LANES = (7, 9, 21, 63)
+# Counters of this width are packed into one long, so that an addition counts seven bits at once.
+_LANE = 9
+_LOWEST_BITS = sum(1 << bit for bit in range(0, BITS, _LANE))
+# The slow way, for the rare rows with more features than a counter holds.
+_BIT_BY_BIT = f"""
+    aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | shiftleft(
+        bigint(size(filter(hashes, hash -> getbit(hash, bit) = 1)) > size(hashes) div 2), bit))
+"""
 # Unrelated texts share common words, so their bits agree somewhat more often than by chance.
 _CHANCE_AGREEMENT = 0.57
 _CHANCE_PARTNERS = 32
 
 
 def with_fingerprint(rows: DataFrame, features: str) -> DataFrame:
-    """Add ``fingerprint``: each bit is set if it is in most hashes of the distinct ``features``."""
-    size = F.size("hashes")
-    lane = F.coalesce(*(F.when(size <= 2**width - 1, width) for width in _LANES))
-    ones = F.coalesce(*(F.when(size <= 2**width - 1, _lowest_bits(width)) for width in _LANES))
-    # A counter starts so far below its top bit that a majority of the hashes just reaches it.
-    fingerprint = """
-        aggregate(sequence(0, lane - 1), 0L, (bits, shift) -> bits | shiftleft(
-            ones & shiftright(
-                aggregate(
-                    hashes,
-                    (shiftleft(1L, lane - 1) - 1 - size(hashes) div 2) * ones,
-                    (votes, hash) -> votes + (shiftright(hash, shift) & ones)),
-                lane - 1),
-            shift))
+    """Replace the array ``features`` by a ``fingerprint``. The other columns must identify a row.
+
+    Each bit is set if it is in most hashes of the distinct features. Rows without any go.
     """
-    return (
-        rows.withColumn("hashes", F.array_distinct(F.transform(features, lambda f: F.xxhash64(f))))
-        .withColumns({"lane": lane, "ones": ones})
-        .withColumn("fingerprint", F.expr(fingerprint))
-        .drop("hashes", "lane", "ones")
-    )
+    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
+    fits = F.size("hashes") < 2**_LANE
+    voters = F.when(fits, F.col("hashes")).otherwise(F.array(F.expr(_BIT_BY_BIT)))
 
+    def majority(shift: int) -> Column:
+        votes = F.sum(F.shiftright("hash", shift).bitwiseAND(_LOWEST_BITS))
+        # A counter starts so far below its top bit that a majority of the votes just reaches it.
+        start = (2 ** (_LANE - 1) - 1 - F.shiftright(F.count("*"), 1)) * _LOWEST_BITS
+        return F.shiftleft(F.shiftright(start + votes, _LANE - 1).bitwiseAND(_LOWEST_BITS), shift)
 
-def _lowest_bits(lane: int) -> int:
-    return sum(1 << bit for bit in range(0, BITS, lane))
+    return (
+        rows.withColumn("hashes", hashes)
+        .withColumn("voters", voters)
+        .withColumn("hash", F.explode_outer("voters"))
+        .where(F.isnotnull("hash"))
+        .groupBy(*(column for column in rows.columns if column != features))
+        .agg(sum(map(majority, range(_LANE))).alias("fingerprint"))
+    )
 
 
 def distance(a: Column, b: Column) -> Column:
