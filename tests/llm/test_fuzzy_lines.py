@@ -53,8 +53,7 @@ def test_against_all_pairs(spark, distance, similarity, block_size):
     pool += [" ".join(reversed(base.split())) for base in bases]
     pool += ["", "---", bases[1].upper() + "!"]
     made = ["\n".join(rng.choices(pool, k=rng.randrange(1, 9))) for _ in range(70)]
-    long_line = prose(rng, 20_000)
-    texts = corpora.numbered([*made, long_line, edited(rng, long_line, 1), *corpora.ODD_TEXTS])
+    texts = corpora.numbered([*made, *corpora.ODD_TEXTS])
 
     places = defaultdict(list)
     for doc_id, text in texts.items():
@@ -66,8 +65,6 @@ def test_against_all_pairs(spark, distance, similarity, block_size):
     def linked(a: str, b: str) -> bool:
         if (prints[a] ^ prints[b]).bit_count() > distance:
             return False
-        if len(a) > 10_000:
-            return True
         (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()
         return edits <= (1 - similarity) * max(len(a), len(b)) + 1e-9
 
@@ -84,5 +81,12 @@ def test_against_all_pairs(spark, distance, similarity, block_size):
     assert_same_rows(deduplicate_lines(docs, distance, similarity, block_size), expected)
 
 
+def test_very_long_lines_are_told_apart_and_matched_without_quadratic_work(spark):
+    rng = random.Random(1)
+    first, other = (prose(rng, 100_000, vocabulary=50) for _ in range(2))
+    docs = corpora.documents(spark, {1: first, 2: other, 3: f"new {first} end"})
+    assert_same_rows(deduplicate_lines(docs), [(1, 1, 0, first), (2, 1, 0, other), (3, 1, 1, "")])
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(corpora.documents(spark, {})).isEmpty()

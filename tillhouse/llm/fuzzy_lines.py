@@ -23,6 +23,9 @@ from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
 _TILE = ["bucket", "low", "high"]
+# Very long lines may use the same words and yet differ. So from this word on, runs of words count
+# towards the fingerprint as well.
+_RUNS_FROM, _RUN_WORDS = 4096, 6
 
 
 def deduplicate_lines(
@@ -94,13 +97,23 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("line"), F.lit(_TOKEN), 0)
 
 
+def _runs(words: Column) -> Column:
+    """Each word together with those that follow it."""
+    return F.transform(
+        words, lambda _, at: F.concat_ws(" ", *(F.get(words, at + n) for n in range(_RUN_WORDS)))
+    )
+
+
 def _forms(lines: DataFrame) -> DataFrame:
     """Each distinct form as the ``node`` of its first line, with its ``fingerprint``."""
     # Every word looks its line up in a hash table, which is fastest with numbers as keys.
     digest = {half: F.xxhash64(F.lit(half), "words") for half in ("high", "low")}
     worded = lines.select("node.*", _words().alias("words")).withColumns(digest)
+    words = F.col("words")
+    with_runs = F.concat(words, F.slice(_runs(words), _RUNS_FROM, F.size(words)))
+    features = F.when(F.size(words) < _RUNS_FROM, words).otherwise(with_runs)
     return store(
-        simhash.with_fingerprint(worded, "words")
+        simhash.with_fingerprint(worded.withColumn("words", features), "words")
         .groupBy("fingerprint", *digest)
         .agg(F.min(F.struct("doc_id", "number")).alias("node"))
         .select("node", "fingerprint")
@@ -174,29 +187,53 @@ def _verified(pairs: DataFrame, spelt: DataFrame, min_similarity: float) -> Data
 def _is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether two lists of words, joined by spaces, are within the edit distance allowed.
 
-    The distance takes quadratic time, so it is computed only if a cheap upper bound doesn't settle
-    the matter. Equal words at both ends don't change it, and are left out.
+    The distance takes quadratic time, so it is computed only if no cheap upper bound settles the
+    matter.
     """
-    length = F.greatest(F.length(F.array_join(a, " ")), F.length(F.array_join(b, " ")))
+    length = F.greatest(_characters(a), _characters(b)) - 1
     allowed = F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+    return (
+        F.when(_edits_word_by_word(a, b) <= allowed, True)
+        .when(_edits_around_common_runs(a, b) <= allowed, True)
+        .otherwise(F.call_function("levenshtein", *_differing_middles(a, b), allowed) >= 0)
+    )
+
+
+def _spaced(words: Column) -> Column:
+    """The words, each followed by a space."""
+    return F.array_join(F.array_append(words, ""), " ")
+
+
+def _characters(words: Column) -> Column:
+    return F.length(_spaced(words))
 
-    def padded(word: Column) -> Column:
-        return F.ifnull(F.concat(word, F.lit(" ")), F.lit(""))
+
+def _edits_word_by_word(a: Column, b: Column) -> Column:
+    """The edits that turn each word into that at the same place. It suits replaced words."""
 
     def edits(x: Column, y: Column) -> Column:
-        return F.when(x == y, 0).otherwise(F.levenshtein(padded(x), padded(y)))
+        return F.when(x == y, 0).otherwise(F.levenshtein(_spaced(F.array(x)), _spaced(F.array(y))))
+
+    return F.aggregate(F.zip_with(a, b, edits), F.lit(0), lambda total, more: total + more)
+
+
+def _edits_around_common_runs(a: Column, b: Column) -> Column:
+    """The edits that spare only words whose runs come in the same order. It suits inserted ones."""
+    kept = F.zip_with(
+        F.array_intersect(_runs(a), _runs(b)),
+        F.array_intersect(_runs(b), _runs(a)),
+        lambda x, y: F.when(x == y, F.substring_index(x, " ", 1)),
+    )
+    return _characters(a) + _characters(b) - 2 * _characters(kept)
+
+
+def _differing_middles(a: Column, b: Column) -> list[Column]:
+    """Both texts without the equal words at their ends, which don't change their distance."""
 
     def leading_equals(x: Column, y: Column) -> Column:
         alike = F.array_append(F.zip_with(x, y, lambda p, q: p.eqNullSafe(q)), False)
         return (F.array_position(alike, False) - 1).cast("int")
 
-    word_by_word = F.aggregate(F.zip_with(a, b, edits), F.lit(0), lambda total, more: total + more)
     head = leading_equals(a, b)
     tail = F.least(leading_equals(F.reverse(a), F.reverse(b)), F.least(F.size(a), F.size(b)) - head)
-
-    def middle(words: Column) -> Column:
-        inner = F.slice(words, head + 1, F.size(words) - head - tail)
-        return F.array_join(F.array_append(inner, ""), " ")
-
-    exact = F.call_function("levenshtein", middle(a), middle(b), allowed)
-    return F.when(word_by_word <= allowed, True).otherwise(exact >= 0)
+    return [_spaced(F.slice(words, head + 1, F.size(words) - head - tail)) for words in (a, b)]
