@@ -19,12 +19,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tillhouse.functions.lists import one_of
 from tillhouse.llm.corpus import identified_texts
-from tillhouse.llm.tasks import map_rows
+from tillhouse.llm.tasks import map_rows, slices
 
 THRESHOLD = 0.3
 
@@ -66,8 +68,13 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns. Nothing is shuffled."""
-        score = F.udf(lambda text: self.judge(text)[0], "double", useArrow=True)
-        return docs.where(score(F.col("text").cast("string")) < threshold)
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                texts = batch["text"].to_pylist()
+                yield batch.filter([self.judge(text)[0] < threshold for text in texts])
+
+        return docs.mapInArrow(keep, docs.schema)
 
     def judge(self, text: str | None, threshold: float = THRESHOLD) -> tuple[float, list[tuple]]:
         """The score of one text, and its offending sentences."""
@@ -157,21 +164,31 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, room: int) -
     return [(text, chosen[doc_id]) for doc_id, text in rows]
 
 
+def _word_counts(examples: Sequence[Example], toxic: bool) -> Counter:
+    """In how many distinct sentences of the toxic or of the clean examples each word occurs."""
+    counts, seen = Counter(), set()
+    for text in (text for text, label in examples if label == toxic):
+        for sentence in _SENTENCE.findall(text):
+            if (key := xxh3_64_intdigest(sentence.encode())) not in seen:
+                seen.add(key)
+                counts.update(_words(sentence))
+    return counts
+
+
 def _suspects(examples: Sequence[Example], max_cues: int) -> list[tuple[float, str, float]]:
     """Cues worth weighing, each between its G statistic and the log-odds that it is in toxic text.
 
-    A sentence counts once, however many copies of it there are. Of a word's stems only the most
-    telling is considered, and only if it tells more than the word.
+    Of a word's stems only the most telling is considered, and only if it tells more than the word.
     """
-    words, counts = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}
-    sentences = {(one, toxic) for text, toxic in examples for one in _SENTENCE.findall(text)}
-    for sentence, toxic in sentences:
-        words[toxic].update(_words(sentence))
+    words = {toxic: _word_counts(examples, toxic) for toxic in (True, False)}
+    counts, totals = {True: Counter(), False: Counter()}, Counter()
     for toxic, cues in counts.items():
         for word, count in words[toxic].items():
             for cue in _cues(word):
-                cues[cue] += count
-    toxic_total, clean_total = counts[True].total() + 1, counts[False].total() + 1
+                totals[toxic] += count
+                if toxic or cue in counts[True]:
+                    cues[cue] += count
+    toxic_total, clean_total = totals[True] + 1, totals[False] + 1
 
     def evidence(cue: str) -> float:
         toxic, clean = counts[True][cue], counts[False][cue]
