@@ -10,14 +10,18 @@ from tillhouse.operators import sizing
 from tillhouse.scratch import materialise, scratch_folder, scratch_scope
 from tillhouse.session import temporary_settings
 
-# Otherwise shuffle files stay until a garbage collection happens to find them unused.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # Otherwise shuffle files stay until a garbage collection happens to find them unused.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 _MOST_BROADCAST_BYTES = 32 << 20
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and release the shuffles that made them."""
-    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with temporary_settings(rows.sparkSession, _FRUGAL):
         return materialise(rows, folder)
 
 
@@ -27,7 +31,7 @@ def beside_texts(rows: DataFrame) -> DataFrame:
     They are broadcast if their measured size allows and the session doesn't forbid broadcasts.
     Otherwise the join shuffles the texts.
     """
-    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with temporary_settings(rows.sparkSession, _FRUGAL):
         rows, size = sizing.store_and_measure(rows)
     fits = size <= _MOST_BROADCAST_BYTES and sizing.broadcast_threshold(rows.sparkSession) >= 0
     return F.broadcast(rows) if fits else rows.hint("merge")
