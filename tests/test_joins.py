@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, final_plan
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import SharedSample, lookup
 from tillhouse.session import temporary_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -30,13 +30,13 @@ def test_salting_changes_no_row(no_broadcasts, rows, members, how, nulls_match):
     assert_same_rows(lookup(rows, members, ["key"], how, nulls_match=nulls_match), expected)
 
 
-def rows_of_fullest_task(spark, rows, members, spread_by=()) -> int:
+def rows_of_fullest_task(spark, rows, members, **options) -> int:
     many_tasks = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with temporary_settings(spark, many_tasks):
-        joined = lookup(rows, members, ["key"], "left", spread_by=spread_by)
+        joined = lookup(rows, members, ["key"], "left", **options)
         tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         return tasks.agg(F.max("count")).first()[0]
 
@@ -46,6 +46,30 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, no_broadcasts, rows,
     assert rows_of_fullest_task(spark, rows.repartition(100, "id"), members) < 30_000 / 10
 
 
+def test_a_shared_sample_finds_the_hot_keys(spark, no_broadcasts, rows, members):
+    traffic = SharedSample(rows, "id", "key")
+    fullest = rows_of_fullest_task(spark, rows, members, traffic=traffic, spread_by=["id"])
+    assert fullest < 30_000 / 10
+
+
+def test_a_shared_sample_takes_one_scan_and_none_for_broadcasts(spark, rows, members):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    traffic = SharedSample(rows.mapInArrow(count, rows.schema), "id", "key")
+    lookup(rows, members, ["key"], traffic=traffic)
+    assert rows_read.value == 0
+
+    with temporary_settings(spark, {THRESHOLD: "-1"}):
+        lookup(rows, members, ["key"], traffic=traffic)
+        lookup(rows, members.toDF("id", "value"), ["id"], traffic=traffic)
+    assert rows_read.value == 30_000
+
+
 def test_even_exact_copies_are_spread(spark, no_broadcasts, members):
     copies = spark.range(30_000, numPartitions=100).select(F.floor(F.col("id") / 1e9).alias("key"))
     assert rows_of_fullest_task(spark, copies, members) < 30_000 / 5

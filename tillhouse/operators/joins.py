@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.counting import Counted
 from tillhouse.functions.lists import one_of
 from tillhouse.operators import sizing
+from tillhouse.scratch import materialise
 
 SAMPLE_FRACTION = 0.01
 
@@ -19,6 +20,20 @@ _COMPRESSION_RATIO = 8
 _SLICES_PER_TASK = 4
 
 
+class SharedSample:
+    """One sample for several look-ups of the same rows, drawn when the first of them needs it."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._keys = rows.select(*keys)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return materialise(self._keys.sample(SAMPLE_FRACTION, seed=0))
+
+
+Traffic = DataFrame | SharedSample
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -50,7 +65,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
-    traffic: DataFrame | None = None,
+    traffic: Traffic | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``members`` without sending all rows of a hot key to one task.
@@ -59,7 +74,7 @@ def lookup(
     their size against ``spark.sql.autoBroadcastJoinThreshold``: by the size of their files if that
     is enough, or else by storing and measuring them. Larger members are joined by a shuffle in
     which hot keys are salted. Those keys are found in ``traffic``, any DataFrame that holds the
-    keys about as often as ``rows`` and is cheaper to read.
+    keys about as often as ``rows`` and is cheaper to read, or a ``SharedSample`` of one.
 
     The salt is a row's input partition. That reads no further column and parts even exact copies,
     but Spark pushes no later filter past it. Where filters follow, name narrow columns that vary
@@ -72,14 +87,19 @@ def lookup(
     if size <= _COMPRESSION_RATIO * sizing.broadcast_threshold(rows.sparkSession):
         return join(rows, F.broadcast(members), keys)
 
-    traffic = (rows if traffic is None else traffic).select(*keys)
-    salts = salts_per_key(traffic.sample(SAMPLE_FRACTION, seed=0), keys)
+    salts = salts_per_key(_sample(rows if traffic is None else traffic, keys), keys)
     origin = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
     scattered = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
     copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(scattered, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def _sample(traffic: Traffic, keys: Sequence[str]) -> DataFrame:
+    if isinstance(traffic, SharedSample):
+        return traffic.rows
+    return traffic.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+
+
 def salts_per_key(sample: DataFrame, keys: Sequence[str], least_slice: int = 1) -> Column:
     """Over how many salts to scatter a key: a power of two, in proportion to its share of rows.
 

@@ -7,7 +7,7 @@ from tillhouse.functions.aggregates import total
 from tillhouse.functions.dates import month_key, utc_day
 from tillhouse.functions.keys import UNKNOWN_KEY, row_hash
 from tillhouse.operators.history import covers
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import SharedSample, Traffic, lookup
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, UNKNOWN, Dimension
 from tillhouse.sources.tables import FACT_ORDERS, LINE
 
@@ -26,10 +26,12 @@ def invoice_month() -> Column:
     return F.coalesce(month_key(utc_day("invoice_date")), F.lit(UNDATED_MONTH))
 
 
-def at_current_prices(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+def at_current_prices(
+    lines: DataFrame, dim_product: DataFrame, traffic: Traffic | None = None
+) -> DataFrame:
     """Add product_key, unit_price and revenue. Lines without a product go: no price is guessed."""
     products = PRODUCT.current(dim_product, "product_key", "unit_price")
-    priced = lookup(lines, products, ["stock_code"], spread_by=_WITHIN_PRODUCT)
+    priced = lookup(lines, products, ["stock_code"], traffic=traffic, spread_by=_WITHIN_PRODUCT)
     return priced.withColumn("revenue", revenue())
 
 
@@ -56,8 +58,9 @@ def fact_orders(
 ) -> DataFrame:
     """The fact table: every line with a known product, keyed to the current versions."""
     customers = CUSTOMER.current(dim_customer, "customer_key")
-    facts = at_current_prices(lines, dim_product)
-    facts = lookup(facts, customers, ["customer_id"], "left", traffic=lines)
+    traffic = SharedSample(lines, "stock_code", "customer_id")
+    facts = at_current_prices(lines, dim_product, traffic)
+    facts = lookup(facts, customers, ["customer_id"], "left", traffic=traffic)
     facts = facts.withColumn("date", utc_day("invoice_date"))
     # Four-digit years bound the calendar, however many lines there are.
     facts = facts.join(F.broadcast(dim_date.select("date", "date_key")), "date", "left")
@@ -77,7 +80,7 @@ def as_of_invoice_day(
     versions: DataFrame,
     attribute: str,
     how: str = "inner",
-    traffic: DataFrame | None = None,
+    traffic: Traffic | None = None,
 ) -> DataFrame:
     """Add an attribute of the version covering each invoice day, and ``<dimension>_valid_from``."""
     key = dimension.business_key
@@ -97,8 +100,9 @@ def point_in_time_fact(
 
     Undated lines and lines older than their product's first version have no such price and go.
     """
-    facts = as_of_invoice_day(lines, PRODUCT, dim_product, "unit_price")
-    facts = as_of_invoice_day(facts, CUSTOMER, dim_customer, "country", "left", traffic=lines)
+    traffic = SharedSample(lines, "stock_code", "customer_id")
+    facts = as_of_invoice_day(lines, PRODUCT, dim_product, "unit_price", traffic=traffic)
+    facts = as_of_invoice_day(facts, CUSTOMER, dim_customer, "country", "left", traffic=traffic)
     country = F.when(F.isnull("customer_valid_from"), UNKNOWN).otherwise(F.col("country"))
     return facts.select(
         *LINE,
