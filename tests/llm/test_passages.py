@@ -3,12 +3,14 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose
 from tillhouse.llm.passages import remove_repeated_units, repeated_units
+from tillhouse.llm.units import Excerpts, cut
 
 
 def test_against_a_single_pass_in_order(spark, no_broadcasts):
@@ -62,5 +64,49 @@ def test_sentences_find_a_passage_in_the_middle_of_a_line(spark):
     assert_same_rows(left, [(1, f"So {passage} Yes"), (2, "He said It rains. No")])
 
 
+def punctuated(rng: random.Random, words: int, sentence_words: int) -> str:
+    endings = [". ", "!\n", *[" ", "\u00a0 "] * (sentence_words - 1)]
+    return "".join(f"É😀{rng.getrandbits(40)}{rng.choice(endings)}" for _ in range(words))
+
+
+@pytest.mark.parametrize("unit", ["sentence", "paragraph"])
+def test_a_long_copy_is_found_wherever_it_begins_and_ends(spark, unit):
+    rng = random.Random(2)
+    texts, copies = dict(enumerate(corpora.ODD_TEXTS, 5000)), {}
+    for original, sentence_words in enumerate([3, 12, 25, 1000] * 50):
+        passage = punctuated(rng, 51, sentence_words)
+        for doc_id in (original, original + 1000):
+            head, tail = (punctuated(rng, rng.randrange(40), sentence_words) for _ in range(2))
+            texts[doc_id] = head + passage + tail
+        copies[original + 1000] = passage
+
+    docs = corpora.awkward_documents(spark, texts)
+    found = rows_of(remove_repeated_units(docs, unit, min_words=30, sure_words=51))
+    assert len(found) == len(texts)
+    assert {doc_id for doc_id, left, *_ in found if left != texts[doc_id]} == set(copies)
+    for doc_id, *_, spans in found:
+        for span in spans:
+            removed = texts[doc_id][span["start"] : span["end"]].split()
+            assert len(removed) >= 30 and set(removed) <= set(copies[doc_id].split())
+
+
+def test_no_text_loses_the_only_occurrence_of_an_excerpt(spark):
+    rng = random.Random(3)
+    texts = {number: f"  {prose(rng, 30)}\n{prose(rng, 21)}" for number in range(100)}
+    texts |= {100: prose(rng, 100_000), 101: "la " * 500}
+    docs = corpora.documents(spark, texts)
+    left = dict(rows_of(remove_repeated_units(docs, "line", None, 30, 51).select("doc_id", "text")))
+    # Periodic text keeps its first excerpt, and a tail that is shorter than a stretch.
+    assert 30 <= len(left.pop(101).split()) < 30 + 51
+    assert left == {doc_id: texts[doc_id] for doc_id in range(101)}
+
+
+def test_excerpts_are_few_and_only_where_sentences_are_long():
+    rng, excerpts = random.Random(4), Excerpts(30, 51)
+    short = " ".join(f"{prose(rng, 8)}." for _ in range(500))
+    assert len(cut(short, "sentence", excerpts)) == 500
+    assert len(cut(prose(rng, 4000), "sentence", excerpts)) < 400
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_units(corpora.documents(spark, {})).isEmpty()

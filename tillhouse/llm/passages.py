@@ -1,62 +1,53 @@
 """Removing repeated paragraphs, lines or sentences by their digests, and keeping the first.
 
-A *unit* is one of these that holds more than white space. Sentences end at line feeds too, so they
-find all that lines do, and also the passages that were pasted into the middle of a line. Units are
-equal if they are after Unicode normalisation, case folding and collapsing white space. Only their
-digests are grouped, so a unit that a third of all documents share costs no more than any other.
+``units`` says how texts are cut and normalised. Only the digests are grouped, so a unit that a
+third of all documents share costs no more than any other.
 
 Only ``doc_id``, ``text`` and what the rank names are read, and ids are taken as
 ``corpus.one_per_id`` takes them. An empty table gives an empty result.
 """
 
-import re
-import unicodedata
 from collections.abc import Iterator
-from functools import partial
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
+from tillhouse.llm import units
 from tillhouse.llm.corpus import identified_texts, one_per_id
 from tillhouse.llm.groups import in_company
 from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.llm.tasks import map_rows
+from tillhouse.llm.units import Excerpts, Unit
 from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
 
-Unit = Literal["paragraph", "line", "sentence"]
-
-# What a unit ends with.
-_ENDINGS = {
-    "paragraph": re.compile(r"\n\s*\n"),
-    "line": re.compile(r"\n"),
-    "sentence": re.compile(r"[\n.!?。！？](?:(?<![.!?])|\s)"),
-}
-_UNITS = "array<struct<start: int, end: int, words: int, digest: binary>>"
-
 
 @stored_result
-def repeated_units(docs: DataFrame, unit: Unit = "line", rank: Column | None = None) -> DataFrame:
+def repeated_units(
+    docs: DataFrame,
+    unit: Unit = "line",
+    rank: Column | None = None,
+    excerpts: Excerpts | None = None,
+) -> DataFrame:
     """Every occurrence of a unit but the first, in the order of ``rank``, doc_id and position.
 
     ``rank`` is a number per document, such as a priority of its source; null ranks last. Returns
-    ``doc_id``, the unit's ``number`` in the text, its ``start`` and ``end`` in characters, with the
-    separator that follows it, its ``words``, and the ``first_doc_id`` and ``first_start`` it
-    repeats.
+    ``doc_id``, the position of the unit's ``first_word`` in the text, its ``start`` and ``end`` in
+    characters, with the separator that follows it, its ``words``, and the ``first_doc_id`` and
+    ``first_start`` it repeats. ``excerpts`` are listed like units, and may overlap them.
     """
     rank = F.ifnull((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
     columns = F.col("doc_id").cast("long"), rank.alias("rank"), F.col("text").cast("string")
     ranked = one_per_id(docs.select(*columns))
 
-    def units(rows: DataFrame) -> DataFrame:
-        split = partial(_units, _ENDINGS[unit])
-        lists = map_rows(rows, split, f"doc_id long, rank double, units {_UNITS}")
-        numbered = lists.select("doc_id", "rank", F.posexplode("units").alias("number", "unit"))
-        return numbered.select("doc_id", "rank", "number", "unit.*")
+    def cut(doc_id: int, rank: float, text: str | None) -> Iterator[tuple]:
+        yield doc_id, rank, units.cut(text or "", unit, excerpts)
 
-    sample = units(ranked.sample(SAMPLE_FRACTION, seed=0))
-    shared = in_company(units(ranked), "digest", sample, ["doc_id", "start"])
+    def units_of(rows: DataFrame) -> DataFrame:
+        lists = map_rows(rows, cut, f"doc_id long, rank double, units {units.SCHEMA}")
+        return lists.select("doc_id", "rank", F.inline("units"))
+
+    sample = units_of(ranked.sample(SAMPLE_FRACTION, seed=0))
+    shared = in_company(units_of(ranked), "digest", sample, ["doc_id", "start"])
     shared = store(shared.drop("salt", "crowd"))
 
     place = F.struct("rank", "doc_id", "start")
@@ -68,22 +59,35 @@ def repeated_units(docs: DataFrame, unit: Unit = "line", rank: Column | None = N
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: Unit = "line", rank: Column | None = None, min_words: int = 1
+    docs: DataFrame,
+    unit: Unit = "line",
+    rank: Column | None = None,
+    min_words: int = 1,
+    sure_words: int | None = None,
 ) -> DataFrame:
     """Cut the ``repeated_units`` out of each text.
 
     Consecutive repeated units and the blank lines between them form a passage, which goes if it has
-    at least ``min_words`` words.
+    at least ``min_words`` words. A copy that begins or ends within a unit may hold too few whole
+    ones for that. If it has ``sure_words`` words or more, it is found through its excerpts and
+    loses at least ``min_words`` of them all the same.
 
     Returns ``doc_id``, the ``text`` that is left, ``n_removed`` characters, and the removed
     ``spans`` with their ``start`` and ``end`` in the original. A null text stays null.
     """
-    passage = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
+    excerpts = None if sure_words is None else Excerpts(min_words, sure_words)
+    in_order = Window.partitionBy("doc_id").orderBy("first_word")
+    reach = F.max(F.col("first_word") + F.col("words"))
+    reached = reach.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        repeated_units(docs, unit, rank)
-        .withColumn("passage", passage)
+        repeated_units(docs, unit, rank, excerpts)
+        .withColumn("follows_gap", F.col("first_word") > reached)
+        .withColumn("passage", F.count_if("follows_gap").over(in_order))
         .groupBy("doc_id", "passage")
-        .agg(F.array(F.min("start"), F.max("end")).alias("span"), F.sum("words").alias("words"))
+        .agg(
+            F.array(F.min("start"), F.max("end")).alias("span"),
+            (reach - F.min("first_word")).alias("words"),
+        )
         .where(F.col("words") >= min_words)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
@@ -95,15 +99,6 @@ def remove_repeated_units(
     )
 
 
-def _units(ending: re.Pattern, doc_id: int, rank: float, text: str | None) -> Iterator[tuple]:
-    text, units, start = text or "", [], 0
-    for end in [*(match.end() for match in ending.finditer(text)), len(text)]:
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            units.append((start, end, len(words), xxh3_128_digest(" ".join(words).encode())))
-        start = end
-    yield doc_id, rank, units
-
-
 def _cut_out(doc_id: int, text: str | None, spans: list[list[int]] | None) -> Iterator[tuple]:
     if not spans:
         yield doc_id, text, 0, []

@@ -111,8 +111,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without its repeated passages of 30 words or more, and where those stood."""
-    return passages.remove_repeated_units(_documents(spark, folder), "sentence", min_words=30)
+    """Each text without its repeated passages of 30 words or more, and where those stood.
+
+    A copy of more than 50 words is found even if it holds no whole sentence.
+    """
+    docs = _documents(spark, folder)
+    return passages.remove_repeated_units(docs, "sentence", min_words=30, sure_words=51)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
