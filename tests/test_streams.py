@@ -12,6 +12,7 @@ from tillhouse.sources import tables
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.landing import LandingZone
 from tillhouse.streaming import streams
+from tillhouse.streaming.backlog import in_steps
 
 # The load of hour 9 spans both batches. The second brings a repeat and a line that is very late.
 FIRST_BATCH = [
@@ -61,7 +62,10 @@ def run_until_lost(stream: streams.Stream) -> None:
 
 
 @pytest.mark.parametrize("make_stream", EXPECTED, ids=lambda stream: stream.__name__)
-def test_an_order_batch_that_runs_twice_counts_once(spark, warehouse, tmp_path, make_stream):
+@pytest.mark.parametrize("max_rows", [100, 1], ids=["whole", "in_steps"])
+def test_an_order_batch_that_runs_twice_counts_once(
+    spark, warehouse, tmp_path, make_stream, max_rows
+):
     for table, member in (
         (tables.DIM_CUSTOMER, (70, "7", "Peru", day(1), None, True)),
         (tables.DIM_PRODUCT, (80, "MUG", "MUG", 2.0, day(1), None, True)),
@@ -71,7 +75,7 @@ def test_an_order_batch_that_runs_twice_counts_once(spark, warehouse, tmp_path,
     first, second = (raw_rows(spark, ORDERS, rows) for rows in (FIRST_BATCH, SECOND_BATCH))
 
     first.write.parquet(folder)
-    stream = make_stream(warehouse, spark.readStream.schema(first.schema).parquet(folder))
+    stream = make_stream(warehouse, spark.readStream.schema(first.schema).parquet(folder), max_rows)
     stream.catch_up()
     second.write.parquet(folder, "append")
     run_until_lost(stream)
@@ -81,11 +85,20 @@ def test_an_order_batch_that_runs_twice_counts_once(spark, warehouse, tmp_path,
     assert_same_rows(warehouse.read(table).select(*columns), expected)
 
 
-def test_the_product_stream_follows_bronze_through_a_restart(spark, warehouse):
+def test_a_backlog_is_cut_into_whole_days_in_order(spark):
+    days = [day(number) for number in (5, 1, 2, 3, 3, 3, 3, 1, 4)]
+    batch = frame(spark, "ingestion_date date", [(each,) for each in (*days, None)])
+    steps = in_steps(batch, batch.groupBy("ingestion_date").count(), max_rows=3)
+    found = [sorted(each.day if each else 0 for (each,) in step.collect()) for step in steps]
+    assert found == [[0, 1, 1, 2], [3, 3, 3, 3], [4, 5]]
+
+
+@pytest.mark.parametrize("max_rows", [100, 1], ids=["whole", "in_steps"])
+def test_the_product_stream_follows_bronze_through_a_restart(spark, warehouse, max_rows):
     def arrive(prices):
         rows = [("MUG", "MUG", price, day(number)) for number, price in prices.items()]
         bronze.import_history(warehouse, PRODUCTS, raw_rows(spark, PRODUCTS, rows))
-        return streams.dim_product(warehouse, streams.follow_bronze(warehouse, PRODUCTS))
+        return streams.dim_product(warehouse, streams.follow_bronze(warehouse, PRODUCTS), max_rows)
 
     arrive({1: "1"}).catch_up()
     first_key = warehouse.read(tables.DIM_PRODUCT).first().product_key

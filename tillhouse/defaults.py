@@ -11,3 +11,4 @@ CLEANED_UNTIL = date(2024, 2, 20)
 FORECAST_CUT_OFF = date(2024, 2, 21)
 MIN_INVOICES = 25
 REPLAY_BATCHES = 3
+ROWS_PER_STEP = 10**10
