@@ -90,3 +90,10 @@ def test_very_long_lines_are_told_apart_and_matched_without_quadratic_work(spark
 
 def test_an_empty_table(spark):
     assert deduplicate_lines(corpora.documents(spark, {})).isEmpty()
+
+
+def test_latin_1_lines_are_cut_into_the_same_words_as_others(spark):
+    lines = [f"a{number}{chr(number)}B" for number in range(256) if chr(number) != "\n"]
+    texts = {1: "\n".join(lines), 2: "\n".join(f"{line} \u2014" for line in lines)}
+    found = deduplicate_lines(corpora.documents(spark, texts), max_distance=0, min_similarity=1)
+    assert_same_rows(found.select("doc_id", "n_removed"), [(1, 0), (2, 255)])

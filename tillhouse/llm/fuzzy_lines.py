@@ -20,8 +20,13 @@ from tillhouse.llm.corpus import identified_texts
 from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.operators.components import least_connected, with_component
 from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
+from tillhouse.session import temporary_settings
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
+# Java tests a class of single Latin-1 characters by a table, far faster than Unicode categories.
+_ALL_LATIN_1 = r"\A[\x00-\xFF]*\z"
+_LATIN_1_TOKEN = "[{}]+".format("".join(rf"\x{n:02X}" for n in range(256) if chr(n).isalnum()))
+_FAST_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 _TILE = ["bucket", "low", "high"]
 # Very long lines may use the same words and yet differ. So from this word on, runs of words count
 # towards the fingerprint as well.
@@ -44,7 +49,8 @@ def deduplicate_lines(
     if not 0 <= max_distance < 8 or not 0 <= min_similarity <= 1:
         raise ValueError("the distance must be from 0 to 7, and the similarity from 0 to 1")
     texts = identified_texts(docs)
-    firsts = _first_lines(texts, max_distance, min_similarity, block_size)
+    with temporary_settings(docs.sparkSession, _FAST_CASE_MAPPING):
+        firsts = _first_lines(texts, max_distance, min_similarity, block_size)
 
     lines = F.col("lines")
     n_lines = F.zeroifnull(F.array_size(lines)).cast("long")
@@ -68,13 +74,13 @@ def _first_lines(
     texts: DataFrame, max_distance: int, min_similarity: float, block_size: int
 ) -> DataFrame:
     """Per document, the numbers of the lines that are the first of their group."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("doc_id", "number").alias("node"), "line")
-    forms = _forms(lines)
+    forms = _forms(_lines(texts))
     masks = simhash.pigeonhole_masks(max_distance, forms.count())
     close = _close_fingerprints(forms, masks, max_distance)
     suspects = store(lookup(forms, close, ["fingerprint"], "left_semi", spread_by=["node"]))
-    wanted = lines.join(beside_texts(suspects.select("node")), "node", "left_semi")
+    nodes = beside_texts(suspects.select("node"))
+    holders = texts.join(nodes.select("node.doc_id"), "doc_id", "left_semi")
+    wanted = _lines(holders).join(nodes, "node", "left_semi")
     spelt = store(wanted.select("node", _words().alias("words")))
 
     members = _in_buckets(suspects, masks).withColumn("weight", F.lit(1))
@@ -93,8 +99,17 @@ def _first_lines(
     return firsts.groupBy("doc_id").agg(F.collect_list("number").alias("firsts"))
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    return lines.select(F.struct("doc_id", "number").alias("node"), "line")
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("line"), F.lit(_TOKEN), 0)
+    def matches(token: str) -> Column:
+        return F.regexp_extract_all(F.lower("line"), F.lit(token), 0)
+
+    is_latin_1 = F.col("line").rlike(_ALL_LATIN_1)
+    return F.when(is_latin_1, matches(_LATIN_1_TOKEN)).otherwise(matches(_TOKEN))
 
 
 def _runs(words: Column) -> Column:
@@ -106,14 +121,14 @@ def _runs(words: Column) -> Column:
 
 def _forms(lines: DataFrame) -> DataFrame:
     """Each distinct form as the ``node`` of its first line, with its ``fingerprint``."""
-    # Every word looks its line up in a hash table, which is fastest with numbers as keys.
+    # Votes look their line up in a hash table, which is fastest with numbers as keys.
     digest = {half: F.xxhash64(F.lit(half), "words") for half in ("high", "low")}
-    worded = lines.select("node.*", _words().alias("words")).withColumns(digest)
+    worded = lines.select("node.*", simhash.hashed(_words()).alias("words")).withColumns(digest)
     words = F.col("words")
-    with_runs = F.concat(words, F.slice(_runs(words), _RUNS_FROM, F.size(words)))
-    features = F.when(F.size(words) < _RUNS_FROM, words).otherwise(with_runs)
+    runs = simhash.hashed(F.slice(_runs(words), _RUNS_FROM, F.size(words)))
+    features = F.when(F.size(words) < _RUNS_FROM, words).otherwise(F.concat(words, runs))
     return store(
-        simhash.with_fingerprint(worded.withColumn("words", features), "words")
+        simhash.from_hashes(worded.withColumn("words", features), "words")
         .groupBy("fingerprint", *digest)
         .agg(F.min(F.struct("doc_id", "number")).alias("node"))
         .select("node", "fingerprint")
@@ -212,18 +227,24 @@ def _edits_word_by_word(a: Column, b: Column) -> Column:
     """The edits that turn each word into that at the same place. It suits replaced words."""
 
     def edits(x: Column, y: Column) -> Column:
-        return F.when(x == y, 0).otherwise(F.levenshtein(_spaced(F.array(x)), _spaced(F.array(y))))
+        unmatched = F.length(F.coalesce(x, y)) + 1
+        return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), unmatched))
 
     return F.aggregate(F.zip_with(a, b, edits), F.lit(0), lambda total, more: total + more)
 
 
 def _edits_around_common_runs(a: Column, b: Column) -> Column:
     """The edits that spare only words whose runs come in the same order. It suits inserted ones."""
-    kept = F.zip_with(
-        F.array_intersect(_runs(a), _runs(b)),
-        F.array_intersect(_runs(b), _runs(a)),
-        lambda x, y: F.when(x == y, F.substring_index(x, " ", 1)),
-    )
+
+    def spared(runs: Column) -> Column:
+        return F.zip_with(
+            F.array_intersect(runs[0], runs[1]),
+            F.array_intersect(runs[1], runs[0]),
+            lambda x, y: F.when(x == y, F.substring_index(x, " ", 1)),
+        )
+
+    # As the argument of a function, the runs are built only once.
+    kept = F.transform(F.array(F.array(_runs(a), _runs(b))), spared)[0]
     return _characters(a) + _characters(b) - 2 * _characters(kept)
 
 

@@ -14,6 +14,10 @@ BITS = 63
 # Counters of this width are packed into one long, so that an addition counts seven bits at once.
 _LANE = 9
 _LOWEST_BITS = sum(1 << bit for bit in range(0, BITS, _LANE))
+# Features vote in bunches, with narrower counters, so that far fewer rows reach the aggregate.
+_NARROW_LANE = 3
+_BUNCH = 2**_NARROW_LANE - 1
+_NARROW_LOWEST_BITS = sum(1 << bit for bit in range(0, BITS, _NARROW_LANE))
 # The slow way, for the rare rows with more features than a counter holds.
 _BIT_BY_BIT = f"""
     aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | shiftleft(
@@ -29,21 +33,40 @@ def with_fingerprint(rows: DataFrame, features: str) -> DataFrame:
 
     Each bit is set if it is in most hashes of the distinct features. Rows without any go.
     """
-    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
+    return from_hashes(rows.withColumn(features, hashed(F.col(features))), features)
+
+
+def hashed(features: Column) -> Column:
+    return F.transform(features, lambda feature: F.xxhash64(feature))
+
+
+def from_hashes(rows: DataFrame, features: str) -> DataFrame:
+    """Like ``with_fingerprint``, for ``features`` that are ``hashed`` already."""
+    hashes = F.array_distinct(features)
     fits = F.size("hashes") < 2**_LANE
     voters = F.when(fits, F.col("hashes")).otherwise(F.array(F.expr(_BIT_BY_BIT)))
+    count, first = F.size("voters"), F.col("first_voter")
+    bunches = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_BUNCH)))
+    bunch = {f"voter_{at}": F.zeroifnull(F.get("voters", first + at)) for at in range(_BUNCH)}
+
+    def tally(shift: int) -> Column:
+        return sum(F.shiftright(voter, shift).bitwiseAND(_NARROW_LOWEST_BITS) for voter in bunch)
 
     def majority(shift: int) -> Column:
-        votes = F.sum(F.shiftright("hash", shift).bitwiseAND(_LOWEST_BITS))
+        narrow = shift % _NARROW_LANE
+        counters = F.shiftright(f"tally_{narrow}", shift - narrow)
+        votes = F.sum(counters.bitwiseAND(_BUNCH * _LOWEST_BITS))
         # A counter starts so far below its top bit that a majority of the votes just reaches it.
-        start = (2 ** (_LANE - 1) - 1 - F.shiftright(F.count("*"), 1)) * _LOWEST_BITS
+        start = (2 ** (_LANE - 1) - 1 - F.shiftright(F.max(count), 1)) * _LOWEST_BITS
         return F.shiftleft(F.shiftright(start + votes, _LANE - 1).bitwiseAND(_LOWEST_BITS), shift)
 
     return (
         rows.withColumn("hashes", hashes)
         .withColumn("voters", voters)
-        .withColumn("hash", F.explode_outer("voters"))
-        .where(F.isnotnull("hash"))
+        .withColumn("first_voter", F.explode_outer(bunches))
+        .where(F.isnotnull(first))
+        .withColumns(bunch)
+        .withColumns({f"tally_{shift}": tally(shift) for shift in range(_NARROW_LANE)})
         .groupBy(*(column for column in rows.columns if column != features))
         .agg(sum(map(majority, range(_LANE))).alias("fingerprint"))
     )
