@@ -60,11 +60,8 @@ def test_against_all_pairs(spark, distance, similarity, block_size):
         for number, line in enumerate((text or "").split("\n")):
             if form := " ".join(re.findall(r"[^\W_]+", line.lower())):
                 places[form].append((doc_id, number))
-    prints = fingerprints(spark, places)
 
     def linked(a: str, b: str) -> bool:
-        if (prints[a] ^ prints[b]).bit_count() > distance:
-            return False
         (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", [a, b]).fetchone()
         return edits <= (1 - similarity) * max(len(a), len(b)) + 1e-9
 
@@ -81,6 +78,25 @@ def test_against_all_pairs(spark, distance, similarity, block_size):
     assert_same_rows(deduplicate_lines(docs, distance, similarity, block_size), expected)
 
 
+def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
+    # The lines and their typos are made up for the test.
+    rng = random.Random(2)
+    pairs = [("house", "mouse"), ("abcdefghij", "abXdefgYij"), ("漢字の文章", "漢字文章")]
+    for size in [6, 10, 20, 41, 100] * 10:
+        words = [f"{rng.getrandbits(24):06x}" for _ in range(size)]
+        at = rng.randrange(size)
+        pairs.append((" ".join(words), " ".join([*words[:at], "other", *words[at + 1 :]])))
+    # These pairs straddle the lengths at which lines are filed differently.
+    for length in (14, 24, 64, 512, 4096):
+        line = rng.randbytes(length // 2).hex()
+        pairs.append((line, f"{line}x"))
+    originals, copies = ("\n".join(lines) for lines in zip(*pairs))
+    too_far = "hoist\nabXdeZghQj"
+    found = deduplicate_lines(corpora.documents(spark, {1: originals, 2: copies, 3: too_far}))
+    count = len(pairs)
+    assert_same_rows(found, [(1, count, 0, originals), (2, count, count, ""), (3, 2, 0, too_far)])
+
+
 def test_very_long_lines_are_told_apart_and_matched_without_quadratic_work(spark):
     rng = random.Random(1)
     first, other = (prose(rng, 100_000, vocabulary=50) for _ in range(2))

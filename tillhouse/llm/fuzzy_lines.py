@@ -1,25 +1,23 @@
 """Removing the lines of a corpus that repeat an earlier line, exactly or nearly.
 
 A line's *form* is its runs of letters and digits, in lower case, joined by spaces. Two forms are
-linked if their SimHash fingerprints are close and their edit similarity is high. Of each group of
-lines that links connect, only the first stays. Everything is built from Spark's own expressions.
+linked if they meet in a bucket and their edit similarity is high. Of each group of lines that links
+connect, only the first stays. Everything is built from Spark's own expressions.
 
-Close fingerprints meet in *buckets*, one per pigeonhole mask and masked value. A family of near
-copies fills large buckets, whose pairs are never all listed. First each form is checked against a
-single partner per bucket, which connects most of a family. Then only the pairs that still lie in
-different groups are checked, so no connection is lost.
+``line_buckets`` files the forms so that similar ones meet. A family of near copies fills large
+buckets, whose pairs are never all listed. First each form is checked against a single partner per
+bucket, which connects most of a family. Then only the pairs that still lie in different groups are
+checked, so no connection is lost.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import groups, simhash
+from tillhouse.llm import groups, line_buckets, simhash
 from tillhouse.llm.corpus import identified_texts
 from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.operators.components import least_connected, with_component
-from tillhouse.operators.joins import SAMPLE_FRACTION, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.session import temporary_settings
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
@@ -38,9 +36,12 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is left.
 
-    Forms are linked if their fingerprints differ in at most ``max_distance`` bits, and one minus
-    their Levenshtein distance over the longer length is at least ``min_similarity``. The first
-    line of a group is that with the least doc_id, and then the earliest in its document.
+    Forms are linked if one minus their Levenshtein distance over the longer length is at least
+    ``min_similarity``. Such a pair is always found if neither form has over 14 characters, or their
+    fingerprints differ in at most ``max_distance`` bits. Other pairs are found by their character
+    n-grams, with a probability that is high from a similarity of 0.8 on, unless the edits are
+    scattered over most words. The first line of a group is that with the least doc_id, and then the
+    earliest in its document.
 
     Lines end at line feeds and are compared whole, however long. Those without a letter or digit
     always stay. A null text stays null and has no lines. Only ``doc_id`` and ``text`` are read, ids
@@ -75,21 +76,15 @@ def _first_lines(
 ) -> DataFrame:
     """Per document, the numbers of the lines that are the first of their group."""
     forms = _forms(_lines(texts))
-    masks = simhash.pigeonhole_masks(max_distance, forms.count())
-    close = _close_fingerprints(forms, masks, max_distance)
-    suspects = store(lookup(forms, close, ["fingerprint"], "left_semi", spread_by=["node"]))
-    nodes = beside_texts(suspects.select("node"))
-    holders = texts.join(nodes.select("node.doc_id"), "doc_id", "left_semi")
-    wanted = _lines(holders).join(nodes, "node", "left_semi")
-    spelt = store(wanted.select("node", _words().alias("words")))
-
-    members = _in_buckets(suspects, masks).withColumn("weight", F.lit(1))
-    members = groups.with_block_count(members, block_size)
-    tried = store(_single_partners(members, max_distance))
+    members = line_buckets.members(forms, _spelt(texts, forms), max_distance, min_similarity)
+    spelt = store(_spelt(texts, members))
+
+    members = groups.with_block_count(members.withColumn("weight", F.lit(1)), block_size)
+    tried = store(_single_partners(members))
     found = least_connected(_verified(tried, spelt, min_similarity))
 
     tiles = groups.open_tiles(store(with_component(members, found, "node")), block_size)
-    untried = _open_pairs(store(tiles), masks, max_distance).join(tried, ["a", "b"], "left_anti")
+    untried = _open_pairs(store(tiles)).join(tried, ["a", "b"], "left_anti")
     bridges = store(_verified(store(untried), spelt, min_similarity))
     if not bridges.isEmpty():
         found = least_connected(found.union(bridges))
@@ -104,6 +99,22 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc_id", "number").alias("node"), "line")
 
 
+def _spelt(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each distinct ``node`` with the ``words`` of its line."""
+    wanted = nodes.select("node.*").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: F.struct(number, lines[number]))
+
+    # As the argument of a function, a text is split only once.
+    lines = F.transform(F.array(F.split("text", "\n")), picked)[0]
+    return (
+        texts.join(beside_texts(wanted), "doc_id")
+        .select("doc_id", F.inline(lines).alias("number", "line"))
+        .select(F.struct("doc_id", "number").alias("node"), _words().alias("words"))
+    )
+
+
 def _words() -> Column:
     def matches(token: str) -> Column:
         return F.regexp_extract_all(F.lower("line"), F.lit(token), 0)
@@ -135,57 +146,33 @@ def _forms(lines: DataFrame) -> DataFrame:
     )
 
 
-def _in_buckets(rows: DataFrame, masks: Sequence[int]) -> DataFrame:
-    masked = rows.withColumn("mask", F.explode(F.lit(masks)))
-    return masked.withColumn("bucket", F.xxhash64("mask", F.expr("fingerprint & mask")))
-
-
-def _is_close(max_distance: int) -> Column:
-    return simhash.distance(F.col("a.fingerprint"), F.col("b.fingerprint")) <= max_distance
-
-
-def _close_fingerprints(forms: DataFrame, masks: Sequence[int], max_distance: int) -> DataFrame:
-    """The fingerprints that have another form nearby, and without a test those in hot buckets."""
-    counted = store(forms.groupBy("fingerprint").count())
-    distinct = counted.select("fingerprint")
-    sample = _in_buckets(distinct.sample(SAMPLE_FRACTION, seed=0), masks)
-    is_hot = groups.hot_salts(sample, "bucket") > 1
-    filed = _in_buckets(distinct, masks).drop("mask")
-
-    cool = filed.where(~is_hot)
-    is_other = F.expr("a.bucket = b.bucket AND a.fingerprint != b.fingerprint")
-    met = cool.alias("a").join(
-        cool.alias("b").hint("merge"), is_other & _is_close(max_distance), "left_semi"
-    )
-    shared = counted.where(F.col("count") > 1).select("fingerprint")
-    return met.union(filed.where(is_hot)).select("fingerprint").union(shared).distinct()
-
-
-def _single_partners(members: DataFrame, max_distance: int) -> DataFrame:
+def _single_partners(members: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b``, where ``a`` is the first form close to ``b`` in a block of a bucket."""
-    forms = F.sort_array(F.collect_list(F.struct("node", "fingerprint")))
+    forms = F.sort_array(F.collect_list(F.struct("node", *line_buckets.TRAITS)))
     blocks = groups.overlapping_blocks(members).groupBy("bucket", "block").agg(forms.alias("forms"))
 
     def pair(form: Column) -> Column:
         def is_close(other: Column) -> Column:
-            return simhash.distance(form["fingerprint"], other["fingerprint"]) <= max_distance
+            return line_buckets.is_close(form, other)
 
-        return F.struct(F.filter("forms", is_close)[0]["node"].alias("a"), form["node"].alias("b"))
+        first = F.col("forms")[0]
+        partner = F.when(is_close(first), first).otherwise(F.filter("forms", is_close)[0])
+        return F.struct(partner["node"].alias("a"), form["node"].alias("b"))
 
     return blocks.select(F.inline(F.transform("forms", pair))).where("a < b").distinct()
 
 
-def _open_pairs(tiles: DataFrame, masks: Sequence[int], max_distance: int) -> DataFrame:
-    """The close pairs ``a`` < ``b`` from different groups, each in the first bucket it shares."""
-    differing = F.expr("a.fingerprint ^ b.fingerprint")
-    first_mask = F.coalesce(*(F.when(differing.bitwiseAND(mask) == 0, mask) for mask in masks))
+def _open_pairs(tiles: DataFrame) -> DataFrame:
+    """The close pairs ``a`` < ``b`` from different groups."""
+    a, b = (F.struct(*(f"{end}.{name}" for name in line_buckets.TRAITS)) for end in "ab")
     is_due = F.expr("a.component != b.component AND (a.block < b.block OR a.node < b.node)")
     return (
         tiles.where("block = low")
         .alias("a")
         .join(tiles.where("block = high").alias("b"), _TILE)
-        .where(_is_close(max_distance) & (first_mask == F.col("a.mask")) & is_due)
+        .where(line_buckets.is_close(a, b) & is_due)
         .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
+        .distinct()
     )
 
 
@@ -206,7 +193,7 @@ def _is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     matter.
     """
     length = F.greatest(_characters(a), _characters(b)) - 1
-    allowed = F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = line_buckets.allowed_edits(length, min_similarity)
     return (
         F.when(_edits_word_by_word(a, b) <= allowed, True)
         .when(_edits_around_common_runs(a, b) <= allowed, True)
