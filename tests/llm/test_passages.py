@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose
+from tillhouse.llm import queries
 from tillhouse.llm.passages import remove_repeated_units, repeated_units
 from tillhouse.llm.units import Excerpts, cut
 
@@ -56,6 +57,16 @@ def test_short_repeats_go_only_as_part_of_a_long_passage(spark):
     assert_same_rows(remove_repeated_units(docs, min_words=4), expected)
 
 
+def test_the_query_counts_the_repeats_that_are_too_short_to_go(spark, tmp_path):
+    # The texts are made up for the test.
+    long = prose(random.Random(5), 30)
+    texts = {1: f"a b\nc d\n{long}", 2: f"a b\n\nc d\nown\n{long}", 3: "new\nc d", 4: None}
+    corpora.documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.passage_dedup(spark, str(tmp_path)).select("doc_id", "text", "n_repeats_left")
+    expected = [(1, texts[1], 0), (2, "a b\n\nc d\nown\n", 2), (3, texts[3], 1), (4, None, 0)]
+    assert_same_rows(found, expected)
+
+
 def test_sentences_find_a_passage_in_the_middle_of_a_line(spark):
     passage = "It rains. Pi is 3.14 today! Is it?"
     docs = corpora.documents(spark, {1: f"So {passage} Yes", 2: f"He said {passage} No"})

@@ -64,6 +64,7 @@ def remove_repeated_units(
     rank: Column | None = None,
     min_words: int = 1,
     sure_words: int | None = None,
+    count_left: bool = False,
 ) -> DataFrame:
     """Cut the ``repeated_units`` out of each text.
 
@@ -73,12 +74,14 @@ def remove_repeated_units(
     loses at least ``min_words`` of them all the same.
 
     Returns ``doc_id``, the ``text`` that is left, ``n_removed`` characters, and the removed
-    ``spans`` with their ``start`` and ``end`` in the original. A null text stays null.
+    ``spans`` with their ``start`` and ``end`` in the original. A null text stays null. With
+    ``count_left``, ``n_repeats_left`` counts the repeated units whose passage was too short to go.
     """
     excerpts = None if sure_words is None else Excerpts(min_words, sure_words)
     in_order = Window.partitionBy("doc_id").orderBy("first_word")
     reach = F.max(F.col("first_word") + F.col("words"))
     reached = reach.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes = F.col("words") >= min_words
     spans = (
         repeated_units(docs, unit, rank, excerpts)
         .withColumn("follows_gap", F.col("first_word") > reached)
@@ -87,22 +90,29 @@ def remove_repeated_units(
         .agg(
             F.array(F.min("start"), F.max("end")).alias("span"),
             (reach - F.min("first_word")).alias("words"),
+            F.count("*").alias("units"),
         )
-        .where(F.col("words") >= min_words)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(goes, F.col("span")))).alias("spans"),
+            F.sum(F.when(~goes, F.col("units"))).alias("n_repeats_left"),
+        )
     )
-    return map_rows(
+    result = map_rows(
         identified_texts(docs).join(beside_texts(spans), "doc_id", "left"),
         _cut_out,
-        "doc_id long, text string, n_removed long, spans array<struct<start: long, end: long>>",
+        "doc_id long, text string, n_removed long, spans array<struct<start: long, end: long>>, "
+        "n_repeats_left long",
     )
+    return result if count_left else result.drop("n_repeats_left")
 
 
-def _cut_out(doc_id: int, text: str | None, spans: list[list[int]] | None) -> Iterator[tuple]:
+def _cut_out(
+    doc_id: int, text: str | None, spans: list[list[int]] | None, repeats_left: int | None
+) -> Iterator[tuple]:
     if not spans:
-        yield doc_id, text, 0, []
+        yield doc_id, text, 0, [], repeats_left or 0
         return
     starts, ends = zip(*spans)
     left = "".join(text[end:start] for end, start in zip([0, *ends], [*starts, None]))
-    yield doc_id, left, len(text) - len(left), list(zip(starts, ends))
+    yield doc_id, left, len(text) - len(left), list(zip(starts, ends)), repeats_left or 0

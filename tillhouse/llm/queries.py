@@ -113,10 +113,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without its repeated passages of 30 words or more, and where those stood.
 
-    A copy of more than 50 words is found even if it holds no whole sentence.
+    A copy of more than 50 words is found even if it holds no whole sentence. Repeated sentences in
+    shorter passages stay, and ``n_repeats_left`` counts them.
     """
     docs = _documents(spark, folder)
-    return passages.remove_repeated_units(docs, "sentence", min_words=30, sure_words=51)
+    return passages.remove_repeated_units(
+        docs, "sentence", min_words=30, sure_words=51, count_left=True
+    )
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
