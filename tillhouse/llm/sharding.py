@@ -76,6 +76,21 @@ def with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     return placed.select("row.*", "shard", "slot")
 
 
+def in_shard_order(placed: DataFrame) -> DataFrame:
+    """Move the rows of ``with_places`` to their places. A large shard spans several tasks."""
+    return placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+
+
+def write_shards(ordered: DataFrame, path: str) -> DataFrame:
+    """Store rows that are ``in_shard_order`` under a new ``path``, and return them as stored.
+
+    Each shard is a Parquet folder ``shard=<number>``, whose files by name hold its slots in order.
+    """
+    ordered.write.partitionBy("shard").parquet(path)
+    stored = ordered.sparkSession.read.schema(ordered.schema).parquet(path)
+    return stored.select(*(f"`{column}`" for column in ordered.columns))
+
+
 def _propagate(
     nodes: DataFrame, links: DataFrame, shares: Sequence[int], passes: int, seed: int
 ) -> DataFrame:
