@@ -8,6 +8,7 @@ from tillhouse.functions.parsing import parse_invoice_time
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import silver
 from tillhouse.plans.invoice_days import InvoiceDays
+from tillhouse.session import small_tasks
 from tillhouse.sources.tables import HOURLY
 
 _INVOICE = ("invoice_no", "invoice_date")
@@ -21,7 +22,8 @@ class OrderBatch:
         cleaned = F.trim("invoice_no"), parse_invoice_time(F.col("invoice_date"))
         invoices = raw.select(*_INVOICE, *HOURLY).distinct()
         invoices = invoices.withColumns(dict(zip(_INVOICE, cleaned)))
-        self.invoices, self.days = InvoiceDays.while_storing(invoices)
+        with small_tasks(raw.sparkSession):
+            self.invoices, self.days = InvoiceDays.while_storing(invoices)
 
     def lines_missing_from(self, stored: DataFrame) -> DataFrame:
         """The cleaned lines to add to a table. After a partial append, the rest of them."""

@@ -3,8 +3,11 @@
 No result depends on these settings, so every job also runs on a session that the caller made.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +25,16 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+SMALL_SCAN_BYTES = 8 << 20
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": SMALL_SCAN_BYTES,
+    "spark.sql.files.openCostInBytes": SMALL_SCAN_BYTES // 32,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * SMALL_SCAN_BYTES,
+}
+_small_task_lock = threading.Lock()
+_small_task_blocks: Counter[SparkSession] = Counter()
+_small_task_settings: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(
     app_name: str = "tillhouse", master: str | None = None, settings: dict[str, str] | None = None
@@ -57,6 +70,45 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within a block, give tasks so little input that their sorts and aggregates fit in memory.
+
+    Spark sizes tasks by compressed bytes, and the feeds take about thirty times as much in memory.
+    Blocks may overlap in several threads. The last to end leaves the session as it was.
+    """
+    with _small_task_lock:
+        if not _small_task_blocks[spark]:
+            as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+            lowered = {
+                key: str(most)
+                for key, most in _SMALL_TASK_BYTES.items()
+                if as_bytes(spark.conf.get(key)) > most
+            }
+            _small_task_settings[spark] = ExitStack()
+            _small_task_settings[spark].enter_context(temporary_settings(spark, lowered))
+        _small_task_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _small_task_lock:
+            _small_task_blocks[spark] -= 1
+            if not _small_task_blocks[spark]:
+                del _small_task_blocks[spark]
+                _small_task_settings.pop(spark).close()
+
+
+def with_small_tasks(job: Callable) -> Callable:
+    """Run a function in ``small_tasks``. Its first argument has the session as ``spark``."""
+
+    @wraps(job)
+    def run(warehouse, *arguments, **options):
+        with small_tasks(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine, without a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

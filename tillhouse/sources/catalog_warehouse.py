@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.counting import Counted
 from tillhouse.functions.lists import sql_literal
 from tillhouse.scratch import materialise
+from tillhouse.session import with_small_tasks
 from tillhouse.sources.catalog import ForeignTable, listed_partitions, overwrite_partitions
 from tillhouse.sources.tables import Partition, Table, label
 from tillhouse.sources.warehouse import TableNotReady, Warehouse
@@ -85,6 +86,7 @@ class CatalogWarehouse:
             f"{table.layout_clause} {options} TBLPROPERTIES ('{_OWNER}' = {mark})"
         )
 
+    @with_small_tasks
     def overwrite(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
         """Create or fully replace a table. If computing the rows fails, the old ones stay."""
         is_new = not self.holds(table)
@@ -100,6 +102,7 @@ class CatalogWarehouse:
             table.writer(written.rows).insertInto(self.identifier(table), overwrite=True)
         return written.total
 
+    @with_small_tasks
     def replace(
         self,
         table: Table,
@@ -112,6 +115,7 @@ class CatalogWarehouse:
         rows, labels = table.laid_out(rows, clustered), list(map(label, partitions))
         return overwrite_partitions(self.identifier(table), table, rows, labels, self._has_commits)
 
+    @with_small_tasks
     def append(self, table: Table, rows: DataFrame) -> int:
         self.prepare(table)
         written = Counted(table.laid_out(rows))

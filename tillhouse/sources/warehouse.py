@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import files
 from tillhouse.counting import Counted
 from tillhouse.scratch import scratch_folder, when_scope_ends
-from tillhouse.session import temporary_settings
+from tillhouse.session import temporary_settings, with_small_tasks
 from tillhouse.sources.catalog import (
     CatalogEntries,
     ForeignTable,
@@ -131,6 +131,7 @@ class Warehouse:
         status = self._require_whole_outside(table, map(label, partitions))
         return self._rows(table, status).where(~table.within(partitions))
 
+    @with_small_tasks
     def overwrite(self, table: Table, rows: DataFrame, clustered: bool = False) -> int:
         """Create or fully replace a table, and return the number of rows written.
 
@@ -153,6 +154,7 @@ class Warehouse:
         self._save(table, finished)
         return written.total
 
+    @with_small_tasks
     def replace(
         self,
         table: Table,
@@ -170,6 +172,7 @@ class Warehouse:
         self._save_known(table, Status(finished=False, replacing=labels))
         return self._insert(table, table.laid_out(rows, clustered), labels)
 
+    @with_small_tasks
     def rewrite(self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()) -> int:
         """Like ``replace``, for rows that read the table. An unpartitioned one is replaced whole.
 
@@ -189,6 +192,7 @@ class Warehouse:
         staging.remove()
         return written
 
+    @with_small_tasks
     def append(self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()) -> int:
         """Add rows, to the given ``partitions`` if those are known.
 

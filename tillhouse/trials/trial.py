@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import bronze, build, stages
 from tillhouse.plans.stages import Stage
 from tillhouse.scratch import materialise
+from tillhouse.session import with_small_tasks
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.landing import LandingZone
@@ -38,6 +39,7 @@ class Trial:
         """Compute the inputs of a stage from bronze, without laying them out as tables."""
         self._upstream_of(target, lambda stage: self.derive(stage, stage.table in target.inputs))
 
+    @with_small_tasks
     def derive(self, stage: Stage, read_often: bool = False) -> None:
         """Give later jobs the rows of a stage: as a view, or as scratch files if ``read_often``."""
         rows = stage.transform(*map(self.warehouse.read, stage.inputs))
