@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
+from tillhouse.profiling import columns
 from tillhouse.session import small_tasks, temporary_settings
 from tillhouse.sources.tables import Table
 
@@ -43,3 +45,8 @@ def test_overlapping_blocks_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.getAll == within != before
     assert spark.conf.getAll == before
+
+
+def test_repeated_keys_are_found_in_small_tasks(large):
+    repeated = columns.repeated_keys(large, ["stock_code"])
+    assert_same_rows(repeated.groupBy("row_count").count(), [(2, ROWS // 2)])

@@ -1,11 +1,15 @@
 """Decisions that depend on the size of a DataFrame."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillhouse.counting import Counted
 from tillhouse.scratch import materialise
+from tillhouse.session import SMALL_SCAN_BYTES, small_tasks
 
 _BYTES_PER_FIELD = 8
 
@@ -45,3 +49,16 @@ def store_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for being read several times: store them, unless recomputing is cheap."""
     return rows if is_small(rows) else materialise(rows)
+
+
+def in_small_tasks(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of rows run at once in ``small_tasks``, unless they would fit into one."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        if estimated_bytes(rows) <= SMALL_SCAN_BYTES:
+            return step(rows, *arguments, **options)
+        with small_tasks(rows.sparkSession):
+            return materialise(step(rows, *arguments, **options))
+
+    return run

@@ -9,6 +9,7 @@ from tillhouse.functions.aggregates import total, total_if
 from tillhouse.functions.keys import row_hash
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import in_small_tasks
 
 
 def overview(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,6 +34,7 @@ def overview(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+@in_small_tasks
 def key_uniqueness(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """Whether ``key`` identifies the rows of each group ``within``, and how far it is from that."""
     return (
@@ -63,6 +65,7 @@ def numeric_quality(rows: DataFrame, column: str, parse: Callable[[Column], Colu
     )
 
 
+@in_small_tasks
 def repeated_keys(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
     """The keys that several rows hold, with their ``row_count`` and the given aggregates.
 
