@@ -1,12 +1,15 @@
 """Larger tables give more tasks, not larger ones."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, day, frame
+from tillhouse.analytics import prices
 from tillhouse.profiling import columns
 from tillhouse.session import small_tasks, temporary_settings
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import DIM_PRODUCT, Table
 
 ROWS = 600_000
 
@@ -50,3 +53,10 @@ def test_overlapping_blocks_leave_the_session_as_it_was(spark):
 def test_repeated_keys_are_found_in_small_tasks(large):
     repeated = columns.repeated_keys(large, ["stock_code"])
     assert_same_rows(repeated.groupBy("row_count").count(), [(2, ROWS // 2)])
+
+
+def test_sales_are_summed_in_small_tasks(spark, large):
+    code = sha256(b"7").hexdigest()
+    products = frame(spark, DIM_PRODUCT.schema, [(1, code, "MUG", 2.5, day(1), None, True)])
+    lines = large.withColumn("quantity", F.lit(3))
+    assert_same_rows(prices.price_vs_volume(lines, products), [(1, code, 2.5, 6)])

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import money, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranks import correlations
+from tillhouse.operators.sizing import in_small_tasks
 from tillhouse.plans import facts
 from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.scratch import materialise
 
 
+@in_small_tasks
 def price_vs_volume(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each sold product's mean unit price and its net units.
 

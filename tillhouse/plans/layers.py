@@ -10,6 +10,7 @@ from tillhouse.operators.sizing import broadcast_threshold, estimated_bytes, reu
 from tillhouse.plans import facts, silver
 from tillhouse.plans.dimensions import PRODUCT, Dimension
 from tillhouse.scratch import materialise
+from tillhouse.session import SMALL_SCAN_BYTES, small_tasks
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.feeds import ORDERS, Feed
 from tillhouse.sources.tables import FACT_ORDERS
@@ -74,11 +75,14 @@ class DerivedLayers:
 
     @cached_property
     def _order_lines(self) -> DataFrame:
-        """Stored once if joins are likely to be salted, since those read the lines twice."""
+        """Stored once if they need ``small_tasks``, or if salted joins would read them twice."""
         raw = self.bronze(ORDERS)
         lines = silver.clean_orders(raw)
         limit = _ORDERS_PER_DIMENSION * broadcast_threshold(raw.sparkSession)
-        return materialise(lines) if estimated_bytes(raw) > limit else lines
+        if estimated_bytes(raw) <= min(limit, SMALL_SCAN_BYTES):
+            return lines
+        with small_tasks(raw.sparkSession):
+            return materialise(lines)
 
 
 Layers = StoredLayers | DerivedLayers
