@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, day, frame
 from tillhouse.analytics import prices
-from tillhouse.profiling import columns
+from tillhouse.profiling import ambiguity, columns
 from tillhouse.session import small_tasks, temporary_settings
 from tillhouse.sources.tables import DIM_PRODUCT, Table
 
@@ -60,3 +60,8 @@ def test_sales_are_summed_in_small_tasks(spark, large):
     products = frame(spark, DIM_PRODUCT.schema, [(1, code, "MUG", 2.5, day(1), None, True)])
     lines = large.withColumn("quantity", F.lit(3))
     assert_same_rows(prices.price_vs_volume(lines, products), [(1, code, 2.5, 6)])
+
+
+def test_prices_are_counted_in_small_tasks(large):
+    expected = [(day(1), stage, 2, ROWS // 2) for stage in ambiguity.STAGES]
+    assert_same_rows(ambiguity.price_histogram(large), expected)

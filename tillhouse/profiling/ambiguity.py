@@ -13,6 +13,7 @@ from tillhouse.functions.parsing import parse_price
 from tillhouse.functions.text import is_operational, normalise_code
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import in_small_tasks
 from tillhouse.profiling.descriptions import LISTING
 
 # Each stage of cleaning keeps some of the rows of the one before.
@@ -44,6 +45,7 @@ def _prices_by_stage(raw: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def price_histogram(raw: DataFrame) -> DataFrame:
     """Per snapshot and stage of cleaning, how many codes have each number of prices."""
     return (
@@ -61,6 +63,7 @@ def rows_with_prices(raw: DataFrame, price_count: int = 2) -> DataFrame:
     return lookup(stack_labelled("stage", stages), listings.select(*key), key, "left_semi")
 
 
+@in_small_tasks
 def _competing_prices(raw: DataFrame) -> DataFrame:
     price = F.col("price")
     return (
