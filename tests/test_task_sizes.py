@@ -65,3 +65,7 @@ def test_sales_are_summed_in_small_tasks(spark, large):
 def test_prices_are_counted_in_small_tasks(large):
     expected = [(day(1), stage, 2, ROWS // 2) for stage in ambiguity.STAGES]
     assert_same_rows(ambiguity.price_histogram(large), expected)
+
+
+def test_rows_with_two_prices_are_found_in_small_tasks(large):
+    assert ambiguity.rows_with_prices(large, 2).count() == 2 * ROWS

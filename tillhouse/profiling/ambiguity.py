@@ -55,6 +55,7 @@ def price_histogram(raw: DataFrame) -> DataFrame:
     )
 
 
+@in_small_tasks
 def rows_with_prices(raw: DataFrame, price_count: int = 2) -> DataFrame:
     """The rows of codes with exactly so many prices in a snapshot, raw and once described."""
     stages = {"raw": raw, "described": raw.dropna(subset="description")}
