@@ -69,3 +69,7 @@ def test_prices_are_counted_in_small_tasks(large):
 
 def test_rows_with_two_prices_are_found_in_small_tasks(large):
     assert ambiguity.rows_with_prices(large, 2).count() == 2 * ROWS
+
+
+def test_duplicate_rows_are_counted_in_small_tasks(large):
+    assert_same_rows(columns.overview(large, ["description"]), [("description", ROWS, 1, 0, 0)])

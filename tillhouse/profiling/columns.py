@@ -12,6 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import in_small_tasks
 
 
+@in_small_tasks
 def overview(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of the text ``columns``: its missing values, and the table's size and duplicates."""
     summary = (
