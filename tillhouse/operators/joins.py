@@ -94,6 +94,12 @@ def lookup(
     return join(scattered, copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def keeps_layout(members: DataFrame) -> bool:
+    """Whether a ``lookup`` would broadcast these members, and so leave its rows where they are."""
+    limit = _COMPRESSION_RATIO * sizing.broadcast_threshold(members.sparkSession)
+    return limit >= 0 and (sizing.is_small(members) or sizing.measure(members) <= limit)
+
+
 def _sample(traffic: Traffic, keys: Sequence[str]) -> DataFrame:
     if isinstance(traffic, SharedSample):
         return traffic.rows

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -35,14 +35,23 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
-def store_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``rows``, and take their uncompressed size in bytes on the way."""
+def _total_bytes(rows: DataFrame) -> Column:
     width = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         kind = field.dataType
         if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
             width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    measured = Counted(rows, size=F.sum(width))
+    return F.sum(width)
+
+
+def measure(rows: DataFrame) -> int:
+    """The uncompressed size of ``rows`` in bytes."""
+    return rows.agg(_total_bytes(rows)).first()[0] or 0
+
+
+def store_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``rows``, and take their uncompressed size in bytes on the way."""
+    measured = Counted(rows, size=_total_bytes(rows))
     return materialise(measured.rows), measured.figures["size"] or 0
 
 

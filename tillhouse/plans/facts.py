@@ -7,7 +7,7 @@ from tillhouse.functions.aggregates import total
 from tillhouse.functions.dates import month_key, utc_day
 from tillhouse.functions.keys import UNKNOWN_KEY, row_hash
 from tillhouse.operators.history import covers
-from tillhouse.operators.joins import SharedSample, Traffic, lookup
+from tillhouse.operators.joins import SharedSample, Traffic, keeps_layout, lookup
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT, UNKNOWN, Dimension
 from tillhouse.sources.tables import FACT_ORDERS, LINE
 
@@ -26,11 +26,31 @@ def invoice_month() -> Column:
     return F.coalesce(month_key(utc_day("invoice_date")), F.lit(UNDATED_MONTH))
 
 
+def current_versions(dimension: Dimension, versions: DataFrame) -> DataFrame:
+    """Each member's business key, and what a fact line takes from its current version."""
+    price = ["unit_price"] if dimension == PRODUCT else []
+    return dimension.current(versions, dimension.surrogate_key, *price)
+
+
+def by_invoice_day(
+    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
+) -> tuple[DataFrame, bool]:
+    """The lines laid out like the fact, unless its joins would undo that, and whether they are.
+
+    Keys are hashes and don't compress, so lines are far cheaper to shuffle before they get those.
+    """
+    members = current_versions(CUSTOMER, dim_customer), current_versions(PRODUCT, dim_product)
+    if not all(map(keeps_layout, members)):
+        return lines, False
+    dated = lines.withColumn("_day", utc_day("invoice_date"))
+    return dated.hint("rebalance", "_day").drop("_day"), True
+
+
 def at_current_prices(
     lines: DataFrame, dim_product: DataFrame, traffic: Traffic | None = None
 ) -> DataFrame:
     """Add product_key, unit_price and revenue. Lines without a product go: no price is guessed."""
-    products = PRODUCT.current(dim_product, "product_key", "unit_price")
+    products = current_versions(PRODUCT, dim_product)
     priced = lookup(lines, products, ["stock_code"], traffic=traffic, spread_by=_WITHIN_PRODUCT)
     return priced.withColumn("revenue", revenue())
 
@@ -57,7 +77,7 @@ def fact_orders(
     lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """The fact table: every line with a known product, keyed to the current versions."""
-    customers = CUSTOMER.current(dim_customer, "customer_key")
+    customers = current_versions(CUSTOMER, dim_customer)
     traffic = SharedSample(lines, "stock_code", "customer_id")
     facts = at_current_prices(lines, dim_product, traffic)
     facts = lookup(facts, customers, ["customer_id"], "left", traffic=traffic)

@@ -82,6 +82,16 @@ class Cleaning(Stage):
         return self._reported(write, raw.where(bronze.within(due)))
 
 
+class FactBuilding(Stage):
+    """The fact stage. Where it can, it lays the lines out before the transform widens them."""
+
+    def run(self, warehouse: Store) -> Counts:
+        lines, customers, products, calendar = map(warehouse.read, self.inputs)
+        lines, clustered = facts.by_invoice_day(lines, customers, products)
+        rows = self.transform(lines, customers, products, calendar)
+        return report(self.table, rows_written=warehouse.overwrite(self.table, rows, clustered))
+
+
 CLEAN_CUSTOMERS = Cleaning(
     "clean_customers",
     silver.clean_customers,
@@ -115,7 +125,7 @@ BUILD_DIM_PRODUCT = Stage(
 BUILD_DIM_DATE = Stage(
     "build_dim_date", dimensions.calendar, (tables.SILVER_ORDERS,), tables.DIM_DATE
 )
-BUILD_FACT_ORDERS = Stage(
+BUILD_FACT_ORDERS = FactBuilding(
     "build_fact_orders",
     facts.fact_orders,
     (tables.SILVER_ORDERS, tables.DIM_CUSTOMER, tables.DIM_PRODUCT, tables.DIM_DATE),
