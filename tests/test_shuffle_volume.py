@@ -7,6 +7,7 @@ from tests.helpers import day, raw_rows
 from tillhouse.plans import stages
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS, Table
+from tillhouse.streaming import streams
 
 LINES = [(str(n % 20), f"K{n // 20}", "1", "1/1/2024 9:00", "7", day(1), 9) for n in range(60)]
 PRICES = [(f"K{number}", "MUG", "1", day(1)) for number in range(3)]
@@ -51,3 +52,11 @@ def test_lines_are_laid_out_before_they_get_their_keys(supplied, written):
     assert stages.BUILD_FACT_ORDERS.run(supplied) == {"rows_written": len(LINES)}
     (plan,) = moved(written[FACT_ORDERS])
     assert "order_key" not in plan
+
+
+def test_streamed_lines_are_laid_out_before_they_get_their_keys(spark, supplied, written):
+    raw = raw_rows(spark, ORDERS, LINES)
+    streams.fact_orders(supplied, raw).handle(raw, 0)
+    assert supplied.read(FACT_ORDERS).count() == len(LINES)
+    (plan,) = moved(written[FACT_ORDERS])
+    assert "AS order_key" not in plan
