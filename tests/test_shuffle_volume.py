@@ -1,5 +1,8 @@
 """Builds and updates shuffle and store no more than they must. The orders are made up."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -60,3 +63,12 @@ def test_streamed_lines_are_laid_out_before_they_get_their_keys(spark, supplied,
     assert supplied.read(FACT_ORDERS).count() == len(LINES)
     (plan,) = moved(written[FACT_ORDERS])
     assert "AS order_key" not in plan
+
+
+def test_files_are_compressed_with_each_invoices_lines_together(supplied):
+    stages.BUILD_FACT_ORDERS.run(supplied)
+    for table in (ORDERS.silver, FACT_ORDERS):
+        (path,) = Path(supplied.location(table).removeprefix("file:")).rglob("*.parquet")
+        assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+        invoices = pq.ParquetFile(path).read()["invoice_no"].to_pylist()
+        assert invoices == sorted(invoices)

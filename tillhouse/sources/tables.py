@@ -11,6 +11,8 @@ from tillhouse.functions.lists import one_of, sql_literal
 Partition = tuple
 _SEPARATOR = "/"
 
+PARQUET_CODEC = "zstd"
+
 
 def label(partition: Partition) -> str:
     """A partition as text, such as ``2024-03-06/8``."""
@@ -22,7 +24,7 @@ class Table:
     """A table's name, schema and layout. The schema lists partition columns last.
 
     A partition's rows are divided among files by ``split_by`` and ordered in them by ``sort_by``,
-    so that a filter on such values can skip most files and pages.
+    so that a filter on such values can skip most files and pages, and repeated values compress.
     """
 
     layer: str
@@ -134,7 +136,7 @@ SILVER_ORDERS = Table(
     "orders",
     f"{LINE_SCHEMA}, is_cancellation boolean, ingestion_date date, ingestion_hour int",
     HOURLY,
-    sort_by=("invoice_date",),
+    sort_by=("invoice_date", "invoice_no"),
 )
 LOAD_INDEX = Table(
     "state", "order_load_index", "locator bigint, ingestion_date date, ingestion_hour int"
@@ -166,7 +168,7 @@ FACT_ORDERS = Table(
     "invoice_month int",
     ("invoice_month",),
     split_by=("date_key",),
-    sort_by=("date_key",),
+    sort_by=("date_key", "invoice_date", "invoice_no"),
 )
 FACT_POINT_IN_TIME = Table(
     "gold",

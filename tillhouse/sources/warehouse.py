@@ -28,7 +28,7 @@ from tillhouse.sources.catalog import (
     overwrite_partitions,
 )
 from tillhouse.sources.status import Status
-from tillhouse.sources.tables import Partition, Table, label
+from tillhouse.sources.tables import PARQUET_CODEC, Partition, Table, label
 
 # On a local disk, Hadoop's checksum files nearly double the time that many small partitions take to
 # write. Parquet pages carry checksums of their own.
@@ -51,7 +51,9 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name or f"tillhouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        self._options = _WITHOUT_CHECKSUM_FILES if self.root.startswith("file:") else {}
+        self._options = {"compression": PARQUET_CODEC}
+        if self.root.startswith("file:"):
+            self._options |= _WITHOUT_CHECKSUM_FILES
         self._mounted: dict[Table, DataFrame] = {}
         inserts = {**self._options, "partitionOverwriteMode": "dynamic"}
         self.entries = CatalogEntries(spark, self.root, self.name, inserts)
