@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.helpers import day, raw_rows
 from tillhouse.plans import stages
+from tillhouse.sources.catalog_warehouse import CatalogWarehouse
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS, Table
 from tillhouse.streaming import streams
@@ -72,3 +73,11 @@ def test_files_are_compressed_with_each_invoices_lines_together(supplied):
         assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
         invoices = pq.ParquetFile(path).read()["invoice_no"].to_pylist()
         assert invoices == sorted(invoices)
+
+
+def test_parquet_tables_in_a_catalog_are_compressed_alike(spark, tmp_path):
+    catalog = CatalogWarehouse(spark, namespaces={"silver": "compressed"}, location=str(tmp_path))
+    catalog.overwrite(Table("silver", "numbers", "id bigint"), spark.range(0, 9, numPartitions=1))
+    (path,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+    spark.sql("DROP NAMESPACE compressed CASCADE")

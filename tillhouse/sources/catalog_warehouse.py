@@ -10,7 +10,7 @@ from tillhouse.functions.lists import sql_literal
 from tillhouse.scratch import materialise
 from tillhouse.session import with_small_tasks
 from tillhouse.sources.catalog import ForeignTable, listed_partitions, overwrite_partitions
-from tillhouse.sources.tables import Partition, Table, label
+from tillhouse.sources.tables import PARQUET_CODEC, Partition, Table, label
 from tillhouse.sources.warehouse import TableNotReady, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
@@ -80,7 +80,8 @@ class CatalogWarehouse:
         place = self._location and f"LOCATION {sql_literal(f'{self._location}/{table.layer}')}"
         namespace = self.namespaces[table.layer]
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {place or ''}")
-        options = "" if self._has_commits else "OPTIONS (partitionOverwriteMode 'dynamic')"
+        codec = f", compression '{PARQUET_CODEC}'" if self._format.lower() == "parquet" else ""
+        options = "" if self._has_commits else f"OPTIONS (partitionOverwriteMode 'dynamic'{codec})"
         self.spark.sql(
             f"CREATE TABLE {identifier} ({table.schema}) USING {self._format} "
             f"{table.layout_clause} {options} TBLPROPERTIES ('{_OWNER}' = {mark})"
