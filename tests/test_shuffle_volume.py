@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import day, raw_rows
-from tillhouse.plans import stages
+from tests.helpers import assert_same_rows, day, raw_rows
+from tillhouse.plans import silver, stages, updates
 from tillhouse.sources.catalog_warehouse import CatalogWarehouse
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS, Table
@@ -81,3 +81,21 @@ def test_parquet_tables_in_a_catalog_are_compressed_alike(spark, tmp_path):
     (path,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
     spark.sql("DROP NAMESPACE compressed CASCADE")
+
+
+def test_a_merge_compares_only_the_lines_of_changed_invoices(spark, supplied, monkeypatch):
+    compared, patch = [], updates.patch
+
+    def noting(rows, changes, key):
+        compared.append(rows.count())
+        return patch(rows, changes, key)
+
+    monkeypatch.setattr(updates, "patch", noting)
+    monkeypatch.setattr(updates, "is_small", lambda rows: False, raising=False)
+    corrected = raw_rows(spark, ORDERS, LINES[1:])
+    supplied.mount(ORDERS.bronze, corrected)
+
+    updates.merge_order_loads(supplied, [(day(1), 9)])
+
+    assert compared == [3]
+    assert_same_rows(supplied.read(ORDERS.silver), silver.clean_orders(corrected))
