@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.helpers import assert_same_rows, day, raw_rows
 from tillhouse.plans import silver, stages, updates
+from tillhouse.plans.dimensions import PRODUCT
 from tillhouse.sources.catalog_warehouse import CatalogWarehouse
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS, Table
@@ -99,3 +100,35 @@ def test_a_merge_compares_only_the_lines_of_changed_invoices(spark, supplied, mo
 
     assert compared == [3]
     assert_same_rows(supplied.read(ORDERS.silver), silver.clean_orders(corrected))
+
+
+def upsert_a_price_and_a_correction(spark, warehouse) -> None:
+    stage = stages.BUILD_FACT_ORDERS
+    stage.run(warehouse)
+    members = updates.Members(warehouse, PRODUCT)
+    later = silver.clean_products(raw_rows(spark, PRODUCTS, [("K1", "MUG", "2", day(2))]))
+    updates.merge_snapshots(warehouse, PRODUCT, later)
+    corrected = [*LINES[1:], (None, "K1", "1", None, None, day(1), 9)]
+    warehouse.mount(ORDERS.bronze, raw_rows(spark, ORDERS, corrected))
+    lines = updates.merge_order_loads(warehouse, [(day(1), 9)])
+
+    changes = updates.upsert_fact(warehouse, lines, {PRODUCT: members.changes()})
+
+    counts = changes.groupBy("change_type").count()
+    assert_same_rows(counts, [("insert", 1), ("update", 20), ("delete", 1)])
+    rebuilt = stage.transform(*map(warehouse.read, stage.inputs))
+    assert_same_rows(warehouse.read(FACT_ORDERS), rebuilt)
+
+
+def test_an_upsert_reprices_stored_lines_where_they_lie(spark, supplied, written):
+    upsert_a_price_and_a_correction(spark, supplied)
+    (plan,) = moved(written[FACT_ORDERS])
+    assert "fact_orders" not in plan
+
+
+def test_an_upsert_restores_the_layout_that_large_joins_undo(
+    spark, supplied, written, no_broadcasts
+):
+    upsert_a_price_and_a_correction(spark, supplied)
+    (plan,) = moved(written[FACT_ORDERS])
+    assert "fact_orders" in plan
