@@ -127,3 +127,11 @@ def test_no_task_gets_most_of_one_baskets_pairs(spark):
     pairs = [count for _, count in rows_of(tasks.groupBy("task").count())]
     assert sum(pairs) == 2000 * 1999 // 2
     assert max(pairs) < sum(pairs) / 3
+
+
+def test_more_pairs_get_more_tasks(spark):
+    baskets = spark.range(400_000).selectExpr("id div 200 AS basket", "id % 200 AS item")
+    tasks = meetings(baskets, baskets).select(F.spark_partition_id().alias("task"))
+    pairs = [count for _, count in rows_of(tasks.groupBy("task").count())]
+    assert sum(pairs) == 400_000 * 199 // 2
+    assert max(pairs) < 3_000_000

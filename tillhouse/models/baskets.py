@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.sizing import in_small_tasks
 from tillhouse.plans.silver import is_sale
 from tillhouse.scratch import materialise
 
 
+@in_small_tasks
 def frequent_product_sets(lines: DataFrame, min_invoices: int) -> DataFrame:
     """All sets of two or more codes that at least ``min_invoices`` invoices sell together."""
     sales = lines.where(is_sale() & (F.col("invoice_no") != "") & (F.col("stock_code") != ""))

@@ -31,7 +31,8 @@ def frequent_product_sets(
 
     Counts are exact, and neither baskets nor sets have an upper size.
     """
-    return baskets.frequent_product_sets(open_layers(spark, data_dir).silver(ORDERS), min_invoices)
+    lines = open_layers(spark, data_dir).lines_for_one_pass()
+    return baskets.frequent_product_sets(lines, min_invoices)
 
 
 def classify_operational_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ What is left of a large basket is cut into tiles, so that no task gets all of it
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.counting import Counted
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import shuffle_tasks
@@ -20,6 +21,7 @@ from tillhouse.scratch import materialise
 
 _SMALL_BASKET, _LARGE_BASKET = 16, 256
 _TILE_SIDE = 256
+_PAIRS_PER_TASK = 4_000_000
 _PAIR = ["item", "partner"]
 
 
@@ -98,10 +100,12 @@ def meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
     """Each ``seeking`` occurrence with the more frequent items ``offered`` in its basket.
 
     Both sides of a large basket are cut into strips, and each pair of strips is a tile of its own.
+    The number of tasks follows that of the pairs, so that counting them needn't spill.
     """
 
     def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+        sizes = side.groupBy("basket").agg(F.count("*").alias(f"in_{name}"))
+        return sizes.withColumn(name, F.ceil(F.col(f"in_{name}") / _TILE_SIDE))
 
     def own(count: str) -> Column:
         return F.pmod(F.xxhash64("item"), F.ifnull(count, F.lit(1)))
@@ -110,14 +114,18 @@ def meetings(seeking: DataFrame, offered: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.ifnull(count, F.lit(1)) - 1))
 
     shapes = strips(seeking, "rows").join(strips(offered, "columns"), "basket", "full")
-    shapes = materialise(shapes.where(F.greatest("rows", "columns") > 1))
+    work = Counted(shapes, pairs=F.sum(F.col("in_rows") * F.col("in_columns")))
+    large = work.rows.where(F.greatest("rows", "columns") > 1)
+    shapes = materialise(large.select("basket", "rows", "columns"))
+    pairs = work.figures["pairs"] or 0
+    tasks = max(shuffle_tasks(seeking.sparkSession), pairs // _PAIRS_PER_TASK)
     tile = ["basket", "row", "column"]
 
     def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
         shaped = lookup(side, shapes, ["basket"], "left", spread_by=["item"])
         placed = shaped.withColumn("row", row).withColumn("column", column).drop("rows", "columns")
         # Few bytes make many pairs, so Spark must not merge these tasks by their size.
-        return placed.repartition(shuffle_tasks(side.sparkSession), *tile)
+        return placed.repartition(tasks, *tile)
 
     partners = tiled(offered, every("rows"), own("columns")).withColumnRenamed("item", "partner")
     met = tiled(seeking, own("rows"), every("columns")).join(partners, tile)

@@ -41,6 +41,9 @@ class StoredLayers:
     def unpriced_lines(self) -> DataFrame:
         return self.fact_lines()
 
+    def lines_for_one_pass(self) -> DataFrame:
+        return self.silver(ORDERS)
+
 
 class DerivedLayers:
     """The same tables, derived from the bronze tables of an extract as far as a job needs them."""
@@ -71,6 +74,10 @@ class DerivedLayers:
 
     def unpriced_lines(self) -> DataFrame:
         """At least the lines of the fact table, for jobs that sum them before pricing."""
+        return self.lines_for_one_pass()
+
+    def lines_for_one_pass(self) -> DataFrame:
+        """Silver orders, never stored on the way, so that Spark can merge their shuffle away."""
         return silver.clean_orders(self.bronze(ORDERS))
 
     @cached_property
