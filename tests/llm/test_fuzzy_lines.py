@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
-from tillhouse.llm import simhash
+from tillhouse.llm import line_buckets, simhash
 from tillhouse.llm.fuzzy_lines import deduplicate_lines
+from tillhouse.llm.steps import store
 
 
 def fingerprints(spark, forms) -> dict[str, int]:
@@ -113,3 +114,22 @@ def test_latin_1_lines_are_cut_into_the_same_words_as_others(spark):
     texts = {1: "\n".join(lines), 2: "\n".join(f"{line} \u2014" for line in lines)}
     found = deduplicate_lines(corpora.documents(spark, texts), max_distance=0, min_similarity=1)
     assert_same_rows(found.select("doc_id", "n_removed"), [(1, 0), (2, 255)])
+
+
+def test_lines_that_only_share_a_phrase_are_seldom_worth_an_edit_distance(spark):
+    # The lines are made up for the test.
+    rng = random.Random(3)
+
+    def words(count: int) -> list[str]:
+        return [f"{rng.getrandbits(24):06x}" for _ in range(count)]
+
+    phrases = [words(10) for _ in range(20)]
+    lines = [(number, phrases[number % 20] + words(50)) for number in range(800)]
+    spelt = frame(spark, "node int, words array<string>", lines)
+    signed = store(line_buckets._signatures(spelt, 0.8)).withColumn(
+        "radius", F.lit(line_buckets._RADIUS)
+    )
+    traits = signed.select(F.col("node") % 20, F.struct("node", *line_buckets.TRAITS))
+    pairs = traits.toDF("phrase", "a").join(traits.toDF("phrase", "b"), "phrase")
+    pairs = pairs.where("a.node < b.node")
+    assert pairs.where(line_buckets.is_close(F.col("a"), F.col("b"))).count() < pairs.count() / 200

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm import groups, simhash
 from tillhouse.llm.steps import store
 from tillhouse.operators.joins import SAMPLE_FRACTION
+from tillhouse.session import temporary_settings
 
-TRAITS = ["length", "shortest", "bits_0", "bits_1", "radius"]
+_BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+TRAITS = ["length", "shortest", *_BITS, "radius"]
 
 _SHORT = 14
 # The n-gram width by the greatest length it serves. Long lines share narrow n-grams by chance.
@@ -33,10 +35,16 @@ _WIDTHS = {24: 3, 64: 4, 512: 5, 4096: 8, 32768: 12, 2**31 - 1: 24}
 _COPIES = {3: 12, 4: 4}
 _BANDS, _BAND_SIZE = 32, 4
 _MINHASHES = _BANDS * _BAND_SIZE
-# Each MinHash gives a bit. About 32 of them differ where half the n-grams agree, and 64 by chance.
-_RADIUS = 46
+# Each MinHash gives two bits. About 48 of these pairs differ where half the n-grams agree, and 96
+# by chance. Single bits let many unrelated pairs pass, which grow with the square of the corpus.
+_RADIUS = 69
 # The disk holds the shuffle of only so many bands at a time.
-_BANDS_PER_STEP = 8
+_BANDS_PER_STEP = 4
+# A point is sought only in its own arc of the ring, which holds this many points.
+_ARC = 16
+# Signatures are spelt out term by term, since Spark generates no code for lambdas. The JVM compiles
+# that code only if it is cut into methods of at most this size.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def members(
@@ -47,7 +55,8 @@ def members(
     Both tables have a row per ``node``, one with its ``fingerprint`` and one with its ``words``.
     """
     masks = simhash.pigeonhole_masks(max_distance, fingerprints.count())
-    signed = store(_signatures(spelt, min_similarity))
+    with temporary_settings(spelt.sparkSession, _SHORT_METHODS):
+        signed = store(_signatures(spelt, min_similarity))
     short = signed.where(F.isnotnull("short")).select("node", "length", "short").distinct()
     longer = signed.where(F.isnotnull("width"))
     firsts = range(0, _BANDS, _BANDS_PER_STEP)
@@ -61,7 +70,8 @@ def members(
 
 def is_close(a: Column, b: Column) -> Column:
     """Whether two structs of ``TRAITS`` are near enough in their lengths and in their bits."""
-    distance = sum(simhash.distance(a[bits], b[bits]) for bits in ("bits_0", "bits_1"))
+    flips = [a[bits].bitwiseXOR(b[bits]) for bits in _BITS]
+    distance = sum(F.bit_count(flips[half].bitwiseOR(flips[half + 2])) for half in (0, 1))
     lengths_fit = (a["length"] >= b["shortest"]) & (b["length"] >= a["shortest"])
     return lengths_fit & (distance <= a["radius"])
 
@@ -122,7 +132,7 @@ def _by_deletions(min_similarity: float, rows: DataFrame) -> DataFrame:
 def _by_bands(first: int, rows: DataFrame) -> DataFrame:
     bands = F.posexplode(F.slice("bands", first + 1, _BANDS_PER_STEP)).alias("at", "band")
     bucket = F.xxhash64("width", F.col("at") + first, "band").alias("bucket")
-    return rows.select("*", bands).select(bucket, "node", "length", "shortest", "bits_0", "bits_1")
+    return rows.select("*", bands).select(bucket, "node", "length", "shortest", *_BITS)
 
 
 def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
@@ -140,11 +150,14 @@ def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
         .withColumn("length", F.length("form"))
         .withColumn("width", F.explode_outer(F.array_compact(F.array(*widths))))
     )
-    band = ", ".join(f"minhashes[band + {row * _BANDS}]" for row in range(_BAND_SIZE))
 
-    def bits(half: int) -> Column:
-        bit = f"xxhash64(minhashes[{64 * half} + bit]) & shiftleft(1L, bit)"
-        return F.expr(f"aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | ({bit}))")
+    def band(number: int) -> str:
+        return f"hash({', '.join(f'minhashes[{at}]' for at in range(number, _MINHASHES, _BANDS))})"
+
+    def bits(place: int, half: int) -> Column:
+        # The lowest bit of a MinHash is always set.
+        each = (f"bigint(getbit(minhashes[{64 * half + at}], {place + 1}))" for at in range(64))
+        return F.expr(" | ".join(f"shiftleft({bit}, {at})" for at, bit in enumerate(each)))
 
     return _with_minhashes(forms).select(
         "node",
@@ -152,8 +165,8 @@ def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
         "length",
         (length - allowed_edits(length, min_similarity)).alias("shortest"),
         F.when(length <= _SHORT, F.col("form")).alias("short"),
-        F.expr(f"transform(sequence(0, {_BANDS - 1}), band -> hash({band}))").alias("bands"),
-        *(bits(half).alias(f"bits_{half}") for half in (0, 1)),
+        F.expr(f"array({', '.join(map(band, range(_BANDS)))})").alias("bands"),
+        *(bits(*divmod(number, 2)).alias(name) for number, name in enumerate(_BITS)),
     )
 
 
@@ -165,21 +178,32 @@ def _with_minhashes(forms: DataFrame) -> DataFrame:
     element.
     """
     step = 2**32 // _MINHASHES
-    points = f"array({', '.join(map(str, range(step // 2 - 2**31, 2**31, step)))})"
+    points = range(step // 2 - 2**31, 2**31, step)
     # With four bytes to each character, an n-gram is found without a scan from the start.
     encoded = "encode(concat(' ', form, ' '), 'UTF-32')"
     starts = "sequence(1, greatest(length(bytes) - span + 1, 1), 4)"
     grams = f"transform({starts}, at -> hash(substring(bytes, at, span)) | 1)"
     copies = f"CASE width {' '.join(f'WHEN {w} THEN {n}' for w, n in _COPIES.items())} END"
     copied = f"transform(sequence(1, {copies}), copy -> transform(grams, g -> hash(g, copy) | 1))"
-    places = "filter(sequence(0, size(ring) - 1), at -> (ring[at] & 1) = 0)"
-    minhashes = f"transform({places}, (at, point) -> hashes[(at - point) % size(hashes)])"
+    ring = f"sort_array(concat(hashes, array({', '.join(map(str, points))})))"
+    inner_cuts = (f"int(array_position(ring, {point}))" for point in points[_ARC::_ARC])
+    arcs = {
+        f"arc_{arc}": F.expr(f"slice(ring, cuts[{arc}], cuts[{arc + 1}] - cuts[{arc}])")
+        for arc in range(_MINHASHES // _ARC)
+    }
+    places = (
+        f"cuts[{at // _ARC}] + int(array_position(arc_{at // _ARC}, {point})) - {at + 2}"
+        for at, point in enumerate(points)
+    )
+    minhashes = (f"hashes[({place}) % size(hashes)]" for place in places)
     return (
         forms.withColumn("span", 4 * F.col("width"))
         # As the argument of a function, the bytes are not copied for every n-gram.
         .withColumn("grams", F.expr(f"transform(array({encoded}), bytes -> {grams})[0]"))
         .withColumn("grams", F.coalesce(F.flatten(F.expr(copied)), "grams"))
         .withColumn("hashes", F.sort_array("grams"))
-        .withColumn("ring", F.expr(f"sort_array(concat(grams, {points}))"))
-        .withColumn("minhashes", F.expr(minhashes))
+        .withColumn("ring", F.expr(ring))
+        .withColumn("cuts", F.expr(f"array(1, {', '.join(inner_cuts)}, size(ring) + 1)"))
+        .withColumns(arcs)
+        .withColumn("minhashes", F.expr(f"array({', '.join(minhashes)})"))
     )

@@ -72,11 +72,6 @@ def from_hashes(rows: DataFrame, features: str) -> DataFrame:
     )
 
 
-def distance(a: Column, b: Column) -> Column:
-    """In how many bits two fingerprints differ."""
-    return F.bit_count(a.bitwiseXOR(b))
-
-
 def pigeonhole_masks(max_distance: int, fingerprints: int) -> list[int]:
     """Bit masks, under at least one of which any two fingerprints within the distance are equal.
 
