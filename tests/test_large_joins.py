@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.helpers import assert_same_rows, day, raw_rows
 from tillhouse.operators import sieve
-from tillhouse.plans import facts, silver, stages, updates
+from tillhouse.plans import bronze, facts, silver, stages, updates
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.session import temporary_settings
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
@@ -101,3 +101,29 @@ def test_revenue_is_summed_before_it_is_shuffled_to_its_customers(built, tiny_br
         revenue,
         [(day(1), "Peru", 30, 30.0), (day(2), "Peru", 15, 15.0), (day(2), "Unknown", 15, 15.0)],
     )
+
+
+def many_orders(spark, hour: str) -> DataFrame:
+    """Raw rows in four tasks. Every hundredth repeats one of 50 lines, in one of two spellings."""
+    numbers = spark.range(0, 120_000, numPartitions=4)
+    return numbers.selectExpr("id", "if(id % 100 = 0, id % 5000, id) AS line").selectExpr(
+        "concat(nullif(line div 5, 0), if(id > 70000, ' ', '')) AS invoice_no",
+        "concat(if(id > 70000, ' k', 'K'), line % 5) AS stock_code",
+        "if(id > 70000, '+1', '1') AS quantity",
+        "if(id > 70000, '01/01/2024 09:00', '1/1/2024 9:00') AS invoice_date",
+        "if(id = 115000, '8', '7') AS customer_id",
+        "DATE '2024-01-01' AS ingestion_date",
+        f"int({hour}) AS ingestion_hour",
+    )
+
+
+@pytest.mark.parametrize(("hour", "shuffles"), [("id div 10000", 0), ("id % 12", 1)])
+def test_history_is_shuffled_only_if_its_loads_are_mixed(
+    spark, warehouse, plans, tiny_broadcasts, hour, shuffles
+):
+    raw = many_orders(spark, hour)
+    assert bronze.import_history(warehouse, ORDERS, raw) == {"rows_imported": 120_000}
+    assert len(plans[ORDERS.bronze]) == shuffles
+    stored = warehouse.read(ORDERS.bronze)
+    assert len(stored.inputFiles()) == 12
+    assert raw.exceptAll(stored.select(*raw.columns)).isEmpty()
