@@ -12,6 +12,7 @@ from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
 from tillhouse.session import temporary_settings
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import FACT_ORDERS, Table
+from tillhouse.sources.warehouse import Warehouse
 
 LINES = [
     (str(n % 20), f"K{n // 20}", "1", f"1/{n % 2 + 1}/2024 9:00", str(n % 4), day(2), 9)
@@ -127,3 +128,13 @@ def test_history_is_shuffled_only_if_its_loads_are_mixed(
     stored = warehouse.read(ORDERS.bronze)
     assert len(stored.inputFiles()) == 12
     assert raw.exceptAll(stored.select(*raw.columns)).isEmpty()
+
+
+def test_large_dimensions_are_brought_to_the_lines(built, plans, tiny_broadcasts, tmp_path):
+    stage, other = stages.BUILD_FACT_ORDERS, Warehouse(built.spark, str(tmp_path / "other"))
+    for table in stage.inputs:
+        other.mount(table, built.read(table))
+    assert stage.run(other) == {"rows_written": 61}
+    (plan,) = (plan for plan in plans[FACT_ORDERS] if "is_cancellation" in plan)
+    assert "product_key" not in plan and "customer_key" not in plan
+    assert_same_rows(other.read(FACT_ORDERS), built.read(FACT_ORDERS))
