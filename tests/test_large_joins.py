@@ -138,3 +138,24 @@ def test_large_dimensions_are_brought_to_the_lines(built, plans, tiny_broadcasts
     (plan,) = (plan for plan in plans[FACT_ORDERS] if "is_cancellation" in plan)
     assert "product_key" not in plan and "customer_key" not in plan
     assert_same_rows(other.read(FACT_ORDERS), built.read(FACT_ORDERS))
+
+
+def test_only_likely_copies_are_shuffled_to_clean_orders(
+    spark, warehouse, plans, tiny_broadcasts, monkeypatch
+):
+    raw = many_orders(spark, "11 - id div 10000")
+    expected = silver.clean_orders(raw).select(*ORDERS.silver.columns)
+    compared, first_copies = [], silver.first_copies
+
+    def noting(typed):
+        compared.append(typed.count())
+        return first_copies(typed)
+
+    monkeypatch.setattr(silver, "first_copies", noting)
+    warehouse.mount(ORDERS.bronze, raw)
+    counts = {"rows_read": 120_000, "duplicates_removed": 1_149, "rows_written": 118_851}
+    for _ in range(2):
+        assert stages.CLEAN_ORDERS.run(warehouse) == counts
+        assert 1_200 <= compared.pop() < 2_400
+        assert not any("Union" in plan for plan in plans[ORDERS.silver])
+        assert expected.exceptAll(warehouse.read(ORDERS.silver)).isEmpty()

@@ -228,12 +228,9 @@ def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trial = Trial(spark, data_dir, *FEEDS)
     drill.build_with_two_stops(trial.warehouse, trial.prepare_loading())
-    fact = trial.warehouse.read(FACT_ORDERS)
-    return (
-        facts.with_current_country(fact, trial.warehouse.read(CUSTOMER.table))
-        .groupBy("country", "date_key")
-        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("net_quantity"))
-    )
+    fact, customers = map(trial.warehouse.read, (FACT_ORDERS, CUSTOMER.table))
+    sums = facts.sums_by_country(fact, customers, "date_key", "quantity")
+    return sums.select("country", "date_key", "line_count", F.col("quantity").alias("net_quantity"))
 
 
 def refresh_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:

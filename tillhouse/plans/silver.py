@@ -18,8 +18,11 @@ from tillhouse.functions.text import (
     is_cancellation,
     normalise_code,
 )
+from tillhouse.operators.sieve import Sieve
+from tillhouse.scratch import materialise
+from tillhouse.session import small_tasks
 from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feed
-from tillhouse.sources.tables import LINE
+from tillhouse.sources.tables import LINE, SILVER_ORDERS
 
 TimeParser = Callable[[Column], Column]
 
@@ -75,6 +78,10 @@ def first_copies(typed: DataFrame, known: DataFrame | None = None) -> DataFrame:
         # Known lines take part as the earliest copies of all, which saves the shuffle of a join.
         copies = copies.union(known.select(*LINE, F.lit(_BEFORE_ALL_LOADS)))
         lines = copies.groupBy(*LINE).agg(earliest).where(load > _BEFORE_ALL_LOADS)
+    return _stamped(lines, load)
+
+
+def _stamped(lines: DataFrame, load: Column) -> DataFrame:
     return lines.select(
         *LINE,
         load_date(load).alias("ingestion_date"),
@@ -88,6 +95,21 @@ def clean_orders(raw: DataFrame, parse_time: TimeParser = parse_invoice_time) ->
     return first_copies(typed_orders(raw, parse_time))
 
 
+def clean_orders_in_place(raw: DataFrame) -> DataFrame:
+    """The rows of ``clean_orders``, laid out like silver, for raw rows that lie by load already.
+
+    Only a hash of each row is shuffled at first. A row whose hash is unique has no copy, and so
+    stays where it lies. All others are compared exactly.
+    """
+    cleaned = F.trim("invoice_no"), normalise_code("stock_code"), parse_quantity(F.col("quantity"))
+    hashed = raw.withColumn("_line", F.xxhash64(*cleaned))
+    with small_tasks(raw.sparkSession):
+        repeated = materialise(hashed.groupBy("_line").count().where("count > 1").drop("count"))
+    suspect, single = Sieve(repeated).split(hashed)
+    moved = SILVER_ORDERS.laid_out(clean_orders(suspect))
+    return _stamped(typed_orders(single), load_number()).unionByName(moved)
+
+
 def clean(feed: Feed, raw: DataFrame) -> DataFrame:
     """The silver rows of any feed."""
     return {CUSTOMERS: clean_customers, PRODUCTS: clean_products, ORDERS: clean_orders}[feed](raw)

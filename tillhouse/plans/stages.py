@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.counting import Counted, Counts, report
+from tillhouse.operators.sizing import allows_broadcasts, is_clustered
 from tillhouse.plans import dimensions, facts, load_index, silver
 from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
 from tillhouse.plans.order_batch import OrderBatch
@@ -36,12 +37,17 @@ class Stage:
     def run(self, warehouse: Store) -> Counts:
         """Create or fully replace the table, so that a rerun never adds a row."""
         main, *others = (warehouse.read(table) for table in self.inputs)
+        transform, clustered = self._transform_for(main)
 
         def write(rows: DataFrame) -> int:
-            return warehouse.overwrite(self.table, self.transform(rows, *others), self.row_by_row)
+            return warehouse.overwrite(self.table, transform(rows, *others), clustered)
 
         return self._reported(write, main)
 
+    def _transform_for(self, main: DataFrame) -> tuple[Callable[..., DataFrame], bool]:
+        """The transform that suits the first input, and whether it lays its rows out."""
+        return self.transform, self.row_by_row
+
     def _reported(self, write: Callable[[DataFrame], int], main: DataFrame) -> Counts:
         if self.removes is None:
             return report(self.table, rows_written=write(main))
@@ -71,15 +77,25 @@ class Cleaning(Stage):
         if first or last:
             start = max(first or date.min, min((day for day, *_ in due), default=date.max))
             due = {load for load in due | stored if start <= load[0] <= (last or date.max)}
+        raw = raw.where(bronze.within(due))
 
         def write(rows: DataFrame) -> int:
             if self.row_by_row or stored <= due:
-                cleaned = self.transform(rows)
-            else:
-                cleaned = OrderBatch(rows).lines_missing_from(warehouse.read_outside(table, [*due]))
-            return warehouse.replace(table, cleaned, due, self.row_by_row)
+                transform, clustered = self._transform_for(raw)
+                return warehouse.replace(table, transform(rows), due, clustered)
+            cleaned = OrderBatch(rows).lines_missing_from(warehouse.read_outside(table, [*due]))
+            return warehouse.replace(table, cleaned, due)
+
+        return self._reported(write, raw)
+
+
+class OrderCleaning(Cleaning):
+    """The silver stage of orders. Of many rows that lie by load, it shuffles only likely copies."""
 
-        return self._reported(write, raw.where(bronze.within(due)))
+    def _transform_for(self, main: DataFrame) -> tuple[Callable[..., DataFrame], bool]:
+        if allows_broadcasts(main.sparkSession) and is_clustered(main, self.table.partition_by):
+            return silver.clean_orders_in_place, True
+        return super()._transform_for(main)
 
 
 class FactBuilding(Stage):
@@ -113,7 +129,7 @@ CLEAN_PRODUCTS = Cleaning(
     removes="rows_removed",
     row_by_row=True,
 )
-CLEAN_ORDERS = Cleaning(
+CLEAN_ORDERS = OrderCleaning(
     "clean_orders",
     silver.clean_orders,
     (tables.BRONZE_ORDERS,),
