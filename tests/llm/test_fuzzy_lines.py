@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from functools import partial
 from itertools import combinations
 
 import duckdb
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
-from tillhouse.llm import line_buckets, simhash
+from tillhouse.llm import fuzzy_lines, line_buckets, simhash
 from tillhouse.llm.fuzzy_lines import deduplicate_lines
 from tillhouse.llm.steps import store
 
@@ -133,3 +134,40 @@ def test_lines_that_only_share_a_phrase_are_seldom_worth_an_edit_distance(spark)
     pairs = traits.toDF("phrase", "a").join(traits.toDF("phrase", "b"), "phrase")
     pairs = pairs.where("a.node < b.node")
     assert pairs.where(line_buckets.is_close(F.col("a"), F.col("b"))).count() < pairs.count() / 200
+
+
+def word_pairs(spark, pairs):
+    rows = [(a.split(), b.split()) for a, b in pairs if a and b]
+    return frame(spark, "a array<string>, b array<string>", rows)
+
+
+def test_scattered_word_edits_are_settled_without_the_quadratic_distance(spark, monkeypatch):
+    rng = random.Random(4)
+    lines = [prose(rng, words) for words in [40, 100, 400, 20_000] * 5]
+    pairs = word_pairs(spark, [(line, edited(rng, line, len(line) // 100)) for line in lines])
+    refusal = F.raise_error(F.lit("no bound settled the pair")).cast("string")
+    monkeypatch.setattr(fuzzy_lines, "_differing_middles", lambda a, b: [refusal, refusal])
+    assert pairs.where(fuzzy_lines._is_similar(F.col("a"), F.col("b"), 0.8)).count() == len(lines)
+
+
+def test_pieces_between_anchors_never_count_fewer_edits_than_the_distance(spark):
+    rng = random.Random(5)
+    lines = [prose(rng, rng.randrange(1, 25), rng.choice([2, 12, 5000])) for _ in range(1500)]
+    near = [(line, edited(rng, line, rng.randrange(line.count(" ") + 1))) for line in lines]
+    pairs = word_pairs(spark, [*near, *zip(lines, lines[1:]), ("é 漢字 ß", "漢字 ß 𝒜")])
+    a, b = (F.array_join(end, " ") for end in "ab")
+    is_bound = fuzzy_lines._edits_between_anchors(a, b) >= F.levenshtein(a, b)
+    assert pairs.where(is_bound).count() == pairs.count()
+
+
+def test_bands_keep_their_members_when_only_row_numbers_are_shuffled(spark):
+    rng = random.Random(6)
+    lines = [prose(rng, rng.randrange(4, 100)) for _ in range(200)]
+    lines += [edited(rng, line, 1) for line in lines[:50]]
+    spelt = frame(spark, "node int, words array<string>", list(enumerate(map(str.split, lines))))
+    signed = line_buckets._signatures(spelt, 0.8).withColumn("row", F.monotonically_increasing_id())
+    signed = store(signed).where(F.isnotnull("width"))
+    file = partial(line_buckets._by_bands, 0)
+    expected = rows_of(line_buckets._accompanied(signed, file, line_buckets._RADIUS))
+    assert len(expected) > 100
+    assert_same_rows(line_buckets._accompanied_in_bands(signed, 0), expected)

@@ -10,6 +10,8 @@ bucket, which connects most of a family. Then only the pairs that still lie in d
 checked, so no connection is lost.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tillhouse.llm.corpus import identified_texts
 from tillhouse.llm.steps import beside_texts, store, stored_result
 from tillhouse.operators.components import least_connected, with_component
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import shuffle_tasks
 from tillhouse.session import temporary_settings
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
@@ -29,6 +32,14 @@ _TILE = ["bucket", "low", "high"]
 # Very long lines may use the same words and yet differ. So from this word on, runs of words count
 # towards the fingerprint as well.
 _RUNS_FROM, _RUN_WORDS = 4096, 6
+# Lines are aligned in pieces of at least this many characters, whose first few are the anchor.
+_PIECE, _ANCHOR = 32, 12
+# A match that makes one piece over so many times as long as the other is likely a repeated phrase.
+_REACH = 3
+# Pieces that span more cuts than this on both sides are taken as wholly different.
+_LONGEST_GAP = 8
+# Up to this length, the distance itself costs about as much as further bounds on it.
+_CHEAP_LENGTH = 1024
 
 
 def deduplicate_lines(
@@ -178,7 +189,8 @@ def _open_pairs(tiles: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, spelt: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose edit similarity is high enough."""
-    worded = pairs
+    # Pairs are narrow but costly, so their size alone would give them too few tasks.
+    worded = pairs.repartition(shuffle_tasks(pairs.sparkSession), "a", "b")
     for end in ("a", "b"):
         words = spelt.toDF(end, f"{end}_words")
         worded = lookup(worded, words, [end], traffic=pairs, spread_by=["a", "b"])
@@ -194,13 +206,22 @@ def _is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """
     length = F.greatest(_characters(a), _characters(b)) - 1
     allowed = line_buckets.allowed_edits(length, min_similarity)
+    is_long = length > _CHEAP_LENGTH
     return (
-        F.when(_edits_word_by_word(a, b) <= allowed, True)
-        .when(_edits_around_common_runs(a, b) <= allowed, True)
+        F.when(_once(_edits_between_anchors, _spaced(a), _spaced(b)) <= allowed, True)
+        .when(is_long & (_edits_word_by_word(a, b) <= allowed), True)
+        .when(is_long & (_edits_around_common_runs(a, b) <= allowed), True)
         .otherwise(F.call_function("levenshtein", *_differing_middles(a, b), allowed) >= 0)
     )
 
 
+def _once(function: Callable[..., Column], *values: Column) -> Column:
+    """``function`` of the values. Each is computed once, however often the function names it."""
+    named = {f"value_{at}": value for at, value in enumerate(values)}
+    together = F.array(F.struct(*(value.alias(name) for name, value in named.items())))
+    return F.transform(together, lambda given: function(*(given[name] for name in named)))[0]
+
+
 def _spaced(words: Column) -> Column:
     """The words, each followed by a space."""
     return F.array_join(F.array_append(words, ""), " ")
@@ -210,6 +231,44 @@ def _characters(words: Column) -> Column:
     return F.length(_spaced(words))
 
 
+def _edits_between_anchors(a: Column, b: Column) -> Column:
+    """The edits that turn one text into another piece by piece. It suits any scattered edits.
+
+    ``a`` is cut at even steps, and ``b`` where the characters that follow such a cut next occur. A
+    cut without a match nearby is left out. Any cuts give an upper bound, and these a close one.
+    """
+
+    def edits(x: Column, y: Column, piece: Column) -> Column:
+        is_gap = F.least(F.length(x), F.length(y)) > _LONGEST_GAP * piece
+        replaced = F.greatest(F.length(x), F.length(y))
+        return F.when(x == y, 0).when(is_gap, replaced).otherwise(F.levenshtein(x, y))
+
+    def reached(at_a: Column, at_b: Column, total: Column) -> Column:
+        return F.struct(at_a.alias("a"), at_b.alias("b"), total.alias("edits"))
+
+    def along(piece: Column) -> Column:
+        def cut(done: Column, at_a: Column, at_b: Column) -> Column:
+            x = F.substring(a, done["a"], at_a - done["a"])
+            y = F.substring(b, done["b"], at_b - done["b"])
+            return reached(at_a, at_b, done["edits"] + _once(edits, x, y, piece))
+
+        def step(done: Column, at_a: Column) -> Column:
+            def follow(at_b: Column) -> Column:
+                is_near = at_b.between(1, done["b"] + _REACH * (at_a - done["a"]).cast("long"))
+                return F.when(is_near, cut(done, at_a, at_b)).otherwise(done)
+
+            return _once(follow, F.position(F.substring(a, at_a, _ANCHOR), b, done["b"]))
+
+        def finish(done: Column) -> Column:
+            return cut(done, F.length(a) + 1, F.length(b) + 1)["edits"]
+
+        cuts = F.sequence(F.lit(1), F.greatest(F.length(a) - _ANCHOR + 1, F.lit(1)), piece)
+        return F.aggregate(cuts, reached(F.lit(1), F.lit(1), F.lit(0)), step, finish)
+
+    # Each cut scans the texts from their start, so long texts get longer pieces.
+    return _once(along, F.greatest(F.sqrt(F.length(a)).cast("int"), F.lit(_PIECE)))
+
+
 def _edits_word_by_word(a: Column, b: Column) -> Column:
     """The edits that turn each word into that at the same place. It suits replaced words."""
 
@@ -242,6 +301,9 @@ def _differing_middles(a: Column, b: Column) -> list[Column]:
         alike = F.array_append(F.zip_with(x, y, lambda p, q: p.eqNullSafe(q)), False)
         return (F.array_position(alike, False) - 1).cast("int")
 
-    head = leading_equals(a, b)
-    tail = F.least(leading_equals(F.reverse(a), F.reverse(b)), F.least(F.size(a), F.size(b)) - head)
-    return [_spaced(F.slice(words, head + 1, F.size(words) - head - tail)) for words in (a, b)]
+    def middle(words: Column, head: Column, tail: Column) -> Column:
+        ends = F.least(head + tail, F.size(a), F.size(b))
+        return _spaced(F.slice(words, head + 1, F.size(words) - ends))
+
+    equals = leading_equals(a, b), leading_equals(F.reverse(a), F.reverse(b))
+    return [_once(middle, words, *equals) for words in (a, b)]

@@ -17,11 +17,11 @@ from collections.abc import Callable
 from functools import partial, reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import groups, simhash
-from tillhouse.llm.steps import store
+from tillhouse.llm.steps import store, stored_result
 from tillhouse.operators.joins import SAMPLE_FRACTION
 from tillhouse.session import temporary_settings
 
@@ -39,14 +39,17 @@ _MINHASHES = _BANDS * _BAND_SIZE
 # by chance. Single bits let many unrelated pairs pass, which grow with the square of the corpus.
 _RADIUS = 69
 # The disk holds the shuffle of only so many bands at a time.
-_BANDS_PER_STEP = 4
+_BANDS_PER_STEP = 8
 # A point is sought only in its own arc of the ring, which holds this many points.
 _ARC = 16
 # Signatures are spelt out term by term, since Spark generates no code for lambdas. The JVM compiles
 # that code only if it is cut into methods of at most this size.
 _SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# Hashes hardly repeat, so Parquet would build their dictionaries only to give them up.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
+@stored_result
 def members(
     fingerprints: DataFrame, spelt: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
@@ -55,17 +58,18 @@ def members(
     Both tables have a row per ``node``, one with its ``fingerprint`` and one with its ``words``.
     """
     masks = simhash.pigeonhole_masks(max_distance, fingerprints.count())
-    with temporary_settings(spelt.sparkSession, _SHORT_METHODS):
-        signed = store(_signatures(spelt, min_similarity))
+    masked = store(_accompanied(fingerprints, partial(_by_masks, masks), max_distance))
+    signed = _signatures(spelt, min_similarity).withColumn("row", F.monotonically_increasing_id())
+    with temporary_settings(spelt.sparkSession, _SHORT_METHODS | _NO_DICTIONARIES):
+        signed = store(signed)
     short = signed.where(F.isnotnull("short")).select("node", "length", "short").distinct()
     longer = signed.where(F.isnotnull("width"))
     firsts = range(0, _BANDS, _BANDS_PER_STEP)
     steps = [
-        _accompanied(fingerprints, partial(_by_masks, masks), max_distance),
         _accompanied(short, partial(_by_deletions, min_similarity), 0),
-        *(_accompanied(longer, partial(_by_bands, first), _RADIUS) for first in firsts),
+        *(_accompanied_in_bands(longer, first) for first in firsts),
     ]
-    return reduce(DataFrame.union, map(store, steps))
+    return reduce(DataFrame.union, map(store, steps), masked)
 
 
 def is_close(a: Column, b: Column) -> Column:
@@ -87,22 +91,50 @@ def _shortest(length: int, min_similarity: float) -> int:
 
 
 def _accompanied(rows: DataFrame, file: Callable[[DataFrame], DataFrame], radius: int) -> DataFrame:
-    """The members with a close one in their bucket, and without a test those in hot buckets.
+    """The members with a close one in their bucket, and without a test those in hot buckets."""
+    is_hot = _is_hot(rows, file)
+    filed = file(rows)
+    return _close_or_hot(filed.where(~is_hot), filed.where(is_hot), radius)
+
+
+def _accompanied_in_bands(signed: DataFrame, first: int) -> DataFrame:
+    """Like ``_accompanied``, for one step of bands of signatures that ``row`` numbers.
 
-    Traits that ``file`` doesn't give are zero, and so rule no pair out.
+    Most forms are alone in a band. So only their numbers are shuffled, and the far wider traits are
+    fetched for those in company.
+    """
+    file = partial(_by_bands, first)
+    is_hot = _is_hot(signed, file)
+    filed = file(signed)
+    shared = (
+        filed.where(~is_hot)
+        .select("bucket", "row", F.count("*").over(Window.partitionBy("bucket")).alias("crowd"))
+        .where(F.col("crowd") > 1)
+        .drop("crowd")
+    )
+    traits = signed.select(filed.drop("bucket").columns)
+    cool = store(shared).join(traits.hint("merge"), "row")
+    return _close_or_hot(cool, filed.where(is_hot), _RADIUS)
+
+
+def _is_hot(rows: DataFrame, file: Callable[[DataFrame], DataFrame]) -> Column:
+    return groups.hot_salts(file(rows.sample(SAMPLE_FRACTION, seed=0)), "bucket") > 1
+
+
+def _close_or_hot(cool: DataFrame, hot: DataFrame, radius: int) -> DataFrame:
+    """The ``cool`` members with a close one in their bucket, and all ``hot`` ones.
+
+    Traits that they don't have are zero, and so rule no pair out.
     """
-    is_hot = groups.hot_salts(file(rows.sample(SAMPLE_FRACTION, seed=0)), "bucket") > 1
-    filed = file(rows)
-    cool = filed.where(~is_hot)
 
     def traits(prefix: str = "") -> list[Column]:
-        given = {name: F.col(prefix + name) for name in filed.columns} | {"radius": F.lit(radius)}
+        given = {name: F.col(prefix + name) for name in cool.columns} | {"radius": F.lit(radius)}
         return [given.get(name, F.lit(0)).cast("long").alias(name) for name in TRAITS]
 
     is_near = is_close(F.struct(*traits("a.")), F.struct(*traits("b.")))
     is_other = F.expr("a.bucket = b.bucket AND a.node != b.node")
     met = cool.alias("a").join(cool.alias("b").hint("merge"), is_near & is_other, "left_semi")
-    return met.union(filed.where(is_hot)).select("bucket", "node", *traits())
+    return met.unionByName(hot).select("bucket", "node", *traits())
 
 
 def _by_masks(masks: list[int], rows: DataFrame) -> DataFrame:
@@ -130,15 +162,16 @@ def _by_deletions(min_similarity: float, rows: DataFrame) -> DataFrame:
 
 
 def _by_bands(first: int, rows: DataFrame) -> DataFrame:
-    bands = F.posexplode(F.slice("bands", first + 1, _BANDS_PER_STEP)).alias("at", "band")
+    bands = F.posexplode(f"bands_{first}").alias("at", "band")
     bucket = F.xxhash64("width", F.col("at") + first, "band").alias("bucket")
-    return rows.select("*", bands).select(bucket, "node", "length", "shortest", *_BITS)
+    return rows.select("*", bands).select(bucket, "row", "node", "length", "shortest", *_BITS)
 
 
 def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
-    """Each form's ``bands`` and bits, once per ``width``, and the form itself if it is ``short``.
+    """Each form's bands and bits, once per ``width``, and the form itself if it is ``short``.
 
-    Two forms meet at the width of the longer, so a form just below a step in width takes both.
+    Two forms meet at the width of the longer, so a form just below a step in width takes both. The
+    bands lie in columns ``bands_<first>``, so that a step reads only its own.
     """
     length = F.col("length")
     widths = [
@@ -154,6 +187,9 @@ def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
     def band(number: int) -> str:
         return f"hash({', '.join(f'minhashes[{at}]' for at in range(number, _MINHASHES, _BANDS))})"
 
+    def bands(first: int) -> Column:
+        return F.expr(f"array({', '.join(map(band, range(first, first + _BANDS_PER_STEP)))})")
+
     def bits(place: int, half: int) -> Column:
         # The lowest bit of a MinHash is always set.
         each = (f"bigint(getbit(minhashes[{64 * half + at}], {place + 1}))" for at in range(64))
@@ -165,7 +201,7 @@ def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
         "length",
         (length - allowed_edits(length, min_similarity)).alias("shortest"),
         F.when(length <= _SHORT, F.col("form")).alias("short"),
-        F.expr(f"array({', '.join(map(band, range(_BANDS)))})").alias("bands"),
+        *(bands(first).alias(f"bands_{first}") for first in range(0, _BANDS, _BANDS_PER_STEP)),
         *(bits(*divmod(number, 2)).alias(name) for number, name in enumerate(_BITS)),
     )
 
