@@ -4,7 +4,8 @@ import random
 import re
 from collections import defaultdict
 from functools import partial
-from itertools import combinations
+from itertools import combinations, product
+from string import ascii_lowercase
 
 import duckdb
 import numpy as np
@@ -171,3 +172,56 @@ def test_bands_keep_their_members_when_only_row_numbers_are_shuffled(spark):
     expected = rows_of(line_buckets._accompanied(signed, file, line_buckets._RADIUS))
     assert len(expected) > 100
     assert_same_rows(line_buckets._accompanied_in_bands(signed, 0), expected)
+
+
+def test_near_copies_are_listed_once_however_many_bands_they_share(spark):
+    # The lines are made up for the test.
+    rng = random.Random(7)
+    lines = [[f"{rng.getrandbits(24):06x}" for _ in range(40)] for _ in range(20)]
+    lines += [[*words, "more"] for words in lines]
+    spelt = frame(spark, "node int, words array<string>", list(enumerate(lines)))
+    far_apart = spelt.select("node", F.xxhash64("node").alias("fingerprint"))
+    buckets = defaultdict(list)
+    for member in line_buckets.members(far_apart, spelt, 3, 0.8).collect():
+        buckets[member.bucket].append(member.node)
+    assert sorted(map(sorted, buckets.values())) == [[node, node + 20] for node in range(20)]
+
+
+def test_lines_that_share_a_passage_are_parted_without_the_whole_distance(spark, monkeypatch):
+    # The lines are made up for the test.
+    rng = random.Random(8)
+
+    def words(count: int) -> str:
+        return " ".join("".join(rng.choices(ascii_lowercase, k=8)) for _ in range(count))
+
+    pairs = []
+    for size in (10, 30, 100):
+        passage = words(2 * size)
+        sides = ([f"{passage} {words(size)}", f"{words(size)} {passage}"] for _ in "ab")
+        pairs += product(*sides)
+    refusal = F.raise_error(F.lit("no bound settled the pair")).cast("string")
+    monkeypatch.setattr(fuzzy_lines, "_differing_middles", lambda a, b: [refusal, refusal])
+    is_similar = fuzzy_lines._is_similar(F.col("a"), F.col("b"), 0.8, likely=False)
+    assert rows_of(word_pairs(spark, pairs).select(is_similar)) == [(False,)] * len(pairs)
+
+
+@pytest.mark.parametrize("likely", [True, False])
+def test_bounds_in_either_order_decide_as_the_distance_does(spark, likely):
+    rng = random.Random(9)
+    lines = [prose(rng, rng.randrange(1, 40), rng.choice([2, 12, 5000])) for _ in range(800)]
+    pairs = [(line, edited(rng, line, rng.randrange(line.count(" ") + 1))) for line in lines]
+    pairs += [(f"{'é' * rng.randrange(30)}{line}", line + "𝒜" * rng.randrange(9)) for line in lines]
+    pairs += [(a[::-1], b[::-1]) for a, b in pairs]
+    a, b = (F.array_join(end, " ") for end in "ab")
+    expected = 5 * F.levenshtein(a, b) <= F.greatest(F.length(a), F.length(b))
+    found = fuzzy_lines._is_similar(F.col("a"), F.col("b"), 0.8, likely)
+    verdicts = word_pairs(spark, pairs).select(expected.alias("expected"), found.alias("found"))
+    assert set(rows_of(verdicts)) == {(True, True), (False, False)}
+
+
+def test_forms_are_the_words_joined_by_single_spaces(spark):
+    marks = [chr(number) for number in [*range(0x400), 0x2003, 0x2014, 0x6F22, 0x1F600, 0x1D49C]]
+    lines = [(line,) for x in marks for line in (x, f"{x}A{x}b {x}c{x} d{x}{x}", f" a {x} b ")]
+    rows = frame(spark, "line string", [*lines, ("",)])
+    is_same = fuzzy_lines._form() == F.array_join(fuzzy_lines._words(), " ")
+    assert rows.where(is_same).count() == len(lines) + 1

@@ -24,9 +24,11 @@ from tillhouse.operators.sizing import shuffle_tasks
 from tillhouse.session import temporary_settings
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+"
+_GAP = r"[^\p{L}\p{N}\p{M}]"
 # Java tests a class of single Latin-1 characters by a table, far faster than Unicode categories.
 _ALL_LATIN_1 = r"\A[\x00-\xFF]*\z"
 _LATIN_1_TOKEN = "[{}]+".format("".join(rf"\x{n:02X}" for n in range(256) if chr(n).isalnum()))
+_LATIN_1_GAP = "[{}]".format("".join(rf"\x{n:02X}" for n in range(256) if not chr(n).isalnum()))
 _FAST_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 _TILE = ["bucket", "low", "high"]
 # Very long lines may use the same words and yet differ. So from this word on, runs of words count
@@ -40,6 +42,11 @@ _REACH = 3
 _LONGEST_GAP = 8
 # Up to this length, the distance itself costs about as much as further bounds on it.
 _CHEAP_LENGTH = 1024
+# Unrelated text takes about three edits in four characters, so an end of this many characters per
+# edit allowed can rule a pair out.
+_END_LENGTH = 1.6
+# Anchors at these fractions of a text, counted from either end, tell which end differs more.
+_PROBES = (0.04, 0.12, 0.2, 0.28)
 
 
 def deduplicate_lines(
@@ -92,11 +99,11 @@ def _first_lines(
 
     members = groups.with_block_count(members.withColumn("weight", F.lit(1)), block_size)
     tried = store(_single_partners(members))
-    found = least_connected(_verified(tried, spelt, min_similarity))
+    found = least_connected(_verified(tried, spelt, min_similarity, likely=True))
 
     tiles = groups.open_tiles(store(with_component(members, found, "node")), block_size)
     untried = _open_pairs(store(tiles)).join(tried, ["a", "b"], "left_anti")
-    bridges = store(_verified(store(untried), spelt, min_similarity))
+    bridges = store(_verified(store(untried), spelt, min_similarity, likely=False))
     if not bridges.isEmpty():
         found = least_connected(found.union(bridges))
 
@@ -111,7 +118,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _spelt(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with the ``words`` of its line."""
+    """Each distinct ``node`` with the ``words`` of its line, joined by spaces."""
     wanted = nodes.select("node.*").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
 
     def picked(lines: Column) -> Column:
@@ -122,7 +129,7 @@ def _spelt(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         texts.join(beside_texts(wanted), "doc_id")
         .select("doc_id", F.inline(lines).alias("number", "line"))
-        .select(F.struct("doc_id", "number").alias("node"), _words().alias("words"))
+        .select(F.struct("doc_id", "number").alias("node"), _form().alias("words"))
     )
 
 
@@ -134,6 +141,17 @@ def _words() -> Column:
     return F.when(is_latin_1, matches(_LATIN_1_TOKEN)).otherwise(matches(_TOKEN))
 
 
+def _form() -> Column:
+    """The ``_words`` joined by spaces. One text is far cheaper to make and move than a list."""
+
+    def without(gap: str) -> Column:
+        # Most words are parted by a single space already, so that is not matched.
+        return F.trim(F.regexp_replace(F.lower("line"), f"{gap}(?:{gap}+|(?<! ))", " "))
+
+    is_latin_1 = F.col("line").rlike(_ALL_LATIN_1)
+    return F.when(is_latin_1, without(_LATIN_1_GAP)).otherwise(without(_GAP))
+
+
 def _runs(words: Column) -> Column:
     """Each word together with those that follow it."""
     return F.transform(
@@ -187,32 +205,47 @@ def _open_pairs(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, spelt: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs whose edit similarity is high enough."""
+def _verified(pairs: DataFrame, spelt: DataFrame, min_similarity: float, likely: bool) -> DataFrame:
+    """The pairs whose edit similarity is high enough. ``likely`` says that this holds for most."""
     # Pairs are narrow but costly, so their size alone would give them too few tasks.
     worded = pairs.repartition(shuffle_tasks(pairs.sparkSession), "a", "b")
     for end in ("a", "b"):
         words = spelt.toDF(end, f"{end}_words")
         worded = lookup(worded, words, [end], traffic=pairs, spread_by=["a", "b"])
-    is_similar = _is_similar(F.col("a_words"), F.col("b_words"), min_similarity)
+    is_similar = _is_similar(F.col("a_words"), F.col("b_words"), min_similarity, likely)
     return worded.where(is_similar).select("a", "b")
 
 
-def _is_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    """Whether two lists of words, joined by spaces, are within the edit distance allowed.
+def _is_similar(a: Column, b: Column, min_similarity: float, likely: bool = True) -> Column:
+    """Whether two forms, as texts or as lists of words, are within the edit distance allowed.
 
-    The distance takes quadratic time, so it is computed only if no cheap upper bound settles the
-    matter.
+    The distance takes quadratic time, so it is computed only if no cheaper bound settles the
+    matter. Whether a yes is ``likely`` decides only the order in which the bounds are tried.
     """
-    length = F.greatest(_characters(a), _characters(b)) - 1
-    allowed = line_buckets.allowed_edits(length, min_similarity)
-    is_long = length > _CHEAP_LENGTH
-    return (
-        F.when(_once(_edits_between_anchors, _spaced(a), _spaced(b)) <= allowed, True)
-        .when(is_long & (_edits_word_by_word(a, b) <= allowed), True)
-        .when(is_long & (_edits_around_common_runs(a, b) <= allowed), True)
-        .otherwise(F.call_function("levenshtein", *_differing_middles(a, b), allowed) >= 0)
-    )
+
+    def by_characters(x: Column, y: Column) -> Column:
+        length = F.greatest(F.length(x), F.length(y))
+        allowed = line_buckets.allowed_edits(length, min_similarity)
+        is_doubted = F.lit(not likely) & (allowed * _END_LENGTH <= _CHEAP_LENGTH)
+        words = F.split(x, " "), F.split(y, " ")
+        return (
+            F.when(is_doubted & (_edits_at_one_end(x, y, allowed) > allowed), False)
+            .when(_edits_between_anchors(x, y) <= allowed, True)
+            .otherwise(_once(by_words, *words, allowed, length > _CHEAP_LENGTH))
+        )
+
+    def by_words(x: Column, y: Column, allowed: Column, is_long: Column) -> Column:
+        return (
+            F.when(is_long & (_edits_word_by_word(x, y) <= allowed), True)
+            .when(is_long & (_edits_around_common_runs(x, y) <= allowed), True)
+            .otherwise(_once(by_middles, *_differing_middles(x, y), allowed))
+        )
+
+    def by_middles(x: Column, y: Column, allowed: Column) -> Column:
+        is_within = F.call_function("levenshtein", x, y, allowed) >= 0
+        return F.when(_edits_at_one_end(x, y, allowed) > allowed, False).otherwise(is_within)
+
+    return _once(by_characters, F.concat_ws(" ", a), F.concat_ws(" ", b))
 
 
 def _once(function: Callable[..., Column], *values: Column) -> Column:
@@ -231,6 +264,35 @@ def _characters(words: Column) -> Column:
     return F.length(_spaced(words))
 
 
+def _edits_at_one_end(a: Column, b: Column, allowed: Column) -> Column:
+    """A lower bound on the distance of two texts. It suits those that only share a passage.
+
+    Dropping equally many characters from the same end of both never raises their distance. So only
+    the end that seems to differ more is compared, and just enough of it to exceed ``allowed``.
+    """
+
+    def edits(start: Column, dropped: Column) -> Column:
+        ends = (F.substring(text, start, F.length(text) - dropped) for text in (a, b))
+        return F.levenshtein(*ends)
+
+    kept = F.ceil(allowed * _END_LENGTH).cast("int")
+    surplus = F.greatest(F.length(a), F.length(b), kept) - kept
+    return _once(edits, F.when(_differ_more_late(a, b), surplus + 1).otherwise(1), surplus)
+
+
+def _differ_more_late(a: Column, b: Column) -> Column:
+    """Whether two texts hold more of each other's early anchors than of their late ones."""
+
+    def is_held(own: Column, other: Column, fraction: float) -> Column:
+        at = ((F.length(own) - _ANCHOR) * fraction).cast("int") + 1
+        return other.contains(F.substring(own, at, _ANCHOR)).cast("int")
+
+    def held(fraction: float) -> Column:
+        return is_held(a, b, fraction) + is_held(b, a, fraction)
+
+    return sum(held(fraction) - held(1 - fraction) for fraction in _PROBES) > 0
+
+
 def _edits_between_anchors(a: Column, b: Column) -> Column:
     """The edits that turn one text into another piece by piece. It suits any scattered edits.
 

@@ -43,8 +43,8 @@ _BANDS_PER_STEP = 8
 # A point is sought only in its own arc of the ring, which holds this many points.
 _ARC = 16
 # Signatures are spelt out term by term, since Spark generates no code for lambdas. The JVM compiles
-# that code only if it is cut into methods of at most this size.
-_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# that code only if it is cut into short methods, which the code of a whole stage is not.
+_SHORT_METHODS = {"spark.sql.codegen.wholeStage": "false"}
 # Hashes hardly repeat, so Parquet would build their dictionaries only to give them up.
 _NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
@@ -55,7 +55,9 @@ def members(
 ) -> DataFrame:
     """The members that may have a close one in their bucket.
 
-    Both tables have a row per ``node``, one with its ``fingerprint`` and one with its ``words``.
+    Both tables have a row per ``node``, one with its ``fingerprint`` and one with its ``words``,
+    listed or joined by spaces. Near copies meet in most bands, so buckets that hold the same
+    members become one, unless they are hot.
     """
     masks = simhash.pigeonhole_masks(max_distance, fingerprints.count())
     masked = store(_accompanied(fingerprints, partial(_by_masks, masks), max_distance))
@@ -64,10 +66,9 @@ def members(
         signed = store(signed)
     short = signed.where(F.isnotnull("short")).select("node", "length", "short").distinct()
     longer = signed.where(F.isnotnull("width"))
-    firsts = range(0, _BANDS, _BANDS_PER_STEP)
     steps = [
         _accompanied(short, partial(_by_deletions, min_similarity), 0),
-        *(_accompanied_in_bands(longer, first) for first in firsts),
+        _accompanied_in_bands(longer, *range(0, _BANDS, _BANDS_PER_STEP)),
     ]
     return reduce(DataFrame.union, map(store, steps), masked)
 
@@ -97,24 +98,34 @@ def _accompanied(rows: DataFrame, file: Callable[[DataFrame], DataFrame], radius
     return _close_or_hot(filed.where(~is_hot), filed.where(is_hot), radius)
 
 
-def _accompanied_in_bands(signed: DataFrame, first: int) -> DataFrame:
-    """Like ``_accompanied``, for one step of bands of signatures that ``row`` numbers.
+def _accompanied_in_bands(signed: DataFrame, *firsts: int) -> DataFrame:
+    """Like ``_accompanied``, for some steps of bands of signatures that ``row`` numbers.
 
     Most forms are alone in a band. So only their numbers are shuffled, and the far wider traits are
-    fetched for those in company.
+    fetched for those in company, once for all steps.
     """
-    file = partial(_by_bands, first)
-    is_hot = _is_hot(signed, file)
-    filed = file(signed)
-    shared = (
-        filed.where(~is_hot)
-        .select("bucket", "row", F.count("*").over(Window.partitionBy("bucket")).alias("crowd"))
-        .where(F.col("crowd") > 1)
-        .drop("crowd")
-    )
-    traits = signed.select(filed.drop("bucket").columns)
-    cool = store(shared).join(traits.hint("merge"), "row")
-    return _close_or_hot(cool, filed.where(is_hot), _RADIUS)
+    shared, hot = [], []
+    for first in firsts:
+        file = partial(_by_bands, first)
+        is_hot = _is_hot(signed, file)
+        filed = file(signed)
+        crowd = F.count("*").over(Window.partitionBy("bucket")).alias("crowd")
+        met = filed.where(~is_hot).select("bucket", "row", crowd).where(F.col("crowd") > 1)
+        shared.append(store(_named_by_members(met.drop("crowd"))))
+        hot.append(filed.where(is_hot))
+    numbers = reduce(DataFrame.union, shared).repartition("row").distinct()
+    traits = signed.select(hot[0].drop("bucket").columns)
+    cool = numbers.join(traits.hint("merge"), "row")
+    return _close_or_hot(cool, reduce(DataFrame.union, hot), _RADIUS)
+
+
+def _named_by_members(filed: DataFrame) -> DataFrame:
+    """Name each ``bucket`` by a hash of its rows, so that buckets of the same rows are equal.
+
+    Should two hashes collide, their buckets become one, which parts no pair.
+    """
+    name = F.bit_xor(F.xxhash64(*filed.drop("bucket").columns)).over(Window.partitionBy("bucket"))
+    return filed.withColumn("bucket", name)
 
 
 def _is_hot(rows: DataFrame, file: Callable[[DataFrame], DataFrame]) -> Column:
@@ -124,7 +135,8 @@ def _is_hot(rows: DataFrame, file: Callable[[DataFrame], DataFrame]) -> Column:
 def _close_or_hot(cool: DataFrame, hot: DataFrame, radius: int) -> DataFrame:
     """The ``cool`` members with a close one in their bucket, and all ``hot`` ones.
 
-    Traits that they don't have are zero, and so rule no pair out.
+    Cool buckets that are left with the same members become one. Traits that members don't have are
+    zero, and so rule no pair out.
     """
 
     def traits(prefix: str = "") -> list[Column]:
@@ -134,7 +146,8 @@ def _close_or_hot(cool: DataFrame, hot: DataFrame, radius: int) -> DataFrame:
     is_near = is_close(F.struct(*traits("a.")), F.struct(*traits("b.")))
     is_other = F.expr("a.bucket = b.bucket AND a.node != b.node")
     met = cool.alias("a").join(cool.alias("b").hint("merge"), is_near & is_other, "left_semi")
-    return met.unionByName(hot).select("bucket", "node", *traits())
+    met, hot = (rows.select("bucket", "node", *traits()) for rows in (met, hot))
+    return _named_by_members(met).distinct().union(hot)
 
 
 def _by_masks(masks: list[int], rows: DataFrame) -> DataFrame:
@@ -179,7 +192,7 @@ def _signatures(spelt: DataFrame, min_similarity: float) -> DataFrame:
         for below, (longest, width) in zip([_SHORT, *_WIDTHS], _WIDTHS.items())
     ]
     forms = (
-        spelt.select("node", F.array_join("words", " ").alias("form"))
+        spelt.select("node", F.concat_ws(" ", "words").alias("form"))
         .withColumn("length", F.length("form"))
         .withColumn("width", F.explode_outer(F.array_compact(F.array(*widths))))
     )
